@@ -1,0 +1,66 @@
+"""Training rows as cached NumPy blocks, for pooled models that pass over them many times.
+
+This is the one place that uses an RDD. A pass is an imperative sum over each block, and running it as a query
+would plan, compile and convert the same rows again every time.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tapewise.functions.sql import listed
+from tapewise.session import task_count
+
+# A task should have enough rows to be worth starting, and few enough values to cache with ease.
+MIN_ROWS_PER_TASK = 2_000
+MAX_VALUES_PER_TASK = 2**24
+
+# Partial sums are combined in a tree in which no node takes many more than this.
+FAN_IN = 32
+
+
+def numeric_blocks(rows: DataFrame, expressions: Sequence[str], row_count: int) -> RDD:
+    """The expressions as arrays of shape (expressions, rows), one per Arrow batch, spread evenly over tasks."""
+    busy = min(task_count(rows.sparkSession), row_count // MIN_ROWS_PER_TASK)
+    tasks = max(2, busy, row_count * len(expressions) // MAX_VALUES_PER_TASK)
+    width = len(expressions)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            yield pa.record_batch({"block": [block.tobytes()]})
+
+    doubles = rows.selectExpr(*(f"double({text}) AS x{number}" for number, text in enumerate(expressions)))
+    packed = doubles.repartition(tasks).mapInArrow(pack, "block BINARY")
+    return packed.rdd.map(lambda row: np.frombuffer(row.block).reshape(width, -1))
+
+
+def sum_blocks(blocks: RDD, measure: Callable[[object], tuple]) -> tuple:
+    """One pass: the element-wise sum of the tuples of arrays that ``measure`` gives for each block."""
+
+    def add(first: tuple, second: tuple) -> tuple:
+        return tuple(a + b for a, b in zip(first, second))
+
+    depth = 1
+    while FAN_IN**depth < blocks.getNumPartitions():
+        depth += 1
+    return blocks.map(measure).treeReduce(add, depth)
+
+
+def likeliest_class(features: Sequence[str], classes: Sequence, chances: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """A struct of ``probability`` and ``prediction``, from a function of (features, rows) to (classes, rows)."""
+    width, names = len(features), pa.array(list(classes), pa.string())
+
+    @F.arrow_udf("probability DOUBLE, prediction STRING")
+    def classify(vectors: pa.Array) -> pa.Array:
+        columns = np.ascontiguousarray(vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).T)
+        unusable = ~np.isfinite(columns).all(axis=0)
+        shares = chances(np.where(unusable, 0, columns))
+        best = [pa.array(shares.max(axis=0), mask=unusable), names.take(pa.array(shares.argmax(axis=0), mask=unusable))]
+        return pa.StructArray.from_arrays(best, ["probability", "prediction"])
+
+    return classify(F.expr(f"CAST(array({listed(features)}) AS ARRAY<DOUBLE>)"))
