@@ -1,10 +1,11 @@
-"""Quoting of names and values, and the two ways to apply a set of named expressions."""
+"""Quoting of names and values, and ways to apply a set of named expressions."""
 
 import datetime
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def quoted(name: str) -> str:
@@ -41,6 +42,11 @@ def partition_by(names: Sequence[str]) -> str:
     return f"PARTITION BY {listed(names)}" if names else ""
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.range(1).where("false").select(F.lit(None).cast(StructType.fromDDL(schema)).alias("x")).select("x.*")
+
+
 def add_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace columns in one projection."""
     return df.withColumns({name: F.expr(text) for name, text in expressions.items()})

@@ -1,9 +1,10 @@
 """One random forest or one set of boosted trees per symbol."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tapewise.models import trees
 from tapewise.models.newton import class_chances
-from tapewise.models.per_symbol import as_columns, fit_groups, spread_groups
+from tapewise.models.per_symbol import History, as_columns, fit_groups, spread_groups
 from tapewise.operators.profiling import PER_SYMBOL
 from tapewise.operators.splits import SEED
 
@@ -21,9 +22,13 @@ FIELDS = (
     "split_features ARRAY<ARRAY<BIGINT>>, split_values ARRAY<ARRAY<DOUBLE>>, leaves ARRAY<DOUBLE>"
 )
 
+ChildSums = Callable[[Sequence[trees.Level], np.ndarray], np.ndarray]
 
-def _model_fields(ensemble: trees.Trees, gains: np.ndarray) -> dict:
+
+def _model_row(history: History, ensemble: trees.Trees, gains: np.ndarray, **fields: object) -> dict:
     return {
+        **history.facts,
+        **fields,
         "importances": gains / (gains.sum() or 1),
         "split_features": [feature for feature, _ in ensemble.levels],
         "split_values": [value for _, value in ensemble.levels],
@@ -52,7 +57,7 @@ def score_trees(models: DataFrame, rows: DataFrame, features: Sequence[str]) ->
     ``probability`` is that of label 1 for a binary model, and that of the predicted class for a multiclass one.
     """
     kept = [name for name in rows.columns if name not in features]
-    schema = StructType([*(rows.schema[name] for name in kept), *StructType.fromDDL("probability DOUBLE, prediction INT")])
+    schema = StructType([rows.schema[name] for name in kept]).add("probability", "double").add("prediction", "integer")
 
     def score_symbol(model: pa.Table, history: pa.Table) -> pa.Table:
         if not len(model):
@@ -65,26 +70,71 @@ def score_trees(models: DataFrame, rows: DataFrame, features: Sequence[str]) ->
     return model_groups.cogroup(row_groups).applyInArrow(score_symbol, schema)
 
 
-def _grow_forest(columns: np.ndarray, labels: np.ndarray, count: int, depth: int, seed: int) -> dict:
-    random, (width, rows) = np.random.default_rng(seed), columns.shape
-    edges = trees.bin_edges(columns)
-    binned, gains, parts = trees.to_bins(columns, edges), np.zeros(width), []
+def _grow_forest(history: History, count: int, depth: int, seed: int) -> dict:
+    random, (width, rows) = np.random.default_rng(seed), history.columns.shape
+    edges = trees.bin_edges(history.columns)
+    binned, gains, parts = trees.to_bins(history.columns, edges), np.zeros(width), []
     stride = max(1, trees.CELLS_AT_ONCE // max(rows, 2**depth * trees.BINS))
     for start in range(0, count, stride):
         size = min(stride, count - start)
-        nodes, levels = trees.roots(size, rows), []
-        draws = np.bincount((nodes * rows + random.integers(rows, size=nodes.shape)).ravel(), minlength=nodes.size)
-        stats = draws.reshape(nodes.shape) * (labels + 1j)
+        draws = np.bincount((trees.roots(size, rows) * rows + random.integers(rows, size=(size, rows))).ravel())
+        entries = np.flatnonzero(draws)
+        (nodes, drawn), levels = np.divmod(entries, rows), []
+        stats = draws[entries] * (history.labels[drawn] + 1j)
         for level in range(depth):
+            nodes = trees.descend(binned, drawn, nodes, levels[-1:])
             tried = random.random((size << level, width)).argsort(axis=1)[:, : math.isqrt(width)]
-            values = [trees.node_values(binned, nodes, feature) for feature in tried.T]
-            slot, cut, gain, leaves = trees.best_splits(trees.histograms(values, nodes, len(tried), stats), 1e-12, 1)
-            levels.append((tried[np.arange(len(tried)), slot], cut))
-            gains += np.bincount(levels[-1][0], gain, width)
-            if level + 1 < depth:
-                nodes = trees.descend(binned, nodes, levels[-1:])
-        parts.append(trees.Trees(levels, leaves / count))
-    return {"classes": [0, 1], "log_odds": False, "base": [0.0], **_model_fields(trees.join_trees(parts, edges), gains)}
+            values = np.array([trees.node_values(binned, drawn, nodes, feature) for feature in tried.T])
+            splits = trees.best_splits(trees.histograms(values, nodes, len(tried), stats), penalty=1e-12, min_weight=1)
+            levels.append((tried[np.arange(len(tried)), splits.slot], splits.cut))
+            gains += np.bincount(levels[-1][0], splits.gain, width)
+        parts.append(trees.Trees(levels, splits.children.real / np.maximum(splits.children.imag, 1) / count))
+    ensemble = trees.with_values(trees.join_trees(parts)[0], edges)
+    return _model_row(history, ensemble, gains, classes=[0, 1], log_odds=False, base=[0.0])
+
+
+def _boost_together(histories: Sequence[History], outputs: int, settings: "Boosting") -> Iterator[dict]:
+    """Boost histories of one shape side by side. Each has its own trees and draws, so none affects another."""
+    classes, codes, counts = zip(*(np.unique(h.labels, return_inverse=True, return_counts=True) for h in histories))
+    bases = [np.log(n / n.sum()) if settings.multiclass else np.log(n[1:] / n[0]) for n in counts]
+    edges = [trees.bin_edges(history.columns) for history in histories]
+    binned = np.hstack([trees.to_bins(history.columns, own) for history, own in zip(histories, edges)])
+    sizes, (width, rows) = [len(own) for own in codes], binned.shape
+    hashes = np.concatenate([trees.random_words(np.random.default_rng([settings.seed, 1]), size) for size in sizes])
+    codes, margins, every_row = np.concatenate(codes), np.repeat(np.array(bases).T, sizes, axis=1), np.arange(rows)
+    starts = trees.roots(outputs, rows) + outputs * np.repeat(np.arange(len(histories)), sizes)
+    random, parts, gains = np.random.default_rng(settings.seed), [], np.zeros((len(histories) * outputs, width))
+
+    def sums_below(levels: Sequence[trees.Level], wanted: np.ndarray) -> np.ndarray:
+        nonlocal nodes
+        parents, nodes = nodes, trees.descend(binned, every_row, nodes, levels[-1:])
+        return trees.chosen_histograms(binned, parents, len(wanted) // 2, stats, wanted.take(nodes) & drawn)
+
+    for _ in range(settings.iterations):
+        nodes, stats = starts, trees.residuals(margins, codes)
+        drawn = trees.row_draws(hashes, trees.random_words(random, outputs), settings.row_share)
+        allowed = np.tile(trees.feature_draws(random, outputs, width, settings.feature_share), (len(histories), 1))
+        grown, gain = settings.grow(trees.chosen_histograms(binned, nodes, len(gains), stats, drawn), sums_below, allowed)
+        margins += grown.leaves.take(trees.descend(binned, every_row, nodes, grown.levels[-1:]))
+        gains += gain
+        parts.append(grown)
+    gains = gains.reshape(len(histories), outputs, width).sum(axis=1)
+    for i, own_trees in enumerate(trees.join_trees(parts, len(histories))):
+        ensemble = trees.with_values(own_trees, edges[i])
+        yield _model_row(histories[i], ensemble, gains[i], classes=classes[i], log_odds=True, base=bases[i])
+
+
+def _boost(histories: Sequence[History], settings: "Boosting") -> Iterator[dict]:
+    def shape(history: History) -> tuple[int, int]:
+        return len(history.columns), len(np.unique(history.labels))
+
+    no_split = trees.Trees([(np.zeros(1, int), np.full(1, np.inf))], np.zeros(2))
+    for (width, classes), alike in groupby(sorted(histories, key=shape), shape):
+        if classes > 1:
+            yield from _boost_together(list(alike), classes if settings.multiclass else 1, settings)
+        else:
+            for only in alike:
+                yield _model_row(only, no_split, np.zeros(width), classes=only.labels[:1], log_odds=False, base=[1.0])
 
 
 @dataclass(frozen=True)
@@ -98,38 +148,13 @@ class Forest:
     def fit(self, train: DataFrame, features: Sequence[str]) -> DataFrame:
         """One model row for each symbol whose rows hold both labels."""
         grow = partial(_grow_forest, count=self.trees, depth=self.depth, seed=self.seed)
-        return fit_groups(train, features, grow, FIELDS)
+        return fit_groups(train, features, partial(map, grow), FIELDS)
 
     def score(self, models: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """The mean over all trees of the share of label 1 in a row's leaf."""
         return score_trees(models, rows, features)
 
 
-def _grow_boosted(columns: np.ndarray, labels: np.ndarray, settings: "Boosting") -> dict:
-    random, (width, rows) = np.random.default_rng(settings.seed), columns.shape
-    classes, codes, counts = np.unique(labels, return_inverse=True, return_counts=True)
-    if len(classes) == 1:
-        certain = trees.Trees([(np.zeros(1, int), np.full(1, np.inf))], np.zeros(2))
-        return {"classes": classes, "log_odds": False, "base": [1.0], **_model_fields(certain, np.zeros(width))}
-    base = np.log(counts / rows) if settings.multiclass else np.log(counts[1:] / counts[0])
-    edges = trees.bin_edges(columns)
-    binned, gains, parts = trees.to_bins(columns, edges), np.zeros(width), []
-    margins = np.repeat(base[:, None], rows, axis=1)
-    for _ in range(settings.iterations):
-        stats = trees.residuals(margins, codes) * (random.random(rows) < settings.row_share)
-        allowed = trees.feature_draws(random, len(base), width, settings.feature_share)
-        nodes, levels = trees.roots(len(base), rows), []
-        for level in range(settings.depth):
-            sums = trees.histograms(binned, nodes, len(base) << level, stats)
-            feature, cut, gain, leaves = settings.split(sums, allowed)
-            levels.append((feature, cut))
-            gains += np.bincount(feature, gain, width)
-            nodes = trees.descend(binned, nodes, levels[-1:])
-        parts.append(trees.Trees(levels, leaves))
-        margins += leaves.take(nodes)
-    return {"classes": classes, "log_odds": True, "base": base, **_model_fields(trees.join_trees(parts, edges), gains)}
-
-
 @dataclass(frozen=True)
 class Boosting:
     """Gradient-boosted trees under log loss, with second-order splits and leaves.
@@ -152,16 +177,32 @@ class Boosting:
         if min(self.iterations, self.depth, self.learning_rate, self.leaf_penalty) <= 0:
             raise ValueError("Iterations, depth, learning rate and leaf penalty must be positive.")
 
-    def split(self, sums: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Split one level, given each tree's ``allowed`` features. Child values are scaled by the learning rate."""
-        per_node = np.repeat(allowed, len(sums) // len(allowed), axis=0)
-        feature, cut, gain, values = trees.best_splits(sums, self.leaf_penalty, self.min_leaf_weight, per_node)
-        return feature, cut, gain, self.learning_rate * values
+    def grow(self, sums: np.ndarray, sums_below: ChildSums, allowed: np.ndarray) -> tuple[trees.Trees, np.ndarray]:
+        """Grow a tree from each root histogram in ``sums``. Returns the trees and each one's gain per feature.
+
+        ``sums_below(levels, wanted)`` gives the histograms of the wanted children of the last level. Only the
+        lighter child of a node is asked for, since its sibling is what remains of their parent.
+        """
+        levels, gains = [], np.zeros(allowed.shape)
+        while True:
+            nodes = np.arange(len(sums))
+            owners = nodes >> len(levels)
+            splits = trees.best_splits(sums, self.leaf_penalty, self.min_leaf_weight, allowed[owners])
+            np.add.at(gains, (owners, splits.slot), splits.gain)
+            levels = [*levels, (splits.slot, splits.cut)]
+            targets, weights = splits.children.real, splits.children.imag
+            if len(levels) == self.depth:
+                return trees.Trees(levels, self.learning_rate * targets / (weights + self.leaf_penalty)), gains
+            lighter = 2 * nodes + (weights[1::2] < weights[::2])
+            light = sums_below(levels, np.bincount(lighter, minlength=len(weights)) > 0)
+            children = np.empty((len(weights), *sums.shape[1:]), complex)
+            children[lighter], children[lighter ^ 1] = light, sums - light
+            sums = children
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> DataFrame:
         """One model row per symbol. A binary model needs both labels; a multiclass one takes whichever there are."""
-        grow = partial(_grow_boosted, settings=self)
-        return fit_groups(train, features, grow, FIELDS, min_classes=1 if self.multiclass else 2)
+        boost = partial(_boost, settings=self)
+        return fit_groups(train, features, boost, FIELDS, min_classes=1 if self.multiclass else 2)
 
     def score(self, models: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """See ``score_trees``."""

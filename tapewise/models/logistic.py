@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from tapewise.functions.numbers import finite_or_null
 from tapewise.functions.sql import add_columns, literal, quoted
 from tapewise.models.newton import loss_terms, minimize, usable_scale
-from tapewise.models.per_symbol import call_direction, fit_groups
+from tapewise.models.per_symbol import History, call_direction, fit_groups
 from tapewise.operators.profiling import PER_SYMBOL
 
 FIELDS = "intercept DOUBLE, centers ARRAY<DOUBLE>, scales ARRAY<DOUBLE>"
@@ -31,7 +32,8 @@ class Logistic:
         """One model row for each group whose rows hold both labels."""
         penalty, balanced, max_iterations = self.penalty, self.balanced, self.max_iterations
 
-        def fit_one(columns: np.ndarray, labels: np.ndarray) -> dict:
+        def fit_one(history: History) -> dict:
+            columns, labels, facts = history
             # Measuring from the first row makes the deviation of a constant feature exactly zero.
             shifted = columns - columns[:, :1]
             offsets, scales = shifted.mean(axis=1), usable_scale(shifted.std(axis=1))
@@ -40,9 +42,9 @@ class Logistic:
             start = np.zeros((1, len(columns) + 1))
             (best,) = minimize(lambda model: loss_terms(scaled, labels, weights, model), start, penalty, max_iterations)
             centers = columns[:, 0] + offsets
-            return {"importances": best[:-1], "intercept": best[-1], "centers": centers, "scales": scales}
+            return {**facts, "importances": best[:-1], "intercept": best[-1], "centers": centers, "scales": scales}
 
-        return fit_groups(train, features, fit_one, FIELDS, by)
+        return fit_groups(train, features, partial(map, fit_one), FIELDS, by)
 
     def score(self, models: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """``chances`` for the complete rows."""

@@ -4,27 +4,35 @@ MLlib fits one model per call with several cluster-wide jobs per iteration, whic
 symbols. A symbol has one row per trading day, so here Spark groups the rows and each group is fitted in a task.
 """
 
-from collections.abc import Callable, Sequence
-from typing import Protocol
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, pairwise
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapewise.functions.sql import add_columns, quoted
-from tapewise.operators.cleaning import require_columns
+from tapewise.operators.cleaning import drop_incomplete, require_columns
 from tapewise.operators.profiling import PER_SYMBOL, rank_features
 from tapewise.session import task_count
 
-# Histories differ in length, so several tasks per core even out the load.
-TASKS_PER_CORE = 2
-
 # ``importances`` follows ``features``, which leaves out the columns that a symbol does not have.
 COMMON_FIELDS = "train_rows BIGINT, features ARRAY<STRING>, importances ARRAY<DOUBLE>"
 
-GroupFit = Callable[[np.ndarray, np.ndarray], dict]
+# A task holds this many histories at a time, so that a learner can share array operations between them.
+HISTORIES_AT_ONCE = 12
+
+
+class History(NamedTuple):
+    """One group's complete rows in date order: features of shape (features, rows), labels, and facts for its row."""
+
+    columns: np.ndarray
+    labels: np.ndarray
+    facts: dict
 
 
 class Learner(Protocol):
@@ -39,9 +47,7 @@ class Learner(Protocol):
 
 def spread_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Partition by group into a set number of tasks. Adaptive execution would merge them by bytes, not by work."""
-    spark = rows.sparkSession
-    tasks = max(task_count(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *by)
+    return rows.repartition(task_count(rows.sparkSession), *by)
 
 
 def as_columns(table: pa.Table, names: Sequence[str]) -> np.ndarray:
@@ -49,41 +55,58 @@ def as_columns(table: pa.Table, names: Sequence[str]) -> np.ndarray:
     return np.array([table[name].to_numpy() for name in names], dtype=np.float64)
 
 
+def _whole_groups(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.Table]:
+    """Cut batches that are sorted by group into one table per group."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*unfinished, batch])
+        changed = np.any([pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy() for name in by], axis=0)
+        starts = [0, *(np.flatnonzero(changed) + 1).tolist()]
+        yield from (rows[start:stop] for start, stop in pairwise(starts))
+        unfinished = rows[starts[-1] :].to_batches()
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
+
+
+def _history(group: pa.Table, by: Sequence[str], features: Sequence[str], min_classes: int) -> History | None:
+    columns, (labels,) = as_columns(group, features), as_columns(group, ["label"])
+    offered = np.isfinite(columns).any(axis=1)
+    complete = np.isfinite(columns[offered]).all(axis=0) & np.isfinite(labels)
+    if not offered.any() or len(np.unique(labels[complete])) < min_classes:
+        return None
+    facts = {
+        **{name: group[name][0].as_py() for name in by},
+        "last_train_date": group["trade_date"].filter(complete)[-1].as_py(),
+        "train_rows": int(complete.sum()),
+        "features": [name for name, used in zip(features, offered) if used],
+    }
+    return History(np.ascontiguousarray(columns[offered][:, complete]), labels[complete].astype(np.int64), facts)
+
+
 def fit_groups(
     train: DataFrame,
     features: Sequence[str],
-    fit: GroupFit,
+    fit: Callable[[Sequence[History]], Iterable[dict]],
     fields: str,
     by: Sequence[str] = PER_SYMBOL,
     min_classes: int = 2,
 ) -> DataFrame:
-    """Call ``fit(columns, labels)`` on each group's rows in date order, and keep its ``fields`` as a model row.
+    """One model row per group. ``fit`` turns a few histories into rows that hold their facts and ``fields``.
 
     A feature that is null throughout a group, such as a fund's own peer column, is left out for that group. Rows
     that lack any other value are skipped. Groups with fewer than ``min_classes`` labels get no model.
     """
-    rows = require_columns(train, [*by, "trade_date", "label", *features])
+    rows = drop_incomplete(require_columns(train, [*by, "trade_date", "label", *features]), by)
     leading = rows.selectExpr(*map(quoted, by), "trade_date AS last_train_date").schema
     schema = StructType([*leading, *StructType.fromDDL(f"{COMMON_FIELDS}, {fields}")]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
-    def fit_group(history: pa.Table) -> pa.Table:
-        history = history.sort_by("trade_date")
-        columns, (labels,) = as_columns(history, features), as_columns(history, ["label"])
-        offered = np.isfinite(columns).any(axis=1)
-        complete = np.isfinite(columns[offered]).all(axis=0) & np.isfinite(labels)
-        if not offered.any() or len(np.unique(labels[complete])) < min_classes:
-            return arrow_schema.empty_table()
-        model = {
-            **{name: history[name][0].as_py() for name in by},
-            "last_train_date": history["trade_date"].filter(complete)[-1].as_py(),
-            "train_rows": int(complete.sum()),
-            "features": [name for name, used in zip(features, offered) if used],
-            **fit(np.ascontiguousarray(columns[offered][:, complete]), labels[complete].astype(np.int64)),
-        }
-        return pa.Table.from_pylist([model], arrow_schema)
-
-    return spread_groups(rows, by).groupBy(*by).applyInArrow(fit_group, schema)
+    def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        histories = (_history(group, by, features, min_classes) for group in _whole_groups(batches, by))
+        for some in batched(filter(None, histories), HISTORIES_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(fit(some)), arrow_schema)
+
+    return spread_groups(rows, by).sortWithinPartitions(*by, "trade_date").mapInArrow(fit_partition, schema)
 
 
 def call_direction(scored: DataFrame) -> DataFrame:

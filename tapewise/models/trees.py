@@ -15,8 +15,14 @@ from tapewise.models.newton import class_chances, one_hot
 BINS = 32
 MIN_GAIN = 1e-9
 
-# Trees times rows that are handled at once. This keeps the working arrays inside the processor's cache.
-CELLS_AT_ONCE = 2**14
+# Summands are whole multiples of this, which makes sums exact in any order and a fit repeatable on any cluster.
+GRAIN = 2.0**-20
+
+# Array cells that are handled at once. This keeps the working arrays inside the processor's cache.
+CELLS_AT_ONCE = 2**16
+
+# Multiplying histograms by this gives their running sums.
+_UP_TO_BIN = np.triu(np.ones((BINS, BINS)))
 
 Level = tuple[np.ndarray, np.ndarray]
 
@@ -28,19 +34,35 @@ class Trees(NamedTuple):
     leaves: np.ndarray
 
 
+class Splits(NamedTuple):
+    """Per node of a level: the chosen feature slot, cut and gain. ``children`` holds both children's sums."""
+
+    slot: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+    children: np.ndarray
+
+
 def some_trees(trees: Trees, start: int, stop: int) -> Trees:
     """The trees numbered from ``start`` up to but not including ``stop``."""
     levels = [tuple(part[start << d : stop << d] for part in level) for d, level in enumerate(trees.levels)]
     return Trees(levels, trees.leaves[start << len(levels) : stop << len(levels)])
 
 
-def join_trees(parts: Sequence[Trees], edges: np.ndarray) -> Trees:
-    """Put trees grown on bin numbers in a row, with their cuts turned into feature values."""
-    levels = []
-    for depth in range(len(parts[0].levels)):
-        feature, cut = (np.concatenate([part.levels[depth][side] for part in parts]) for side in (0, 1))
-        levels.append((feature, edges[feature, cut]))
-    return Trees(levels, np.concatenate([part.leaves for part in parts]))
+def join_trees(parts: Sequence[Trees], models: int = 1) -> list[Trees]:
+    """Put the trees of all parts in a row, for each of the ``models`` that hold equal shares of every part."""
+
+    def joined(arrays: Sequence[np.ndarray]) -> np.ndarray:
+        return np.hstack([array.reshape(models, -1) for array in arrays])
+
+    levels = [list(map(joined, zip(*level))) for level in zip(*(part.levels for part in parts))]
+    leaves = joined([part.leaves for part in parts])
+    return [Trees([(feature[i], cut[i]) for feature, cut in levels], leaves[i]) for i in range(models)]
+
+
+def with_values(trees: Trees, edges: np.ndarray) -> Trees:
+    """Trees grown on bin numbers, with their cuts turned into feature values."""
+    return Trees([(feature, edges[feature, cut]) for feature, cut in trees.levels], trees.leaves)
 
 
 def bin_edges(columns: np.ndarray) -> np.ndarray:
@@ -65,61 +87,84 @@ def roots(trees: int, rows: int) -> np.ndarray:
     return np.repeat(np.arange(trees), rows).reshape(trees, rows)
 
 
-def node_values(columns: np.ndarray, nodes: np.ndarray, feature: np.ndarray) -> np.ndarray:
+def node_values(columns: np.ndarray, rows: np.ndarray, nodes: np.ndarray, feature: np.ndarray) -> np.ndarray:
     """Each row's value of the feature that belongs to its node."""
-    rows = columns.shape[1]
-    return columns.take((feature * rows).take(nodes) + np.arange(rows))
+    return columns.take((feature * columns.shape[1]).take(nodes) + rows)
 
 
-def descend(columns: np.ndarray, nodes: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
-    """Move rows down through some levels."""
+def descend(columns: np.ndarray, rows: np.ndarray, nodes: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
+    """Move rows from their nodes down through some levels."""
     for feature, cut in levels:
-        nodes = 2 * nodes + (node_values(columns, nodes, feature) > cut.take(nodes))
+        nodes = 2 * nodes + (node_values(columns, rows, nodes, feature) > cut.take(nodes))
     return nodes
 
 
-def histograms(binned: Sequence[np.ndarray], nodes: np.ndarray, node_count: int, stats: np.ndarray) -> np.ndarray:
+def histograms(binned: np.ndarray, nodes: np.ndarray, node_count: int, stats: np.ndarray) -> np.ndarray:
     """Sums of ``stats`` of shape (nodes, features, bins). The histograms of several blocks of rows add up."""
-    sums = np.zeros(node_count * len(binned) * BINS, complex)
-    cells, stats = nodes * (len(binned) * BINS), stats.ravel()
-    for slot, column in enumerate(binned):
-        np.add.at(sums[slot * BINS :], (cells + column).ravel(), stats)
-    return sums.reshape(node_count, len(binned), BINS)
-
-
-def best_splits(
-    sums: np.ndarray, penalty: float, min_weight: float, allowed: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's best feature slot, cut and gain, and the values of its two children.
-
-    A node without a useful split gets the last bin as its cut, which sends all rows left.
-    """
-    left = sums.cumsum(axis=2)
-    total = left[:, 0, -1]
-    right = total[:, None, None] - left
-
-    def fit(side: np.ndarray) -> np.ndarray:
-        return side.real / (side.imag + penalty)
-
-    score = (fit(left) * left.real + fit(right) * right.real) * (np.minimum(left.imag, right.imag) >= min_weight)
+    width = len(binned)
+    sums, first_cells = np.zeros(node_count * width * BINS, complex), np.arange(width)[:, None] * BINS
+    stride = max(1, CELLS_AT_ONCE // width)
+    for start in range(0, len(nodes), stride):
+        part = slice(start, start + stride)
+        cells = nodes[part] * (width * BINS) + first_cells + binned[:, part]
+        np.add.at(sums, cells.ravel(), stats[None, part].repeat(width, axis=0).ravel())
+    return sums.reshape(node_count, width, BINS)
+
+
+def chosen_histograms(
+    binned: np.ndarray, nodes: np.ndarray, node_count: int, stats: np.ndarray, chosen: np.ndarray
+) -> np.ndarray:
+    """``histograms`` of the ``chosen`` entries, where nodes, stats and the choice have the shape (trees, rows)."""
+    entries = np.flatnonzero(chosen)
+    values = binned.take(entries % binned.shape[1], axis=1)
+    return histograms(values, nodes.take(entries), node_count, stats.take(entries))
+
+
+def best_splits(sums: np.ndarray, penalty: float, min_weight: float, allowed: np.ndarray | None = None) -> Splits:
+    """Each node's best split among its ``allowed`` features. Without a useful one, all of its rows go left."""
+    totals = sums[:, 0].sum(axis=1)
+    live = np.flatnonzero(totals.imag >= 2 * min_weight)
+    shape, searched, total = (len(live), sums.shape[1] * BINS), sums[live].reshape(-1, BINS), totals[live, None]
+    target, weight = ((np.ascontiguousarray(part) @ _UP_TO_BIN).reshape(shape) for part in (searched.real, searched.imag))
+    other_target, other_weight = total.real - target, total.imag - weight
+    score = target**2 / (weight + penalty) + other_target**2 / (other_weight + penalty)
+    score *= np.minimum(weight, other_weight) >= min_weight
     if allowed is not None:
-        score *= allowed[:, :, None]
-    nodes = np.arange(len(sums))
-    slot, cut = np.divmod(score.reshape(len(sums), -1).argmax(axis=1), BINS)
-    gain = score[nodes, slot, cut] - fit(total) * total.real
+        score *= allowed[live].repeat(BINS, axis=1)
+    best = (np.arange(len(live)), score.argmax(axis=1))
+    gain = score[best] - (total.real**2 / (total.imag + penalty))[:, 0]
     useful = gain > MIN_GAIN
-    cut = np.where(useful, cut, BINS - 1)
-    children = np.column_stack([left[nodes, slot, cut], right[nodes, slot, cut]]).ravel()
-    return slot, cut.astype(np.uint8), gain * useful, fit(children)
+    split = live[useful]
+    cells, gains, left = np.full(len(sums), BINS - 1), np.zeros(len(sums)), totals.copy()
+    cells[split], gains[split], left[split] = best[1][useful], gain[useful], (target[best] + 1j * weight[best])[useful]
+    slot, cut = np.divmod(cells, BINS)
+    return Splits(slot, cut.astype(np.uint8), gains, np.array([left, totals - left]).T.ravel())
+
+
+def on_grain(values: np.ndarray) -> np.ndarray:
+    """The nearest whole multiples of ``GRAIN``."""
+    return np.rint(values / GRAIN) * GRAIN
 
 
 def residuals(margins: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Targets and weights under which a leaf takes a Newton step on the log loss.
 
-    All classes of a softmax step at the same time, so their curvature is doubled to bound the joint step.
+    The K classes of a softmax step at the same time, so each step is shortened by (K - 1) / K, as in
+    J. Friedman, "Greedy Function Approximation: A Gradient Boosting Machine" (2001).
     """
     chances = class_chances(margins)
-    return one_hot(codes, len(margins)) - chances + 1j * (min(len(margins), 2) * chances * (1 - chances))
+    curvature = len(margins) / max(len(margins) - 1, 1) * chances * (1 - chances)
+    return on_grain(one_hot(codes, len(margins)) - chances) + 1j * on_grain(curvature)
+
+
+def random_words(random: np.random.Generator, shape: int | tuple[int, ...]) -> np.ndarray:
+    """Random 64-bit numbers, to serve as row hashes or as salts."""
+    return random.integers(2**64, size=shape, dtype=np.uint64)
+
+
+def row_draws(hashes: np.ndarray, salts: np.ndarray, share: float) -> np.ndarray:
+    """Which rows each tree sees, of shape (trees, rows). A row's hash times the tree's odd salt decides."""
+    return hashes * (salts[:, None] | np.uint64(1)) <= np.uint64(min(int(share * 2**64), 2**64 - 1))
 
 
 def feature_draws(random: np.random.Generator, trees: int, features: int, share: float) -> np.ndarray:
@@ -135,7 +180,7 @@ def summed_leaves(trees: Trees, columns: np.ndarray, outputs: int) -> np.ndarray
     for start in range(0, count, stride):
         part = some_trees(trees, start, start + stride)
         size = min(stride, count - start)
-        reached = part.leaves.take(descend(columns, roots(size, rows), part.levels))
+        reached = part.leaves.take(descend(columns, np.arange(rows), roots(size, rows), part.levels))
         for step in reached.reshape(size // outputs, outputs, rows):
             totals += step
     return totals

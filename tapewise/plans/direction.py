@@ -154,6 +154,19 @@ def compare_models(
     return load_table(spark, f"{output}/reports/metrics")
 
 
+def compare_feature_sets(
+    dataset: DataFrame, feature_sets: Mapping[str, Sequence[str]], output: str, learner: Learner = Logistic()
+) -> DataFrame:
+    """Test metrics per symbol of one learner on several feature sets, all on the same rows and the same split."""
+    fits = (
+        partial(_fit_and_score, learner, dataset, features, f"{output}/{name}") for name, features in feature_sets.items()
+    )
+    predictions = [scored for _, scored in run_together(dataset.sparkSession, fits)]
+    metrics = binary_metrics(as_outcomes(stack(*map(_named, predictions, feature_sets))), bounded=True)
+    table = metrics.withColumnsRenamed({"model": "feature_set", "row_count": "test_rows"})
+    return publish(table, f"{output}/reports/metrics", "csv")
+
+
 def reproduce(spark: SparkSession, source: str, output: str, run_id: str | None = None) -> DataFrame:
     """Run the whole direction study: landed price files, bars, basic features, four models and their metrics.
 

@@ -4,3 +4,22 @@ They run the library's operators and jobs with default settings on the tables of
 that publish tables do so in a fresh work folder. Beside each module, ``*_sql.py`` states the same results in
 DuckDB's SQL, independently of the Spark code, for the tests to compare with.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("bars", "indicators", "datasets", "direction", "evaluation", "estimates", "news", "sentiment", "streams")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the modules in ``AREAS``."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

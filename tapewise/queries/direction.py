@@ -76,8 +76,15 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return direction.compare_models(spark, _basic(spark, data_dir), work_folder(spark, "comparison")).drop("train_rows")
 
 
+def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether more inputs help: each symbol's logistic model on the day's return, the basic set and the enhanced set."""
+    dataset = load_splits(spark, _enhanced(spark, data_dir))
+    sets = {"minimal": ["lag_return_1"], "basic": features.BASIC_FEATURES, "enhanced": features.model_features(dataset)}
+    return direction.compare_feature_sets(dataset, sets, work_folder(spark, "feature-sets"))
+
+
 def reproduce_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same comparison, run end to end from the landed price files."""
+    """The comparison of four models, run end to end from the landed price files."""
     return direction.reproduce(spark, log_path(data_dir, "price_files"), work_folder(spark, "study"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.operators import binary, curves, multiclass, significance
 from tapewise.operators.binary import PER_MODEL
+from tapewise.operators.profiling import class_distribution
 from tapewise.operators.splits import IS_TEST
 from tapewise.plans.diagnostics import write_diagnostics, write_metrics
 from tapewise.plans.history import RUN_KEY, backfill_history
@@ -33,6 +34,11 @@ def binary_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return binary.confusion_cells(binary.confusion_counts(inputs.scores(spark, data_dir), PER_MODEL))
 
 
+def predicted_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each model calls a symbol down and up, which exposes a model that has collapsed to one answer."""
+    return class_distribution(inputs.scores(spark, data_dir), "predicted", PER_MODEL)
+
+
 def binary_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality on down days, on up days and overall, per symbol and model."""
     return binary.direction_report(binary.confusion_counts(inputs.scores(spark, data_dir), PER_MODEL))

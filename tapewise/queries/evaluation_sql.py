@@ -56,6 +56,11 @@ SELECT symbol, model, count(*) AS row_count, {RATES}, {_ROC_AUC} AS roc_auc
 FROM ({_ranked("symbol, model")}) GROUP BY symbol, model
 """
 
+PREDICTED_CLASS_SHARES = f"""
+SELECT symbol, model, predicted, count(*) AS row_count, count(*) / any_value(calls) AS share
+FROM (SELECT *, count(*) OVER (PARTITION BY symbol, model) AS calls {USABLE_SCORES}) GROUP BY ALL
+"""
+
 BINARY_CONFUSION = f"""
 SELECT symbol, model, actual, predicted, count(score) AS row_count
 FROM (SELECT *, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted

@@ -1,25 +1,30 @@
 """Streams of price files and bars: the bar table, basic features, direction signals and an indicator board."""
 
+import datetime
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapewise.functions.series import HISTORY
-from tapewise.functions.sql import add_columns, summarize
+from tapewise.functions.series import HISTORY, following, over_history, running_sum
+from tapewise.functions.sql import add_columns, literal, summarize
 from tapewise.models.logistic import Logistic
 from tapewise.operators import indicators
-from tapewise.operators.cleaning import BAR_KEY, clean_bars, is_complete
+from tapewise.operators.cleaning import BAR_COLUMNS, BAR_KEY, clean_bars, is_complete
 from tapewise.operators.ordering import number_days
 from tapewise.operators.returns import pct_change
-from tapewise.operators.smoothing import smoothed_indicators
+from tapewise.operators.smoothing import WARM_FROM_ROW, smoothed_indicators
 from tapewise.plans.features import BASIC_FEATURES, BASIC_LOOKBACK, basic_features
 from tapewise.session import run_together, use_all_cores
 from tapewise.sources.price_files import file_verdicts, parse_price_files
-from tapewise.sources.tables import load_table
+from tapewise.sources.tables import load_table, stage
 from tapewise.streaming.job import MergingJob
 from tapewise.streaming.keyed_table import KeyedTable
 
-BOARD_INDICATORS = ("rsi_14", "macd", "macd_signal", "adx", "atr", "obv", "vpt")
+BOARD_COLUMNS = (*BAR_KEY, "bar_count", "close_price", "rsi_14", "macd", "macd_signal", "adx", "atr", "obv", "vpt")
+BOARD_STATE_SCHEMA = (
+    "symbol STRING, trade_date DATE, bar_count BIGINT, obv DOUBLE, _smoothed ARRAY<DOUBLE>, _vpt_sum DOUBLE"
+)
 
 
 class PriceFileStream(MergingJob):
@@ -37,45 +42,79 @@ class PriceFileStream(MergingJob):
 
 
 class _BarStream(MergingJob):
-    """Keeps the winning bars in ``output/bars`` and lets a subclass restate what depends on the changed ones."""
+    """Keeps the winning bars in ``output/bars`` and lets a subclass restate what depends on the changed ones.
+
+    A symbol whose arrived bars all follow its last known one resumes from a short tail. Only a late or corrected
+    bar, or a batch that is repeated after a stop, has that symbol's whole history read again.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.bars = KeyedTable(spark, f"{output}/bars", BAR_KEY, order=["row_id"])
+        # With the date first in the key, files are sorted by date and reading recent days skips the rest.
+        self.bars = KeyedTable(spark, f"{output}/bars", ["trade_date", "symbol"], order=["row_id"])
 
     @abstractmethod
-    def restate(self, arrived: DataFrame) -> None:
-        """Update ``table`` for the bars that have just been merged."""
+    def restate(self, spans: DataFrame) -> None:
+        """Update the tables, given each symbol's ``_first`` and ``_last`` date among the bars just merged."""
 
     def apply(self, batch: DataFrame) -> None:
-        self.restate(self.bars.merge(clean_bars(batch)))
+        arrived = self.bars.merge(clean_bars(batch))
+        self.restate(summarize(arrived, ["symbol"], {"_first": "min(trade_date)", "_last": "max(trade_date)"}))
+
+    def bars_from(self, needs: DataFrame) -> DataFrame:
+        """Each symbol's bars from its ``_from`` date on, or all where that is null, with its columns of ``needs``."""
+        needs = stage(add_columns(needs, {"_from": f"coalesce(_from, {literal(datetime.date.min)})"}), "stream-needs")
+        recent = F.col("trade_date") >= needs.selectExpr("min(_from)").scalar()
+
+        def needed(bars: DataFrame) -> DataFrame:
+            return bars.where(recent).join(needs.select("symbol", "_from"), "symbol").where("trade_date >= _from")
+
+        return self.bars.read(needed).select(*BAR_COLUMNS).join(needs.drop("_from"), "symbol")
 
-    def histories(self, arrived: DataFrame) -> DataFrame:
-        """All bars of the symbols in ``arrived``."""
-        return self.bars.read(lambda bars: bars.join(arrived.select("symbol").distinct(), "symbol", "left_semi"))
 
-    def affected_features(self, arrived: DataFrame) -> DataFrame:
-        """The basic features of every bar whose features or label can depend on an arrived one."""
-        spans = summarize(arrived, ["symbol"], {"_first": "min(trade_date)", "_last": "max(trade_date)"})
-        rows = basic_features(self.histories(arrived).join(spans, "symbol"), unknown=None)
+class _BasicFeatureStream(_BarStream):
+    """Recomputes the basic features around arrived bars. ``output/tails`` notes where each symbol can resume."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.tails = KeyedTable(spark, f"{output}/tails", ["symbol"])
+
+    @abstractmethod
+    def merge_features(self, rows: DataFrame) -> None:
+        """Update ``table`` from every bar whose features or label may have changed, complete or not."""
+
+    def restate(self, spans: DataFrame) -> None:
+        tails = self.tails.read_or_empty("symbol STRING, last_date DATE, tail_start DATE")
+        start = "CASE WHEN last_date IS NULL THEN _first WHEN _first > last_date THEN tail_start END"
+        bars = self.bars_from(spans.join(tails, "symbol", "left").selectExpr(*spans.columns, f"{start} AS _from"))
         reach = f"{HISTORY} ROWS BETWEEN {BASIC_LOOKBACK} PRECEDING AND 1 FOLLOWING"
-        marked = add_columns(rows, {"_affected": f"max(trade_date BETWEEN _first AND _last) OVER ({reach})"})
-        return marked.where("_affected").select(*BAR_KEY, "daily_return", "label", *BASIC_FEATURES)
+        marks = {
+            "_affected": f"max(trade_date BETWEEN _first AND _last) OVER ({reach})",
+            "tail_start": f"min(trade_date) OVER ({reach})",
+            "_is_last": f"{following('trade_date')} IS NULL",
+        }
+        marked = add_columns(bars, marks)
+        rows = basic_features(marked, unknown=None).where("_affected")
+        ends = marked.where("_is_last").selectExpr("symbol", "trade_date AS last_date", "tail_start")
+        merges = [
+            lambda: self.merge_features(rows.select(*BAR_KEY, "daily_return", "label", *BASIC_FEATURES)),
+            lambda: self.tails.merge(ends),
+        ]
+        run_together(self.spark, merges)
 
 
-class FeatureStream(_BarStream):
+class FeatureStream(_BasicFeatureStream):
     """Keeps the basic features current in ``output/features``. A row's label is null until the next bar arrives."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.table = KeyedTable(spark, f"{output}/features", BAR_KEY)
 
-    def restate(self, arrived: DataFrame) -> None:
-        rows = self.affected_features(arrived)
+    def merge_features(self, rows: DataFrame) -> None:
         self.table.merge(rows, present=is_complete(rows, BASIC_FEATURES))
 
 
-class SignalStream(_BarStream):
+class SignalStream(_BasicFeatureStream):
     """Keeps ``output/signals`` current: saved logistic ``models`` applied to the bars after their training dates."""
 
     def __init__(self, spark: SparkSession, output: str, models: str):
@@ -83,29 +122,47 @@ class SignalStream(_BarStream):
         self.table = KeyedTable(spark, f"{output}/signals", BAR_KEY)
         self.models = load_table(spark, models)
 
-    def restate(self, arrived: DataFrame) -> None:
-        rows = self.affected_features(arrived)
+    def merge_features(self, rows: DataFrame) -> None:
         scored = Logistic.chances(self.models, rows, BASIC_FEATURES, carry=["last_train_date"])
         signals = scored.where("trade_date > last_train_date").select(*BAR_KEY, "probability", "prediction")
         self.table.merge(signals, present="probability IS NOT NULL")
 
 
 class IndicatorBoard(_BarStream):
-    """Keeps one row per symbol in ``output/board`` with its latest bar and the indicators of its whole history."""
+    """Keeps one row per symbol in ``output/board`` with its latest bar and the indicators of its whole history.
+
+    The row also carries the smoothed values behind the indicators, so a new day only needs the day before it.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.table = KeyedTable(spark, f"{output}/board", ["symbol"])
 
-    def restate(self, arrived: DataFrame) -> None:
-        latest = (
-            self.histories(arrived)
-            .drop("open_price", "row_id")
-            .transform(smoothed_indicators)
+    def restate(self, spans: DataFrame) -> None:
+        board = self.table.read_or_empty(BOARD_STATE_SCHEMA)
+        resumes = f"_first > trade_date AND bar_count >= {WARM_FROM_ROW}"
+        needs = spans.join(board, "symbol", "left").selectExpr(
+            "symbol",
+            f"CASE WHEN trade_date IS NULL THEN _first WHEN {resumes} THEN trade_date END AS _from",
+            f"CASE WHEN {resumes} THEN _smoothed END AS _smoothed",
+            f"CASE WHEN {resumes} THEN struct(bar_count, obv, _vpt_sum) END AS _carried",
+        )
+        rows = (
+            self.bars_from(needs)
+            .transform(smoothed_indicators, state="_smoothed")
             .transform(pct_change)
             .transform(indicators.on_balance_volume)
-            .transform(indicators.volume_price_trend)
             .transform(number_days)
-            .where("days_left = 0")
         )
-        self.table.merge(latest.selectExpr(*BAR_KEY, "bigint(day_number) AS bar_count", "close_price", *BOARD_INDICATORS))
+        # A resumed history starts with a bar that the carried totals already count.
+        totals = {
+            "bar_count": "day_number + coalesce(_carried.bar_count - 1, 0L)",
+            "obv": f"obv + coalesce(_carried.obv - {over_history('first(volume)')}, 0D)",
+            "_vpt_sum": f"coalesce({running_sum('volume * daily_return')}, 0D) + coalesce(_carried._vpt_sum, 0D)",
+        }
+        latest = add_columns(rows, totals).where("days_left = 0")
+        latest = add_columns(latest, {"vpt": "if(daily_return IS NULL, NULL, _vpt_sum)"})
+        self.table.merge(latest.select(*BOARD_COLUMNS, "_smoothed", "_vpt_sum"))
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*BOARD_COLUMNS)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewise.functions.sql import add_columns
+from tapewise.functions.sql import add_columns, no_rows
 from tapewise.operators.cleaning import keep_last
 from tapewise.sources.tables import current_versions, load_table, next_version, save_table, table_exists
 
@@ -27,10 +27,6 @@ class KeyedTable:
     order: Sequence[str] = ("_revision",)
     compact_after: int = COMPACT_AFTER
 
-    def exists(self) -> bool:
-        """Whether anything has been merged yet."""
-        return table_exists(self.spark, self.path)
-
     def merge(self, changes: DataFrame, present: str = "true") -> DataFrame:
         """Apply at most one row per key, and return them as saved. A row that is not ``present`` removes its key."""
         if len(current_versions(self.spark, self.path)) > self.compact_after:
@@ -45,3 +41,7 @@ class KeyedTable:
         versions = load_table(self.spark, self.path)
         winners = keep_last(narrow(versions) if narrow else versions, self.keys, self.order)
         return winners.where("_present").drop("_revision", "_present")
+
+    def read_or_empty(self, schema: str) -> DataFrame:
+        """The current rows, or none with the given columns before the first merge."""
+        return self.read() if table_exists(self.spark, self.path) else no_rows(self.spark, schema)

@@ -72,3 +72,44 @@ def pairwise_auc(labels, scores):
     labels, scores = np.asarray(labels), np.asarray(scores)
     gaps = scores[labels == 1][:, None] - scores[labels == 0]
     return (gaps > 0).mean() + (gaps == 0).mean() / 2 if gaps.size else 0.5
+
+
+def plan_of(df):
+    """The physical plan as text. After an action it is the plan that ran."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==\n   ")[0]
+
+
+def optimum(features, codes, weights=None, classes=1):
+    """The regularised logistic or softmax optimum by accelerated gradient descent, as (coefficients, intercepts)."""
+    design = np.column_stack([features, np.ones(len(features))])
+    weights = np.ones(len(design)) if weights is None else np.asarray(weights)
+    targets = np.asarray(codes)[:, None] == (np.arange(classes) if classes > 1 else [1])
+    penalised = np.append(np.ones(design.shape[1] - 1), 0)[:, None]
+    bound = np.linalg.inv((design.T * weights) @ design / (2 if classes > 1 else 4) + np.diag(penalised[:, 0]))
+    model = ahead = np.zeros((design.shape[1], classes))
+    for _ in range(50_000):
+        gradient = design.T @ ((chances(design @ ahead) - targets) * weights[:, None]) + penalised * ahead
+        if abs(gradient).max() < 1e-9:
+            return ahead[:-1], ahead[-1]
+        moved = ahead - bound @ gradient
+        model, ahead = moved, moved + 0.9 * (moved - model)
+    raise AssertionError("gradient descent did not converge")
+
+
+def chances(margins):
+    if margins.shape[1] == 1:
+        return 1 / (1 + np.exp(-margins))
+    shares = np.exp(margins - margins.max(axis=1, keepdims=True))
+    return shares / shares.sum(axis=1, keepdims=True)
+
+
+def fitted_chances(train, test, features, codes, weights=None, classes=1, scale=True):
+    """Probabilities for the test rows under the optimum of the train rows."""
+    center, spread = (train[features].mean(), train[features].std(ddof=0)) if scale else (0, np.float64(1))
+    spread = np.where(spread < 1e-12, 1, spread)
+    coefficients, intercepts = optimum(((train[features] - center) / spread).to_numpy(float), codes, weights, classes)
+    return chances(((test[features] - center) / spread).to_numpy(float) @ coefficients + intercepts)
+
+
+def to_pandas(df, *order):
+    return df.toArrow().to_pandas().sort_values(list(order), ignore_index=True)

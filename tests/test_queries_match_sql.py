@@ -57,6 +57,7 @@ PAIRS = [
     (direction.majority_baseline, direction_sql.MAJORITY_BASELINE_METRICS),
     (evaluation.binary_metrics, evaluation_sql.BINARY_METRICS),
     (evaluation.binary_confusion, evaluation_sql.BINARY_CONFUSION),
+    (evaluation.predicted_class_shares, evaluation_sql.PREDICTED_CLASS_SHARES),
     (evaluation.binary_class_report, evaluation_sql.BINARY_CLASS_REPORT),
     (evaluation.roc_points, evaluation_sql.ROC_POINTS),
     (evaluation.precision_recall_points, evaluation_sql.PRECISION_RECALL_POINTS),
