@@ -1,5 +1,9 @@
 """Arithmetic in which anything undefined is null, so that ANSI mode never raises and NaN never spreads."""
 
+from collections.abc import Iterable
+
+from tapewise.functions.sql import quoted
+
 DECIMAL_NUMBER = r"\A[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 # A column whose population deviation is below this counts as constant.
@@ -11,6 +15,11 @@ def is_finite(x: str) -> str:
     return f"(abs({x}) < double('inf'))"
 
 
+def all_finite(columns: Iterable[str]) -> str:
+    """``is_finite`` for every one of the named columns."""
+    return " AND ".join(is_finite(quoted(name)) for name in columns)
+
+
 def finite_or_null(x: str) -> str:
     """The number, or null in place of NaN and infinities."""
     return f"CASE WHEN {is_finite(x)} THEN {x} END"

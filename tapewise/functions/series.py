@@ -37,8 +37,13 @@ def rolling(aggregate: str, x: str, rows: int) -> str:
     """
     if rows < 1:
         raise ValueError(f"A rolling window needs at least one row, not {rows}.")
-    frame = f"({HISTORY} ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW)"
-    return f"CASE WHEN count({x}) OVER {frame} = {rows} THEN {aggregate}({x}) OVER {frame} END"
+    if aggregate == "avg":
+        return f"({rolling('sum', x, rows)} / {rows})"
+    if aggregate == "min":
+        return f"(-{rolling('max', f'-({x})', rows)})"
+    # A gap becomes NaN, which spoils sums, deviations and maxima. That is cheaper than counting each frame as well.
+    value = f"{aggregate}(coalesce({x}, double('nan'))) OVER ({HISTORY} ROWS {rows - 1} PRECEDING)"
+    return f"CASE WHEN {DAY_NUMBER} >= {rows} THEN nanvl({value}, NULL) END"
 
 
 def running_sum(x: str) -> str:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.functions.sql import listed
-from tapewise.session import task_count
 
 # A task should have enough rows to be worth starting, and few enough values to cache with ease.
 MIN_ROWS_PER_TASK = 2_000
@@ -25,7 +24,7 @@ FAN_IN = 32
 
 def numeric_blocks(rows: DataFrame, expressions: Sequence[str], row_count: int) -> RDD:
     """The expressions as arrays of shape (expressions, rows), one per Arrow batch, spread evenly over tasks."""
-    busy = min(task_count(rows.sparkSession), row_count // MIN_ROWS_PER_TASK)
+    busy = min(rows.sparkSession.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
     tasks = max(2, busy, row_count * len(expressions) // MAX_VALUES_PER_TASK)
     width = len(expressions)
 

@@ -114,7 +114,8 @@ def _boost_together(histories: Sequence[History], outputs: int, settings: "Boost
         nodes, stats = starts, trees.residuals(margins, codes)
         drawn = trees.row_draws(hashes, trees.random_words(random, outputs), settings.row_share)
         allowed = np.tile(trees.feature_draws(random, outputs, width, settings.feature_share), (len(histories), 1))
-        grown, gain = settings.grow(trees.chosen_histograms(binned, nodes, len(gains), stats, drawn), sums_below, allowed)
+        root_sums = trees.chosen_histograms(binned, nodes, len(gains), stats, drawn)
+        grown, gain = settings.grow(root_sums, sums_below, allowed)
         margins += grown.leaves.take(trees.descend(binned, every_row, nodes, grown.levels[-1:]))
         gains += gain
         parts.append(grown)

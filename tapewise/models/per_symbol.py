@@ -11,11 +11,11 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tapewise.functions.sql import add_columns, quoted
+from tapewise.functions.sql import add_columns, literal, quoted
 from tapewise.operators.cleaning import drop_incomplete, require_columns
 from tapewise.operators.profiling import PER_SYMBOL, rank_features
 from tapewise.session import task_count
@@ -118,3 +118,11 @@ def feature_importances(models: DataFrame, by: Sequence[str] = PER_SYMBOL, top:
     """One row per model and feature, ranked by size: signed coefficients, or tree importances that add up to 1."""
     pairs = "inline(arrays_zip(features, importances)) AS (feature, importance)"
     return rank_features(models.selectExpr(*map(quoted, by), pairs), "abs(importance)", by, top)
+
+
+def ranked_importances(
+    spark: SparkSession, features: list[str], importances: list[float], top: int | None = None
+) -> DataFrame:
+    """``feature_importances`` of a single pooled model."""
+    model = spark.sql(f"SELECT {literal(features)} AS features, {literal(importances)} AS importances")
+    return feature_importances(model, by=(), top=top)

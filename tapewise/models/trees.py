@@ -5,7 +5,7 @@ the children ``2k`` and ``2k + 1``. Each row carries a target and a weight, pack
 one number so that a single addition sums both. A leaf predicts its target sum over its weight sum.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -120,23 +120,35 @@ def chosen_histograms(
     return histograms(values, nodes.take(entries), node_count, stats.take(entries))
 
 
+def _left_of_each_cut(values: np.ndarray) -> np.ndarray:
+    """Running sums along the bins, as one row per node with a cell for each feature and cut."""
+    nodes, features, _ = values.shape
+    return (np.ascontiguousarray(values).reshape(-1, BINS) @ _UP_TO_BIN).reshape(nodes, features * BINS)
+
+
 def best_splits(sums: np.ndarray, penalty: float, min_weight: float, allowed: np.ndarray | None = None) -> Splits:
     """Each node's best split among its ``allowed`` features. Without a useful one, all of its rows go left."""
+
+    def merit(target: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        return target**2 / (weight + penalty)
+
     totals = sums[:, 0].sum(axis=1)
-    live = np.flatnonzero(totals.imag >= 2 * min_weight)
-    shape, searched, total = (len(live), sums.shape[1] * BINS), sums[live].reshape(-1, BINS), totals[live, None]
-    target, weight = ((np.ascontiguousarray(part) @ _UP_TO_BIN).reshape(shape) for part in (searched.real, searched.imag))
-    other_target, other_weight = total.real - target, total.imag - weight
-    score = target**2 / (weight + penalty) + other_target**2 / (other_weight + penalty)
-    score *= np.minimum(weight, other_weight) >= min_weight
+    heavy = np.flatnonzero(totals.imag >= 2 * min_weight)
+    total = totals[heavy, None]
+    target, weight = _left_of_each_cut(sums.real[heavy]), _left_of_each_cut(sums.imag[heavy])
+    right_weight = total.imag - weight
+    score = merit(target, weight) + merit(total.real - target, right_weight)
+    score *= np.minimum(weight, right_weight) >= min_weight
     if allowed is not None:
-        score *= allowed[live].repeat(BINS, axis=1)
-    best = (np.arange(len(live)), score.argmax(axis=1))
-    gain = score[best] - (total.real**2 / (total.imag + penalty))[:, 0]
+        score *= allowed[heavy].repeat(BINS, axis=1)
+
+    best = (np.arange(len(heavy)), score.argmax(axis=1))
+    gain = score[best] - merit(total.real, total.imag)[:, 0]
     useful = gain > MIN_GAIN
-    split = live[useful]
     cells, gains, left = np.full(len(sums), BINS - 1), np.zeros(len(sums)), totals.copy()
-    cells[split], gains[split], left[split] = best[1][useful], gain[useful], (target[best] + 1j * weight[best])[useful]
+    cells[heavy[useful]] = best[1][useful]
+    gains[heavy[useful]] = gain[useful]
+    left[heavy[useful]] = (target[best] + 1j * weight[best])[useful]
     slot, cut = np.divmod(cells, BINS)
     return Splits(slot, cut.astype(np.uint8), gains, np.array([left, totals - left]).T.ravel())
 

@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame building blocks. They chain with ``DataFrame.transform``."""
+"""DataFrame-to-DataFrame building blocks that chain with ``DataFrame.transform``.
+
+Most take the DataFrame as their first argument. Those in ``returns`` and ``indicators`` take only their settings
+and give a ``Formula``, so that many of them can share one pass over each history.
+"""

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from tapewise.functions.numbers import finite_or_null, is_finite
+from tapewise.functions.numbers import all_finite, finite_or_null
 from tapewise.functions.sql import add_columns, listed, literal, quoted, summarize
 
 BAR_KEY = ("symbol", "trade_date")
@@ -40,24 +40,17 @@ def null_non_finite(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return add_columns(df, {name: finite_or_null(quoted(name)) for name in columns})
 
 
-def is_complete(df: DataFrame, columns: Sequence[str] | None = None, excused: Mapping[str, str] | None = None) -> str:
-    """The condition that a row has no null, NaN or infinite value in the given or in any column.
-
-    ``excused`` maps a column to the condition under which it may be missing, such as a fund's own peer column.
-    """
-    floating, excused = set(_floating_columns(df)), excused or {}
-    tests = []
-    for name in df.columns if columns is None else columns:
-        test = is_finite(quoted(name)) if name in floating else f"{quoted(name)} IS NOT NULL"
-        tests.append(f"({test} OR {excused[name]})" if name in excused else test)
-    return " AND ".join(tests) or "true"
-
-
 def drop_incomplete(
     df: DataFrame, columns: Sequence[str] | None = None, excused: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Keep the rows that pass ``is_complete``. This is how the warm-up rows of rolling features go."""
-    return df.where(is_complete(df, columns, excused))
+    """Drop rows with a null or NaN in the given or in any column. This is how the warm-up of rolling features goes.
+
+    ``excused`` maps a column to the condition under which it may be null, such as a fund's own peer column.
+    """
+    excused = excused or {}
+    complete = df.dropna(subset=[quoted(name) for name in columns or df.columns if name not in excused])
+    tests = [f"({quoted(name)} IS NOT NULL OR {condition})" for name, condition in excused.items()]
+    return complete.where(" AND ".join(tests)) if tests else complete
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], break_ties: bool = False) -> DataFrame:
@@ -78,7 +71,8 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], break_ti
 
 def _latest_valid(log: DataFrame, numbers: Sequence[str], order: str) -> DataFrame:
     typed = coerce_types(require_columns(log, [*BAR_KEY, *numbers, order]), ["trade_date"], numbers)
-    return keep_last(drop_incomplete(typed), BAR_KEY, [order])
+    valid = typed.where(f"symbol IS NOT NULL AND trade_date IS NOT NULL AND {all_finite(numbers)}")
+    return keep_last(valid, BAR_KEY, [order])
 
 
 def clean_bars(log: DataFrame, order: str = "row_id") -> DataFrame:

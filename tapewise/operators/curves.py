@@ -28,7 +28,8 @@ def threshold_table(predictions: DataFrame, by: Sequence[str], bounded: bool = F
     """
     counts = {"positives": "count_if(actual = 1)", "negatives": "count_if(actual = 0)"}
     weights = {"positives": "positives", "negatives": "negatives", "points": "1L"}
-    totals = running_totals(summarize(predictions, [*by, "score"], counts), by, ["score"], weights, bounded)
+    scores = summarize(predictions, [*by, "score"], counts)
+    totals = running_totals(scores, by, ["score"], weights, bounded, sized_by=predictions)
     table = totals.selectExpr(
         *map(quoted, by),
         "points_through - 1 AS point",

@@ -1,100 +1,100 @@
-"""Technical indicators and market regimes that fixed or cumulative window frames can express."""
+"""Technical indicators and market regimes that window frames can express, as in ``bars.transform(bollinger())``."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
+from tapewise.functions.formula import Formula
 from tapewise.functions.labels import VOLATILITY_EDGES, phase_code, right_closed_bin
 from tapewise.functions.series import previous, rolling, running_sum
-from tapewise.functions.sql import add_columns, literal, quoted
+from tapewise.functions.sql import literal, quoted
 from tapewise.operators.returns import moving_averages
 
 
-def stochastic(bars: DataFrame, rows: int = 14, smooth: int = 3) -> DataFrame:
-    """Add ``stoch_k``, the close's place in its recent range in percent, and its short mean ``stoch_d``."""
-    extremes = {"_lowest": rolling("min", "low_price", rows), "_highest": rolling("max", "high_price", rows)}
-    placed = add_columns(
-        add_columns(bars, extremes), {"stoch_k": "try_divide(100 * (close_price - _lowest), _highest - _lowest)"}
+def stochastic(rows: int = 14, smooth: int = 3) -> Formula:
+    """``stoch_k``, the close's place in its recent range in percent, and its short mean ``stoch_d``."""
+    return Formula(
+        {"_lowest": rolling("min", "low_price", rows), "_highest": rolling("max", "high_price", rows)},
+        {"stoch_k": "try_divide(100 * (close_price - _lowest), _highest - _lowest)"},
+        {"stoch_d": rolling("avg", "stoch_k", smooth)},
     )
-    return add_columns(placed, {"stoch_d": rolling("avg", "stoch_k", smooth)}).drop(*extremes)
 
 
-def bollinger(bars: DataFrame, rows: int = 20, deviations: float = 2.0) -> DataFrame:
-    """Add bands at some population deviations from the mean close, their width over the close, and its position."""
-    moments = {
-        "_middle": rolling("avg", "close_price", rows),
-        "_reach": f"{literal(float(deviations))} * {rolling('stddev_pop', 'close_price', rows)}",
-    }
-    high, low = "(_middle + _reach)", "(_middle - _reach)"
-    bands = {
-        "bb_high": high,
-        "bb_low": low,
-        "bb_width": f"try_divide({high} - {low}, close_price)",
-        "bb_position": f"try_divide(close_price - {low}, {high} - {low})",
-    }
-    return add_columns(add_columns(bars, moments), bands).drop(*moments)
+def bollinger(rows: int = 20, deviations: float = 2.0) -> Formula:
+    """Bands at some population deviations from the mean close, their width over the close, and its position."""
+    reach = f"{literal(float(deviations))} * {rolling('stddev_pop', 'close_price', rows)}"
+    return Formula(
+        {"_middle": rolling("avg", "close_price", rows), "_reach": reach},
+        {"bb_high": "_middle + _reach", "bb_low": "_middle - _reach"},
+        {
+            "bb_width": "try_divide(bb_high - bb_low, close_price)",
+            "bb_position": "try_divide(close_price - bb_low, bb_high - bb_low)",
+        },
+    )
 
 
-def on_balance_volume(bars: DataFrame, rows: int = 5) -> DataFrame:
-    """Add ``obv``, the running volume with falling days counted negatively, its mean and their ratio."""
-    signed = add_columns(bars, {"_signed": f"if(close_price < {previous('close_price')}, -volume, volume)"})
-    summed = add_columns(signed, {"obv": running_sum("_signed")})
-    averaged = add_columns(summed, {f"obv_ma_{rows}": rolling("avg", "obv", rows)})
-    return add_columns(averaged, {"obv_ratio": f"try_divide(obv, obv_ma_{rows})"}).drop("_signed")
+def on_balance_volume(rows: int = 5) -> Formula:
+    """``obv``, the running volume with falling days counted negatively, its mean and their ratio."""
+    return Formula(
+        {"_signed": f"if(close_price < {previous('close_price')}, -volume, volume)"},
+        {"obv": running_sum("_signed")},
+        {f"obv_ma_{rows}": rolling("avg", "obv", rows)},
+        {"obv_ratio": f"try_divide(obv, obv_ma_{rows})"},
+    )
 
 
-def volume_price_trend(bars: DataFrame) -> DataFrame:
-    """Add ``vpt``, the running sum of volume times ``daily_return``. It is null only where that return is."""
-    trend = running_sum("volume * daily_return")
-    return add_columns(bars, {"vpt": f"CASE WHEN daily_return IS NOT NULL THEN {trend} END"})
+def volume_price_trend() -> Formula:
+    """``vpt``, the running sum of volume times ``daily_return``. It is null only where that return is."""
+    return Formula({"vpt": f"CASE WHEN daily_return IS NOT NULL THEN {running_sum('volume * daily_return')} END"})
 
 
-def money_flow_index(bars: DataFrame, rows: int = 14) -> DataFrame:
-    """Add ``mfi``: of the value traded on days when ``daily_return`` moved, the percentage on rising days."""
+def money_flow_index(rows: int = 14) -> Formula:
+    """``mfi``: of the value traded on days when ``daily_return`` moved, the percentage on rising days."""
     traded = "volume * (high_price + low_price + close_price) / 3"
-    flows = {
-        "_bought": rolling("sum", f"if(daily_return > 0, {traded}, 0D)", rows),
-        "_sold": rolling("sum", f"if(daily_return < 0, {traded}, 0D)", rows),
-    }
-    return add_columns(add_columns(bars, flows), {"mfi": "try_divide(100 * _bought, _bought + _sold)"}).drop(*flows)
+    return Formula(
+        {
+            "_bought": rolling("sum", f"if(daily_return > 0, {traded}, 0D)", rows),
+            "_sold": rolling("sum", f"if(daily_return < 0, {traded}, 0D)", rows),
+        },
+        {"mfi": "100 * try_divide(_bought, _bought + _sold)"},
+    )
 
 
-def candle_features(bars: DataFrame) -> DataFrame:
-    """Add the candle's ``body``, both shadows and the body's share of the day's range."""
-    shape = {
-        "body": "abs(close_price - open_price)",
-        "upper_shadow": "high_price - greatest(close_price, open_price)",
-        "lower_shadow": "least(close_price, open_price) - low_price",
-        "body_ratio": "try_divide(abs(close_price - open_price), high_price - low_price)",
-    }
-    return add_columns(bars, shape)
+def candle_features() -> Formula:
+    """The candle's ``body``, both shadows and the body's share of the day's range."""
+    return Formula(
+        {
+            "body": "abs(close_price - open_price)",
+            "upper_shadow": "high_price - greatest(close_price, open_price)",
+            "lower_shadow": "least(close_price, open_price) - low_price",
+            "body_ratio": "try_divide(abs(close_price - open_price), high_price - low_price)",
+        }
+    )
 
 
-def gap_features(bars: DataFrame) -> DataFrame:
-    """Add the overnight ``gap`` from the previous close to the open, and its sign."""
-    gaps = add_columns(bars, {"gap": f"try_divide(open_price, {previous('close_price')}) - 1"})
-    return add_columns(gaps, {"gap_direction": "int(signum(gap))"})
+def gap_features() -> Formula:
+    """The overnight ``gap`` from the previous close to the open, and its sign."""
+    return Formula(
+        {"gap": f"try_divide(open_price, {previous('close_price')}) - 1"},
+        {"gap_direction": "int(signum(gap))"},
+    )
 
 
-def day_position(bars: DataFrame) -> DataFrame:
-    """Add where the close lies between the day's low, at 0, and its high, at 1."""
-    return add_columns(bars, {"day_position": "try_divide(close_price - low_price, high_price - low_price)"})
+def day_position() -> Formula:
+    """Where the close lies between the day's low, at 0, and its high, at 1."""
+    return Formula({"day_position": "try_divide(close_price - low_price, high_price - low_price)"})
 
 
-def trend_strength(bars: DataFrame, fast: int = 50, slow: int = 200) -> DataFrame:
-    """Add the distance between two moving averages as a share of the close."""
+def trend_strength(fast: int = 50, slow: int = 200) -> Formula:
+    """Two moving averages, and the distance between them as a share of the close."""
     strength = f"try_divide(abs(ma_{fast} - ma_{slow}), close_price)"
-    return add_columns(moving_averages(bars, (fast, slow)), {"trend_strength": strength})
+    return moving_averages((fast, slow)).then(Formula({"trend_strength": strength}))
 
 
-def market_phase(bars: DataFrame, fast: int = 50, slow: int = 200) -> DataFrame:
-    """Add the phase from 0, bear, to 4, bull. Ties and the warm-up are 2."""
+def market_phase(fast: int = 50, slow: int = 200) -> Formula:
+    """Two moving averages, and the phase from 0, bear, to 4, bull. Ties and the warm-up are 2."""
     phase = phase_code("close_price", f"ma_{fast}", f"ma_{slow}")
-    return add_columns(moving_averages(bars, (fast, slow)), {"market_phase": phase})
+    return moving_averages((fast, slow)).then(Formula({"market_phase": phase}))
 
 
-def volatility_regime(
-    bars: DataFrame, column: str = "volatility_30", edges: Sequence[float] = VOLATILITY_EDGES
-) -> DataFrame:
-    """Add ``vol_regime``, the right-closed bin of a volatility. Zero and values above the last edge have none."""
-    return add_columns(bars, {"vol_regime": right_closed_bin(quoted(column), edges)})
+def volatility_regime(column: str = "volatility_30", edges: Sequence[float] = VOLATILITY_EDGES) -> Formula:
+    """``vol_regime``, the right-closed bin of a volatility. Zero and values above the last edge have none."""
+    return Formula({"vol_regime": right_closed_bin(quoted(column), edges)})

@@ -82,6 +82,7 @@ def fetch_ledger(stored: DataFrame, replies: DataFrame, fetched: DataFrame) -> D
     Fetches are not applied one by one. Each article is credited to the first fetch that brought it, or to an
     opening balance if it was stored, and a running sum over the fetches gives the sizes.
     """
+    fetched = stage(fetched.select(*ARTICLE_KEY, "fetch_id"), "fetched-keys")
     sightings = stack(
         with_article_key(stored).selectExpr(*ARTICLE_KEY, "true AS was_stored"),
         fetched.selectExpr(*ARTICLE_KEY, "fetch_id", "false AS was_stored"),

@@ -1,7 +1,7 @@
 """Ranks and running totals for groups of any size, and other operators on row order.
 
 A window function reads a whole group in one task. That is fine for a symbol's daily history, but not for all
-articles of a corpus or all scores of a model. Here such groups are cut into ranges that are summed side by side.
+articles of a corpus or all scores of a model. Here such hot groups are cut into ranges that are summed side by side.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,30 +14,44 @@ from tapewise.functions.series import DAY_NUMBER, over_history
 from tapewise.functions.sql import add_columns, listed, literal, partition_by, quoted, summarize
 from tapewise.session import task_count
 
-# Boundaries are drawn at random, so the largest range is several times the average. This many per task absorb that.
-RANGES_PER_TASK = 16
-MAX_RANGES = 2**16
+# Hot groups are cut into about this many ranges per task, and no group of fewer rows is worth cutting.
+RANGES_PER_TASK = 4
+MAX_RANGES = 2**14
+MIN_HOT_ROWS = 1000
+
+# One in this many sampled keys becomes a boundary, which makes ranges nearly equal.
+SAMPLES_PER_RANGE = 16
 
 
 def _group_key(by: Sequence[str]) -> str:
     return f"struct({listed(by) or '0'})"
 
 
-def _with_range(df: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """Add ``_range``, which never falls along ``(by, order)``, and ``_cut``: whether a boundary lies in the group.
+def _hot_groups(rows: DataFrame, by: Sequence[str], ranges: int) -> dict[int, int]:
+    """The size, by hash, of each group that outgrows one of so many equal ranges. There are fewer than ``ranges``."""
+    sizes = rows.selectExpr(f"xxhash64({_group_key(by)}) AS hash").rollup("hash").count()
+    largest = dict(sizes.where(f"count > {MIN_HOT_ROWS}").orderBy(F.desc("count")).limit(ranges + 1).collect())
+    total = largest.pop(None, 0)
+    return {group: size for group, size in largest.items() if size * ranges > total}
+
+
+def _with_range(df: DataFrame, by: Sequence[str], order: Sequence[str], hot: dict[int, int], ranges: int) -> DataFrame:
+    """Mark the rows of ``hot`` groups as ``_cut`` and give them a ``_range`` that never falls along ``order``.
 
-    The boundaries are the keys with the lowest hashes. Unlike the sample behind ``repartitionByRange`` they
-    are the same in every evaluation, so two branches of a plan and any retried task agree on them.
+    Boundaries come from the keys with low hashes. Unlike the sample behind ``repartitionByRange`` they are the
+    same in every evaluation, so two branches of a plan and any retried task agree on them.
     """
-    steps = (min(RANGES_PER_TASK * task_count(df.sparkSession), MAX_RANGES) - 1).bit_length()
-    keyed = add_columns(df, {"_key": f"struct({_group_key(by)} AS grp, {listed(order)})"})
-    drawn = keyed.selectExpr("_key", f"xxhash64(_key, {listed(weights)}) AS draw").orderBy("draw", "_key")
-    boundaries = drawn.limit(2**steps - 1).selectExpr("sort_array(collect_list(_key))").scalar()
-    strides = literal([2**step for step in reversed(range(steps))])
-    bisect = f"aggregate({strides}, 0, (low, by) -> if(get(_boundaries, low + by - 1) <= _key, low + by, low))"
-    ranged = keyed.withColumn("_boundaries", boundaries).selectExpr("*", f"{bisect} AS _at")
-    cut = "get(_boundaries, _at - 1).grp <=> _key.grp OR get(_boundaries, _at).grp <=> _key.grp"
-    return ranged.selectExpr(*map(quoted, df.columns), "_at AS _range", f"{cut} AS _cut")
+    group = f"xxhash64({_group_key(by)})"
+    key, is_hot = f"struct({group} AS _hash, {listed(order)})", f"{group} IN ({', '.join(f'{h}L' for h in hot)})"
+    fraction = ranges * SAMPLES_PER_RANGE / sum(hot.values())
+    sampled = f"shiftrightunsigned(xxhash64({key}), 1) < {literal(fraction * 2**63)}"
+    evenly = f"filter(sort_array(collect_list({key})), (key, i) -> pmod(i + 1, {SAMPLES_PER_RANGE}) = 0)"
+    boundaries = df.where(f"{is_hot} AND {sampled}").selectExpr(evenly).scalar()
+    strides = literal([2**step for step in reversed(range(ranges.bit_length()))])
+    bisect = f"aggregate({strides}, 0, (_low, _by) -> if(get(_boundaries, _low + _by - 1) <= {key}, _low + _by, _low))"
+    return df.withColumn("_boundaries", boundaries).selectExpr(
+        *map(quoted, df.columns), f"if({is_hot}, {bisect}, 0) AS _range", f"{is_hot} AS _cut"
+    )
 
 
 def _window_totals(partition: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> dict[str, str]:
@@ -53,7 +67,7 @@ def _window_totals(partition: Sequence[str], order: Sequence[str], weights: Sequ
 
 
 def _carried_totals(ranged: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """What each range of a cut group inherits from the others: at most two rows per boundary."""
+    """What each range of a cut group inherits from the others: one row per boundary and hot group, at most."""
     sums = {name: f"sum({name})" for name in weights}
     lasts = {f"{name}_last": f"max_by({name}, struct({listed(order)}))" for name in weights}
     ranges = summarize(ranged.where("_cut"), [*by, "_range"], sums | lasts).coalesce(1)
@@ -69,21 +83,27 @@ def _carried_totals(ranged: DataFrame, by: Sequence[str], order: Sequence[str],
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], weights: Mapping[str, str], bounded: bool = False
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    weights: Mapping[str, str],
+    bounded: bool = False,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Exact running sums within each group, in ascending ``order``, which should be unique in a group.
 
     ``weights`` names the non-null expressions to sum. A weight ``w`` adds the columns ``w``, ``w_through`` (up to
     and including this row), ``w_total`` (the whole group) and ``w_previous`` (the row before, null on the first).
 
-    Set ``bounded`` if no group can outgrow one task, for instance with one row per trading day. A plain window
-    is then enough.
+    One job counts the groups right away, in ``sized_by`` if that holds the same groups and is cheaper to read than
+    ``df``. Set ``bounded`` to skip it if no group can outgrow a task, for instance with one row per trading day.
     """
-    names = list(weights)
+    names, ranges = list(weights), min(RANGES_PER_TASK * task_count(df.sparkSession), MAX_RANGES)
     weighted = add_columns(df, weights)
-    if bounded:
+    hot = {} if bounded else _hot_groups(df if sized_by is None else sized_by, by, ranges)
+    if not hot:
         return add_columns(weighted, _window_totals(by, order, names))
-    ranged = _with_range(weighted, by, order, names)
+    ranged = _with_range(weighted, by, order, hot, ranges)
     local = add_columns(ranged, _window_totals([*by, "_range"], order, names))
     carried = F.broadcast(_carried_totals(ranged, by, order, names))
     joined = local.join(carried, F.expr(f"{_group_key(by)} = _group AND _range = _group_range"), "left")

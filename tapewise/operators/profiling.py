@@ -106,26 +106,30 @@ def histogram(
 
 
 def _correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]) -> DataFrame:
-    """Pearson correlations of named column pairs from one aggregate, null where a column is constant.
+    """Pearson correlations of named column pairs over the rows that have both, null where a column is constant.
 
-    A column is expected to be filled on all of a group's rows or on none.
+    Each row is unfolded into its pairs and aggregated again in the same task. An aggregate with columns for every
+    pair would shuffle as little, but is too wide for generated code and runs many times slower.
     """
-    deviation = {name: f"_sd_{number}" for number, name in enumerate(dict.fromkeys(sum(pairs, ())))}
-    moments = {alias: f"stddev_pop({quoted(name)})" for name, alias in deviation.items()}
-    moments |= {f"_cov_{number}": f"covar_pop({quoted(a)}, {quoted(b)})" for number, (a, b) in enumerate(pairs)}
+    groups, floor = list(map(quoted, by)), literal(CONSTANT_DEVIATION)
     cells = ", ".join(
-        f"struct({literal(a)} AS a, {literal(b)} AS b, _cov_{number} AS cov, {deviation[a]} AS sa, {deviation[b]} AS sb)"
+        f"struct({number} AS pair, double({quoted(a)}) AS a, double({quoted(b)}) AS b)"
         for number, (a, b) in enumerate(pairs)
     )
-    groups = list(map(quoted, by))
-    wide = summarize(rows, by, {"row_count": "count(1)", **moments})
-    floor = literal(CONSTANT_DEVIATION)
-    return wide.selectExpr(*groups, "row_count", f"inline(array({cells}))").selectExpr(
+    moments = {
+        "row_count": "count(a, b)",
+        "spread_a": "stddev_pop(if(b IS NULL, NULL, a))",
+        "spread_b": "stddev_pop(if(a IS NULL, NULL, b))",
+        "covariance": "covar_pop(a, b)",
+    }
+    correlation = "greatest(least(covariance / (spread_a * spread_b), 1D), -1D)"
+    firsts, seconds = zip(*pairs)
+    return summarize(rows.selectExpr(*groups, f"inline(array({cells}))"), [*by, "pair"], moments).selectExpr(
         *groups,
-        "a AS feature_a",
-        "b AS feature_b",
+        f"{literal(firsts)}[pair] AS feature_a",
+        f"{literal(seconds)}[pair] AS feature_b",
         "row_count",
-        f"if(sa >= {floor} AND sb >= {floor}, greatest(least(cov / (sa * sb), 1D), -1D), NULL) AS correlation",
+        f"if(spread_a >= {floor} AND spread_b >= {floor}, {correlation}, NULL) AS correlation",
     )
 
 

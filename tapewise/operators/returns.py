@@ -1,13 +1,12 @@
-"""Returns, next-day labels and rolling statistics of clean bars."""
+"""Returns, next-day labels and rolling statistics of clean bars, as in ``bars.transform(momentum())``."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
+from tapewise.functions.formula import Formula
 from tapewise.functions.labels import movement_label
 from tapewise.functions.series import change, next_change, previous, rolling
-from tapewise.functions.sql import add_columns, literal, quoted
+from tapewise.functions.sql import literal, quoted
 
 TRADING_DAYS_PER_YEAR = 252
 
@@ -15,68 +14,64 @@ TRADING_DAYS_PER_YEAR = 252
 CLEAR_RISE = 0.002
 
 
-def pct_change(bars: DataFrame, column: str = "close_price", periods: int = 1, name: str = "daily_return") -> DataFrame:
-    """Add the relative change of a column over ``periods`` trading days."""
-    return add_columns(bars, {name: change(quoted(column), periods)})
+def pct_change(column: str = "close_price", periods: int = 1, name: str = "daily_return") -> Formula:
+    """The relative change of a column over ``periods`` trading days."""
+    return Formula({name: change(quoted(column), periods)})
 
 
 def lags(
-    bars: DataFrame, column: str = "daily_return", offsets: Sequence[int] = (1, 2, 3, 5, 10), prefix: str = "lag_return"
-) -> DataFrame:
-    """Add ``{prefix}_{k}``: the column's value ``k`` trading days earlier."""
-    return add_columns(bars, {f"{prefix}_{k}": previous(quoted(column), k) for k in offsets})
+    column: str = "daily_return", offsets: Sequence[int] = (1, 2, 3, 5, 10), prefix: str = "lag_return"
+) -> Formula:
+    """``{prefix}_{k}``: the column's value ``k`` trading days earlier."""
+    return Formula({f"{prefix}_{k}": previous(quoted(column), k) for k in offsets})
 
 
-def direction_label(
-    bars: DataFrame, threshold: float = CLEAR_RISE, unknown: int | None = 0, name: str = "label"
-) -> DataFrame:
-    """Add 1 if the next day's return exceeds ``threshold``, else 0. Without a next return the label is ``unknown``."""
+def direction_label(threshold: float = CLEAR_RISE, unknown: int | None = 0, name: str = "label") -> Formula:
+    """1 if the next day's return exceeds ``threshold``, else 0. Without a next return the label is ``unknown``."""
     rises = f"int({next_change('close_price')} > {literal(float(threshold))})"
-    return add_columns(bars, {name: f"coalesce({rises}, {literal(unknown)})"})
+    return Formula({name: f"coalesce({rises}, {literal(unknown)})"})
 
 
-def forward_return(bars: DataFrame) -> DataFrame:
-    """Add ``next_day_return_pct`` and its five-class ``movement_label``, both null on a symbol's last bar."""
-    moves = add_columns(bars, {"next_day_return_pct": f"{next_change('close_price')} * 100"})
-    return add_columns(moves, {"movement_label": movement_label("next_day_return_pct")})
+def forward_return() -> Formula:
+    """``next_day_return_pct`` and its five-class ``movement_label``, both null on a symbol's last bar."""
+    return Formula(
+        {"next_day_return_pct": f"{next_change('close_price')} * 100"},
+        {"movement_label": movement_label("next_day_return_pct")},
+    )
 
 
-def rolling_mean(bars: DataFrame, column: str = "daily_return", rows: int = 5, name: str | None = None) -> DataFrame:
-    """Add the mean of the last ``rows`` values."""
-    return add_columns(bars, {name or f"rolling_mean_{rows}": rolling("avg", quoted(column), rows)})
+def rolling_mean(column: str = "daily_return", rows: int = 5, name: str | None = None) -> Formula:
+    """The mean of the last ``rows`` values."""
+    return Formula({name or f"rolling_mean_{rows}": rolling("avg", quoted(column), rows)})
 
 
-def rolling_std(bars: DataFrame, column: str = "daily_return", rows: int = 5, name: str | None = None) -> DataFrame:
-    """Add the sample deviation of the last ``rows`` values."""
-    return add_columns(bars, {name or f"rolling_std_{rows}": rolling("stddev_samp", quoted(column), rows)})
+def rolling_std(column: str = "daily_return", rows: int = 5, name: str | None = None) -> Formula:
+    """The sample deviation of the last ``rows`` values."""
+    return Formula({name or f"rolling_std_{rows}": rolling("stddev_samp", quoted(column), rows)})
 
 
-def momentum(bars: DataFrame, windows: Sequence[int] = (5, 10)) -> DataFrame:
-    """Add ``momentum_{n}``: the change of the close over ``n`` trading days."""
-    return add_columns(bars, {f"momentum_{n}": change("close_price", n) for n in windows})
+def momentum(windows: Sequence[int] = (5, 10)) -> Formula:
+    """``momentum_{n}``: the change of the close over ``n`` trading days."""
+    return Formula({f"momentum_{n}": change("close_price", n) for n in windows})
 
 
-def moving_averages(bars: DataFrame, windows: Sequence[int] = (5, 10)) -> DataFrame:
-    """Add ``ma_{n}``, the mean of ``n`` closes. Averages that are already there are not computed again."""
-    lacking = {f"ma_{n}": rolling("avg", "close_price", n) for n in windows if f"ma_{n}" not in bars.columns}
-    return add_columns(bars, lacking) if lacking else bars
+def moving_averages(windows: Sequence[int] = (5, 10)) -> Formula:
+    """``ma_{n}``: the mean of ``n`` closes."""
+    return Formula({f"ma_{n}": rolling("avg", "close_price", n) for n in windows})
 
 
-def ma_distance(bars: DataFrame, windows: Sequence[int] = (20, 50, 200)) -> DataFrame:
-    """Add ``ma_{n}`` and ``ma_ratio_{n}``, the close's relative distance from it."""
+def ma_distance(windows: Sequence[int] = (20, 50, 200)) -> Formula:
+    """``ma_{n}`` and ``ma_ratio_{n}``, the close's relative distance from it."""
     ratios = {f"ma_ratio_{n}": f"try_divide(close_price, ma_{n}) - 1" for n in windows}
-    return add_columns(moving_averages(bars, windows), ratios)
+    return moving_averages(windows).then(Formula(ratios))
 
 
-def annualized_volatility(
-    bars: DataFrame, windows: Sequence[int] = (10, 30, 60), periods: int = TRADING_DAYS_PER_YEAR
-) -> DataFrame:
-    """Add ``volatility_{n}``: the sample deviation of ``n`` values of ``daily_return``, scaled to a year."""
+def annualized_volatility(windows: Sequence[int] = (10, 30, 60), periods: int = TRADING_DAYS_PER_YEAR) -> Formula:
+    """``volatility_{n}``: the sample deviation of ``n`` values of ``daily_return``, scaled to a year."""
     year = literal(math.sqrt(periods))
-    deviations = {f"volatility_{n}": f"{rolling('stddev_samp', 'daily_return', n)} * {year}" for n in windows}
-    return add_columns(bars, deviations)
+    return Formula({f"volatility_{n}": f"{rolling('stddev_samp', 'daily_return', n)} * {year}" for n in windows})
 
 
-def volume_features(bars: DataFrame, rows: int = 5) -> DataFrame:
-    """Add the day's ``volume_change`` and the mean volume ``volume_ma_{rows}``."""
-    return add_columns(bars, {"volume_change": change("volume"), f"volume_ma_{rows}": rolling("avg", "volume", rows)})
+def volume_features(rows: int = 5) -> Formula:
+    """The day's ``volume_change`` and the mean volume ``volume_ma_{rows}``."""
+    return Formula({"volume_change": change("volume"), f"volume_ma_{rows}": rolling("avg", "volume", rows)})

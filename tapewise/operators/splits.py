@@ -39,9 +39,8 @@ def calendar_split(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFrame
     A model shared by all symbols needs this, or one symbol's training days would be another's test days.
     """
     calendar = summarize(rows.select("trade_date").distinct(), [], {"days": "sort_array(collect_list(trade_date))"})
-    first_test_day = calendar.selectExpr(f"get(days, int({_train_size('size(days)', test_share)}))").scalar()
-    dated = rows.withColumn("split", first_test_day)
-    return add_columns(dated, {"split": "if(trade_date < split, 'train', 'test')"})
+    (first_test_day,) = calendar.selectExpr(f"get(days, int({_train_size('size(days)', test_share)}))").first()
+    return add_columns(rows, {"split": f"if(trade_date < {literal(first_test_day)}, 'train', 'test')"})
 
 
 def three_way_split(

@@ -9,8 +9,9 @@ from tapewise.functions.sql import add_columns, literal, summarize
 from tapewise.models.baseline import Majority
 from tapewise.models.ensembles import Boosting, Forest
 from tapewise.models.logistic import Logistic
-from tapewise.models.per_symbol import Learner, call_direction, feature_importances
+from tapewise.models.per_symbol import Learner, call_direction, feature_importances, ranked_importances
 from tapewise.models.pooled_linear import PooledLinear
+from tapewise.models.pooled_trees import PooledTrees
 from tapewise.operators.binary import METRICS, PER_MODEL, binary_metrics, with_rates
 from tapewise.operators.cleaning import BAR_KEY, feature_columns, require_columns
 from tapewise.operators.multiclass import TRAIN_TEST_SCOPES, with_scopes
@@ -34,6 +35,10 @@ LEARNERS: dict[str, Learner] = {
     "balanced_logistic": Logistic(balanced=True),
     "stochastic_boosting": Boosting(iterations=400, depth=6, learning_rate=0.02, row_share=0.9, feature_share=0.9),
 }
+POOLED_LEARNERS = {
+    "logistic_regression": PooledLinear(binary=True),
+    **{name: PooledTrees(LEARNERS[name]) for name in ("random_forest", "gradient_boosting", "stochastic_boosting")},
+}
 COMPARED_MODELS = ("majority_baseline", "logistic_regression", "random_forest", "gradient_boosting")
 
 
@@ -109,7 +114,8 @@ def baseline_metrics(dataset: DataFrame) -> DataFrame:
         "roc_auc": "0.5D",
     }
     symbols = summarize(dataset, PER_SYMBOL, counts).where("train_rows > 0")
-    return with_rates(add_columns(symbols, cells)).select("symbol", "majority_label", "train_rows", "test_rows", *METRICS)
+    metrics = with_rates(add_columns(symbols, cells))
+    return metrics.select("symbol", "majority_label", "train_rows", "test_rows", *METRICS)
 
 
 def explain_models(train: DataFrame, output: str, models: Mapping[str, Learner]) -> DataFrame:
@@ -159,7 +165,8 @@ def compare_feature_sets(
 ) -> DataFrame:
     """Test metrics per symbol of one learner on several feature sets, all on the same rows and the same split."""
     fits = (
-        partial(_fit_and_score, learner, dataset, features, f"{output}/{name}") for name, features in feature_sets.items()
+        partial(_fit_and_score, learner, dataset, features, f"{output}/{name}")
+        for name, features in feature_sets.items()
     )
     predictions = [scored for _, scored in run_together(dataset.sparkSession, fits)]
     metrics = binary_metrics(as_outcomes(stack(*map(_named, predictions, feature_sets))), bounded=True)
@@ -199,12 +206,17 @@ def walk_forward(dataset: DataFrame, blocks: int = 5, learner: Logistic = Logist
 
 
 def train_pooled_direction(
-    spark: SparkSession, dataset: str, output: str, top: int = 20, test_share: float = TEST_SHARE
+    spark: SparkSession,
+    dataset: str,
+    output: str,
+    learner: PooledLinear | PooledTrees = POOLED_LEARNERS["logistic_regression"],
+    top: int = 20,
+    test_share: float = TEST_SHARE,
 ) -> DataFrame:
-    """Fit one logistic model for all symbols and return its predictions for the latest share of dates.
+    """Fit one model for all symbols and return its predictions for the latest share of dates.
 
-    The ``top`` features are chosen, scaled and fitted on earlier dates only. Reports them with their coefficients,
-    and the test metrics of every symbol. If the training dates lack a label there are no predictions.
+    The ``top`` features are chosen, scaled and fitted on earlier dates only. Reports them with their coefficients
+    or importances, and the test metrics of every symbol. If the training dates lack a label there are no rows.
     """
     rows = calendar_split(load_splits(spark, dataset).drop("split", *BENCHMARK_FEATURES), test_share)
     train, test = rows.where(IS_TRAIN), rows.where(IS_TEST)
@@ -212,12 +224,11 @@ def train_pooled_direction(
     chosen = [feature for _, feature in sorted(ranking)]
     if not chosen:
         return call_direction(test.where("false").selectExpr(*BAR_KEY, "label", "0D AS probability"))
-    model = PooledLinear(binary=True).fit(train, chosen)
+    model = learner.fit(train, chosen)
     scored = call_direction(model.positive_probability(test).select(*BAR_KEY, "label", "probability"))
     predictions = publish(scored, f"{output}/predictions")
-    terms = "inline(arrays_zip(features, coefficients[0], centers, scales)) AS (feature, coefficient, center, scale)"
     reports = {
-        "coefficients": model.as_row(spark).selectExpr(terms, "intercepts[0] AS intercept"),
+        "importances": ranked_importances(spark, model.features, model.importances),
         "metrics": binary_metrics(as_outcomes(predictions), PER_SYMBOL, bounded=True),
     }
     save_reports(output, reports)

@@ -8,7 +8,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tapewise.functions.sql import add_columns, literal
+from tapewise.functions.formula import Formula, together
+from tapewise.functions.sql import literal
 from tapewise.operators import context, indicators, returns
 from tapewise.operators.cleaning import BAR_COLUMNS, drop_incomplete, filter_universe, require_columns
 from tapewise.operators.smoothing import smoothed_indicators
@@ -39,17 +40,14 @@ BASIC_LOOKBACK = 10
 
 def basic_features(bars: DataFrame, threshold: float = returns.CLEAR_RISE, unknown: int | None = 0) -> DataFrame:
     """Every bar with its return, its next-day label and the ten basic features, which are null during warm-up."""
-    features = (
-        bars.transform(returns.pct_change)
-        .transform(returns.direction_label, threshold, unknown)
-        .transform(returns.momentum)
-        .transform(returns.moving_averages)
-        .transform(returns.volume_features)
-        .transform(returns.rolling_mean)
-        .transform(returns.rolling_std)
-        .transform(returns.rolling_std, rows=10, name="volatility_10")
+    from_returns = returns.pct_change().then(
+        Formula({"lag_return_1": "daily_return"}),
+        returns.rolling_mean(),
+        returns.rolling_std(),
+        returns.rolling_std(rows=10, name="volatility_10"),
     )
-    return add_columns(features, {"lag_return_1": "daily_return"})
+    from_bars = together(returns.momentum(), returns.moving_averages(), returns.volume_features())
+    return bars.transform(together(from_returns, from_bars, returns.direction_label(threshold, unknown)))
 
 
 def basic_table(bars: DataFrame, threshold: float = returns.CLEAR_RISE) -> DataFrame:
@@ -64,27 +62,27 @@ def basic_dataset(bars: DataFrame, threshold: float = returns.CLEAR_RISE, test_s
 
 def technical_table(bars: DataFrame, threshold: float = 0.0) -> DataFrame:
     """Every bar with its return, its next-day label and all technical indicators and regimes."""
-    return (
-        require_columns(bars, BAR_COLUMNS)
-        .transform(smoothed_indicators)
-        .transform(returns.pct_change)
-        .transform(returns.direction_label, threshold)
-        .transform(returns.ma_distance)
-        .transform(indicators.bollinger)
-        .transform(indicators.gap_features)
-        .transform(indicators.stochastic)
-        .transform(indicators.on_balance_volume)
-        .transform(returns.lags)
-        .transform(returns.annualized_volatility)
-        .transform(indicators.volume_price_trend)
-        .transform(indicators.money_flow_index)
-        .transform(indicators.candle_features)
-        .transform(indicators.day_position)
-        .transform(indicators.trend_strength)
-        .transform(indicators.volatility_regime)
-        .transform(indicators.market_phase)
-        .select(*LABELLED_BAR, *TECHNICAL_FEATURES)
+    from_returns = returns.pct_change().then(
+        returns.lags(),
+        returns.annualized_volatility().then(indicators.volatility_regime()),
+        indicators.volume_price_trend(),
+        indicators.money_flow_index(),
     )
+    windowed = together(
+        from_returns,
+        returns.direction_label(threshold),
+        returns.ma_distance(),
+        indicators.trend_strength(),
+        indicators.market_phase(),
+        indicators.bollinger(),
+        indicators.stochastic(),
+        indicators.on_balance_volume(),
+        indicators.gap_features(),
+        indicators.candle_features(),
+        indicators.day_position(),
+    )
+    smoothed = smoothed_indicators(require_columns(bars, BAR_COLUMNS))
+    return smoothed.transform(windowed).select(*LABELLED_BAR, *TECHNICAL_FEATURES)
 
 
 def technical_dataset(
@@ -130,7 +128,7 @@ def context_dataset(
     closes = filter_universe(closes, universe.context)
     series = context.context_returns(closes)
     rows = context.join_context(feature_set(bars, threshold), series, universe.context)
-    rows = context.excess_returns(rows, universe, quotes=returns.pct_change(bars))
+    rows = context.excess_returns(rows, universe, quotes=bars.transform(returns.pct_change()))
     excused = context.excess_columns(universe)
     (present,) = closes.selectExpr("collect_set(symbol)").first()
     excused |= dict.fromkeys(context.context_columns(series, set(universe.context) - set(present)), "true")

@@ -194,7 +194,8 @@ RETURN_HISTOGRAM = histogram(BASIC_DATASET, "symbol", "daily_return", 100)
 
 TOP_CORRELATED_FEATURES = f"""
 WITH dataset AS ({TECHNICAL_DATASET})
-SELECT *, (row_number() OVER (PARTITION BY symbol ORDER BY round(abs_correlation, 9) DESC, feature))::INT AS feature_rank
+SELECT *,
+       (row_number() OVER (PARTITION BY symbol ORDER BY round(abs_correlation, 9) DESC, feature))::INT AS feature_rank
 FROM (SELECT symbol, feature, abs(corr(x, label)) AS abs_correlation FROM ({_long("dataset")})
       GROUP BY ALL HAVING stddev_pop(x) >= 1e-12 AND min(label) < max(label))
 QUALIFY feature_rank <= 20

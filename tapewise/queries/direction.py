@@ -77,7 +77,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether more inputs help: each symbol's logistic model on the day's return, the basic set and the enhanced set."""
+    """Whether more inputs help: each symbol's logistic model on the day's return, the basic and the enhanced set."""
     dataset = load_splits(spark, _enhanced(spark, data_dir))
     sets = {"minimal": ["lag_return_1"], "basic": features.BASIC_FEATURES, "enhanced": features.model_features(dataset)}
     return direction.compare_feature_sets(dataset, sets, work_folder(spark, "feature-sets"))
@@ -97,3 +97,9 @@ def pooled_technical_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the latest fifth of dates from one logistic model on all symbols' technical features."""
     dataset = inputs.saved(features.technical_dataset(inputs.bars(spark, data_dir)))
     return direction.train_pooled_direction(spark, dataset, work_folder(spark, "pooled"))
+
+
+def pooled_forest_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for the latest fifth of dates from one forest on all symbols, so that new listings get them too."""
+    forest = direction.POOLED_LEARNERS["random_forest"]
+    return direction.train_pooled_direction(spark, _basic(spark, data_dir), work_folder(spark, "pooled-forest"), forest)

@@ -10,7 +10,7 @@ from tapewise.sources.logs import read_log
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The middle and the tails of each year's daily returns."""
-    return sketches.yearly_return_quantiles(pct_change(inputs.bars(spark, data_dir)))
+    return sketches.yearly_return_quantiles(inputs.bars(spark, data_dir).transform(pct_change()))
 
 
 def approx_pooled_roc(spark: SparkSession, data_dir: str) -> DataFrame:

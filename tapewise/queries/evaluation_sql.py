@@ -17,7 +17,8 @@ coalesce((sum(place * actual) - sum(actual) * (sum(actual) + 1) / 2) / nullif(su
 
 def _ranked(groups: str) -> str:
     return f"""
-SELECT *, rank() OVER (PARTITION BY {groups} ORDER BY score) + (count(*) OVER (PARTITION BY {groups}, score) - 1) / 2 AS place
+SELECT *, rank() OVER (PARTITION BY {groups} ORDER BY score)
+          + (count(*) OVER (PARTITION BY {groups}, score) - 1) / 2 AS place
 FROM (SELECT *, date_trunc('month', trade_date)::DATE AS month_start {USABLE_SCORES})
 """
 
@@ -195,9 +196,8 @@ FROM counts
 _LABELLED = "FROM class_predictions WHERE actual IS NOT NULL AND predicted IS NOT NULL"
 _TESTED = f"{_LABELLED} AND split = 'test'"
 _TEST_LABELS = f"SELECT DISTINCT run_id, model, unnest([actual, predicted]) AS label {_TESTED}"
-_LABEL_PLACE = (
-    "list_position(['Bearish', 'Somewhat-Bearish', 'Neutral', 'Somewhat-Bullish', 'Somewhat_Bullish', 'Bullish'], label)"
-)
+_LABEL_ORDER = ["Bearish", "Somewhat-Bearish", "Neutral", "Somewhat-Bullish", "Somewhat_Bullish", "Bullish"]
+_LABEL_PLACE = f"list_position({_LABEL_ORDER}, label)"
 
 MULTICLASS_CONFUSION = f"""
 WITH known AS (

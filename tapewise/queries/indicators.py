@@ -2,57 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapewise.functions.formula import Formula, together
 from tapewise.operators import context, indicators, returns, smoothing
 from tapewise.operators.cleaning import BAR_KEY, BAR_NUMBERS
 from tapewise.queries import inputs
 
 
-def _with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.pct_change(inputs.bars(spark, data_dir))
+def _derive(spark: SparkSession, data_dir: str, *formulas: Formula) -> DataFrame:
+    return inputs.bars(spark, data_dir).transform(together(*formulas)).drop(*BAR_NUMBERS)
 
 
 def returns_and_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily return, and those of 1, 2, 3, 5 and 10 trading days before."""
-    return returns.lags(_with_returns(spark, data_dir)).drop(*BAR_NUMBERS)
+    return _derive(spark, data_dir, returns.pct_change().then(returns.lags()))
 
 
 def direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next day's move as a percentage, as any rise, as a clear rise and as one of five classes."""
-    return (
-        inputs.bars(spark, data_dir)
-        .transform(returns.direction_label, 0.0, name="label_up")
-        .transform(returns.direction_label, returns.CLEAR_RISE, name="label_clear_up")
-        .transform(returns.forward_return)
-        .select(*BAR_KEY, "next_day_return_pct", "label_up", "label_clear_up", "movement_label")
-    )
+    any_rise = returns.direction_label(0.0, name="label_up")
+    clear_rise = returns.direction_label(returns.CLEAR_RISE, name="label_clear_up")
+    labels = _derive(spark, data_dir, returns.forward_return(), any_rise, clear_rise)
+    return labels.select(*BAR_KEY, "next_day_return_pct", "label_up", "label_clear_up", "movement_label")
 
 
 def moving_average_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Averages of 10, 20, 50 and 200 closes, and how far the close is from each."""
-    return returns.ma_distance(inputs.bars(spark, data_dir), (10, 20, 50, 200)).drop(*BAR_NUMBERS)
+    return _derive(spark, data_dir, returns.ma_distance((10, 20, 50, 200)))
 
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annualised volatility over 10, 30 and 60 days, and the regime of the middle one."""
-    volatility = returns.annualized_volatility(_with_returns(spark, data_dir))
-    return indicators.volatility_regime(volatility).drop(*BAR_NUMBERS, "daily_return")
+    regimes = returns.pct_change().then(returns.annualized_volatility()).then(indicators.volatility_regime())
+    return _derive(spark, data_dir, regimes).drop("daily_return")
 
 
 def market_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend strength and the bull-to-bear phase, from the averages of 50 and 200 closes."""
-    phases = indicators.market_phase(indicators.trend_strength(inputs.bars(spark, data_dir)))
+    phases = _derive(spark, data_dir, indicators.trend_strength(), indicators.market_phase())
     return phases.select(*BAR_KEY, "trend_strength", "market_phase")
 
 
 def candles_and_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each day's candle, where it closed, and the gap at its open."""
-    return (
-        inputs.bars(spark, data_dir)
-        .transform(indicators.candle_features)
-        .transform(indicators.day_position)
-        .transform(indicators.gap_features)
-        .drop(*BAR_NUMBERS)
-    )
+    return _derive(spark, data_dir, indicators.candle_features(), indicators.day_position(), indicators.gap_features())
 
 
 def benchmark_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +54,7 @@ def benchmark_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funds' returns of the same day, and each return's lead over the benchmark."""
-    return context.excess_returns(_with_returns(spark, data_dir)).drop(*BAR_NUMBERS)
+    return context.excess_returns(_derive(spark, data_dir, returns.pct_change()))
 
 
 def rsi_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,20 +79,21 @@ def average_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stochastic_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the close lies in its 14-day range, and the 3-day mean of that."""
-    return indicators.stochastic(inputs.bars(spark, data_dir)).drop(*BAR_NUMBERS)
+    return _derive(spark, data_dir, indicators.stochastic())
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bands two deviations around the 20-day mean close, their width and the close's place between them."""
-    return indicators.bollinger(inputs.bars(spark, data_dir)).drop(*BAR_NUMBERS)
+    return _derive(spark, data_dir, indicators.bollinger())
 
 
 def cumulative_volume_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-balance volume and the volume-price trend since each symbol's first bar."""
-    trends = indicators.volume_price_trend(indicators.on_balance_volume(_with_returns(spark, data_dir)))
-    return trends.drop(*BAR_NUMBERS, "daily_return")
+    price_trend = returns.pct_change().then(indicators.volume_price_trend())
+    trends = _derive(spark, data_dir, indicators.on_balance_volume(), price_trend)
+    return trends.select(*BAR_KEY, "obv", "obv_ma_5", "obv_ratio", "vpt")
 
 
 def money_flow_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of 14 days' traded value that changed hands on rising days."""
-    return indicators.money_flow_index(_with_returns(spark, data_dir)).select(*BAR_KEY, "mfi")
+    return _derive(spark, data_dir, returns.pct_change().then(indicators.money_flow_index())).drop("daily_return")

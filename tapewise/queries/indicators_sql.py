@@ -13,7 +13,8 @@ def rolling(aggregate: str, x: str, rows: int) -> str:
 
 def deviation(aggregate: str, x: str, rows: int) -> str:
     """A rolling deviation that is exactly 0 over equal values."""
-    return f"(CASE WHEN {rolling('min', x, rows)} = {rolling('max', x, rows)} THEN 0 ELSE {rolling(aggregate, x, rows)} END)"
+    constant = f"{rolling('min', x, rows)} = {rolling('max', x, rows)}"
+    return f"(CASE WHEN {constant} THEN 0 ELSE {rolling(aggregate, x, rows)} END)"
 
 
 def _fold(x: str, step: str, first_row: int = 1, seed_rows: int = 1) -> str:
@@ -30,7 +31,8 @@ def _span(rows: int) -> str:
 _WILDER = "(13 * p + c) / 14"
 
 SERIES = f"""
-SELECT *, close_price / nullif(last_close, 0) - 1 AS daily_return, next_close / nullif(close_price, 0) - 1 AS next_return,
+SELECT *, close_price / nullif(last_close, 0) - 1 AS daily_return,
+       next_close / nullif(close_price, 0) - 1 AS next_return,
        greatest(high_price - low_price, abs(high_price - last_close), abs(low_price - last_close)) AS true_range
 FROM (SELECT *, row_number() OVER {W} AS n, lag(close_price) OVER {W} AS last_close,
              lead(close_price) OVER {W} AS next_close FROM ({CLEAN_BARS}))
@@ -60,7 +62,8 @@ FROM (SELECT symbol, trade_date, close_price,
 
 VOLATILITY_REGIMES = f"""
 SELECT *, CASE WHEN volatility_30 > 0 AND volatility_30 <= 1
-               THEN (volatility_30 > 0.1)::INT + (volatility_30 > 0.2)::INT + (volatility_30 > 0.3)::INT END AS vol_regime
+               THEN (volatility_30 > 0.1)::INT + (volatility_30 > 0.2)::INT + (volatility_30 > 0.3)::INT
+          END AS vol_regime
 FROM (SELECT symbol, trade_date,
         {deviation("stddev_samp", "daily_return", 10)} * sqrt(252) AS volatility_10,
         {deviation("stddev_samp", "daily_return", 30)} * sqrt(252) AS volatility_30,
@@ -72,7 +75,8 @@ MARKET_PHASES = f"""
 SELECT symbol, trade_date, abs(fast - slow) / nullif(close_price, 0) AS trend_strength,
        CASE WHEN slow IS NULL OR abs(close_price - fast) < 1e-9 OR abs(fast - slow) < 1e-9 THEN 2
             WHEN close_price > fast THEN if(fast > slow, 4, 3) ELSE if(fast > slow, 1, 0) END AS market_phase
-FROM (SELECT *, {rolling("avg", "close_price", 50)} AS fast, {rolling("avg", "close_price", 200)} AS slow FROM ({SERIES}))
+FROM (SELECT *, {rolling("avg", "close_price", 50)} AS fast,
+             {rolling("avg", "close_price", 200)} AS slow FROM ({SERIES}))
 """
 
 CANDLES_AND_GAPS = f"""
@@ -105,7 +109,8 @@ LEFT JOIN (FROM bars WHERE symbol = 'SMALL') m ON m.trade_date = s.trade_date AN
 """
 
 RELATIVE_STRENGTH_INDEX = f"""
-SELECT symbol, trade_date, CASE WHEN n < 14 THEN NULL WHEN loss = 0 THEN 100 ELSE 100 - 100 / (1 + gain / loss) END AS rsi_14
+SELECT symbol, trade_date,
+       CASE WHEN n < 14 THEN NULL WHEN loss = 0 THEN 100 ELSE 100 - 100 / (1 + gain / loss) END AS rsi_14
 FROM (SELECT *, {_fold("greatest(close_price - last_close, 0)", _WILDER)} AS gain,
              {_fold("greatest(last_close - close_price, 0)", _WILDER)} AS loss FROM ({SERIES}))
 """
@@ -141,7 +146,8 @@ FROM (SELECT *, {_fold("true_range", _WILDER, seed_rows=14)} AS atr FROM ({SERIE
 STOCHASTIC_OSCILLATOR = f"""
 SELECT *, {rolling("avg", "stoch_k", 3)} AS stoch_d
 FROM (SELECT symbol, trade_date, 100 * (close_price - lo) / nullif(hi - lo, 0) AS stoch_k
-      FROM (SELECT *, {rolling("min", "low_price", 14)} AS lo, {rolling("max", "high_price", 14)} AS hi FROM ({SERIES})))
+      FROM (SELECT *, {rolling("min", "low_price", 14)} AS lo,
+             {rolling("max", "high_price", 14)} AS hi FROM ({SERIES})))
 """
 
 BOLLINGER_BANDS = f"""

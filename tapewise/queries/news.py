@@ -81,10 +81,10 @@ def daily_label_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_price_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily sentiment shares beside the price move that followed."""
     shares = daily_label_mix(spark, data_dir).drop(*news.mix_columns(SENTIMENT_LABELS))
-    return news.align_news_to_prices(shares, forward_return(inputs.bars(spark, data_dir)))
+    return news.align_news_to_prices(shares, inputs.bars(spark, data_dir).transform(forward_return()))
 
 
 def news_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each symbol has enough days with both labelled news and a price move to train on."""
     articles = labelled_articles(_label_table(spark, data_dir))
-    return news.date_coverage(articles, forward_return(inputs.bars(spark, data_dir)))
+    return news.date_coverage(articles, inputs.bars(spark, data_dir).transform(forward_return()))

@@ -52,7 +52,8 @@ _SAME_ARTICLE = "a.symbol = f.symbol AND a.title = f.title AND a.time_published
 
 MERGED_NEWS = f"""
 WITH a AS ({ARTICLES}), f AS ({NEWEST_FETCHED})
-SELECT f.* EXCLUDE (fetch_id), if(a.news_id IS NULL, 'inserted', 'updated') AS origin FROM f LEFT JOIN a ON {_SAME_ARTICLE}
+SELECT f.* EXCLUDE (fetch_id), if(a.news_id IS NULL, 'inserted', 'updated') AS origin
+FROM f LEFT JOIN a ON {_SAME_ARTICLE}
 UNION ALL
 SELECT symbol, title, time_published, summary, category_within_source,
        if(isfinite(overall_sentiment_score), overall_sentiment_score, NULL), overall_sentiment_label,
@@ -79,7 +80,8 @@ def _mean_columns(vector: str, size: int) -> str:
 ARTICLE_EMBEDDINGS = f"""
 WITH texts AS (
   SELECT news_id, symbol, time_published,
-         concat('Title: ', title, ' [SEP] Summary: ', summary, ' [SEP] Category: ', category_within_source) AS combined_text
+         concat('Title: ', title, ' [SEP] Summary: ', summary, ' [SEP] Category: ', category_within_source)
+           AS combined_text
   FROM ({ARTICLES})
 ), words AS (SELECT news_id, lower(unnest(regexp_extract_all(combined_text, '[A-Za-z0-9]+')[:256])) AS token FROM texts)
 SELECT * FROM texts JOIN (
@@ -142,7 +144,8 @@ FROM ({_TRIMMED}) WHERE label IN {tuple(_MIX.values())} GROUP BY ALL
 """
 
 NEWS_PRICE_ALIGNMENT = f"""
-SELECT m.symbol, trade_date, news_count, {", ".join(f"pct_{name}" for name in _MIX)}, next_day_return_pct, movement_label
+SELECT m.symbol, trade_date, news_count, {", ".join(f"pct_{name}" for name in _MIX)},
+       next_day_return_pct, movement_label
 FROM ({DAILY_LABEL_MIX}) m JOIN ({DIRECTION_LABELS}) d ON m.symbol = d.symbol AND time_published = trade_date
 WHERE movement_label IS NOT NULL
 """

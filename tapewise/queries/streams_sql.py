@@ -29,7 +29,8 @@ SELECT symbol, time_published, count(*) AS news_count, avg(ticker_sentiment_scor
 WEEKLY_CONFUSION = f"""
 SELECT model, date_trunc('week', trade_date)::DATE AS week_start,
        sum(actual * predicted)::BIGINT AS true_positives, count(*) FILTER (predicted > actual) AS false_positives,
-       count(*) FILTER (predicted < actual) AS false_negatives, count(*) FILTER (actual + predicted = 0) AS true_negatives,
+       count(*) FILTER (predicted < actual) AS false_negatives,
+       count(*) FILTER (actual + predicted = 0) AS true_negatives,
        avg((actual = predicted)::INT) AS accuracy, avg(predicted) AS predicted_positive_rate
 {USABLE_SCORES} GROUP BY ALL
 """

@@ -7,6 +7,7 @@ and ``csv_text``, and split by native expressions. A file is one symbol's daily
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.functions.numbers import parse_decimal
@@ -74,7 +75,8 @@ def _check_found(source: str, wanted: Sequence[str], found: Sequence[str], skip_
 def _read_texts(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Whole files as rows. A scan yields nothing for a file of zero bytes, so its listing supplies those."""
     texts = spark.read.text(paths, wholetext=True, pathGlobFilter=f"*{FILE_SUFFIX}")
-    listed = spark.createDataFrame([(path.rsplit("/", 1)[-1],) for path in texts.inputFiles()], "name STRING")
+    names = pa.array([path.rsplit("/", 1)[-1] for path in texts.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"name": names}))
     scanned = spark.read.load(paths, "binaryFile", pathGlobFilter=f"*{FILE_SUFFIX}")
     empty = listed.join(scanned.selectExpr("_metadata.file_name AS name"), "name", "left_anti")
     empty = empty.selectExpr("named_struct('file_name', name) AS _metadata", "'' AS value")

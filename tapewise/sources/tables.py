@@ -25,10 +25,20 @@ DESCRIPTION_FILE = "_table.json"
 SPLITS = ("train", "test")
 
 # CSV settings under which padded, quoted, multi-line, empty and null texts all come back unchanged.
-WRITE_OPTIONS = {
-    "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-}
-READ_OPTIONS = {"csv": {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0", "enforceSchema": False}}
+CSV_WRITING = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_READING = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0", "enforceSchema": False}
+
+
+def _write(df: DataFrame, folder: str, format: str, partition_by: Sequence[str] = ()) -> None:
+    # Features rarely repeat a value. Letting Parquet find that out by building dictionaries triples the write time.
+    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in df.dtypes if kind == "double"}
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, **(CSV_WRITING if format == "csv" else plain)}
+    df.write.save(folder, format, "append", list(partition_by) or None, **options)
+
+
+def _read(spark: SparkSession, folders: str | list[str], format: str, schema: StructType | str | None) -> DataFrame:
+    options = {**CSV_READING, "inferSchema": schema is None} if format == "csv" else {}
+    return spark.read.load(folders, format, schema, **options)
 
 
 def _version_numbers(table: Folder) -> list[int]:
@@ -92,8 +102,7 @@ def save_table(
     for column, values in partitions.items():
         for value in values:
             version.make(f"{column}={value}")
-    writer = df.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.save(version.path, format, partitionBy=list(partitions) or None, **WRITE_OPTIONS.get(format, {}))
+    _write(df, version.path, format, list(partitions))
     log.info("Wrote %s", version.path)
     return version.path
 
@@ -115,23 +124,23 @@ def load_table(
                 fields.setdefault(field.name, field)
         format = versions[0][1]["format"]
         folders = [folder for folder, _ in versions]
-        return spark.read.load(folders, format, StructType(list(fields.values())), **READ_OPTIONS.get(format, {}))
+        return _read(spark, folders, format, StructType(list(fields.values())))
     if not table.exists() or _version_numbers(table):
         raise FileNotFoundError(f"There is no finished table at {path}.")
     format = format or next((name for name in ("csv", "json") if table.path.endswith(f".{name}")), "parquet")
-    return spark.read.load(table.path, format, schema, inferSchema=schema is None, **READ_OPTIONS.get(format, {}))
+    return _read(spark, table.path, format, schema)
 
 
 def publish(df: DataFrame, path: str, format: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` and return it as read back, so that later steps do not compute it again."""
-    return df.sparkSession.read.load(save_table(df, path, format), format, df.schema, **READ_OPTIONS.get(format, {}))
+    return _read(df.sparkSession, save_table(df, path, format), format, df.schema)
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write an intermediate result to the shared work folder and read it back. It survives lost executors."""
     path = work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    _write(df, path, "parquet")
+    return _read(df.sparkSession, path, "parquet", df.schema)
 
 
 def save_tables(folder: str, tables: Mapping[str, DataFrame], format: str = "parquet") -> None:

@@ -6,11 +6,13 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewise.functions.formula import together
+from tapewise.functions.numbers import all_finite
 from tapewise.functions.series import HISTORY, following, over_history, running_sum
 from tapewise.functions.sql import add_columns, literal, summarize
 from tapewise.models.logistic import Logistic
 from tapewise.operators import indicators
-from tapewise.operators.cleaning import BAR_COLUMNS, BAR_KEY, clean_bars, is_complete
+from tapewise.operators.cleaning import BAR_COLUMNS, BAR_KEY, clean_bars
 from tapewise.operators.ordering import number_days
 from tapewise.operators.returns import pct_change
 from tapewise.operators.smoothing import WARM_FROM_ROW, smoothed_indicators
@@ -111,7 +113,7 @@ class FeatureStream(_BasicFeatureStream):
         self.table = KeyedTable(spark, f"{output}/features", BAR_KEY)
 
     def merge_features(self, rows: DataFrame) -> None:
-        self.table.merge(rows, present=is_complete(rows, BASIC_FEATURES))
+        self.table.merge(rows, present=all_finite(BASIC_FEATURES))
 
 
 class SignalStream(_BasicFeatureStream):
@@ -150,8 +152,7 @@ class IndicatorBoard(_BarStream):
         rows = (
             self.bars_from(needs)
             .transform(smoothed_indicators, state="_smoothed")
-            .transform(pct_change)
-            .transform(indicators.on_balance_volume)
+            .transform(together(pct_change(), indicators.on_balance_volume()))
             .transform(number_days)
         )
         # A resumed history starts with a bar that the carried totals already count.

@@ -51,7 +51,8 @@ def bars_of(spark, closes, symbol="AAA", volumes=None):
     """Clean bars on consecutive days, each with a range of 1 around its close."""
     volumes = [100] * len(closes) if volumes is None else volumes
     rows = [
-        (symbol, day(i), float(c), c + 0.5, c - 0.5, float(c), float(v)) for i, (c, v) in enumerate(zip(closes, volumes))
+        (symbol, day(i), float(c), c + 0.5, c - 0.5, float(c), float(v))
+        for i, (c, v) in enumerate(zip(closes, volumes))
     ]
     return frame(spark, rows, BAR_FIELDS)
 

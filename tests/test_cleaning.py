@@ -34,11 +34,13 @@ def test_keep_last_never_mixes_tied_rows(spark):
     assert rows_of(cleaning.keep_last(rows.repartition(3), ["key"], ["n"], break_ties=True)) == [("k", 1, 2, 3)]
 
 
-def test_non_finite_values_count_as_missing(spark):
+def test_nan_counts_as_missing_and_infinities_do_once_nulled(spark):
     rows = frame(spark, [("a", 1.0), ("b", NAN), ("c", -INF), ("d", None)], "name STRING, x DOUBLE")
-    assert [x for _, x in rows_of(cleaning.null_non_finite(rows))] == [1.0, None, None, None]
-    assert rows_of(cleaning.drop_incomplete(rows)) == [("a", 1.0)]
-    assert rows_of(cleaning.drop_incomplete(rows, excused={"x": "name = 'd'"})) == [("a", 1.0), ("d", None)]
+    finite = cleaning.null_non_finite(rows)
+    assert [x for _, x in rows_of(finite)] == [1.0, None, None, None]
+    assert rows_of(cleaning.drop_incomplete(rows)) == [("a", 1.0), ("c", -INF)]
+    assert rows_of(cleaning.drop_incomplete(finite)) == [("a", 1.0)]
+    assert rows_of(cleaning.drop_incomplete(finite, excused={"x": "name = 'd'"})) == [("a", 1.0), ("d", None)]
     assert cleaning.drop_incomplete(rows, ["name"]).count() == 4
 
 

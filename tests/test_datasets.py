@@ -57,6 +57,7 @@ def test_an_absent_series_is_skipped_and_left_out_of_the_manifest(spark, bars, c
         "idx_return_1d", "abc_b_return_1d", "rel_return_vs_idx_1d", "abc_b_minus_idx_return_1d",
     }
     assert "vol_level" not in manifest["IDX"]
+    assert manifest == dict(profiling.feature_manifest(dataset).collect())
     summary = load_table(spark, f"{output}/reports/summary").select("row_count", "train_rows", "feature_count")
     assert rows_of(summary) == [(30, 24, 18)] * 2
 
@@ -116,7 +117,8 @@ def test_balanced_weights_give_every_class_the_same_total(labelled):
 
 
 def test_untrainable_groups_get_a_reason(labelled):
-    assert column(preparation.check_trainable(labelled), "status", order="symbol") == ["ok", "one_class", "too_few_rows"]
+    statuses = column(preparation.check_trainable(labelled), "status", order="symbol")
+    assert statuses == ["ok", "one_class", "too_few_rows"]
 
 
 def test_class_balance(labelled):

@@ -27,7 +27,8 @@ def assert_curves_are_near(curves, scored):
         for point in curve.itertuples():
             assert_rank_is_near(descending, -point.threshold, point.point / 100)
             exact = (len(rows), (downs >= point.threshold).mean(), (ups >= point.threshold).mean(), area)
-            assert (point.row_count, point.fpr, point.tpr, point.roc_auc) == pytest.approx(exact, abs=0.002, nan_ok=True)
+            estimated = (point.row_count, point.fpr, point.tpr, point.roc_auc)
+            assert estimated == pytest.approx(exact, abs=0.002, nan_ok=True)
 
 
 def test_return_quantiles(spark, medium_dir):

@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from tapewise.functions.series import rolling
 from tapewise.operators import indicators, returns, smoothing
 from tapewise.plans.features import technical_table
 from tests.helpers import assert_same_table, bars_of, column, day, frame, random_walk, to_pandas
@@ -14,28 +15,30 @@ from tests.helpers import assert_same_table, bars_of, column, day, frame, random
 
 def test_labels_follow_the_threshold_and_the_unknown_rule(spark):
     bars = bars_of(spark, [100, 100.1, 101, 100])
-    assert column(returns.direction_label(bars), "label") == [0, 1, 0, 0]
-    assert column(returns.direction_label(bars, 0, unknown=None), "label") == [1, 1, 0, None]
+    assert column(bars.transform(returns.direction_label()), "label") == [0, 1, 0, 0]
+    assert column(bars.transform(returns.direction_label(0, unknown=None)), "label") == [1, 1, 0, None]
 
 
 def test_a_rolling_window_needs_all_its_values(spark):
     values = [1.0, 2.0, None, 4.0, 5.0, 6.0]
-    rows = frame(spark, [("A", day(3 * i), x) for i, x in enumerate(values)], "symbol STRING, trade_date DATE, x DOUBLE")
-    assert column(returns.rolling_mean(rows, "x", 2), "rolling_mean_2") == [None, 1.5, None, None, 4.5, 5.5]
+    schema = "symbol STRING, trade_date DATE, x DOUBLE"
+    rows = frame(spark, [("A", day(3 * i), x) for i, x in enumerate(values)], schema)
+    assert column(rows.transform(returns.rolling_mean("x", 2)), "rolling_mean_2") == [None, 1.5, None, None, 4.5, 5.5]
+    assert column(rows.selectExpr("*", f"{rolling('min', 'x', 2)} AS low"), "low") == [None, 1, None, None, 4, 5]
 
 
 def test_division_by_zero_gives_null(spark):
     bars = bars_of(spark, [0, 2], volumes=[0, 3])
-    assert column(returns.pct_change(bars), "daily_return") == [None, None]
-    assert column(returns.volume_features(bars), "volume_change") == [None, None]
+    assert column(bars.transform(returns.pct_change()), "daily_return") == [None, None]
+    assert column(bars.transform(returns.volume_features()), "volume_change") == [None, None]
     no_range = bars.withColumn("high_price", bars.low_price)
-    assert column(indicators.candle_features(no_range), "body_ratio") == [None, None]
-    assert column(indicators.day_position(no_range), "day_position") == [None, None]
+    assert column(no_range.transform(indicators.candle_features()), "body_ratio") == [None, None]
+    assert column(no_range.transform(indicators.day_position()), "day_position") == [None, None]
 
 
 @pytest.mark.parametrize(("closes", "last"), [(range(1, 15), 100.0), ([5] * 14, None), (range(15, 1, -1), 0.0)])
 def test_money_flow_of_one_sided_histories(spark, closes, last):
-    flows = column(indicators.money_flow_index(returns.pct_change(bars_of(spark, closes))), "mfi")
+    flows = column(bars_of(spark, closes).transform(returns.pct_change().then(indicators.money_flow_index())), "mfi")
     assert flows == [None] * 13 + [last]
 
 
@@ -48,9 +51,9 @@ def test_a_halted_symbol_has_no_bands_trend_or_regime(spark):
 
 
 def test_volume_trends_carry_on_after_a_zero_close(spark):
-    bars = returns.pct_change(bars_of(spark, [2, 2, 0, 4, 6], volumes=[10, 20, 30, 40, 50]))
-    assert column(indicators.on_balance_volume(bars), "obv") == [10, 30, 0, 40, 90]
-    assert column(indicators.volume_price_trend(bars), "vpt") == [None, 0, -30, None, -5]
+    bars = bars_of(spark, [2, 2, 0, 4, 6], volumes=[10, 20, 30, 40, 50]).transform(returns.pct_change())
+    assert column(bars.transform(indicators.on_balance_volume()), "obv") == [10, 30, 0, 40, 90]
+    assert column(bars.transform(indicators.volume_price_trend()), "vpt") == [None, 0, -30, None, -5]
 
 
 def test_warm_ups_end_on_the_documented_rows(spark):
@@ -62,9 +65,10 @@ def test_warm_ups_end_on_the_documented_rows(spark):
 
 def test_other_periods_agree_with_pandas(spark):
     closes = pd.Series(random_walk(40))
-    bars = bars_of(spark, closes)
-    table = to_pandas(indicators.bollinger(smoothing.macd(smoothing.rsi(bars, 5), 3, 6, 2), 4, 1.5), "trade_date")
-    gain, loss = ((sign * closes.diff()).clip(lower=0).fillna(0).ewm(alpha=0.2, adjust=False).mean() for sign in (1, -1))
+    bars = bars_of(spark, closes).transform(indicators.bollinger(4, 1.5))
+    table = to_pandas(smoothing.macd(smoothing.rsi(bars, 5), 3, 6, 2), "trade_date")
+    steps = closes.diff().fillna(0)
+    gain, loss = ((sign * steps).clip(lower=0).ewm(alpha=0.2, adjust=False).mean() for sign in (1, -1))
     line = closes.ewm(span=3, adjust=False).mean() - closes.ewm(span=6, adjust=False).mean()
     np.testing.assert_allclose(table.rsi_5[4:], (100 - 100 / (1 + gain / loss))[4:])
     np.testing.assert_allclose(table.macd_signal[6:], line[5:].ewm(span=2, adjust=False).mean()[1:])

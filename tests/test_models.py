@@ -12,6 +12,7 @@ from tapewise.models.newton import loss_terms, minimize
 from tapewise.models.per_symbol import _whole_groups, feature_importances
 from tapewise.models.pooled_boosting import PooledBoosting, best_iteration
 from tapewise.models.pooled_linear import LinearModel, NotTrainable, PooledLinear
+from tapewise.models.pooled_trees import PooledTrees
 from tests.helpers import chances, day, fitted_chances, pairwise_auc, rows_of, to_pandas
 
 FEATURES = ["a", "b", "noise"]
@@ -59,7 +60,8 @@ def exhaustive_boosting(table, iterations, depth, rate, classes):
         p = chances(margins)
         curvature = p * (1 - p) * (classes / (classes - 1) if classes > 2 else 1)
         for k in range(margins.shape[1]):
-            margins[:, k] += rate * exhaustive_tree(table[FEATURES].to_numpy(), (targets - p)[:, k], curvature[:, k], depth)
+            step = exhaustive_tree(table[FEATURES].to_numpy(), (targets - p)[:, k], curvature[:, k], depth)
+            margins[:, k] += rate * step
     return chances(margins)
 
 
@@ -156,6 +158,16 @@ def test_the_pooled_softmax_reaches_the_optimum(spark, output, learner, toleranc
     assert scored.prediction.astype(int).tolist() == expected.argmax(axis=1).tolist()
 
 
+@pytest.mark.parametrize("settings", [Forest(trees=30), Boosting(iterations=4, learning_rate=0.5, feature_share=0.9)])
+def test_pooled_trees_find_the_interaction_and_skip_incomplete_rows(spark, settings):
+    odd = sample(3, "ODD").assign(a=[np.nan, np.inf, -np.inf])
+    model = PooledTrees(settings).fit(to_spark(spark, sample(800), odd).coalesce(2), FEATURES)
+    held_out = to_pandas(model.positive_probability(to_spark(spark, sample(500, seed=1), odd)), "trade_date")
+    assert len(held_out) == 500
+    assert pairwise_auc(held_out.label, held_out.probability) > 0.85
+    assert FEATURES[np.argmin(model.importances)] == "noise"
+
+
 def test_a_pooled_model_needs_two_classes(spark):
     with pytest.raises(NotTrainable, match="hold 1"):
         PooledLinear().fit(to_spark(spark, sample(10).assign(label=1)), FEATURES)

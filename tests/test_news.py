@@ -33,7 +33,8 @@ def replies(spark, *payloads, first_id=1):
 def test_only_wholly_valid_replies_give_rows(spark):
     good = reply(item())
     broken = [None, "", "<html></html>", good[:-2], good + " extra", good + "]", good + good, f"{good},{good}"]
-    misshapen = [good.replace('"', "'"), f"[{good}]", '{"notice": "none"}', '{"feed": "none"}', json.dumps({"feed": item()})]
+    misshapen = [good.replace('"', "'"), f"[{good}]", '{"notice": "none"}', '{"feed": "none"}']
+    misshapen.append(json.dumps({"feed": item()}))
     spaced = json.dumps({"feed": [item()], "end_of_reply": 3}, indent=2) + "\n"
     assert column(flatten_replies(replies(spark, good, spaced, *broken, *misshapen)), "fetch_id", "fetch_id") == [1, 2]
 

@@ -12,7 +12,7 @@ from tests.helpers import bars_of, column, day, frame, rows_of, to_pandas
 @pytest.fixture(scope="module")
 def skewed(spark):
     random = np.random.default_rng(0)
-    groups = ["hot"] * 2000 + [None] * 700 + [f"g{n}" for n in random.integers(300, size=1500)] + ["single"]
+    groups = ["hot"] * 2000 + [None] * 1200 + [f"g{n}" for n in random.integers(300, size=1500)] + ["single"]
     places = random.permutation(len(groups))
     rows = [(group, f"é{place}" if place else None, int(place * 7 % 11)) for group, place in zip(groups, places)]
     return frame(spark, rows, "grp STRING, place STRING, weight BIGINT").repartition(5)
@@ -30,8 +30,10 @@ def test_ranged_totals_of_no_rows(skewed):
 
 
 def test_a_hot_group_is_cut_into_small_ranges(skewed):
-    ranged = to_pandas(ordering._with_range(skewed, ["grp"], ["place"], ["weight"]), "_range")
-    assert ranged.groupby("_range").size().max() < 0.1 * len(ranged)
+    hot = ordering._hot_groups(skewed, ["grp"], ranges=32)
+    assert sorted(hot.values()) == [1200, 2000]
+    ranged = to_pandas(ordering._with_range(skewed, ["grp"], ["place"], hot, ranges=32), "_range")
+    assert ranged.groupby(["grp", "_range"], dropna=False).size().max() < 0.05 * len(ranged)
 
 
 def test_group_values_reach_null_keys(spark):
@@ -69,7 +71,7 @@ def test_a_calendar_split_cuts_all_symbols_at_one_date(spark):
 
 
 def test_a_stratified_split_is_exact_random_and_repeatable(spark):
-    rows = spark.range(2000).selectExpr("id", "CASE WHEN id < 2 THEN 'pair' WHEN id < 15 THEN 'few' ELSE 'many' END label")
+    rows = spark.range(2000).selectExpr("id", "if(id < 2, 'pair', if(id < 15, 'few', 'many')) AS label")
     split = rows_of(splits.stratified_split(rows, ["id"]))
     held_out = [(key, label) for key, label, part in split if part == "test"]
     assert Counter(label for _, label in held_out) == {"many": 397, "few": 3}

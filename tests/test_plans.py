@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from tapewise.operators.cleaning import clean_bars, filter_universe
+from tapewise.operators.curves import threshold_table
 from tapewise.operators.profiling import histogram
 from tapewise.plans import features
 from tapewise.queries import evaluation, indicators, inputs, news
@@ -44,9 +45,10 @@ def test_basic_features_reduce_copies_before_their_one_shuffle_by_symbol(spark,
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
-def test_technical_features_cross_to_python_once(spark, small_dir):
+def test_technical_features_cross_to_python_once_and_share_their_windows(spark, small_dir):
     plan = plan_of(features.technical_dataset(inputs.bars(spark, small_dir)))
     assert plan.count("FlatMapGroupsInArrow") == 1
+    assert len(re.findall(r"\bWindow \[", plan)) == 4
     assert "EqualTo(symbol,BENCH)" in plan
 
 
@@ -68,9 +70,10 @@ def test_symbol_and_date_filters_reach_the_scan(spark, small_dir):
     assert all(test in pushed for test in ("In(symbol", "GreaterThanOrEqual(trade_date", "LessThan(trade_date"))
 
 
-def test_curves_never_shuffle_a_whole_group_to_one_task(spark, small_dir):
-    keys = set(shuffle_keys(evaluation.roc_points(spark, small_dir)))
-    assert keys == {"symbol, model, score", "symbol, model, _range"}
+def test_curves_never_shuffle_a_hot_group_to_one_task(spark):
+    model = "if(id < 3000, 'hot', string(id DIV 9)) AS model"
+    scored = spark.range(9000).selectExpr(model, "int(id & 1) AS actual", "id AS score")
+    assert set(shuffle_keys(threshold_table(scored, ["model"]))) == {"model, score", "model, _range"}
 
 
 def test_each_reply_is_parsed_once(spark, small_dir):

@@ -17,7 +17,8 @@ FILES = {
     "THREE": "\ufeffPrice,Adj Close,Close,High,Low,Open,Volume\r\n\r\nTicker,T,T,T,T,T,T\r\nDate,,,,,,\r\n"
     "2024-01-02,9,4,2,3,1,5\r\n",
     "ADJ.B": "Volume, Adj Close ,Date,Low,High,Open,Open,Note\n 5e0 ,4,2024-01-02,3,2,1,8,\"x\n",
-    "A+B C": FLAT + "2024-01-02,1,2,3,7,5\n2024-01-02,1,2,3,4,5\n2024-01-02,1,2,3,oops,5\n2024-02-30,1,2,3,4,5\n2024-01",
+    "A+B C": FLAT + "2024-01-02,1,2,3,7,5\n2024-01-02,1,2,3,4,5\n"
+    "2024-01-02,1,2,3,oops,5\n2024-02-30,1,2,3,4,5\n2024-01",
     "HEADER": FLAT,
     "LOWER": "Date,close,High,Low,volume\n2024-01-02,1,2,3,4\n",
     "ERROR": "Too many requests.",

@@ -93,5 +93,6 @@ def test_the_study_survives_a_stop_and_learns_sentiment(spark, medium_dir, outpu
     assert metrics["news_to_price"].test_rows > 0
     assert load_table(spark, f"{output}/news").count() == run_sql(medium_dir, news_sql.MERGED_NEWS).num_rows
     (run,) = load_table(spark, f"{output}/sentiment_boosting/history").collect()
-    assert (run.run_id, run.symbol_filter, run.test_accuracy) == ("first", "ALL", metrics["sentiment_boosting"].accuracy)
+    assert (run.run_id, run.symbol_filter) == ("first", "ALL")
+    assert run.test_accuracy == metrics["sentiment_boosting"].accuracy
     assert load_table(spark, f"{output}/sentiment_boosting/reports/top_features").count() == 10

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tapewise.models.logistic import Logistic
-from tapewise.operators.cleaning import BAR_KEY, clean_bars, drop_incomplete
+from tapewise.operators.cleaning import clean_bars, drop_incomplete
 from tapewise.operators.ordering import number_days
 from tapewise.plans.features import BASIC_FEATURES, basic_dataset, basic_features, technical_table
 from tapewise.sources.logs import SCHEMAS, stream_log
@@ -27,7 +27,8 @@ def bar(symbol, number, close=None, row_id=None):
 # GOOD arrives in order, LATE gets a missed day and an outdated copy, ZERO a ruinous correction, and NEW starts late.
 BAR_BATCHES = [
     [bar(symbol, n) for symbol in ("GOOD", "LATE", "ZERO") for n in range(50) if (symbol, n) != ("LATE", 20)],
-    [bar("GOOD", 50), bar("GOOD", 51, 0.0), bar("LATE", 20), bar("ZERO", 45, 0.0, 999), *(bar("NEW", n) for n in range(9))],
+    [bar("GOOD", 50), bar("GOOD", 51, 0.0), bar("LATE", 20), bar("ZERO", 45, 0.0, 999)]
+    + [bar("NEW", n) for n in range(9)],
     [bar("GOOD", 52), bar("LATE", 30, 1.0, 1), bar("LATE", 31, float("nan"), 999), bar("NEW", 9), bar("NEW", 10)],
     [*(bar(symbol, n) for symbol in ("GOOD", "LATE", "ZERO") for n in range(53, 60)), bar("NEW", 11)],
 ]
@@ -80,7 +81,8 @@ def test_features_are_restated_added_and_removed(spark, tmp_path, output, final_
 
 def test_the_board_resumes_from_its_state_and_recomputes_after_corrections(spark, tmp_path, output, final_bars):
     board = streamed_bars(spark, tmp_path, IndicatorBoard(spark, output))
-    latest = number_days(technical_table(final_bars)).where("days_left = 0").selectExpr("*", "bigint(day_number) bar_count")
+    latest = number_days(technical_table(final_bars)).where("days_left = 0")
+    latest = latest.selectExpr("*", "bigint(day_number) AS bar_count")
     assert_same_table(board.toArrow(), latest.select(*board.columns).toArrow())
 
 

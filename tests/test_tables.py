@@ -55,7 +55,8 @@ def test_a_missing_split_is_named(spark, output):
 
 def test_a_plain_csv_file_is_read_with_a_schema(spark, tmp_path):
     (tmp_path / "metrics.csv").write_text("symbol,accuracy\n007,0.5\n")
-    assert rows_of(tables.load_table(spark, f"{tmp_path}/metrics.csv", "symbol STRING, accuracy DOUBLE")) == [("007", 0.5)]
+    metrics = tables.load_table(spark, f"{tmp_path}/metrics.csv", "symbol STRING, accuracy DOUBLE")
+    assert rows_of(metrics) == [("007", 0.5)]
 
 
 def test_a_history_records_each_run_once_and_takes_new_columns(spark, output):
