@@ -16,10 +16,16 @@ CONCURRENT_JOBS = 8
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A wide feature set generates more classes than the default cache of 100 holds, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # No job adds jars to its session, and a class loader per session slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording Python call sites costs a dozen gateway calls per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

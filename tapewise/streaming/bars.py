@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapewise.functions.formula import together
 from tapewise.functions.numbers import all_finite
-from tapewise.functions.series import HISTORY, following, over_history, running_sum
+from tapewise.functions.series import HISTORY, following, running_sum
 from tapewise.functions.sql import add_columns, literal, summarize
 from tapewise.models.logistic import Logistic
 from tapewise.operators import indicators
@@ -147,19 +147,19 @@ class IndicatorBoard(_BarStream):
             "symbol",
             f"CASE WHEN trade_date IS NULL THEN _first WHEN {resumes} THEN trade_date END AS _from",
             f"CASE WHEN {resumes} THEN _smoothed END AS _smoothed",
-            f"CASE WHEN {resumes} THEN struct(bar_count, obv, _vpt_sum) END AS _carried",
+            f"CASE WHEN {resumes} THEN struct(trade_date, bar_count, obv, _vpt_sum) END AS _carried",
         )
+        # A resumed history starts with the bar that the carried totals end on, so that bar stands for them.
+        is_carried = "trade_date = _carried.trade_date"
         rows = (
-            self.bars_from(needs)
+            add_columns(self.bars_from(needs), {"volume": f"if({is_carried}, _carried.obv, volume)"})
             .transform(smoothed_indicators, state="_smoothed")
             .transform(together(pct_change(), indicators.on_balance_volume()))
             .transform(number_days)
         )
-        # A resumed history starts with a bar that the carried totals already count.
         totals = {
             "bar_count": "day_number + coalesce(_carried.bar_count - 1, 0L)",
-            "obv": f"obv + coalesce(_carried.obv - {over_history('first(volume)')}, 0D)",
-            "_vpt_sum": f"coalesce({running_sum('volume * daily_return')}, 0D) + coalesce(_carried._vpt_sum, 0D)",
+            "_vpt_sum": running_sum(f"if({is_carried}, _carried._vpt_sum, volume * daily_return)"),
         }
         latest = add_columns(rows, totals).where("days_left = 0")
         latest = add_columns(latest, {"vpt": "if(daily_return IS NULL, NULL, _vpt_sum)"})

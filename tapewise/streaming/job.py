@@ -63,5 +63,7 @@ def replay_log(spark: SparkSession, data_dir: str, name: str, batches: int = REP
     arrival = [column for column in stored.columns if column.endswith("_at")]
     files_per_batch = -(-stored.rdd.getNumPartitions() // batches) or 1
     folder = work_folder(spark, f"replay-{name}")
-    stored.repartitionByRange(batches * files_per_batch, *arrival, stored.columns[0]).write.parquet(folder)
+    # The place in the file parts rows that arrived together, however many they are.
+    placed = stored.selectExpr("*", "_metadata.row_index AS _place")
+    placed.repartitionByRange(batches * files_per_batch, *arrival, "_place").drop("_place").write.parquet(folder)
     return stream_log(spark, folder, name, files_per_batch)

@@ -1,14 +1,20 @@
 """Fixtures. The environment variable TEST_DATA_DIR names the folder that holds the sample data folders."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tapewise.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.001", help="data folder on which queries are compared with their SQL")
+    parser.addoption("--tables", default="sf0.001", help="sample folder on which queries are compared with their SQL")
+
+
+def pytest_configure(config):
+    config.addinivalue_line("markers", "runs(query, on): the query and folder fixture behind the result fixture")
 
 
 @pytest.fixture(scope="session")
@@ -25,25 +31,46 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
 
 
 @pytest.fixture(scope="session")
-def small_dir(data_root):
-    return f"{data_root}/sf0.001"
+def medium_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_dir(data_root):
-    return f"{data_root}/sf0.01"
+def odd_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(folder)
+    return folder
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")
+
+
+def _wanted(test):
+    marker = test.get_closest_marker("runs")
+    return marker and (marker.kwargs["query"], marker.kwargs["on"])
 
 
 @pytest.fixture(scope="session")
-def compared_dir(data_root, request):
-    return os.path.join(data_root, request.config.getoption("--tables"))
+def running_queries(spark, request):
+    """Small queries mostly wait on job start-up, so those of all selected tests are started side by side."""
+
+    def run(query, folder):
+        return query(spark, folder).toArrow()
+
+    wanted = dict.fromkeys(filter(None, map(_wanted, request.session.items)))
+    pool = ThreadPoolExecutor(4)
+    yield {(query, on): pool.submit(run, query, request.getfixturevalue(on)) for query, on in wanted}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "output")
+def result(running_queries, request):
+    """The rows of the query in the test's ``runs`` marker, as an Arrow table."""
+    return running_queries[_wanted(request.node)].result()

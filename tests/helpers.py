@@ -40,11 +40,14 @@ def day(number):
     return datetime.date(2024, 1, 1) + datetime.timedelta(days=int(number))
 
 
+def arrow_table(rows, schema):
+    struct = StructType.fromDDL(schema)
+    return pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+
+
 def frame(spark, rows, schema):
     """A DataFrame of a few rows, sent as Arrow so that no Python worker has to start."""
-    struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
 
 
 def bars_of(spark, closes, symbol="AAA", volumes=None):
@@ -69,6 +72,10 @@ def rows_of(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
+def tuples(table):
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
 def pairwise_auc(labels, scores):
     labels, scores = np.asarray(labels), np.asarray(scores)
     gaps = scores[labels == 1][:, None] - scores[labels == 0]
@@ -112,5 +119,6 @@ def fitted_chances(train, test, features, codes, weights=None, classes=1, scale=
     return chances(((test[features] - center) / spread).to_numpy(float) @ coefficients + intercepts)
 
 
-def to_pandas(df, *order):
-    return df.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+def to_pandas(rows, *order):
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
+    return table.to_pandas().sort_values(list(order), ignore_index=True)

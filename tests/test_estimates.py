@@ -1,11 +1,11 @@
-"""Estimates stay within their stated error, on inputs large enough for the sketches to compress."""
+"""Estimates stay within their stated error, on odd rows and on inputs large enough for the sketches to compress."""
 
 import numpy as np
 import pytest
 
 from tapewise.operators import sketches
 from tapewise.queries import estimates, evaluation_sql, indicators_sql
-from tests.helpers import rows_of, run_sql, to_pandas
+from tests.helpers import rows_of, run_sql, to_pandas, tuples
 
 
 def assert_rank_is_near(ordered, value, share):
@@ -31,10 +31,10 @@ def assert_curves_are_near(curves, scored):
             assert estimated == pytest.approx(exact, abs=0.002, nan_ok=True)
 
 
-def test_return_quantiles(spark, medium_dir):
-    returns = run_sql(medium_dir, indicators_sql.RETURNS_AND_LAGS).to_pandas(date_as_object=False)
+def test_return_quantiles(spark, odd_dir):
+    returns = run_sql(odd_dir, indicators_sql.RETURNS_AND_LAGS).to_pandas(date_as_object=False)
     years = returns.dropna(subset="daily_return").groupby(returns.trade_date.dt.year).daily_return
-    quantiles = estimates.approx_return_quantiles(spark, medium_dir).collect()
+    quantiles = estimates.approx_return_quantiles(spark, odd_dir).collect()
     assert len(quantiles) == 7 * years.ngroups
     for row in quantiles:
         ordered = np.sort(years.get_group(row.trade_year))
@@ -42,9 +42,9 @@ def test_return_quantiles(spark, medium_dir):
         assert_rank_is_near(ordered, row.return_value, row.percentile / 100)
 
 
-def test_roc_of_the_prediction_log(spark, medium_dir):
-    scored = run_sql(medium_dir, evaluation_sql.USABLE_SCORES).to_pandas()
-    assert_curves_are_near(to_pandas(estimates.approx_pooled_roc(spark, medium_dir), "point"), scored)
+def test_roc_of_the_prediction_log(spark, odd_dir):
+    scored = run_sql(odd_dir, evaluation_sql.USABLE_SCORES).to_pandas()
+    assert_curves_are_near(to_pandas(estimates.approx_pooled_roc(spark, odd_dir), "point"), scored)
 
 
 def test_roc_of_large_tied_rare_and_single_class_groups(spark):
@@ -56,15 +56,15 @@ def test_roc_of_large_tied_rare_and_single_class_groups(spark):
     assert_curves_are_near(to_pandas(sketches.approximate_roc(scored), "point"), to_pandas(scored, "score"))
 
 
-def test_news_coverage_of_small_months_is_exact(spark, medium_dir):
+def test_news_coverage_of_small_months_is_exact(spark, odd_dir):
     exact = """
         SELECT date_trunc('month', time_published)::DATE, count(*),
                count(DISTINCT (symbol, coalesce(title, ''), time_published)),
                count(DISTINCT symbol), count(DISTINCT (symbol, time_published))
         FROM news_articles WHERE time_published IS NOT NULL GROUP BY 1
     """
-    expected = sorted((tuple(row.values()) for row in run_sql(medium_dir, exact).to_pylist()), key=repr)
-    assert rows_of(estimates.approx_news_coverage(spark, medium_dir)) == expected
+    expected = sorted(tuples(run_sql(odd_dir, exact)), key=repr)
+    assert rows_of(estimates.approx_news_coverage(spark, odd_dir)) == expected
 
 
 def test_repeats_do_not_move_the_coverage_of_a_large_month(spark):

@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 
@@ -14,30 +13,20 @@ from tapewise.sources.logs import read_log
 from tests.helpers import day, plan_of
 
 
-@contextmanager
-def settings(spark, values):
-    earlier = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
-
-
-@pytest.fixture(autouse=True)
-def unabridged_plans(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        yield
+@pytest.fixture
+def session(spark):
+    """A session of its own, so that changed settings reach no other test."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    return session
 
 
 def shuffle_keys(df):
     return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(df))]
 
 
-def test_basic_features_reduce_copies_before_their_one_shuffle_by_symbol(spark, small_dir):
-    dataset = inputs.basic_rows(spark, small_dir)
+def test_basic_features_reduce_copies_before_their_one_shuffle_by_symbol(session, odd_dir):
+    dataset = inputs.basic_rows(session, odd_dir)
     assert shuffle_keys(dataset) == ["symbol", "symbol, trade_date"]
     plan = plan_of(dataset)
     assert re.search(r"HashAggregate.*partial_max_by", plan)
@@ -45,50 +34,51 @@ def test_basic_features_reduce_copies_before_their_one_shuffle_by_symbol(spark,
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
-def test_technical_features_cross_to_python_once_and_share_their_windows(spark, small_dir):
-    plan = plan_of(features.technical_dataset(inputs.bars(spark, small_dir)))
+def test_technical_features_cross_to_python_once_and_share_their_windows(session, odd_dir):
+    plan = plan_of(features.technical_dataset(inputs.bars(session, odd_dir)))
     assert plan.count("FlatMapGroupsInArrow") == 1
     assert len(re.findall(r"\bWindow \[", plan)) == 4
     assert "EqualTo(symbol,BENCH)" in plan
 
 
-def test_context_joins_do_not_shuffle_the_bars_by_date(spark, small_dir):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(features.context_dataset(inputs.bars(spark, small_dir), inputs.context_closes(spark, small_dir)))
+def test_context_joins_do_not_shuffle_the_bars_by_date(session, odd_dir):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(features.context_dataset(inputs.bars(session, odd_dir), inputs.context_closes(session, odd_dir)))
     assert set(re.findall(r"\w+Join\b|CartesianProduct", plan)) == {"BroadcastHashJoin"}
 
 
-def test_scans_read_only_the_columns_that_are_needed(spark, small_dir):
-    assert "summary" not in plan_of(news.daily_sentiment(spark, small_dir))
-    assert "logged_at" not in plan_of(evaluation.roc_points(spark, small_dir))
-    assert "max_by(open_price" not in plan_of(indicators.rsi_indicator(spark, small_dir))
+def test_scans_read_only_the_columns_that_are_needed(session, odd_dir):
+    assert "summary" not in plan_of(news.daily_sentiment(session, odd_dir))
+    assert "logged_at" not in plan_of(evaluation.roc_points(session, odd_dir))
+    assert "max_by(open_price" not in plan_of(indicators.rsi_indicator(session, odd_dir))
 
 
-def test_symbol_and_date_filters_reach_the_scan(spark, small_dir):
-    bars = filter_universe(clean_bars(read_log(spark, small_dir, "daily_bars")), ["A", "B"], day(0), day(9))
+def test_symbol_and_date_filters_reach_the_scan(session, odd_dir):
+    bars = filter_universe(clean_bars(read_log(session, odd_dir, "daily_bars")), ["A", "B"], day(0), day(9))
     pushed = re.search(r"PushedFilters: \[.*", plan_of(bars)).group()
     assert all(test in pushed for test in ("In(symbol", "GreaterThanOrEqual(trade_date", "LessThan(trade_date"))
 
 
-def test_curves_never_shuffle_a_hot_group_to_one_task(spark):
+def test_curves_never_shuffle_a_hot_group_to_one_task(session):
     model = "if(id < 3000, 'hot', string(id DIV 9)) AS model"
-    scored = spark.range(9000).selectExpr(model, "int(id & 1) AS actual", "id AS score")
+    scored = session.range(9000).selectExpr(model, "int(id & 1) AS actual", "sqrt(id) AS score")
     assert set(shuffle_keys(threshold_table(scored, ["model"]))) == {"model, score", "model, _range"}
 
 
-def test_each_reply_is_parsed_once(spark, small_dir):
-    assert plan_of(news.news_feed_flatten(spark, small_dir)).count("concat([, payload") == 1
+def test_each_reply_is_parsed_once(session, odd_dir):
+    assert plan_of(news.news_feed_flatten(session, odd_dir)).count("concat([, payload") == 1
 
 
-def test_a_hot_group_is_split_when_its_values_cannot_be_broadcast(spark):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(rand(1) < 0.5, 'hot', string(id DIV 10)) symbol", "rand(2) x")
+def test_a_hot_group_is_split_when_its_values_cannot_be_broadcast(session):
+    rows = session.range(0, 60_000, 1, 8).selectExpr("if(rand(1) < 0.5, 'hot', string(id DIV 10)) symbol", "rand(2) x")
     small_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, small_cluster):
-        counts = histogram(rows, "x", 2)
-        assert sum(row.row_count for row in counts.collect()) == 60_000
-        assert "skew=true" in plan_of(counts)
+    for name, value in small_cluster.items():
+        session.conf.set(name, value)
+    counts = histogram(rows, "x", 2)
+    assert sum(row.row_count for row in counts.collect()) == 60_000
+    assert "skew=true" in plan_of(counts)

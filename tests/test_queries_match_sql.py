@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the same rows as DuckDB, on tables full of nulls and repeats."""
+"""Every query that SQL can state gives the same rows as DuckDB, on odd rows and on the sample tables."""
 
 import pytest
 
@@ -94,6 +94,13 @@ PAIRS = [
 ]
 
 
-@pytest.mark.parametrize(("query", "sql"), PAIRS, ids=[query.__name__ for query, _ in PAIRS])
-def test_query_matches_sql(spark, compared_dir, query, sql):
-    assert_same_table(query(spark, compared_dir).toArrow(), run_sql(compared_dir, sql))
+@pytest.mark.parametrize(
+    ("sql", "folder"),
+    [
+        pytest.param(sql, folder, marks=pytest.mark.runs(query=query, on=folder), id=f"{query.__name__}-{folder}")
+        for query, sql in PAIRS
+        for folder in ("odd_dir", "sample_dir")
+    ],
+)
+def test_query_matches_sql(result, sql, folder, request):
+    assert_same_table(result, run_sql(request.getfixturevalue(folder), sql))
