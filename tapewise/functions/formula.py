@@ -1,7 +1,7 @@
 """Derived columns that can be computed on their own or side by side."""
 
 from collections.abc import Mapping
-from itertools import zip_longest
+from itertools import chain, zip_longest
 
 from pyspark.sql import DataFrame
 
@@ -33,5 +33,11 @@ def together(*formulas: Formula) -> Formula:
     Spark buffers a history once for every projection that holds window expressions. Merged, any number of
     indicators cost as many passes as the longest of them alone.
     """
-    steps = zip_longest(*(formula.steps for formula in formulas), fillvalue={})
-    return Formula(*({name: text for part in parts for name, text in part.items()} for parts in steps))
+    steps = []
+    for parts in zip_longest(*(formula.steps for formula in formulas), fillvalue={}):
+        step = {}
+        for name, text in chain.from_iterable(part.items() for part in parts):
+            if step.setdefault(name, text) != text:
+                raise ValueError(f"Two formulas define the column {name} differently.")
+        steps.append(step)
+    return Formula(*steps)

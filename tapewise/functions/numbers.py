@@ -1,22 +1,27 @@
 """Arithmetic in which anything undefined is null, so that ANSI mode never raises and NaN never spreads."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from tapewise.functions.sql import quoted
+from tapewise.functions.sql import listed, quoted
 
 DECIMAL_NUMBER = r"\A[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 # A column whose population deviation is below this counts as constant.
 CONSTANT_DEVIATION = 1e-12
 
+# The optimizer recurses along a chain of ANDs, and the hundreds of columns of an embedding overflow its stack.
+MAX_CHAINED_TESTS = 64
+
 
 def is_finite(x: str) -> str:
     """True for ordinary numbers, false for NaN and infinities, null for null."""
     return f"(abs({x}) < double('inf'))"
 
 
-def all_finite(columns: Iterable[str]) -> str:
+def all_finite(columns: Sequence[str]) -> str:
     """``is_finite`` for every one of the named columns."""
+    if len(columns) > MAX_CHAINED_TESTS:
+        return f"forall(array({listed(columns)}), _value -> {is_finite('_value')})"
     return " AND ".join(is_finite(quoted(name)) for name in columns)
 
 

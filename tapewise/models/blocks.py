@@ -18,8 +18,9 @@ from tapewise.functions.sql import listed
 MIN_ROWS_PER_TASK = 2_000
 MAX_VALUES_PER_TASK = 2**24
 
-# Partial sums are combined in a tree in which no node takes many more than this.
+# Partial sums are combined in a tree in which no node takes many more of them, or many more bytes, than this.
 FAN_IN = 32
+FAN_IN_BYTES = 2**28
 
 
 def numeric_blocks(rows: DataFrame, expressions: Sequence[str], row_count: int) -> RDD:
@@ -38,14 +39,14 @@ def numeric_blocks(rows: DataFrame, expressions: Sequence[str], row_count: int)
     return packed.rdd.map(lambda row: np.frombuffer(row.block).reshape(width, -1))
 
 
-def sum_blocks(blocks: RDD, measure: Callable[[object], tuple]) -> tuple:
-    """One pass: the element-wise sum of the tuples of arrays that ``measure`` gives for each block."""
+def sum_blocks(blocks: RDD, measure: Callable[[object], tuple], size: int = 1) -> tuple:
+    """One pass that adds up what ``measure`` gives for each block: a tuple of arrays of about ``size`` bytes."""
 
     def add(first: tuple, second: tuple) -> tuple:
         return tuple(a + b for a, b in zip(first, second))
 
-    depth = 1
-    while FAN_IN**depth < blocks.getNumPartitions():
+    depth, fan_in = 1, max(2, min(FAN_IN, FAN_IN_BYTES // size))
+    while fan_in**depth < blocks.getNumPartitions():
         depth += 1
     return blocks.map(measure).treeReduce(add, depth)
 

@@ -98,31 +98,36 @@ def _boost_together(histories: Sequence[History], outputs: int, settings: "Boost
     classes, codes, counts = zip(*(np.unique(h.labels, return_inverse=True, return_counts=True) for h in histories))
     bases = [np.log(n / n.sum()) if settings.multiclass else np.log(n[1:] / n[0]) for n in counts]
     edges = [trees.bin_edges(history.columns) for history in histories]
+    sizes = [len(history.labels) for history in histories]
+
+    # From here on the rows of all histories stand in one array, and each row starts at its own history's roots.
     binned = np.hstack([trees.to_bins(history.columns, own) for history, own in zip(histories, edges)])
-    sizes, (width, rows) = [len(own) for own in codes], binned.shape
     hashes = np.concatenate([trees.random_words(np.random.default_rng([settings.seed, 1]), size) for size in sizes])
-    codes, margins, every_row = np.concatenate(codes), np.repeat(np.array(bases).T, sizes, axis=1), np.arange(rows)
-    starts = trees.roots(outputs, rows) + outputs * np.repeat(np.arange(len(histories)), sizes)
-    random, parts, gains = np.random.default_rng(settings.seed), [], np.zeros((len(histories) * outputs, width))
+    margins = np.repeat(np.array(bases).T, sizes, axis=1)
+    targets, every_row = np.concatenate(codes), np.arange(sum(sizes))
+    starts = trees.roots(outputs, sum(sizes)) + outputs * np.repeat(np.arange(len(histories)), sizes)
+    sums_of = partial(trees.chosen_histograms, binned, bins=int(binned.max()) + 1)
 
     def sums_below(levels: Sequence[trees.Level], wanted: np.ndarray) -> np.ndarray:
         nonlocal nodes
         parents, nodes = nodes, trees.descend(binned, every_row, nodes, levels[-1:])
-        return trees.chosen_histograms(binned, parents, len(wanted) // 2, stats, wanted.take(nodes) & drawn)
+        return sums_of(parents, len(wanted) // 2, stats, wanted.take(nodes) & drawn)
 
+    random = np.random.default_rng(settings.seed)
+    parts, gains = [], np.zeros((len(histories), outputs, len(binned)))
     for _ in range(settings.iterations):
-        nodes, stats = starts, trees.residuals(margins, codes)
+        nodes, stats = starts, trees.residuals(margins, targets)
         drawn = trees.row_draws(hashes, trees.random_words(random, outputs), settings.row_share)
-        allowed = np.tile(trees.feature_draws(random, outputs, width, settings.feature_share), (len(histories), 1))
-        root_sums = trees.chosen_histograms(binned, nodes, len(gains), stats, drawn)
-        grown, gain = settings.grow(root_sums, sums_below, allowed)
+        features = trees.feature_draws(random, outputs, len(binned), settings.feature_share)
+        allowed = np.tile(features, (len(histories), 1))
+        grown, gain = settings.grow(sums_of(nodes, len(allowed), stats, drawn), sums_below, allowed)
         margins += grown.leaves.take(trees.descend(binned, every_row, nodes, grown.levels[-1:]))
-        gains += gain
+        gains += gain.reshape(gains.shape)
         parts.append(grown)
-    gains = gains.reshape(len(histories), outputs, width).sum(axis=1)
+
     for i, own_trees in enumerate(trees.join_trees(parts, len(histories))):
         ensemble = trees.with_values(own_trees, edges[i])
-        yield _model_row(histories[i], ensemble, gains[i], classes=classes[i], log_odds=True, base=bases[i])
+        yield _model_row(histories[i], ensemble, gains[i].sum(axis=0), classes=classes[i], log_odds=True, base=bases[i])
 
 
 def _boost(histories: Sequence[History], settings: "Boosting") -> Iterator[dict]:

@@ -99,31 +99,33 @@ def descend(columns: np.ndarray, rows: np.ndarray, nodes: np.ndarray, levels: Se
     return nodes
 
 
-def histograms(binned: np.ndarray, nodes: np.ndarray, node_count: int, stats: np.ndarray) -> np.ndarray:
+def histograms(
+    binned: np.ndarray, nodes: np.ndarray, node_count: int, stats: np.ndarray, bins: int = BINS
+) -> np.ndarray:
     """Sums of ``stats`` of shape (nodes, features, bins). The histograms of several blocks of rows add up."""
     width = len(binned)
-    sums, first_cells = np.zeros(node_count * width * BINS, complex), np.arange(width)[:, None] * BINS
+    sums, first_cells = np.zeros(node_count * width * bins, complex), np.arange(width)[:, None] * bins
     stride = max(1, CELLS_AT_ONCE // width)
     for start in range(0, len(nodes), stride):
         part = slice(start, start + stride)
-        cells = nodes[part] * (width * BINS) + first_cells + binned[:, part]
+        cells = nodes[part] * (width * bins) + first_cells + binned[:, part]
         np.add.at(sums, cells.ravel(), stats[None, part].repeat(width, axis=0).ravel())
-    return sums.reshape(node_count, width, BINS)
+    return sums.reshape(node_count, width, bins)
 
 
 def chosen_histograms(
-    binned: np.ndarray, nodes: np.ndarray, node_count: int, stats: np.ndarray, chosen: np.ndarray
+    binned: np.ndarray, nodes: np.ndarray, node_count: int, stats: np.ndarray, chosen: np.ndarray, bins: int = BINS
 ) -> np.ndarray:
     """``histograms`` of the ``chosen`` entries, where nodes, stats and the choice have the shape (trees, rows)."""
     entries = np.flatnonzero(chosen)
     values = binned.take(entries % binned.shape[1], axis=1)
-    return histograms(values, nodes.take(entries), node_count, stats.take(entries))
+    return histograms(values, nodes.take(entries), node_count, stats.take(entries), bins)
 
 
 def _left_of_each_cut(values: np.ndarray) -> np.ndarray:
     """Running sums along the bins, as one row per node with a cell for each feature and cut."""
-    nodes, features, _ = values.shape
-    return (np.ascontiguousarray(values).reshape(-1, BINS) @ _UP_TO_BIN).reshape(nodes, features * BINS)
+    nodes, features, bins = values.shape
+    return (np.ascontiguousarray(values).reshape(-1, bins) @ _UP_TO_BIN[:bins, :bins]).reshape(nodes, features * bins)
 
 
 def best_splits(sums: np.ndarray, penalty: float, min_weight: float, allowed: np.ndarray | None = None) -> Splits:
@@ -132,7 +134,7 @@ def best_splits(sums: np.ndarray, penalty: float, min_weight: float, allowed: np
     def merit(target: np.ndarray, weight: np.ndarray) -> np.ndarray:
         return target**2 / (weight + penalty)
 
-    totals = sums[:, 0].sum(axis=1)
+    totals, bins = sums[:, 0].sum(axis=1), sums.shape[2]
     heavy = np.flatnonzero(totals.imag >= 2 * min_weight)
     total = totals[heavy, None]
     target, weight = _left_of_each_cut(sums.real[heavy]), _left_of_each_cut(sums.imag[heavy])
@@ -140,16 +142,16 @@ def best_splits(sums: np.ndarray, penalty: float, min_weight: float, allowed: np
     score = merit(target, weight) + merit(total.real - target, right_weight)
     score *= np.minimum(weight, right_weight) >= min_weight
     if allowed is not None:
-        score *= allowed[heavy].repeat(BINS, axis=1)
+        score *= allowed[heavy].repeat(bins, axis=1)
 
     best = (np.arange(len(heavy)), score.argmax(axis=1))
     gain = score[best] - merit(total.real, total.imag)[:, 0]
     useful = gain > MIN_GAIN
-    cells, gains, left = np.full(len(sums), BINS - 1), np.zeros(len(sums)), totals.copy()
+    cells, gains, left = np.full(len(sums), bins - 1), np.zeros(len(sums)), totals.copy()
     cells[heavy[useful]] = best[1][useful]
     gains[heavy[useful]] = gain[useful]
     left[heavy[useful]] = (target[best] + 1j * weight[best])[useful]
-    slot, cut = np.divmod(cells, BINS)
+    slot, cut = np.divmod(cells, bins)
     return Splits(slot, cut.astype(np.uint8), gains, np.array([left, totals - left]).T.ravel())
 
 

@@ -80,20 +80,21 @@ def train_direction(
 
     Saves the models and predictions, and reports metrics, predicted class shares and ranked importances.
     ``score_history`` also scores the train rows and reports train, test and full metrics apart. ``diagnostics``
-    adds the curves and other chart tables of the test predictions.
+    adds the curves and other chart tables of the predictions.
     """
     rows = load_splits(spark, dataset, symbols=symbols)
     features = model_features(rows) if features is None else features
     models, predictions = _fit_and_score(learner, rows, features, output, "true" if score_history else IS_TEST)
+    by = ["symbol", "scope"]
     scoped = with_scopes(as_outcomes(predictions), TRAIN_TEST_SCOPES if score_history else {"test": None})
     reports = {
-        "metrics": binary_metrics(scoped, ["symbol", "scope"], bounded=True),
-        "predicted_classes": class_distribution(scoped, "predicted", ["symbol", "scope"]),
+        "metrics": binary_metrics(scoped, by, bounded=True),
+        "predicted_classes": class_distribution(scoped, "predicted", by),
         "importances": feature_importances(models),
     }
     jobs = [partial(save_reports, output, reports)]
     if diagnostics:
-        jobs.append(partial(write_diagnostics, as_outcomes(predictions.where(IS_TEST)), output, PER_SYMBOL, True))
+        jobs.append(partial(write_diagnostics, scoped, output, by, bounded=True))
     run_together(spark, jobs)
     return predictions
 

@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapewise.functions.sql import summarize
 from tapewise.operators import news
 from tapewise.operators.embedding import BATCH_SIZE, MAX_LENGTH, Encoder, embed_articles
-from tapewise.operators.ordering import join_group_values
+from tapewise.operators.news import ARTICLE_KEY
+from tapewise.operators.ordering import join_group_values, running_totals, stack
 from tapewise.operators.preparation import balanced_weights, common_classes, label_codes
 from tapewise.operators.profiling import class_distribution, split_periods
 from tapewise.operators.splits import three_way_split
@@ -33,6 +35,29 @@ def refresh_news(replies: DataFrame, output: str, initial: DataFrame | None = No
     return merged.drop("fetched_copies")
 
 
+def fetch_ledger(stored: DataFrame, replies: DataFrame) -> DataFrame:
+    """For every fetch, the rows it brought, the articles that were new and the size of the table after it.
+
+    Fetches are not applied one by one. Each article is credited to the first fetch that brought it, or to an
+    opening balance if it was stored, and a running sum over the fetches gives the sizes.
+    """
+    fetched = stage(flatten_replies(replies).select(*ARTICLE_KEY, "fetch_id"), "fetched-keys")
+    sightings = stack(
+        news.with_article_key(stored).selectExpr(*ARTICLE_KEY, "true AS was_stored"),
+        fetched.selectExpr(*ARTICLE_KEY, "fetch_id", "false AS was_stored"),
+    )
+    credited = summarize(sightings, ARTICLE_KEY, {"fetch_id": "if(max(was_stored), NULL, min(fetch_id))"})
+    entries = stack(
+        replies.select("fetch_id", "symbol"),
+        fetched.selectExpr("fetch_id", "1 AS brought"),
+        credited.selectExpr("fetch_id", "1 AS added"),
+    )
+    counts = {"symbol": "max(symbol)", "fetched_rows": "count(brought)", "inserted_rows": "count(added)"}
+    fetches = stage(summarize(entries, ["fetch_id"], counts), "fetch-counts")
+    ledger = running_totals(fetches, [], ["fetch_id"], {"articles": "inserted_rows"})
+    return ledger.where("fetch_id IS NOT NULL").selectExpr("fetch_id", *counts, "articles_through AS total_rows")
+
+
 def embed_news(
     spark: SparkSession,
     source: str,

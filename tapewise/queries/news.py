@@ -6,7 +6,14 @@ from tapewise.functions.labels import SENTIMENT_LABELS
 from tapewise.operators import embedding, news
 from tapewise.operators.returns import forward_return
 from tapewise.operators.splits import stratified_split
-from tapewise.plans.news import article_order, labelled_articles, refresh_news, split_news, with_class_weights
+from tapewise.plans.news import (
+    article_order,
+    fetch_ledger,
+    labelled_articles,
+    refresh_news,
+    split_news,
+    with_class_weights,
+)
 from tapewise.queries import inputs
 from tapewise.session import work_folder
 from tapewise.sources.logs import read_log
@@ -34,8 +41,7 @@ def news_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_fetch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each fetch brought, how much of it was new, and the table's size afterwards."""
-    replies = read_log(spark, data_dir, "news_payloads")
-    return news.fetch_ledger(read_log(spark, data_dir, "news_articles"), replies, flatten_replies(replies))
+    return fetch_ledger(read_log(spark, data_dir, "news_articles"), read_log(spark, data_dir, "news_payloads"))
 
 
 def news_embedding_table(spark: SparkSession, data_dir: str) -> DataFrame:

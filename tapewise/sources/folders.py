@@ -19,11 +19,9 @@ class Folder:
         """Whether the folder, or the named entry in it, is there."""
         return self._fs.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries, none if it is absent."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child("")))
+    def names(self, pattern: str) -> list[str]:
+        """The names of the folder's entries that match a glob pattern, none if it is absent."""
+        return [entry.getPath().getName() for entry in self._fs.globStatus(self._child(pattern)) or ()]
 
     def make(self, name: str) -> None:
         """Create a subfolder."""

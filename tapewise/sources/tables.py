@@ -42,7 +42,7 @@ def _read(spark: SparkSession, folders: str | list[str], format: str, schema: St
 
 
 def _version_numbers(table: Folder) -> list[int]:
-    return sorted(int(name[1:]) for name in table.names() if re.fullmatch(r"v\d+", name))
+    return sorted(int(name[1:]) for name in table.names("v[0-9]*") if re.fullmatch(r"v\d+", name))
 
 
 def _version_name(number: int) -> str:

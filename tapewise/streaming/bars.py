@@ -4,15 +4,14 @@ import datetime
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapewise.functions.formula import together
 from tapewise.functions.numbers import all_finite
-from tapewise.functions.series import HISTORY, following, running_sum
+from tapewise.functions.series import HISTORY, running_sum
 from tapewise.functions.sql import add_columns, literal, summarize
 from tapewise.models.logistic import Logistic
 from tapewise.operators import indicators
-from tapewise.operators.cleaning import BAR_COLUMNS, BAR_KEY, clean_bars
+from tapewise.operators.cleaning import BAR_COLUMNS, BAR_KEY, clean_bars, filter_universe
 from tapewise.operators.ordering import number_days
 from tapewise.operators.returns import pct_change
 from tapewise.operators.smoothing import WARM_FROM_ROW, smoothed_indicators
@@ -20,7 +19,7 @@ from tapewise.plans.features import BASIC_FEATURES, BASIC_LOOKBACK, basic_featur
 from tapewise.session import run_together, use_all_cores
 from tapewise.sources.price_files import file_verdicts, parse_price_files
 from tapewise.sources.tables import load_table, stage
-from tapewise.streaming.job import MergingJob
+from tapewise.streaming.job import StreamJob
 from tapewise.streaming.keyed_table import KeyedTable
 
 BOARD_COLUMNS = (*BAR_KEY, "bar_count", "close_price", "rsi_14", "macd", "macd_signal", "adx", "atr", "obv", "vpt")
@@ -29,7 +28,7 @@ BOARD_STATE_SCHEMA = (
 )
 
 
-class PriceFileStream(MergingJob):
+class PriceFileStream(StreamJob):
     """Loads arriving price files into ``output/bars``, and lists the rejected ones in ``output/rejected_files``."""
 
     def __init__(self, spark: SparkSession, output: str):
@@ -43,12 +42,8 @@ class PriceFileStream(MergingJob):
         run_together(self.spark, merges)
 
 
-class _BarStream(MergingJob):
-    """Keeps the winning bars in ``output/bars`` and lets a subclass restate what depends on the changed ones.
-
-    A symbol whose arrived bars all follow its last known one resumes from a short tail. Only a late or corrected
-    bar, or a batch that is repeated after a stop, has that symbol's whole history read again.
-    """
+class _BarStream(StreamJob):
+    """Keeps the winning bars in ``output/bars`` and lets a subclass restate what depends on the changed ones."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -66,41 +61,52 @@ class _BarStream(MergingJob):
     def bars_from(self, needs: DataFrame) -> DataFrame:
         """Each symbol's bars from its ``_from`` date on, or all where that is null, with its columns of ``needs``."""
         needs = stage(add_columns(needs, {"_from": f"coalesce(_from, {literal(datetime.date.min)})"}), "stream-needs")
-        recent = F.col("trade_date") >= needs.selectExpr("min(_from)").scalar()
+        (earliest,) = needs.selectExpr("min(_from)").first()
 
         def needed(bars: DataFrame) -> DataFrame:
-            return bars.where(recent).join(needs.select("symbol", "_from"), "symbol").where("trade_date >= _from")
+            recent = filter_universe(bars, start=earliest)
+            return recent.join(needs.select("symbol", "_from"), "symbol").where("trade_date >= _from")
 
         return self.bars.read(needed).select(*BAR_COLUMNS).join(needs.drop("_from"), "symbol")
 
 
 class _BasicFeatureStream(_BarStream):
-    """Recomputes the basic features around arrived bars. ``output/tails`` notes where each symbol can resume."""
+    """Recomputes the basic features around arrived bars, without reading the years before them.
+
+    Features look back by rows, but files can only be skipped by date. ``output/extents`` therefore notes each
+    symbol's ``reach_days``: the most calendar days that such a look back has ever covered for it.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.tails = KeyedTable(spark, f"{output}/tails", ["symbol"])
+        self.extents = KeyedTable(spark, f"{output}/extents", ["symbol"])
 
     @abstractmethod
     def merge_features(self, rows: DataFrame) -> None:
         """Update ``table`` from every bar whose features or label may have changed, complete or not."""
 
     def restate(self, spans: DataFrame) -> None:
-        tails = self.tails.read_or_empty("symbol STRING, last_date DATE, tail_start DATE")
-        start = "CASE WHEN last_date IS NULL THEN _first WHEN _first > last_date THEN tail_start END"
-        bars = self.bars_from(spans.join(tails, "symbol", "left").selectExpr(*spans.columns, f"{start} AS _from"))
-        reach = f"{HISTORY} ROWS BETWEEN {BASIC_LOOKBACK} PRECEDING AND 1 FOLLOWING"
-        marks = {
-            "_affected": f"max(trade_date BETWEEN _first AND _last) OVER ({reach})",
-            "tail_start": f"min(trade_date) OVER ({reach})",
-            "_is_last": f"{following('trade_date')} IS NULL",
-        }
-        marked = add_columns(bars, marks)
+        known = self.extents.read_or_empty("symbol STRING, first_date DATE, last_date DATE, reach_days INT")
+        start = "date_sub(least(_first, last_date), coalesce(reach_days, 0))"
+        needs = spans.join(known, "symbol", "left").selectExpr(
+            *spans.columns, "first_date", f"{start} AS _from", f"if({start} > first_date, reach_days, 0) AS _unread"
+        )
+        bars = self.bars_from(needs)
+
+        # A bar changes the label of the row before it and the features of the rows that look back on it.
+        nearby = f"{HISTORY} ROWS BETWEEN {BASIC_LOOKBACK} PRECEDING AND 1 FOLLOWING"
+        marked = add_columns(bars, {"_affected": f"max(trade_date BETWEEN _first AND _last) OVER ({nearby})"})
         rows = basic_features(marked, unknown=None).where("_affected")
-        ends = marked.where("_is_last").selectExpr("symbol", "trade_date AS last_date", "tail_start")
+
+        reach = f"datediff(trade_date, min(trade_date) OVER ({HISTORY} ROWS {BASIC_LOOKBACK + 1} PRECEDING))"
+        extent = {
+            "first_date": "min(least(trade_date, first_date))",
+            "last_date": "max(trade_date)",
+            "reach_days": "max(greatest(_reach, _unread))",
+        }
         merges = [
             lambda: self.merge_features(rows.select(*BAR_KEY, "daily_return", "label", *BASIC_FEATURES)),
-            lambda: self.tails.merge(ends),
+            lambda: self.extents.merge(summarize(add_columns(bars, {"_reach": reach}), ["symbol"], extent)),
         ]
         run_together(self.spark, merges)
 
@@ -134,6 +140,7 @@ class IndicatorBoard(_BarStream):
     """Keeps one row per symbol in ``output/board`` with its latest bar and the indicators of its whole history.
 
     The row also carries the smoothed values behind the indicators, so a new day only needs the day before it.
+    Only a late or corrected bar, or a batch repeated after a stop, has that symbol's history read again.
     """
 
     def __init__(self, spark: SparkSession, output: str):

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tapewise.session import work_folder
 from tapewise.sources.logs import read_log, stream_log
@@ -13,23 +13,30 @@ REPLAY_BATCHES = 3
 
 
 class StreamJob(ABC):
-    """A stream that maintains tables under ``output``. It keeps its checkpoint there too, and resumes from it."""
+    """A stream that merges each micro-batch into ``table``. It keeps its checkpoint in ``output`` and resumes there."""
+
+    table: KeyedTable
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output
 
-    @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The stream's transformations and sink."""
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Any streaming aggregation whose updated rows make up the batches."""
+        return stream
 
     @abstractmethod
+    def apply(self, batch: DataFrame) -> None:
+        """Bring the tables up to date with one batch. Applying a batch twice must equal applying it once."""
+
     def read(self) -> DataFrame:
         """The job's result as of the last finished batch."""
+        return self.table.read()
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process new input every ``interval``, such as ``"1 minute"``. Without one, stop when none is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self.writer(stream).trigger(**trigger).start(checkpointLocation=f"{self.output}/checkpoint")
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(lambda batch, _: self.apply(batch))
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived since the last run, and return the result."""
@@ -37,22 +44,6 @@ class StreamJob(ABC):
         return self.read()
 
 
-class MergingJob(StreamJob):
-    """A job that merges each micro-batch into ``table``."""
-
-    table: KeyedTable
-
-    @abstractmethod
-    def apply(self, batch: DataFrame) -> None:
-        """Bring the tables up to date with one batch. Applying a batch twice must equal applying it once."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-
 def replay_log(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A whole stored table as a stream of several batches, to backfill a job before it goes live.
 

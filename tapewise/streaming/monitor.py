@@ -1,17 +1,16 @@
 """Watching deployed models through their prediction log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tapewise.functions.sql import add_columns
 from tapewise.operators.binary import CELLS, confusion_counts, usable_predictions, with_rates
-from tapewise.streaming.job import MergingJob
+from tapewise.streaming.job import StreamJob
 from tapewise.streaming.keyed_table import KeyedTable
 
 MODEL_WEEK = ("model", "week_start")
 
 
-class ModelMonitor(MergingJob):
+class ModelMonitor(StreamJob):
     """Keeps each model's confusion counts per week, from Monday, in ``output/weekly``.
 
     The state is four counters per model and week, so it is kept for good and no row is ever too late.
@@ -21,9 +20,9 @@ class ModelMonitor(MergingJob):
         super().__init__(spark, output)
         self.table = KeyedTable(spark, f"{output}/weekly", MODEL_WEEK)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         dated = add_columns(usable_predictions(stream), {"week_start": "trunc(trade_date, 'week')"})
-        return super().writer(confusion_counts(dated, MODEL_WEEK)).outputMode("update")
+        return confusion_counts(dated, MODEL_WEEK)
 
     def apply(self, batch: DataFrame) -> None:
         self.table.merge(with_rates(batch).select(*MODEL_WEEK, *CELLS, "accuracy", "predicted_positive_rate"))

@@ -1,7 +1,6 @@
 """Streams of news: the de-duplicated table, daily sentiment and the labelling of arriving articles."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tapewise.functions.sql import literal, summarize
 from tapewise.models.pooled_linear import LinearModel
@@ -9,14 +8,15 @@ from tapewise.operators.cleaning import keep_last
 from tapewise.operators.embedding import Encoder, embed_articles
 from tapewise.operators.news import ARTICLE_KEY, DAILY_SENTIMENT, FETCH_ORDER, NEWS_COLUMNS, latest_articles
 from tapewise.operators.ordering import join_group_values
+from tapewise.session import use_all_cores
 from tapewise.sources.news_feed import flatten_replies
-from tapewise.streaming.job import MergingJob, StreamJob
+from tapewise.streaming.job import StreamJob
 from tapewise.streaming.keyed_table import KeyedTable
 
 SYMBOL_DAY = ("symbol", "time_published")
 
 
-class NewsStream(MergingJob):
+class NewsStream(StreamJob):
     """Keeps ``output/news`` current from raw replies. An older reply that arrives late never wins."""
 
     def __init__(self, spark: SparkSession, output: str):
@@ -30,7 +30,7 @@ class NewsStream(MergingJob):
         return self.table.read().select(*NEWS_COLUMNS, "fetch_id")
 
 
-class DailySentimentStream(MergingJob):
+class DailySentimentStream(StreamJob):
     """Keeps each symbol's mean sentiment per day in ``output/daily_sentiment``.
 
     A rescored article must take back its earlier score, which a streaming aggregate cannot do. The newest score
@@ -58,16 +58,11 @@ class DailySentimentStream(MergingJob):
 class SentimentScoringStream(StreamJob):
     """Embeds every arriving article and appends a saved ``model``'s label for it to ``output/predictions``."""
 
-    SCHEMA = "news_id BIGINT, symbol STRING, time_published DATE, probability DOUBLE, prediction STRING"
-
     def __init__(self, spark: SparkSession, output: str, model: str, encoder: Encoder):
         super().__init__(spark, output)
+        self.table = KeyedTable(spark, f"{output}/predictions", ["news_id"])
         self.model, self.encoder = LinearModel.load(spark, model), encoder
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        labelled = self.model.classify(embed_articles(stream, self.encoder))
-        predictions = labelled.select("news_id", *SYMBOL_DAY, "probability", "prediction")
-        return predictions.writeStream.format("parquet").option("path", f"{self.output}/predictions")
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.output}/predictions")
+    def apply(self, batch: DataFrame) -> None:
+        labelled = self.model.classify(embed_articles(use_all_cores(batch), self.encoder))
+        self.table.merge(labelled.select("news_id", *SYMBOL_DAY, "probability", "prediction"))

@@ -70,9 +70,9 @@ def test_a_second_build_replaces_the_first(spark, bars, output):
     assert load_splits(spark, path, "train", symbols=["ABC.B"]).count() == 0
     assert rows_of(load_table(spark, f"{output}/reports/splits").select("split_date")) == [(day(24),)] * 2
     balance = datasets.report_data(spark, path, output).first()
-    bins = column(load_table(spark, f"{output}/reports/return_distribution"), "row_count", order="bin")
+    bins = column(load_table(spark, f"{output}/charts/return_distribution"), "row_count", order="bin")
     assert (len(bins), sum(bins)) == (100, balance.up_count + balance.down_count)
-    assert load_table(spark, f"{output}/reports/close_timeline").count() == 30
+    assert load_table(spark, f"{output}/charts/close_timeline").count() == 30
 
 
 def test_the_date_span_covers_all_tables_and_ends_a_day_late(spark):

@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from tapewise.functions.formula import together
 from tapewise.functions.series import rolling
 from tapewise.operators import indicators, returns, smoothing
 from tapewise.plans.features import technical_table
@@ -83,6 +84,12 @@ def test_later_bars_and_other_symbols_change_no_feature(spark):
     assert_same_table(among.drop("label").toArrow(), alone.drop("label").toArrow(), tolerance=0)
 
 
+def test_formulas_may_share_a_column_but_not_disagree_on_it():
+    assert len(together(indicators.trend_strength(), indicators.market_phase()).steps[0]) == 2
+    with pytest.raises(ValueError, match="label differently"):
+        together(returns.direction_label(0.0), returns.direction_label(0.002))
+
+
 def test_an_exponential_mean_starts_at_its_first_value():
     assert smoothing.Smoother().mean(np.array([1.0, 2, 3, 4]), 0.5).tolist() == [1, 1.5, 2.25, 3.125]
 

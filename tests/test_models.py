@@ -5,7 +5,9 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from tapewise.models import pooled_boosting
 from tapewise.models.baseline import Majority
+from tapewise.models.blocks import sum_blocks
 from tapewise.models.ensembles import Boosting, Forest
 from tapewise.models.logistic import Logistic
 from tapewise.models.newton import loss_terms, minimize
@@ -168,6 +170,16 @@ def test_pooled_trees_find_the_interaction_and_skip_incomplete_rows(spark, setti
     assert FEATURES[np.argmin(model.importances)] == "noise"
 
 
+def test_pooled_models_take_the_hundreds_of_columns_of_a_transformer(spark):
+    names, labels = [f"text_emb_{axis}" for axis in range(768)], np.arange(60) // 30
+    table = pd.DataFrame(np.random.default_rng(0).normal(size=(60, 768)) + labels[:, None], columns=names)
+    rows = to_spark(spark, table.assign(label=labels, key=range(60), split=["subtrain", "validation"] * 30)).coalesce(1)
+    boosting = PooledBoosting(Boosting(iterations=10, feature_share=0.2, multiclass=True))
+    for model in (PooledLinear(max_iterations=5).fit(rows, names), boosting.fit(rows, names, ["key"])):
+        scored = to_pandas(model.classify(rows).select("key", "prediction"), "key")
+        assert (scored.prediction.astype(int) == labels).mean() > 0.9
+
+
 def test_a_pooled_model_needs_two_classes(spark):
     with pytest.raises(NotTrainable, match="hold 1"):
         PooledLinear().fit(to_spark(spark, sample(10).assign(label=1)), FEATURES)
@@ -195,7 +207,7 @@ def test_distributed_boosting_equals_an_exhaustive_search(spark):
     assert model.validation_losses[-1] == pytest.approx(-np.log(expected[table.index, table.label]).sum(), abs=1e-2)
 
 
-def test_distributed_boosting_stops_early_and_ignores_test_rows_and_layout(spark, split_rows):
+def test_distributed_boosting_stops_early_and_ignores_test_rows_layout_and_lost_caches(spark, split_rows, monkeypatch):
     settings = Boosting(iterations=200, depth=3, learning_rate=0.2, row_share=0.9, feature_share=0.9, multiclass=True)
     learner = PooledBoosting(settings, patience=3, stride=8)
     model = learner.fit(to_spark(spark, split_rows), FEATURES, ["trade_date"])
@@ -203,5 +215,11 @@ def test_distributed_boosting_stops_early_and_ignores_test_rows_and_layout(spark
     assert len(model.ensemble.leaves) == (model.best_iteration + 1) * 3 * 2**3
     test = to_pandas(model.classify(to_spark(spark, split_rows[700:])), "trade_date")
     assert (test.prediction.astype(int) == test.label).mean() > 0.6
+
+    def lose_cache_then_sum(blocks, measure, size):
+        return sum_blocks(blocks.unpersist(blocking=True), measure, size)
+
+    monkeypatch.setattr(pooled_boosting, "sum_blocks", lose_cache_then_sum)
+    monkeypatch.setattr(pooled_boosting, "STRIDES_PER_CHECKPOINT", 1)
     again = learner.fit(to_spark(spark, split_rows[:700][::-1]).repartition(5), FEATURES, ["trade_date"])
     assert again.validation_losses == model.validation_losses

@@ -33,6 +33,11 @@ BAR_BATCHES = [
     [*(bar(symbol, n) for symbol in ("GOOD", "LATE", "ZERO") for n in range(53, 60)), bar("NEW", 11)],
 ]
 
+# GAP pauses for a long time, and a bar just after the pause is corrected when the pause has left its recent bars.
+GAP_DAYS = [[*range(12), *range(25, 40)], range(40, 55), range(55, 60), []]
+BAR_BATCHES = [batch + [bar("GAP", n) for n in days] for batch, days in zip(BAR_BATCHES, GAP_DAYS)]
+BAR_BATCHES[3].append(bar("GAP", 28, 90.0, 999))
+
 
 class Landing:
     """A folder that a job watches. Every delivery starts the job anew from its checkpoint."""
