@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# The gateway to the JVM holds several copies of whatever crosses it, so files cross in pieces.
+CHUNK_BYTES = 2**22
+
 
 class Folder:
     """A folder on the cluster's storage, reached through the session's Hadoop settings."""
@@ -36,9 +39,9 @@ class Folder:
             stream.close()
 
     def read(self, name: str) -> bytes:
-        """The content of a small file."""
+        """The content of a metadata or model file."""
         stream = self._fs.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes())
+            return b"".join(iter(lambda: stream.readNBytes(CHUNK_BYTES), b""))
         finally:
             stream.close()

@@ -12,7 +12,7 @@ from tapewise.models.ensembles import Boosting, Forest
 from tapewise.models.logistic import Logistic
 from tapewise.models.newton import loss_terms, minimize
 from tapewise.models.per_symbol import _whole_groups, feature_importances
-from tapewise.models.pooled_boosting import PooledBoosting, best_iteration
+from tapewise.models.pooled_boosting import BoostedModel, PooledBoosting, best_iteration
 from tapewise.models.pooled_linear import LinearModel, NotTrainable, PooledLinear
 from tapewise.models.pooled_trees import PooledTrees
 from tests.helpers import chances, day, fitted_chances, pairwise_auc, rows_of, to_pandas
@@ -195,12 +195,13 @@ def split_rows():
     return sample(900, classes=3).assign(split=["subtrain"] * 500 + ["validation"] * 200 + ["test"] * 200)
 
 
-def test_distributed_boosting_equals_an_exhaustive_search(spark):
+def test_distributed_boosting_equals_an_exhaustive_search_after_saving(spark, output):
     table = sample(400, classes=3)
     table[FEATURES] = np.floor(table[FEATURES] * 2)
     rows = to_spark(spark, table.assign(split="subtrain"), table.assign(split="validation"))
     learner = PooledBoosting(Boosting(iterations=3, depth=2, learning_rate=0.3, multiclass=True), stride=1)
-    model = learner.fit(rows, FEATURES, ["trade_date", "split"])
+    learner.fit(rows, FEATURES, ["trade_date", "split"]).save(spark, output)
+    model = BoostedModel.load(spark, output)
     scored = to_pandas(model.classify(to_spark(spark, table)), "trade_date")
     expected = exhaustive_boosting(table, 3, 2, 0.3, 3)
     np.testing.assert_allclose(scored.probability, expected.max(axis=1), atol=1e-5)

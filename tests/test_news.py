@@ -39,6 +39,32 @@ def test_only_wholly_valid_replies_give_rows(spark):
     assert column(flatten_replies(replies(spark, good, spaced, *broken, *misshapen)), "fetch_id", "fetch_id") == [1, 2]
 
 
+def mentioning_items(payload):
+    """The feed positions that a strict JSON parser finds a mention of AAA at."""
+
+    def members(value, name):
+        found = value.get(name) if isinstance(value, dict) else None
+        return found if isinstance(found, list) else []
+
+    try:
+        feed = members(json.loads(payload), "feed")
+    except ValueError:
+        return []
+    mentions = (members(entry, "ticker_sentiment") for entry in feed)
+    return [n for n, own in enumerate(mentions) if any(isinstance(m, dict) and m.get("ticker") == "AAA" for m in own)]
+
+
+def test_damage_anywhere_in_a_reply_is_treated_as_by_a_strict_parser(spark):
+    whole = json.dumps({"before": [1, {"a": None}], "feed": [item(), item(extra={"b": [2.5]})], "after": {"c": True}})
+    cuts = range(len(whole) + 1)
+    damaged = [whole[:at] for at in cuts] + [whole[:at] + whole[at + 1 :] for at in cuts]
+    damaged += [whole[:at] + stray + whole[at + skip :] for at in cuts for stray in 'x0",:{}[]\\\n' for skip in (0, 1)]
+    damaged += [reply(json.dumps(item())), reply(item(ticker_sentiment=['{"ticker": "AAA"}'])), reply([item()])]
+    found = flatten_replies(replies(spark, *damaged, first_id=0)).select("fetch_id", "feed_position").collect()
+    expected = {(payload, position) for payload in damaged for position in mentioning_items(payload)}
+    assert {(damaged[n], position) for n, position in found} == expected
+
+
 def test_odd_items_spoil_nothing_around_them(spark):
     twice = item("first mention wins")
     twice["ticker_sentiment"] = [7, None, {"ticker": "aaa"}, *twice["ticker_sentiment"], {"ticker": "AAA"}]

@@ -62,7 +62,9 @@ def test_symbol_and_date_filters_reach_the_scan(session, odd_dir):
 def test_curves_never_shuffle_a_hot_group_to_one_task(session):
     model = "if(id < 3000, 'hot', string(id DIV 9)) AS model"
     scored = session.range(9000).selectExpr(model, "int(id & 1) AS actual", "sqrt(id) AS score")
-    assert set(shuffle_keys(threshold_table(scored, ["model"]))) == {"model, score", "model, _range"}
+    thresholds = threshold_table(scored, ["model"])
+    assert set(shuffle_keys(thresholds)) == {"model, score", "model, _range"}
+    assert "_boundaries" not in plan_of(thresholds), "the boundaries are copied into every row"
 
 
 def test_each_reply_is_parsed_once(session, odd_dir):

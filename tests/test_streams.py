@@ -2,6 +2,7 @@
 
 import json
 
+import numpy as np
 import pytest
 
 from tapewise.models.logistic import Logistic
@@ -39,6 +40,21 @@ BAR_BATCHES = [batch + [bar("GAP", n) for n in days] for batch, days in zip(BAR_
 BAR_BATCHES[3].append(bar("GAP", 28, 90.0, 999))
 
 
+def add_erratic_symbols(batches):
+    """Symbols with random pauses, some of whose bars and corrections fall into random batches."""
+    random = np.random.default_rng(0)
+    for number in range(40):
+        pause, disorder = random.integers(50), random.choice([0, 0.02, 0.1])
+        for n in sorted(set(range(60)) - set(range(pause, pause + random.integers(15)))):
+            on_time = max(0, (n - 30) // 8)
+            batches[random.integers(4) if random.random() < disorder else on_time].append(bar(f"R{number}", n))
+            if random.random() < disorder:
+                batches[random.integers(4)].append(bar(f"R{number}", n, float(random.choice([0, 95])), 1000 + n))
+
+
+add_erratic_symbols(BAR_BATCHES)
+
+
 class Landing:
     """A folder that a job watches. Every delivery starts the job anew from its checkpoint."""
 
