@@ -60,6 +60,7 @@ def test_damage_anywhere_in_a_reply_is_treated_as_by_a_strict_parser(spark):
     damaged = [whole[:at] for at in cuts] + [whole[:at] + whole[at + 1 :] for at in cuts]
     damaged += [whole[:at] + stray + whole[at + skip :] for at in cuts for stray in 'x0",:{}[]\\\n' for skip in (0, 1)]
     damaged += [reply(json.dumps(item())), reply(item(ticker_sentiment=['{"ticker": "AAA"}'])), reply([item()])]
+    damaged.append(whole.replace('"title": "T"', '"title": "S", "title": "T"'))
     found = flatten_replies(replies(spark, *damaged, first_id=0)).select("fetch_id", "feed_position").collect()
     expected = {(payload, position) for payload in damaged for position in mentioning_items(payload)}
     assert {(damaged[n], position) for n, position in found} == expected

@@ -68,7 +68,7 @@ def test_curves_never_shuffle_a_hot_group_to_one_task(session):
 
 
 def test_each_reply_is_parsed_once(session, odd_dir):
-    assert plan_of(news.news_feed_flatten(session, odd_dir)).count("concat([, payload") == 1
+    assert plan_of(news.news_feed_flatten(session, odd_dir)).count("parseJson") == 1
 
 
 def test_a_hot_group_is_split_when_its_values_cannot_be_broadcast(session):
