@@ -1,6 +1,9 @@
 """Watching deployed models through their prediction log."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tapewise.functions.sql import add_columns
 from tapewise.operators.binary import CELLS, confusion_counts, usable_predictions, with_rates
@@ -9,6 +12,11 @@ from tapewise.streaming.keyed_table import KeyedTable
 
 MODEL_WEEK = ("model", "week_start")
 
+# Every state partition commits files in every batch, and a few hundred counters need very few of them.
+STATE_PARTITIONS = 4
+
+_STARTING = threading.Lock()
+
 
 class ModelMonitor(StreamJob):
     """Keeps each model's confusion counts per week, from Monday, in ``output/weekly``.
@@ -24,5 +32,16 @@ class ModelMonitor(StreamJob):
         dated = add_columns(usable_predictions(stream), {"week_start": "trunc(trade_date, 'week')"})
         return confusion_counts(dated, MODEL_WEEK)
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start with ``STATE_PARTITIONS``. The stream copies its settings, so the session's are put back at once."""
+        settings, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        with _STARTING:
+            usual = settings.get(name)
+            settings.set(name, STATE_PARTITIONS)
+            try:
+                return super().start(stream, interval)
+            finally:
+                settings.set(name, usual)
+
     def apply(self, batch: DataFrame) -> None:
         self.table.merge(with_rates(batch).select(*MODEL_WEEK, *CELLS, "accuracy", "predicted_positive_rate"))

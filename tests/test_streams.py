@@ -13,7 +13,7 @@ from tapewise.sources.logs import SCHEMAS, stream_log
 from tapewise.sources.price_files import stream_price_folder
 from tapewise.sources.tables import publish
 from tapewise.streaming.bars import FeatureStream, IndicatorBoard, PriceFileStream, SignalStream
-from tapewise.streaming.monitor import ModelMonitor
+from tapewise.streaming.monitor import STATE_PARTITIONS, ModelMonitor
 from tapewise.streaming.news import DailySentimentStream, NewsStream
 from tests.helpers import assert_same_table, day, frame, random_walk, rows_of
 
@@ -151,7 +151,11 @@ def test_the_monitor_counts_late_rows_once_across_a_stop(spark, tmp_path, output
     def call(number, actual):
         return number, "AAA", "m", day(number), actual, 1, 0.5, None
 
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", "11")
     job, landing = ModelMonitor(spark, output), Landing(spark, tmp_path, "direction_scores")
     landing.deliver(job, [call(0, 1), call(700, 1)])
     weeks = landing.deliver_and_crash(job, [call(6, 0), call(5, None)])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "11"
+    assert len(list(tmp_path.glob("output/checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
     assert rows_of(weeks) == [("m", day(0), 1, 1, 0, 0, 0.5, 1), ("m", day(700), 1, 0, 0, 0, 1, 1)]

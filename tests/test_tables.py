@@ -2,6 +2,7 @@
 
 import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -86,6 +87,13 @@ def test_a_resumed_run_skips_only_its_finished_stages(spark, output):
     assert done == ["first", "second", "first", "second"]
 
 
+@pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "spark://cluster"])
+def test_a_cluster_gets_no_local_temporary_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="Set spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     assert Path(work_folder(spark, "x")).is_relative_to(shared_folder(spark))
     assert work_folder(spark, "x") != work_folder(spark, "x")
