@@ -30,6 +30,10 @@ class Folder:
         """Create a subfolder."""
         self._fs.mkdirs(self._child(name))
 
+    def set_modified(self, name: str, seconds: int) -> None:
+        """Set a file's modification time. Object stores ignore this."""
+        self._fs.setTimes(self._child(name), 1000 * seconds, -1)
+
     def create(self, name: str, content: bytes = b"") -> None:
         """Write a new file, and fail if it is already there."""
         stream = self._fs.create(self._child(name), False)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewise.session import work_folder
+from tapewise.sources.folders import Folder
 from tapewise.sources.logs import read_log, stream_log
 from tapewise.streaming.keyed_table import KeyedTable
 
@@ -48,7 +49,7 @@ def replay_log(spark: SparkSession, data_dir: str, name: str, batches: int = REP
     """A whole stored table as a stream of several batches, to backfill a job before it goes live.
 
     A file source cannot split a file between batches, so the rows are first copied to the work folder in files
-    that each cover one span of arrival times.
+    that each cover one span of arrival times. The source takes files by age, so they are dated in that order.
     """
     stored = read_log(spark, data_dir, name)
     arrival = [column for column in stored.columns if column.endswith("_at")]
@@ -57,4 +58,7 @@ def replay_log(spark: SparkSession, data_dir: str, name: str, batches: int = REP
     # The place in the file parts rows that arrived together, however many they are.
     placed = stored.selectExpr("*", "_metadata.row_index AS _place")
     placed.repartitionByRange(batches * files_per_batch, *arrival, "_place").drop("_place").write.parquet(folder)
+    files = Folder(spark, folder)
+    for number, file_name in enumerate(sorted(files.names("part-*")), start=1):
+        files.set_modified(file_name, number)
     return stream_log(spark, folder, name, files_per_batch)
