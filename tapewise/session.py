@@ -38,7 +38,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -29,11 +29,11 @@ CSV_WRITING = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 CSV_READING = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0", "enforceSchema": False}
 
 
-def _write(df: DataFrame, folder: str, format: str, partition_by: Sequence[str] = ()) -> None:
+def _write(df: DataFrame, folder: str, format: str, partition_by: Sequence[str] = (), **settings: str) -> None:
     # Features rarely repeat a value. Letting Parquet find that out by building dictionaries triples the write time.
     plain = {f"parquet.enable.dictionary#{name}": False for name, kind in df.dtypes if kind == "double"}
     options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, **(CSV_WRITING if format == "csv" else plain)}
-    df.write.save(folder, format, "append", list(partition_by) or None, **options)
+    df.write.save(folder, format, "append", list(partition_by) or None, **options, **settings)
 
 
 def _read(spark: SparkSession, folders: str | list[str], format: str, schema: StructType | str | None) -> DataFrame:
@@ -136,10 +136,10 @@ def publish(df: DataFrame, path: str, format: str = "parquet") -> DataFrame:
     return _read(df.sparkSession, save_table(df, path, format), format, df.schema)
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
+def stage(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write an intermediate result to the shared work folder and read it back. It survives lost executors."""
     path = work_folder(df.sparkSession, purpose)
-    _write(df, path, "parquet")
+    _write(df, path, "parquet", compression=compression)
     return _read(df.sparkSession, path, "parquet", df.schema)
 
 
