@@ -95,8 +95,9 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 def to_blobs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column whose rows are the raw bytes of the slices between ``offsets``."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values.view(np.uint8))]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+    byte_offsets = pa.array(offsets if values.itemsize == 1 else offsets * values.itemsize).cast(pa.int32())
+    buffers = [None, byte_offsets.buffers()[1], pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def from_blobs(column: pa.Array | pa.ChunkedArray, dtype: np.dtype | str = "u1") -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,10 @@
 """Turning documents into pieces of token ids with a ready-made ``tokenizers`` vocabulary."""
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain
+import os
+import unicodedata
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -10,18 +13,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tapewise.llm.arrays import offsets_of, owners_of, ranges, to_blobs
-from tapewise.llm.texts import Words, slices
+from tapewise.llm.arrays import from_blobs, offsets_of, owners_of, ranges, to_blobs
+from tapewise.llm.texts import SPACE, Words, slices
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 # A worker remembers words in 2 to this power slots, and starts afresh once they and their ids fill so many bytes.
-SLOT_BITS = 23
-MEMORY_BYTES = 2**27
+SLOT_BITS = 22
+MEMORY_BYTES = 2**26
 
 # Mixes scripts, punctuation and every kind of blank, to test whether a tokenizer looks across white space.
-PROBE = "The cat's  3rd\tnap, (again)\n\nΟΔΟΣ Σ e ́ naïve\r\n東京\x0bend\x0c. "
+PROBE = "The cat's  3rd\tnap, (again)\n\nΟΔΟΣ Σ e ́ Naïve. It's, \r\n東京\x0bend\x0c. "
+
+
+def _encode_each(ids_of: Callable[[str], list[int]], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ids = [ids_of((text or b"").decode(errors="replace")) for text in texts.to_numpy(zero_copy_only=False)]
+    return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
 
 
 class TextEncoder:
@@ -32,19 +40,19 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
 
+    def text_ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of these UTF-8 texts, end to end, and where each text's begin."""
-        strings = ((text or b"").decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False))
-        encodings = (self.tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(strings, 512))
-        ids = [encoding.ids for encoding in chain.from_iterable(encodings)]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
+        return _encode_each(self.text_ids, texts)
 
 
 class _Shelf:
     """A list of short arrays, end to end, that grows in place."""
 
     def __init__(self, dtype: type):
-        self.values, self.offsets, self.count = np.zeros(0, dtype), np.zeros(1, np.int64), 0
+        self.values, self.offsets, self.count = np.zeros(0, dtype), np.zeros(1, np.int32), 0
 
     def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
         used = self.offsets[self.count]
@@ -55,7 +63,7 @@ class _Shelf:
     @staticmethod
     def _put(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
         if start + len(values) > len(array):
-            array = np.concatenate([array[:start], np.zeros(start // 2 + len(values), array.dtype)])
+            array = np.concatenate([array[:start], np.zeros(start // 8 + len(values), array.dtype)])
         array[start : start + len(values)] = values
         return array
 
@@ -64,16 +72,50 @@ class _Shelf:
         return self.values.nbytes + self.offsets.nbytes
 
 
+def _gather(ids: np.ndarray, offsets: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ids of these ``rows`` end to end, and where each group of rows between ``bounds`` begins."""
+    starts = offsets[rows]
+    lengths = offsets[rows + 1] - starts
+    return ids[ranges(starts, lengths)], offsets_of(lengths)[bounds]
+
+
+def _plain_forms(words: pa.Array) -> pa.Array:
+    """Lower a leading A to Z that no accent can follow, and set off a final comma or full stop after an a to z."""
+    data, edges = from_blobs(words)
+    data, firsts, lasts = data.copy(), edges[:-1], edges[1:] - 2
+    data[firsts[(data[firsts] - ord("A") < 26) & (data[firsts + 1] < 0x80)]] += ord("a") - ord("A")
+    is_split = np.isin(data[lasts], list(b",.")) & (data[lasts - 1] - ord("a") < 26)
+    return to_blobs(np.insert(data, lasts[is_split], SPACE), edges + offsets_of(is_split))
+
+
 class WordEncoder(TextEncoder):
     """Runs a tokenizer that never looks across white space once per distinct word, and remembers the ids.
 
-    A word's hash picks a slot, and the word found there is compared byte by byte, so a collision only costs time.
+    A word's hash picks two slots, and the words found there are compared byte by byte, so a collision only costs
+    time. ``simplify`` suits tokenizers that ignore case and split off punctuation. A word then shares its entry with
+    its capitalised and punctuated forms, and one of nothing but small letters goes straight to the subword model.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, simplify: bool):
         super().__init__(definition)
+        self.simplify, letters = simplify, dict(self._letter_spellings()) if simplify else {}
+        self.letters, self.spelling, self.model = frozenset(letters), str.maketrans(letters), self.tokenizer.model
         self._forget()
 
+    def _letter_spellings(self) -> Iterator[tuple[str, str]]:
+        """How each small Latin, Greek or Cyrillic letter reaches the subword model, unless it splits a word."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        for letter in map(chr, range(0x530) if normalizer is not None and splitter is not None else ()):
+            if unicodedata.category(letter) == "Ll":
+                pieces = splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a"))
+                if len(pieces) == 1:
+                    yield letter, pieces[0][0][1:-1]
+
+    def _word_ids(self, spaced: str) -> list[int]:
+        if self.letters.issuperset(word := spaced[:-1]):
+            return [token.id for token in self.model.tokenize(word.translate(self.spelling))]
+        return self.text_ids(word)
+
     def _forget(self) -> None:
         self.slots, self.words, self.ids = np.zeros(2**SLOT_BITS, np.int32), _Shelf(np.uint8), _Shelf(np.uint32)
         # Unused slots point at an empty entry, which equals no word.
@@ -81,25 +123,36 @@ class WordEncoder(TextEncoder):
             shelf.extend(shelf.values, np.zeros(2, np.int64))
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word lies on the shelves, after adding those that are new."""
         slots = (Words(distinct).hashes() >> (64 - SLOT_BITS)).view(np.int64)
-        entries = self.slots[slots]
         known = to_blobs(self.words.values, self.words.offsets[: self.words.count + 1])
-        missing = np.flatnonzero(pc.not_equal(known.take(entries), distinct))
+        entries, missing = np.zeros(len(slots), np.int64), np.arange(len(slots))
+        for _ in range(2):
+            entries[missing] = self.slots[slots[missing]]
+            missing = missing[np.flatnonzero(pc.not_equal(known.take(entries[missing]), distinct.take(missing)))]
+            slots[missing] ^= entries[missing] > 0
         new = distinct.take(missing)
         entries[missing] = self.slots[slots[missing]] = self.words.count + np.arange(len(missing))
-        self.words.extend((spelled := Words(new)).data, spelled.edges)
-        self.ids.extend(*super().encode(new))
+        self.words.extend(*from_blobs(new))
+        self.ids.extend(*_encode_each(self._word_ids, new))
         return entries
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.words.nbytes + self.ids.nbytes > MEMORY_BYTES:
             self._forget()
         words = Words(texts)
-        coded = words.to_arrow().dictionary_encode()
-        entries, codes = self._entries(coded.dictionary), coded.indices.to_numpy()
-        starts = self.ids.offsets[entries]
-        lengths = (self.ids.offsets[entries + 1] - starts)[codes]
-        return self.ids.values[ranges(starts[codes], lengths)], offsets_of(lengths)[words.bounds]
+        spellings = words.to_arrow().dictionary_encode()
+        parts = Words(_plain_forms(spellings.dictionary) if self.simplify else spellings.dictionary)
+        distinct = parts.to_arrow().dictionary_encode()
+        entries = self._entries(distinct.dictionary)[distinct.indices.to_numpy()]
+        spelled = _gather(self.ids.values, self.ids.offsets, entries, parts.bounds)
+        return _gather(*spelled, spellings.indices.to_numpy().astype(np.intp), words.bounds)
+
+    def passes_probe(self) -> bool:
+        """Whether a text of hard cases, added tokens among them, gets the same ids as from the tokenizer itself."""
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([PROBE, *(f"{token} {token.capitalize()} A{token}," for token in added)], pa.binary())
+        return np.array_equal(self.encode(probe)[0], super().encode(probe)[0])
 
 
 def tokenize(
@@ -119,18 +172,21 @@ def tokenize(
     """
     if max_length < 1:
         raise ValueError("A piece needs room for at least one id.")
-    definition, kind = Path(tokenizer_file).read_text("utf-8"), WordEncoder if word_by_word else TextEncoder
+    definition, new_encoder = Path(tokenizer_file).read_text("utf-8"), TextEncoder
     if word_by_word:
-        encoder, probe = WordEncoder(definition), pa.array([PROBE.encode()])
-        if not np.array_equal(encoder.encode(probe)[0], TextEncoder.encode(encoder, probe)[0]):
+        simplify = next((choice for choice in (True, False) if WordEncoder(definition, choice).passes_probe()), None)
+        if simplify is None:
             raise ValueError("This tokenizer depends on white space, so it cannot be run word by word.")
+        new_encoder = partial(WordEncoder, simplify=simplify)
     # A Python worker keeps a broadcast value between its tasks, and with it the encoder and what that remembers.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"], SLICE_BYTES)):
             if "encoder" not in shared.value:
-                shared.value["encoder"] = kind(shared.value["definition"])
+                # A task owns one core, so the tokenizer's own threads would only get in each other's way.
+                os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+                shared.value["encoder"] = new_encoder(shared.value["definition"])
             ids, offsets = shared.value["encoder"].encode(part["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             pieces = -(-totals // max_length)

@@ -5,6 +5,7 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -102,11 +103,27 @@ def test_empty_tables_pack_and_impossible_lengths_do_not(spark, outcome):
         pack(frame(spark, [(1, 0, 9), (2, 0, None), (3, 0, 8)], "doc_id long, start long, length long"), 8)
 
 
-def test_remembered_words_survive_collisions_and_a_full_memory(monkeypatch):
+@pytest.fixture(scope="module")
+def definition():
+    return Path(tokenizer_file()).read_text("utf-8")
+
+
+@pytest.fixture(scope="module")
+def simplifying_encoder(definition):
+    return WordEncoder(definition, simplify=True)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"aAHIJTWsz,.'1 \n<éßσςıж\u0301\u0307\u0308\u030c\u0331", "<|endoftext|>"])).map("".join))
+def test_plain_forms_give_the_same_ids(simplifying_encoder, text):
+    texts = pa.array([text.encode()])
+    assert np.array_equal(simplifying_encoder.encode(texts)[0], TextEncoder.encode(simplifying_encoder, texts)[0])
+
+
+def test_remembered_words_survive_collisions_and_a_full_memory(monkeypatch, definition):
     monkeypatch.setattr(tokenizing, "SLOT_BITS", 6)
     monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 20_000)
-    with open(tokenizer_file(), encoding="utf-8") as definition:
-        encoder = WordEncoder(definition.read())
+    encoder = WordEncoder(definition, simplify=False)
     for seed in range(12):
         texts = pa.array([prose(seed, 150).encode(), None, prose(seed % 2, 40, "cc").encode()])
         assert all(map(np.array_equal, encoder.encode(texts), TextEncoder.encode(encoder, texts)))
