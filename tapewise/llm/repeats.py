@@ -80,8 +80,9 @@ def _segment_table(rows: int, **columns: np.ndarray | pa.Array | list | None) ->
     return pa.Table.from_arrays(filled, schema=SEGMENT)
 
 
-def _contents(tokens: Bytes, starts: np.ndarray, ends: np.ndarray) -> list[memoryview]:
-    data, spans = tokens.data.data, zip(tokens.data_offsets(starts).tolist(), tokens.data_offsets(ends).tolist())
+def _contents(tokens: Bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    # Slices of a memoryview would spare a copy, but PyArrow never releases them, and with them the whole block.
+    data, spans = tokens.data.tobytes(), zip(tokens.data_offsets(starts).tolist(), tokens.data_offsets(ends).tolist())
     return [data[start:end] for start, end in spans]
 
 
