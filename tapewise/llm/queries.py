@@ -27,6 +27,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_LENGTH = 4096
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_SIZE = "3m"
+
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 KEPT_DIGEST = "sha2(nvl(kept_bytes, X''), 256)"
 
@@ -36,8 +39,19 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def for_python_passes(docs: DataFrame) -> DataFrame:
+    """Spread a small scan over all cores, and bound the session's Arrow batches unless it has a bound of its own.
+
+    Spark's default batch of whole documents takes tens of megabytes, and the JVM and the Python worker each hold
+    several copies of it outside the heap.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(ARROW_BATCH_SETTING, settings.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    return use_all_cores(docs)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_corpus_table(spark, data_dir, "documents"))
+    return for_python_passes(read_corpus_table(spark, data_dir, "documents"))
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
