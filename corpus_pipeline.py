@@ -12,22 +12,21 @@ from tapewise.llm.language import fit_language_model
 from tapewise.llm.minhash import MinHash, drop_near_duplicates
 from tapewise.llm.mixing import mix_documents
 from tapewise.llm.packing import pack
-from tapewise.llm.queries import SEQUENCE_LENGTH, TRAINING_MIX, read_corpus_table, training_pieces
+from tapewise.llm.queries import SEQUENCE_LENGTH, TRAINING_MIX, for_python_passes, read_corpus_table, training_pieces
 from tapewise.llm.repeats import remove_repeats
 from tapewise.llm.suffix_sort import SuffixSort
-from tapewise.session import use_all_cores
 from tapewise.sources.tables import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those to which no learned language is likelier than all others together."""
-    docs = use_all_cores(docs)
+    docs = for_python_passes(docs)
     return fit_language_model(docs).keep_identified(docs, min_score=0.5)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    return drop_near_duplicates(use_all_cores(docs), MinHash(shingle_words=5, threshold=0.8))
+    return drop_near_duplicates(for_python_passes(docs), MinHash(shingle_words=5, threshold=0.8))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
-    return pack(stage(training_pieces(use_all_cores(docs)), "pieces", compression="zstd"), SEQUENCE_LENGTH)
+    return pack(stage(training_pieces(for_python_passes(docs)), "pieces", compression="zstd"), SEQUENCE_LENGTH)
 
 
 STAGES = [
