@@ -38,9 +38,10 @@ def ngram_counts(texts: pa.Array, longest: int) -> tuple[SparseRows, np.ndarray]
 
     Letters are put in lower case. Every other character but a combining mark counts as the same blank.
     """
-    padded = [f" {(text or b'').decode(errors='replace')}{' ' * longest}" for text in texts.to_pylist()]
+    margin = " " * max(longest - 1, 1)
+    padded = [margin + (text or b"").decode(errors="replace") + margin for text in texts.to_pylist()]
     lengths = [len(text) for text in padded]
-    points = np.frombuffer("".join([*padded, " " * longest]).encode("utf-32-le"), np.uint32).astype(np.intp)
+    points = np.frombuffer("".join([*padded, margin]).encode("utf-32-le"), np.uint32).astype(np.intp)
     seen = np.bincount(points)
     folded, is_letter = np.zeros(len(seen), np.uint32), np.zeros(len(seen), bool)
     for point in np.flatnonzero(seen).tolist():

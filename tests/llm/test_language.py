@@ -77,7 +77,7 @@ def test_held_out_accuracy_on_the_sample_corpus(outcome):
 
 
 def test_ngrams_do_not_depend_on_neighbouring_texts():
-    alone, among = ngram_counts(pa.array([b"Abab"]), 3)[0], ngram_counts(pa.array([b"x", b"aBAB", b"\xff"]), 3)[0]
+    alone, among = ngram_counts(pa.array([b"Abab"]), 3)[0], ngram_counts(pa.array([b"\xff", b"aBAB", b"x"]), 3)[0]
     cells = slice(*among.offsets[1:3])
     assert among.features[cells].tolist() == alone.features.tolist()
     assert among.values[cells].tolist() == alone.values.tolist()
