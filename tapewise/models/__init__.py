@@ -1,5 +1,5 @@
 """Classifiers and text encoders.
 
 Per-symbol models are rows of a DataFrame: all symbols are fitted in one Spark job, and models are saved, loaded
-and joined like any other table. Pooled models learn from all symbols at once through sums over the whole cluster.
+and joined like any other table. Pooled models learn from all symbols at once, and MLlib fits them.
 """

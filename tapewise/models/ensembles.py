@@ -70,11 +70,11 @@ def score_trees(models: DataFrame, rows: DataFrame, features: Sequence[str]) ->
     return model_groups.cogroup(row_groups).applyInArrow(score_symbol, schema)
 
 
-def _grow_forest(history: History, count: int, depth: int, seed: int) -> dict:
+def _grow_forest(history: History, count: int, depth: int, bins: int, seed: int) -> dict:
     random, (width, rows) = np.random.default_rng(seed), history.columns.shape
-    edges = trees.bin_edges(history.columns)
+    edges = trees.bin_edges(history.columns, bins)
     binned, gains, parts = trees.to_bins(history.columns, edges), np.zeros(width), []
-    stride = max(1, trees.CELLS_AT_ONCE // max(rows, 2**depth * trees.BINS))
+    stride = max(1, trees.CELLS_AT_ONCE // max(rows, 2**depth * bins))
     for start in range(0, count, stride):
         size = min(stride, count - start)
         draws = np.bincount((trees.roots(size, rows) * rows + random.integers(rows, size=(size, rows))).ravel())
@@ -85,7 +85,8 @@ def _grow_forest(history: History, count: int, depth: int, seed: int) -> dict:
             nodes = trees.descend(binned, drawn, nodes, levels[-1:])
             tried = random.random((size << level, width)).argsort(axis=1)[:, : math.isqrt(width)]
             values = np.array([trees.node_values(binned, drawn, nodes, feature) for feature in tried.T])
-            splits = trees.best_splits(trees.histograms(values, nodes, len(tried), stats), penalty=1e-12, min_weight=1)
+            sums = trees.histograms(values, nodes, len(tried), stats, bins)
+            splits = trees.best_splits(sums, penalty=1e-12, min_weight=1)
             levels.append((tried[np.arange(len(tried)), splits.slot], splits.cut))
             gains += np.bincount(levels[-1][0], splits.gain, width)
         parts.append(trees.Trees(levels, splits.children.real / np.maximum(splits.children.imag, 1) / count))
@@ -97,7 +98,7 @@ def _boost_together(histories: Sequence[History], outputs: int, settings: "Boost
     """Boost histories of one shape side by side. Each has its own trees and draws, so none affects another."""
     classes, codes, counts = zip(*(np.unique(h.labels, return_inverse=True, return_counts=True) for h in histories))
     bases = [np.log(n / n.sum()) if settings.multiclass else np.log(n[1:] / n[0]) for n in counts]
-    edges = [trees.bin_edges(history.columns) for history in histories]
+    edges = [trees.bin_edges(history.columns, settings.max_bins) for history in histories]
     sizes = [len(history.labels) for history in histories]
 
     # From here on the rows of all histories stand in one array, and each row starts at its own history's roots.
@@ -143,17 +144,30 @@ def _boost(histories: Sequence[History], settings: "Boosting") -> Iterator[dict]
                 yield _model_row(only, no_split, np.zeros(width), classes=only.labels[:1], log_odds=False, base=[1.0])
 
 
+def _check_bins(max_bins: int) -> None:
+    if not 2 <= max_bins <= trees.MOST_BINS:
+        raise ValueError(f"A feature has from 2 to {trees.MOST_BINS} bins, not {max_bins}.")
+
+
 @dataclass(frozen=True)
 class Forest:
-    """A random forest: Gini splits on bootstrap samples, trying the square root of the features at each node."""
+    """A random forest: Gini splits on bootstrap samples, trying the square root of the features at each node.
+
+    A feature can be split between any two of its values if it has at most ``max_bins``, and otherwise between
+    that many bins of about equal size.
+    """
 
     trees: int = 200
     depth: int = 5
     seed: int = SEED
+    max_bins: int = 32
+
+    def __post_init__(self) -> None:
+        _check_bins(self.max_bins)
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> DataFrame:
         """One model row for each symbol whose rows hold both labels."""
-        grow = partial(_grow_forest, count=self.trees, depth=self.depth, seed=self.seed)
+        grow = partial(_grow_forest, count=self.trees, depth=self.depth, bins=self.max_bins, seed=self.seed)
         return fit_groups(train, features, partial(map, grow), FIELDS)
 
     def score(self, models: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -167,6 +181,7 @@ class Boosting:
 
     Each tree sees a random ``row_share`` and ``feature_share``. ``leaf_penalty`` shrinks leaf values, and no leaf
     has less curvature than ``min_leaf_weight``. A ``multiclass`` model grows one tree per class and iteration.
+    ``max_bins`` limits the places where a feature can be split, as for ``Forest``.
     """
 
     iterations: int = 100
@@ -178,8 +193,10 @@ class Boosting:
     min_leaf_weight: float = 1.0
     multiclass: bool = False
     seed: int = SEED
+    max_bins: int = 32
 
     def __post_init__(self) -> None:
+        _check_bins(self.max_bins)
         if min(self.iterations, self.depth, self.learning_rate, self.leaf_penalty) <= 0:
             raise ValueError("Iterations, depth, learning rate and leaf penalty must be positive.")
 

@@ -12,11 +12,24 @@ from pyspark.sql import DataFrame
 from tapewise.functions.numbers import all_finite
 from tapewise.functions.sql import quoted
 from tapewise.models.ensembles import Boosting, Forest
-from tapewise.models.trees import BINS
 from tapewise.operators.cleaning import require_columns
 from tapewise.session import shared_folder
 
 
+def mllib_classifier(settings: Forest | Boosting) -> RandomForestClassifier | GBTClassifier:
+    """MLlib's estimator for these settings. Its boosting takes first-order steps and has no leaf settings."""
+    common = {"maxDepth": settings.depth, "maxBins": settings.max_bins, "seed": settings.seed}
+    if isinstance(settings, Forest):
+        return RandomForestClassifier(numTrees=settings.trees, featureSubsetStrategy="sqrt", **common)
+    return GBTClassifier(
+        maxIter=settings.iterations,
+        stepSize=settings.learning_rate,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        **common,
+    )
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted MLlib model with the names of its inputs. Save it with ``fitted.save``."""
@@ -37,29 +50,13 @@ class TreeModel:
 
 @dataclass(frozen=True)
 class PooledTrees:
-    """Grows a binary ``Forest`` or ``Boosting`` across the cluster, so the rows need not fit in any task.
-
-    MLlib's boosting takes first-order steps and has no leaf penalty, so the two leaf settings do not apply.
-    """
+    """Grows a binary ``Forest`` or ``Boosting`` across the cluster, so the rows need not fit in any task."""
 
     settings: Forest | Boosting
 
-    def _classifier(self) -> RandomForestClassifier | GBTClassifier:
-        settings = self.settings
-        common = {"maxDepth": settings.depth, "maxBins": BINS, "seed": settings.seed}
-        if isinstance(settings, Forest):
-            return RandomForestClassifier(numTrees=settings.trees, featureSubsetStrategy="sqrt", **common)
-        return GBTClassifier(
-            maxIter=settings.iterations,
-            stepSize=settings.learning_rate,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            **common,
-        )
-
     def fit(self, train: DataFrame, features: Sequence[str]) -> TreeModel:
         """Fit on the complete rows of ``train``. Long fits checkpoint to the shared folder."""
         shared_folder(train.sparkSession)
         train = require_columns(train, ["label", *features]).where(f"label IS NOT NULL AND {all_finite(features)}")
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        return TreeModel(list(features), Pipeline(stages=[assembler, self._classifier()]).fit(train))
+        return TreeModel(list(features), Pipeline(stages=[assembler, mllib_classifier(self.settings)]).fit(train))

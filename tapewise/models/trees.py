@@ -1,4 +1,4 @@
-"""Array helpers for growing shallow trees from histograms, shared by the per-symbol and the pooled jobs.
+"""Array helpers for growing shallow trees from histograms within one symbol's history.
 
 Trees are complete and grown side by side. The nodes of one level are numbered across all trees, and node ``k`` has
 the children ``2k`` and ``2k + 1``. Each row carries a target and a weight, packed as the real and imaginary part of
@@ -12,7 +12,8 @@ import numpy as np
 
 from tapewise.models.newton import class_chances, one_hot
 
-BINS = 32
+# Bin numbers are single bytes.
+MOST_BINS = 256
 MIN_GAIN = 1e-9
 
 # Summands are whole multiples of this, which makes sums exact in any order and a fit repeatable on any cluster.
@@ -22,7 +23,7 @@ GRAIN = 2.0**-20
 CELLS_AT_ONCE = 2**16
 
 # Multiplying histograms by this gives their running sums.
-_UP_TO_BIN = np.triu(np.ones((BINS, BINS)))
+_UP_TO_BIN = np.triu(np.ones((MOST_BINS, MOST_BINS)))
 
 Level = tuple[np.ndarray, np.ndarray]
 
@@ -65,14 +66,14 @@ def with_values(trees: Trees, edges: np.ndarray) -> Trees:
     return Trees([(feature, edges[feature, cut]) for feature, cut in trees.levels], trees.leaves)
 
 
-def bin_edges(columns: np.ndarray) -> np.ndarray:
-    """Per feature, the upper edges of ``BINS`` bins of about equal size, or of one bin for each of few values."""
-    edges = np.full((len(columns), BINS), np.inf)
+def bin_edges(columns: np.ndarray, bins: int) -> np.ndarray:
+    """Per feature, the upper edges of so many ``bins`` of about equal size, or of one bin for each of few values."""
+    edges = np.full((len(columns), bins), np.inf)
     for edge, column in zip(edges, columns):
         values, counts = np.unique(column, return_counts=True)
         gaps = np.arange(len(values) - 1)
-        if len(values) > BINS:
-            gaps = np.intersect1d(gaps, np.searchsorted(counts.cumsum(), np.arange(1, BINS) * len(column) / BINS))
+        if len(values) > bins:
+            gaps = np.intersect1d(gaps, np.searchsorted(counts.cumsum(), np.arange(1, bins) * len(column) / bins))
         edge[: len(gaps)] = values[gaps] / 2 + values[gaps + 1] / 2
     return edges
 
@@ -99,10 +100,8 @@ def descend(columns: np.ndarray, rows: np.ndarray, nodes: np.ndarray, levels: Se
     return nodes
 
 
-def histograms(
-    binned: np.ndarray, nodes: np.ndarray, node_count: int, stats: np.ndarray, bins: int = BINS
-) -> np.ndarray:
-    """Sums of ``stats`` of shape (nodes, features, bins). The histograms of several blocks of rows add up."""
+def histograms(binned: np.ndarray, nodes: np.ndarray, node_count: int, stats: np.ndarray, bins: int) -> np.ndarray:
+    """Sums of ``stats`` of shape (nodes, features, bins)."""
     width = len(binned)
     sums, first_cells = np.zeros(node_count * width * bins, complex), np.arange(width)[:, None] * bins
     stride = max(1, CELLS_AT_ONCE // width)
@@ -114,7 +113,7 @@ def histograms(
 
 
 def chosen_histograms(
-    binned: np.ndarray, nodes: np.ndarray, node_count: int, stats: np.ndarray, chosen: np.ndarray, bins: int = BINS
+    binned: np.ndarray, nodes: np.ndarray, node_count: int, stats: np.ndarray, chosen: np.ndarray, bins: int
 ) -> np.ndarray:
     """``histograms`` of the ``chosen`` entries, where nodes, stats and the choice have the shape (trees, rows)."""
     entries = np.flatnonzero(chosen)

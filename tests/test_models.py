@@ -1,13 +1,15 @@
 """The learners on small built rows, against brute force and planted signals."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 
-from tapewise.models import pooled_boosting
 from tapewise.models.baseline import Majority
-from tapewise.models.blocks import sum_blocks
 from tapewise.models.ensembles import Boosting, Forest
 from tapewise.models.logistic import Logistic
 from tapewise.models.newton import loss_terms, minimize
@@ -75,6 +77,46 @@ def test_boosting_equals_an_exhaustive_search(spark, classes):
     np.testing.assert_allclose(predictions(learner, to_spark(spark, table)).probability, expected, atol=1e-5)
 
 
+def continuous_sample(rows):
+    """Like ``sample``, but no two rows share a value. With this seed no two best splits are equally good either."""
+    table = sample(rows, seed=1)
+    table[FEATURES] += np.random.default_rng(1).uniform(0, 0.1, (rows, 3))
+    return table
+
+
+@pytest.mark.parametrize("max_bins", [8, 32, 256])
+def test_boosting_searches_all_borders_of_equal_bins(spark, max_bins):
+    table = continuous_sample(224)
+    binned = table.assign(**{name: (table[name].rank() - 1) * max_bins // len(table) for name in FEATURES})
+    scored = predictions(Boosting(iterations=4, depth=2, learning_rate=0.3, max_bins=max_bins), to_spark(spark, table))
+    np.testing.assert_allclose(scored.probability, exhaustive_boosting(binned, 4, 2, 0.3, 2)[:, 0], atol=1e-5)
+
+
+def test_a_forest_tree_equals_an_exhaustive_gini_search(spark):
+    table, forest = continuous_sample(200), Forest(trees=1, depth=3, max_bins=256)
+    x, labels, random = table[FEATURES].to_numpy(), table.label.to_numpy(), np.random.default_rng(forest.seed)
+    draws = np.bincount(random.integers(200, size=200), minlength=200)
+    tried = [random.random((2**level, 3)).argmin(axis=1) for level in range(3)]
+
+    def share(rows):
+        return np.average(labels[rows], weights=draws[rows])
+
+    def impurity(rows):
+        return draws[rows].sum() * share(rows) * (1 - share(rows))
+
+    def leaf_shares(rows, level, node):
+        if level == 3:
+            return rows * share(rows)
+        column = x[:, tried[level][node]]
+        splits = [(rows & (column <= cut), rows & (column > cut)) for cut in np.unique(column[rows & (draws > 0)])[:-1]]
+        best = min(splits, key=lambda sides: round(sum(map(impurity, sides)), 9), default=(rows,))
+        sides = best if sum(map(impurity, best)) < impurity(rows) - 1e-9 else (rows,)
+        return sum(leaf_shares(side, level + 1, 2 * node + number) for number, side in enumerate(sides))
+
+    expected = leaf_shares(np.ones(200, bool), 0, 0)
+    np.testing.assert_allclose(predictions(forest, to_spark(spark, table)).probability, expected, atol=1e-12)
+
+
 @pytest.mark.parametrize("learner", [Forest(trees=60), Boosting(iterations=60, row_share=0.9, feature_share=0.9)])
 def test_trees_find_a_planted_interaction(spark, learner):
     train = to_spark(spark, sample(800))
@@ -139,16 +181,8 @@ def test_groups_are_put_together_across_arrow_batches():
     assert ["".join(group["key"].to_pylist()) for group in _whole_groups(batches, ["key"])] == ["aa", "bbb", "cc", "d"]
 
 
-@pytest.mark.parametrize(
-    ("learner", "tolerance"),
-    [
-        (PooledLinear(scale=False), 1e-7),
-        (PooledLinear(balanced=True), 1e-7),
-        (PooledLinear(balanced=True, max_newton_parameters=0), 1e-4),
-    ],
-    ids=["unscaled", "balanced", "mllib"],
-)
-def test_the_pooled_softmax_reaches_the_optimum(spark, output, learner, tolerance):
+@pytest.mark.parametrize("learner", [PooledLinear(scale=False), PooledLinear(balanced=True)], ids=["raw", "balanced"])
+def test_the_pooled_softmax_reaches_the_optimum(spark, output, learner):
     table = sample(300, classes=4)
     table["label"] = table.label.clip(upper=2)
     weights = len(table) / (3 * table.groupby("label").label.transform("size")) if learner.balanced else None
@@ -156,7 +190,7 @@ def test_the_pooled_softmax_reaches_the_optimum(spark, output, learner, toleranc
     rows = to_spark(spark, table).coalesce(2)
     learner.fit(rows, FEATURES).save(spark, output)
     scored = to_pandas(LinearModel.load(spark, output).classify(rows), "trade_date")
-    np.testing.assert_allclose(scored.probability, expected.max(axis=1), atol=tolerance)
+    np.testing.assert_allclose(scored.probability, expected.max(axis=1), atol=1e-7)
     assert scored.prediction.astype(int).tolist() == expected.argmax(axis=1).tolist()
 
 
@@ -174,7 +208,7 @@ def test_pooled_models_take_the_hundreds_of_columns_of_a_transformer(spark):
     names, labels = [f"text_emb_{axis}" for axis in range(768)], np.arange(60) // 30
     table = pd.DataFrame(np.random.default_rng(0).normal(size=(60, 768)) + labels[:, None], columns=names)
     rows = to_spark(spark, table.assign(label=labels, key=range(60), split=["subtrain", "validation"] * 30)).coalesce(1)
-    boosting = PooledBoosting(Boosting(iterations=10, feature_share=0.2, multiclass=True))
+    boosting = PooledBoosting(Boosting(iterations=10, learning_rate=1.0, feature_share=0.2, multiclass=True))
     for model in (PooledLinear(max_iterations=5).fit(rows, names), boosting.fit(rows, names, ["key"])):
         scored = to_pandas(model.classify(rows).select("key", "prediction"), "key")
         assert (scored.prediction.astype(int) == labels).mean() > 0.9
@@ -195,32 +229,25 @@ def split_rows():
     return sample(900, classes=3).assign(split=["subtrain"] * 500 + ["validation"] * 200 + ["test"] * 200)
 
 
-def test_distributed_boosting_equals_an_exhaustive_search_after_saving(spark, output):
-    table = sample(400, classes=3)
-    table[FEATURES] = np.floor(table[FEATURES] * 2)
-    rows = to_spark(spark, table.assign(split="subtrain"), table.assign(split="validation"))
-    learner = PooledBoosting(Boosting(iterations=3, depth=2, learning_rate=0.3, multiclass=True), stride=1)
-    learner.fit(rows, FEATURES, ["trade_date", "split"]).save(spark, output)
+def test_pooled_boosting_keeps_the_round_that_the_stopping_rule_names(spark, split_rows, output):
+    settings = Boosting(iterations=40, depth=3, learning_rate=0.9, row_share=0.9, feature_share=0.9, multiclass=True)
+    learner = PooledBoosting(settings, patience=3)
+    learner.fit(to_spark(spark, split_rows), FEATURES, ["trade_date"]).save(spark, output)
     model = BoostedModel.load(spark, output)
-    scored = to_pandas(model.classify(to_spark(spark, table)), "trade_date")
-    expected = exhaustive_boosting(table, 3, 2, 0.3, 3)
-    np.testing.assert_allclose(scored.probability, expected.max(axis=1), atol=1e-5)
-    assert model.validation_losses[-1] == pytest.approx(-np.log(expected[table.index, table.label]).sum(), abs=1e-2)
-
-
-def test_distributed_boosting_stops_early_and_ignores_test_rows_layout_and_lost_caches(spark, split_rows, monkeypatch):
-    settings = Boosting(iterations=200, depth=3, learning_rate=0.2, row_share=0.9, feature_share=0.9, multiclass=True)
-    learner = PooledBoosting(settings, patience=3, stride=8)
-    model = learner.fit(to_spark(spark, split_rows), FEATURES, ["trade_date"])
-    assert model.best_iteration + 3 < len(model.validation_losses) < 200
-    assert len(model.ensemble.leaves) == (model.best_iteration + 1) * 3 * 2**3
-    test = to_pandas(model.classify(to_spark(spark, split_rows[700:])), "trade_date")
-    assert (test.prediction.astype(int) == test.label).mean() > 0.6
-
-    def lose_cache_then_sum(blocks, measure, size):
-        return sum_blocks(blocks.unpersist(blocking=True), measure, size)
-
-    monkeypatch.setattr(pooled_boosting, "sum_blocks", lose_cache_then_sum)
-    monkeypatch.setattr(pooled_boosting, "STRIDES_PER_CHECKPOINT", 1)
-    again = learner.fit(to_spark(spark, split_rows[:700][::-1]).repartition(5), FEATURES, ["trade_date"])
-    assert again.validation_losses == model.validation_losses
+    losses = model.validation_losses
+    assert model.best_iteration == np.argmin(losses) == len(losses) - 4
+    assert all(min(losses[at + 1 : at + 4]) < min(losses[: at + 1]) for at in range(model.best_iteration))
+    assert [member.getNumTrees for member in model.members] == [model.best_iteration + 1] * 3
+
+    held_out = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(to_spark(spark, split_rows[500:700]))
+    own = [member.transform(held_out).select(vector_to_array("probability")[1]).collect() for member in model.members]
+    shares = np.hstack(own) / np.hstack(own).sum(axis=1, keepdims=True)
+    assert losses[model.best_iteration] == pytest.approx(-np.log(shares[range(200), split_rows.label[500:700]]).sum())
+    scored = to_pandas(model.classify(to_spark(spark, split_rows[500:])), "trade_date")
+    np.testing.assert_allclose(scored.probability[:200], shares.max(axis=1))
+    assert (scored.prediction.astype(int) == scored.label)[200:].mean() > 0.6
+
+    # Neither the test rows, the layout nor a first attempt that was too short change the model.
+    reordered = to_spark(spark, split_rows[:700][::-1]).repartition(5)
+    again = replace(learner, first_rounds=2).fit(reordered, FEATURES, ["trade_date"])
+    assert again.validation_losses == pytest.approx(losses, rel=1e-12)

@@ -1,9 +1,12 @@
 """The news classifiers on odd rows, and the whole study on the sample tables."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from tapewise.models.ensembles import Boosting
+from tapewise.models.pooled_boosting import BoostedModel, PooledBoosting
 from tapewise.models.pooled_linear import NotTrainable
 from tapewise.plans import sentiment
 from tapewise.queries import inputs, news, news_sql, streams
@@ -115,7 +118,9 @@ def test_the_study_survives_a_stop_and_learns_sentiment(spark, medium_dir, outpu
     def study():
         replies, stored = (read_log(spark, medium_dir, name) for name in ("news_payloads", "news_articles"))
         bars, encoder = inputs.bars(spark, medium_dir), inputs.encoder(spark, medium_dir)
-        return sentiment.run_news_study(replies, bars, encoder, output, stored, run_id="first")
+        # Longer steps than the default reach the stop in under a hundred rounds instead of several hundred.
+        booster = PooledBoosting(replace(sentiment.SENTIMENT_BOOSTING.settings, learning_rate=0.3), first_rounds=90)
+        return sentiment.run_news_study(replies, bars, encoder, output, stored, run_id="first", booster=booster)
 
     def merge_then_stop(*arguments, merge=sentiment.refresh_news):
         merge(*arguments)
@@ -128,9 +133,24 @@ def test_the_study_survives_a_stop_and_learns_sentiment(spark, medium_dir, outpu
     assert {row.model: row for row in study().collect()} == metrics
     assert metrics["sentiment_boosting"].accuracy > 0.58
     assert metrics["sentiment_logistic"].accuracy > 0.5
-    assert metrics["news_to_price"].test_rows > 0
+    days = to_pandas(load_table(spark, f"{output}/news_to_price/predictions"), "symbol")
+    commonest = days[days.split == "train"].groupby("symbol").movement_label.agg(lambda labels: labels.mode()[0])
+    test = days[days.split == "test"]
+    assert metrics["news_to_price"].accuracy > (test.movement_label == test.symbol.map(commonest)).mean()
+    model = BoostedModel.load(spark, f"{output}/sentiment_boosting/model")
+    assert model.best_iteration == np.argmin(model.validation_losses)
+    assert len(model.validation_losses) == min(model.best_iteration + 31, 1000)
     assert load_table(spark, f"{output}/news").count() == run_sql(medium_dir, news_sql.MERGED_NEWS).num_rows
     (run,) = load_table(spark, f"{output}/sentiment_boosting/history").collect()
     assert (run.run_id, run.symbol_filter) == ("first", "ALL")
     assert run.test_accuracy == metrics["sentiment_boosting"].accuracy
     assert load_table(spark, f"{output}/sentiment_boosting/reports/top_features").count() == 10
+
+
+def test_a_study_of_one_symbol_compares_both_models_on_its_articles(spark, odd_dir, output):
+    replies, stored = (read_log(spark, odd_dir, name) for name in ("news_payloads", "news_articles"))
+    bars, encoder = inputs.bars(spark, odd_dir), inputs.encoder(spark, odd_dir)
+    booster = PooledBoosting(Boosting(iterations=3, multiclass=True))
+    sentiment.run_news_study(replies, bars, encoder, output, stored, symbol="BENCH", booster=booster)
+    for model in ("sentiment_boosting", "sentiment_logistic"):
+        assert rows_of(load_table(spark, f"{output}/{model}/predictions").select("symbol").distinct()) == [("BENCH",)]
