@@ -65,6 +65,7 @@ def embed_news(
     encoder: Encoder,
     batch_size: int = BATCH_SIZE,
     max_length: int = MAX_LENGTH,
+    format: str = "parquet",
 ) -> DataFrame:
     """Save the news at ``source`` as ``output/embeddings``, with all its columns and one per embedding dimension.
 
@@ -77,7 +78,7 @@ def embed_news(
         articles = news.latest_articles(articles)
     if encoder.costly:
         articles = articles.repartition(task_count(spark))
-    return publish(embed_articles(articles, encoder, batch_size, max_length), f"{output}/embeddings")
+    return publish(embed_articles(articles, encoder, batch_size, max_length), f"{output}/embeddings", format)
 
 
 def article_order(articles: DataFrame) -> list[str]:

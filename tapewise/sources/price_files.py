@@ -7,7 +7,6 @@ and ``csv_text``, and split by native expressions. A file is one symbol's daily
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.functions.numbers import parse_decimal
@@ -63,7 +62,8 @@ def read_price_files(
         found = [name for name in wanted if folder.exists(name)]
         _check_found(source, wanted, found, skip_missing)
         paths = [f"{folder.path}/{name}" for name in found]
-    return _read_texts(spark, paths)
+    texts = spark.read.text(paths, wholetext=True, pathGlobFilter=f"*{FILE_SUFFIX}")
+    return texts.selectExpr(*_AS_FILES).unionByName(empty_price_files(spark, paths))
 
 
 def _check_found(source: str, wanted: Sequence[str], found: Sequence[str], skip_missing: bool) -> None:
@@ -72,21 +72,29 @@ def _check_found(source: str, wanted: Sequence[str], found: Sequence[str], skip_
         raise FileNotFoundError(f"{source} lacks the price files {', '.join(absent)}.")
 
 
-def _read_texts(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Whole files as rows. A scan yields nothing for a file of zero bytes, so its listing supplies those."""
-    texts = spark.read.text(paths, wholetext=True, pathGlobFilter=f"*{FILE_SUFFIX}")
-    names = pa.array([path.rsplit("/", 1)[-1] for path in texts.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"name": names}))
-    scanned = spark.read.load(paths, "binaryFile", pathGlobFilter=f"*{FILE_SUFFIX}")
-    empty = listed.join(scanned.selectExpr("_metadata.file_name AS name"), "name", "left_anti")
-    empty = empty.selectExpr("named_struct('file_name', name) AS _metadata", "'' AS value")
-    return texts.selectExpr(*_AS_FILES).unionByName(empty.selectExpr(*_AS_FILES))
+def empty_price_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """A row for each file of zero bytes, for which a scan yields nothing.
+
+    They are what the scan's own listing has beyond its rows. The names stay in the JVM, and no file is opened.
+    """
+    scan, jvm = spark.read.load(paths, "binaryFile", pathGlobFilter=f"*{FILE_SUFFIX}"), spark.sparkContext._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING())
+    names = DataFrame(listed.toDF(), spark).selectExpr("substring_index(value, '/', -1) AS name")
+    empty = names.join(scan.selectExpr("_metadata.file_name AS name"), "name", "left_anti")
+    return empty.selectExpr("named_struct('file_name', name) AS _metadata", "'' AS value").selectExpr(*_AS_FILES)
 
 
 def stream_price_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Watch a landing folder, with one row for each price file that arrives."""
+    """Watch a landing folder, with one row for each price file that arrives and is not empty."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return reader.text(folder, wholetext=True, pathGlobFilter=f"*{FILE_SUFFIX}").selectExpr(*_AS_FILES)
+    files = reader.text(folder, wholetext=True, pathGlobFilter=f"*{FILE_SUFFIX}").selectExpr(*_AS_FILES)
+    return files.withMetadata("file_name", {"folder": folder})
+
+
+def watched_folder(files: DataFrame) -> str | None:
+    """The landing folder behind a stream of ``stream_price_folder``, and None for any other."""
+    return files.schema["file_name"].metadata.get("folder")
 
 
 def _with_header(files: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ CSV_WRITING = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 CSV_READING = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0", "enforceSchema": False}
 
 
-def _write(df: DataFrame, folder: str, format: str, partition_by: Sequence[str] = (), **settings: str) -> None:
+def write_files(df: DataFrame, folder: str, format: str, partition_by: Sequence[str] = (), **settings: str) -> None:
+    """Add files to a folder in the library's conventions for that format."""
     # Features rarely repeat a value. Letting Parquet find that out by building dictionaries triples the write time.
     plain = {f"parquet.enable.dictionary#{name}": False for name, kind in df.dtypes if kind == "double"}
     options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, **(CSV_WRITING if format == "csv" else plain)}
@@ -41,17 +42,19 @@ def _read(spark: SparkSession, folders: str | list[str], format: str, schema: St
     return spark.read.load(folders, format, schema, **options)
 
 
-def _version_numbers(table: Folder) -> list[int]:
+def version_numbers(table: Folder) -> list[int]:
+    """The numbers of a table's version folders, finished or not, in ascending order."""
     return sorted(int(name[1:]) for name in table.names("v[0-9]*") if re.fullmatch(r"v\d+", name))
 
 
-def _version_name(number: int) -> str:
+def version_name(number: int) -> str:
+    """The folder name of a version."""
     return f"v{number:06d}"
 
 
 def _live_versions(table: Folder) -> Iterator[tuple[str, dict]]:
     """Finished versions with their descriptions, newest first, back to the last one that replaced the table."""
-    for name in map(_version_name, reversed(_version_numbers(table))):
+    for name in map(version_name, reversed(version_numbers(table))):
         if table.exists(f"{name}/_SUCCESS"):
             description = json.loads(table.read(f"{name}/{DESCRIPTION_FILE}"))
             yield f"{table.path}/{name}", description
@@ -67,7 +70,7 @@ def current_versions(spark: SparkSession, path: str) -> list[str]:
 def superseded_versions(spark: SparkSession, path: str) -> list[str]:
     """The folders of replaced and abandoned writes that new readers no longer open."""
     table = Folder(spark, path)
-    folders = [f"{table.path}/{_version_name(number)}" for number in _version_numbers(table)]
+    folders = [f"{table.path}/{version_name(number)}" for number in version_numbers(table)]
     current = current_versions(spark, path)
     return [folder for folder in folders[: folders.index(current[0])] if folder not in current] if current else []
 
@@ -79,7 +82,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def next_version(spark: SparkSession, path: str) -> int:
     """The number that the next write will take."""
-    return max(_version_numbers(Folder(spark, path)), default=0) + 1
+    return max(version_numbers(Folder(spark, path)), default=0) + 1
 
 
 def save_table(
@@ -96,13 +99,13 @@ def save_table(
     spark, partitions = df.sparkSession, partitions or {}
     if len(partitions) > 1 or (append and partitions):
         raise ValueError("A table takes one partition column, and none if it is appended to.")
-    version = Folder(spark, f"{path}/{_version_name(next_version(spark, path))}")
+    version = Folder(spark, f"{path}/{version_name(next_version(spark, path))}")
     description = {"format": format, "append": append, "schema": df.schema.jsonValue()}
     version.create(DESCRIPTION_FILE, json.dumps(description).encode())
     for column, values in partitions.items():
         for value in values:
             version.make(f"{column}={value}")
-    _write(df, version.path, format, list(partitions))
+    write_files(df, version.path, format, list(partitions))
     log.info("Wrote %s", version.path)
     return version.path
 
@@ -125,7 +128,7 @@ def load_table(
         format = versions[0][1]["format"]
         folders = [folder for folder, _ in versions]
         return _read(spark, folders, format, StructType(list(fields.values())))
-    if not table.exists() or _version_numbers(table):
+    if not table.exists() or version_numbers(table):
         raise FileNotFoundError(f"There is no finished table at {path}.")
     format = format or next((name for name in ("csv", "json") if table.path.endswith(f".{name}")), "parquet")
     return _read(spark, table.path, format, schema)
@@ -139,7 +142,7 @@ def publish(df: DataFrame, path: str, format: str = "parquet") -> DataFrame:
 def stage(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write an intermediate result to the shared work folder and read it back. It survives lost executors."""
     path = work_folder(df.sparkSession, purpose)
-    _write(df, path, "parquet", compression=compression)
+    write_files(df, path, "parquet", compression=compression)
     return _read(df.sparkSession, path, "parquet", df.schema)
 
 

@@ -2,6 +2,9 @@
 
 import datetime
 from abc import abstractmethod
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +15,14 @@ from tapewise.functions.sql import add_columns, literal, summarize
 from tapewise.models.logistic import Logistic
 from tapewise.operators import indicators
 from tapewise.operators.cleaning import BAR_COLUMNS, BAR_KEY, clean_bars, filter_universe
-from tapewise.operators.ordering import number_days
+from tapewise.operators.ordering import number_days, stack
 from tapewise.operators.returns import pct_change
 from tapewise.operators.smoothing import WARM_FROM_ROW, smoothed_indicators
 from tapewise.plans.features import BASIC_FEATURES, BASIC_LOOKBACK, basic_features
 from tapewise.session import run_together, use_all_cores
-from tapewise.sources.price_files import file_verdicts, parse_price_files
-from tapewise.sources.tables import load_table, stage
+from tapewise.sources.price_files import empty_price_files, file_verdicts, parse_price_files, watched_folder
+from tapewise.sources.tables import load_table
+from tapewise.streaming.bucketed_table import BUCKETS, BucketedTable
 from tapewise.streaming.job import StreamJob
 from tapewise.streaming.keyed_table import KeyedTable
 
@@ -35,39 +39,68 @@ class PriceFileStream(StreamJob):
         super().__init__(spark, output)
         self.table = KeyedTable(spark, f"{output}/bars", BAR_KEY)
         self.rejected = KeyedTable(spark, f"{output}/rejected_files", ["file_name"])
+        self.landing = None
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        self.landing = watched_folder(stream)
+        return stream
 
     def apply(self, batch: DataFrame) -> None:
         bars, verdicts = parse_price_files(use_all_cores(batch)), file_verdicts(batch)
+        if self.landing:
+            reported = self.rejected.read_or_empty("file_name STRING")
+            empty = empty_price_files(self.spark, [self.landing]).join(reported, "file_name", "left_anti")
+            verdicts = verdicts.unionByName(file_verdicts(empty))
         merges = [lambda: self.table.merge(bars), lambda: self.rejected.merge(verdicts, present="status != 'ok'")]
         run_together(self.spark, merges)
 
 
 class _BarStream(StreamJob):
-    """Keeps the winning bars in ``output/bars`` and lets a subclass restate what depends on the changed ones."""
+    """Keeps the winning bars in ``output/bars`` and lets a subclass restate what depends on the changed ones.
 
-    def __init__(self, spark: SparkSession, output: str):
+    All tables are split into the same ``buckets`` of symbols, and a batch opens only those that it has bars for.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, buckets: int):
         super().__init__(spark, output)
         # With the date first in the key, files are sorted by date and reading recent days skips the rest.
-        self.bars = KeyedTable(spark, f"{output}/bars", ["trade_date", "symbol"], order=["row_id"])
+        self.bars = BucketedTable(spark, f"{output}/bars", ["trade_date", "symbol"], ["row_id"], buckets)
+
+    def table_at(self, name: str, keys: Sequence[str]) -> BucketedTable:
+        """Another table of this job."""
+        return BucketedTable(self.spark, f"{self.output}/{name}", keys, buckets=self.bars.buckets)
 
     @abstractmethod
-    def restate(self, spans: DataFrame) -> None:
-        """Update the tables, given each symbol's ``_first`` and ``_last`` date among the bars just merged."""
+    def restate(self, arrived: DataFrame, buckets: Sequence[int]) -> None:
+        """Update the tables, given the keys of the bars just merged and the buckets that they lie in."""
 
     def apply(self, batch: DataFrame) -> None:
-        arrived = self.bars.merge(clean_bars(batch))
-        self.restate(summarize(arrived, ["symbol"], {"_first": "min(trade_date)", "_last": "max(trade_date)"}))
-
-    def bars_from(self, needs: DataFrame) -> DataFrame:
+        arrived = self.bars.merge(clean_bars(batch)).select(*BAR_KEY)
+        self.restate(arrived, arrived.selectExpr(f"collect_set({self.bars.bucket})").first()[0])
+
+    def _stored_since(self, starts: dict[int, datetime.date]) -> DataFrame:
+        """Scan each bucket from its start. Buckets that look back about as far share a scan, which bounds the plan."""
+        latest, alike = max(starts.values(), default=None), defaultdict(list)
+        for bucket, start in starts.items():
+            alike[((latest - start).days // 32).bit_length()].append(bucket)
+        scans = [filter_universe(self.bars.versions(own), start=min(map(starts.get, own))) for own in alike.values()]
+        return stack(*scans) if scans else self.bars.versions([])
+
+    @contextmanager
+    def bars_from(self, needs: DataFrame) -> Iterator[DataFrame]:
         """Each symbol's bars from its ``_from`` date on, or all where that is null, with its columns of ``needs``."""
-        needs = stage(add_columns(needs, {"_from": f"coalesce(_from, {literal(datetime.date.min)})"}), "stream-needs")
-        (earliest,) = needs.selectExpr("min(_from)").first()
+        needs = add_columns(needs, {"_from": f"coalesce(_from, {literal(datetime.date.min)})"}).persist()
+        try:
+            by_bucket = needs.selectExpr(f"{self.bars.bucket} AS bucket", "_from")
+            stored = self._stored_since(dict(summarize(by_bucket, ["bucket"], {"start": "min(_from)"}).collect()))
+            needed = stored.join(needs.select("symbol", "_from"), "symbol").where("trade_date >= _from")
+            yield self.bars.resolve(needed).select(*BAR_COLUMNS).join(needs.drop("_from"), "symbol")
+        finally:
+            needs.unpersist()
 
-        def needed(bars: DataFrame) -> DataFrame:
-            recent = filter_universe(bars, start=earliest)
-            return recent.join(needs.select("symbol", "_from"), "symbol").where("trade_date >= _from")
 
-        return self.bars.read(needed).select(*BAR_COLUMNS).join(needs.drop("_from"), "symbol")
+def _first_dates(arrived: DataFrame) -> DataFrame:
+    return summarize(arrived, ["symbol"], {"_first": "min(trade_date)"})
 
 
 class _BasicFeatureStream(_BarStream):
@@ -77,25 +110,28 @@ class _BasicFeatureStream(_BarStream):
     symbol's ``reach_days``: the most calendar days that such a look back has ever covered for it.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.extents = KeyedTable(spark, f"{output}/extents", ["symbol"])
+    def __init__(self, spark: SparkSession, output: str, buckets: int):
+        super().__init__(spark, output, buckets)
+        self.extents = self.table_at("extents", ["symbol"])
 
     @abstractmethod
     def merge_features(self, rows: DataFrame) -> None:
         """Update ``table`` from every bar whose features or label may have changed, complete or not."""
 
-    def restate(self, spans: DataFrame) -> None:
-        known = self.extents.read_or_empty("symbol STRING, first_date DATE, last_date DATE, reach_days INT")
+    def restate(self, arrived: DataFrame, buckets: Sequence[int]) -> None:
+        known = self.extents.read_or_empty("symbol STRING, first_date DATE, last_date DATE, reach_days INT", buckets)
         start = "date_sub(least(_first, last_date), coalesce(reach_days, 0))"
-        needs = spans.join(known, "symbol", "left").selectExpr(
-            *spans.columns, "first_date", f"{start} AS _from", f"if({start} > first_date, reach_days, 0) AS _unread"
+        needs = _first_dates(arrived).join(known, "symbol", "left").selectExpr(
+            "symbol", "first_date", f"{start} AS _from", f"if({start} > first_date, reach_days, 0) AS _unread"
         )
-        bars = self.bars_from(needs)
+        with self.bars_from(needs) as bars:
+            self._restate_around(arrived, bars)
 
+    def _restate_around(self, arrived: DataFrame, bars: DataFrame) -> None:
         # A bar changes the label of the row before it and the features of the rows that look back on it.
         nearby = f"{HISTORY} ROWS BETWEEN {BASIC_LOOKBACK} PRECEDING AND 1 FOLLOWING"
-        marked = add_columns(bars, {"_affected": f"max(trade_date BETWEEN _first AND _last) OVER ({nearby})"})
+        flagged = bars.join(arrived.selectExpr("*", "true AS _arrived"), list(BAR_KEY), "left")
+        marked = add_columns(flagged, {"_affected": f"max(_arrived) OVER ({nearby})"})
         rows = basic_features(marked, unknown=None).where("_affected")
 
         reach = f"datediff(trade_date, min(trade_date) OVER ({HISTORY} ROWS {BASIC_LOOKBACK + 1} PRECEDING))"
@@ -114,9 +150,9 @@ class _BasicFeatureStream(_BarStream):
 class FeatureStream(_BasicFeatureStream):
     """Keeps the basic features current in ``output/features``. A row's label is null until the next bar arrives."""
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.table = KeyedTable(spark, f"{output}/features", BAR_KEY)
+    def __init__(self, spark: SparkSession, output: str, buckets: int = BUCKETS):
+        super().__init__(spark, output, buckets)
+        self.table = self.table_at("features", BAR_KEY)
 
     def merge_features(self, rows: DataFrame) -> None:
         self.table.merge(rows, present=all_finite(BASIC_FEATURES))
@@ -125,9 +161,9 @@ class FeatureStream(_BasicFeatureStream):
 class SignalStream(_BasicFeatureStream):
     """Keeps ``output/signals`` current: saved logistic ``models`` applied to the bars after their training dates."""
 
-    def __init__(self, spark: SparkSession, output: str, models: str):
-        super().__init__(spark, output)
-        self.table = KeyedTable(spark, f"{output}/signals", BAR_KEY)
+    def __init__(self, spark: SparkSession, output: str, models: str, buckets: int = BUCKETS):
+        super().__init__(spark, output, buckets)
+        self.table = self.table_at("signals", BAR_KEY)
         self.models = load_table(spark, models)
 
     def merge_features(self, rows: DataFrame) -> None:
@@ -143,23 +179,27 @@ class IndicatorBoard(_BarStream):
     Only a late or corrected bar, or a batch repeated after a stop, has that symbol's history read again.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.table = KeyedTable(spark, f"{output}/board", ["symbol"])
+    def __init__(self, spark: SparkSession, output: str, buckets: int = BUCKETS):
+        super().__init__(spark, output, buckets)
+        self.table = self.table_at("board", ["symbol"])
 
-    def restate(self, spans: DataFrame) -> None:
-        board = self.table.read_or_empty(BOARD_STATE_SCHEMA)
+    def restate(self, arrived: DataFrame, buckets: Sequence[int]) -> None:
+        board = self.table.read_or_empty(BOARD_STATE_SCHEMA, buckets)
         resumes = f"_first > trade_date AND bar_count >= {WARM_FROM_ROW}"
-        needs = spans.join(board, "symbol", "left").selectExpr(
+        needs = _first_dates(arrived).join(board, "symbol", "left").selectExpr(
             "symbol",
             f"CASE WHEN trade_date IS NULL THEN _first WHEN {resumes} THEN trade_date END AS _from",
             f"CASE WHEN {resumes} THEN _smoothed END AS _smoothed",
             f"CASE WHEN {resumes} THEN struct(trade_date, bar_count, obv, _vpt_sum) END AS _carried",
         )
+        with self.bars_from(needs) as bars:
+            self._advance(bars)
+
+    def _advance(self, bars: DataFrame) -> None:
         # A resumed history starts with the bar that the carried totals end on, so that bar stands for them.
         is_carried = "trade_date = _carried.trade_date"
         rows = (
-            add_columns(self.bars_from(needs), {"volume": f"if({is_carried}, _carried.obv, volume)"})
+            add_columns(bars, {"volume": f"if({is_carried}, _carried.obv, volume)"})
             .transform(smoothed_indicators, state="_smoothed")
             .transform(together(pct_change(), indicators.on_balance_volume()))
             .transform(number_days)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewise.session import work_folder
 from tapewise.sources.folders import Folder
 from tapewise.sources.logs import read_log, stream_log
+from tapewise.streaming.bucketed_table import BucketedTable
 from tapewise.streaming.keyed_table import KeyedTable
 
 REPLAY_BATCHES = 3
@@ -16,7 +17,7 @@ REPLAY_BATCHES = 3
 class StreamJob(ABC):
     """A stream that merges each micro-batch into ``table``. It keeps its checkpoint in ``output`` and resumes there."""
 
-    table: KeyedTable
+    table: KeyedTable | BucketedTable
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output

@@ -1,6 +1,6 @@
 """Watching deployed models through their prediction log."""
 
-import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,8 +15,6 @@ MODEL_WEEK = ("model", "week_start")
 # Every state partition commits files in every batch, and a few hundred counters need very few of them.
 STATE_PARTITIONS = 4
 
-_STARTING = threading.Lock()
-
 
 class ModelMonitor(StreamJob):
     """Keeps each model's confusion counts per week, from Monday, in ``output/weekly``.
@@ -33,15 +31,17 @@ class ModelMonitor(StreamJob):
         return confusion_counts(dated, MODEL_WEEK)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start with ``STATE_PARTITIONS``. The stream copies its settings, so the session's are put back at once."""
-        settings, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
-        with _STARTING:
-            usual = settings.get(name)
-            settings.set(name, STATE_PARTITIONS)
-            try:
-                return super().start(stream, interval)
-            finally:
-                settings.set(name, usual)
+        """Start with ``STATE_PARTITIONS``, in a copy of the session so that no other query is affected."""
+        source = stream.sparkSession
+        session, view = source.newSession(), f"monitored_{uuid.uuid4().hex}"
+        for name, value in {**source.conf.getAll, "spark.sql.shuffle.partitions": STATE_PARTITIONS}.items():
+            if session.conf.isModifiable(name):
+                session.conf.set(name, value)
+        stream.createGlobalTempView(view)
+        try:
+            return super().start(session.table(f"{source.conf.get('spark.sql.globalTempDatabase')}.{view}"), interval)
+        finally:
+            source.catalog.dropGlobalTempView(view)
 
     def apply(self, batch: DataFrame) -> None:
         self.table.merge(with_rates(batch).select(*MODEL_WEEK, *CELLS, "accuracy", "predicted_positive_rate"))

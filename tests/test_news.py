@@ -34,7 +34,7 @@ def test_only_wholly_valid_replies_give_rows(spark):
     good = reply(item())
     broken = [None, "", "<html></html>", good[:-2], good + " extra", good + "]", good + good, f"{good},{good}"]
     misshapen = [good.replace('"', "'"), f"[{good}]", '{"notice": "none"}', '{"feed": "none"}']
-    misshapen.append(json.dumps({"feed": item()}))
+    misshapen += [json.dumps({"feed": item()}), good + ',{"end_of_reply":""}] x']
     spaced = json.dumps({"feed": [item()], "end_of_reply": 3}, indent=2) + "\n"
     assert column(flatten_replies(replies(spark, good, spaced, *broken, *misshapen)), "fetch_id", "fetch_id") == [1, 2]
 
@@ -88,6 +88,14 @@ def test_landed_replies_are_numbered_in_the_order_they_were_written(spark, tmp_p
     assert column(rows, "title", order="fetch_id") == ["b.json", "a.json"]
 
 
+def test_a_landed_reply_is_read_once_for_all_symbols(spark, tmp_path):
+    mentions = [{"ticker": name, "ticker_sentiment_score": n} for n, name in enumerate(["S7", "OTHER", "S3", "S7"])]
+    (tmp_path / "a.json").write_text(reply(item(ticker_sentiment=mentions)))
+    landed = read_reply_files(spark, str(tmp_path), [f"S{number}" for number in range(40)])
+    assert landed.count() == 1
+    assert rows_of(flatten_replies(landed).select("symbol", "ticker_sentiment_score")) == [("S3", 2), ("S7", 0)]
+
+
 def test_the_news_table_is_created_updated_and_never_doubled(spark, output):
     def totals():
         return tuple(load_table(spark, f"{output}/reports/news_totals").first())
@@ -177,3 +185,13 @@ def test_transformer_batches_group_like_lengths_and_keep_the_order():
     counts, vectors = pool_texts(model, ["aaaa", "b", "", "cccce", "df"], dimension=1, batch_size=2)
     assert (counts.tolist(), vectors[:, 0].tolist()) == ([4, 1, 0, 5, 2], [97, 98, 0, 99.4, 101])
     assert model.batch_shapes == [(2, 2), (2, 5)]
+
+
+def test_a_csv_news_table_is_embedded_into_csv(spark, vocabulary, tmp_path, output):
+    (tmp_path / "news.csv").write_text('title,summary\n"Up, ""up""","down\ndown"\n')
+    encoder = embedding.VocabularyEncoder.from_table(vocabulary)
+    embed_news(spark, str(tmp_path / "news.csv"), output, encoder, format="csv")
+    assert list(tmp_path.glob("output/embeddings/*/part-*.csv"))
+    saved = load_table(spark, f"{output}/embeddings").select("title", "summary", "text_emb_0", "text_emb_1")
+    as_parquet = embed_news(spark, str(tmp_path / "news.csv"), output, encoder)
+    assert rows_of(saved) == rows_of(as_parquet.select(saved.columns))

@@ -9,10 +9,13 @@ from tapewise.models.logistic import Logistic
 from tapewise.operators.cleaning import clean_bars, drop_incomplete
 from tapewise.operators.ordering import number_days
 from tapewise.plans.features import BASIC_FEATURES, basic_dataset, basic_features, technical_table
+from tapewise.session import shared_folder
+from tapewise.sources.folders import Folder
 from tapewise.sources.logs import SCHEMAS, stream_log
 from tapewise.sources.price_files import stream_price_folder
 from tapewise.sources.tables import publish
 from tapewise.streaming.bars import FeatureStream, IndicatorBoard, PriceFileStream, SignalStream
+from tapewise.streaming.bucketed_table import BucketedTable
 from tapewise.streaming.monitor import STATE_PARTITIONS, ModelMonitor
 from tapewise.streaming.news import DailySentimentStream, NewsStream
 from tests.helpers import assert_same_table, day, frame, random_walk, rows_of
@@ -117,6 +120,44 @@ def test_signals_equal_the_batch_predictions_when_days_arrive_backwards(spark, t
     assert_same_table(signals.toArrow(), expected.select(*signals.columns).toArrow())
 
 
+@pytest.mark.parametrize(("job_type", "rows_written"), [(FeatureStream, 14), (IndicatorBoard, 1)])
+def test_a_small_batch_reads_one_bucket_and_writes_few_rows(spark, output, monkeypatch, job_type, rows_written):
+    job, opened = job_type(spark, output), set()
+    job.apply(frame(spark, BAR_BATCHES[0], SCHEMAS["daily_bars"]))
+
+    def note_files(table, buckets=None, versions=BucketedTable.versions):
+        rows = versions(table, buckets)
+        opened.update(path for path in rows.inputFiles() if output in path)
+        return rows
+
+    monkeypatch.setattr(BucketedTable, "versions", note_files)
+    job.apply(frame(spark, [bar("GOOD", 15, 90.0, 999), bar("GOOD", 50)], SCHEMAS["daily_bars"]))
+    assert not Folder(spark, shared_folder(spark)).names("tapewise/stream-needs*")
+    assert len({path.split("/")[-2] for path in opened}) == 1
+    assert spark.read.parquet(f"{job.table.path}/v000002").count() == rows_written
+
+
+def test_only_a_busy_bucket_is_compacted(spark, output):
+    table = BucketedTable(spark, output, ["symbol"], buckets=4, compact_after=2)
+    table.merge(frame(spark, [(f"S{number}", 0) for number in range(20)], "symbol STRING, value INT"))
+    for value in (1, None):
+        table.merge(frame(spark, [("S0", value)], "symbol STRING, value INT"), present="value IS NOT NULL")
+    Folder(spark, output).make("v000009/bucket=0")
+    assert sorted(folder.split("/")[-2] for folder in table.live_folders()) == [*["v000001"] * 3, "v000004"]
+    assert set(rows_of(table.read())) == {(f"S{number}", 0) for number in range(1, 20)}
+    with pytest.raises(ValueError, match="has 4 buckets"):
+        BucketedTable(spark, output, ["symbol"]).read()
+
+
+def test_a_file_of_zero_bytes_is_reported_by_the_stream(spark, tmp_path, output):
+    job, folder = PriceFileStream(spark, output), tmp_path / "landing"
+    folder.mkdir()
+    for symbol in ("A B", "CCC"):
+        (folder / f"{symbol}_historical.csv").touch()
+        assert job.catch_up(stream_price_folder(spark, str(folder))).count() == 0
+    assert rows_of(job.rejected.read()) == [(f"{symbol}_historical.csv", "empty", None) for symbol in ("A B", "CCC")]
+
+
 def test_price_files_load_as_they_land(spark, tmp_path, output):
     job, folder = PriceFileStream(spark, output), tmp_path / "landing"
     folder.mkdir()
