@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tapewise.functions.series import DAY_NUMBER, over_history
 from tapewise.functions.sql import add_columns, listed, literal, partition_by, quoted, summarize
 from tapewise.session import task_count
+from tapewise.sources.tables import stage
 
 # Hot groups are cut into about this many ranges per task, and no group of fewer rows is worth cutting.
 RANGES_PER_TASK = 4
@@ -96,14 +97,15 @@ def running_totals(
     and including this row), ``w_total`` (the whole group) and ``w_previous`` (the row before, null on the first).
 
     One job counts the groups right away, in ``sized_by`` if that holds the same groups and is cheaper to read than
-    ``df``. Set ``bounded`` to skip it if no group can outgrow a task, for instance with one row per trading day.
+    ``df``. Cutting hot groups reads the rows three times, so in that case ``df`` is first written once. Set
+    ``bounded`` to skip all this if no group can outgrow a task, for instance with one row per trading day.
     """
     names, ranges = list(weights), min(RANGES_PER_TASK * task_count(df.sparkSession), MAX_RANGES)
     weighted = add_columns(df, weights)
     hot = {} if bounded else _hot_groups(df if sized_by is None else sized_by, by, ranges)
     if not hot:
         return add_columns(weighted, _window_totals(by, order, names))
-    ranged = _with_range(weighted, by, order, hot, ranges)
+    ranged = _with_range(weighted if sized_by is None else stage(weighted, "ranked-rows"), by, order, hot, ranges)
     local = add_columns(ranged, _window_totals([*by, "_range"], order, names))
     carried = F.broadcast(_carried_totals(ranged, by, order, names))
     joined = local.join(carried, F.expr(f"{_group_key(by)} = _group AND _range = _group_range"), "left")

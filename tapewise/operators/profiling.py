@@ -41,10 +41,23 @@ def dataset_summary(dataset: DataFrame) -> DataFrame:
     return summary.selectExpr("symbol", *figures, "size(features) AS feature_count", "features")
 
 
-def class_distribution(rows: DataFrame, column: str = "label", by: Sequence[str] = PER_SYMBOL) -> DataFrame:
-    """The ``row_count`` and ``share`` of each value of a class column within its group."""
-    counts = summarize(rows, [*by, column], {"row_count": "count(1)"})
-    return add_columns(counts, {"share": f"row_count / sum(row_count) OVER ({partition_by(by)})"})
+def class_distribution(
+    rows: DataFrame, column: str = "label", by: Sequence[str] = PER_SYMBOL, classes: Sequence[object] | None = None
+) -> DataFrame:
+    """The ``row_count`` and ``share`` of each value of a class column within its group.
+
+    Given ``classes``, every group has a row for exactly those, with zeros for any that it lacks.
+    """
+    if classes is None:
+        counts = summarize(rows, [*by, column], {"row_count": "count(1)"})
+        return add_columns(counts, {"share": f"row_count / sum(row_count) OVER ({partition_by(by)})"})
+
+    def cell(value: object) -> str:
+        count = f"count_if({quoted(column)} = {literal(value)})"
+        return f"struct({literal(value)} AS {quoted(column)}, {count} AS row_count, {count} / count(1) AS share)"
+
+    cells = summarize(rows, by, {"_cells": f"if(count(1) > 0, array({', '.join(map(cell, classes))}), NULL)"})
+    return cells.selectExpr(*map(quoted, by), "inline(_cells)")
 
 
 CLASS_BALANCE = {

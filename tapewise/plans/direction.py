@@ -12,7 +12,7 @@ from tapewise.models.logistic import Logistic
 from tapewise.models.per_symbol import Learner, call_direction, feature_importances, ranked_importances
 from tapewise.models.pooled_linear import PooledLinear
 from tapewise.models.pooled_trees import PooledTrees
-from tapewise.operators.binary import METRICS, PER_MODEL, binary_metrics, with_rates
+from tapewise.operators.binary import CELLS, METRICS, PER_MODEL, binary_metrics, confusion_counts, with_rates
 from tapewise.operators.cleaning import BAR_KEY, feature_columns, require_columns
 from tapewise.operators.multiclass import TRAIN_TEST_SCOPES, with_scopes
 from tapewise.operators.ordering import stack
@@ -41,6 +41,14 @@ POOLED_LEARNERS = {
 }
 COMPARED_MODELS = ("majority_baseline", "logistic_regression", "random_forest", "gradient_boosting")
 
+# The models that get diagnostics, and the rows that each is judged on.
+DIAGNOSED_SCOPES = {
+    "logistic_regression": "test",
+    "random_forest": "test",
+    "gradient_boosting": "test",
+    "stochastic_boosting": "full",
+}
+
 
 def learners(names: Sequence[str]) -> dict[str, Learner]:
     """The named entries of ``LEARNERS``."""
@@ -89,7 +97,7 @@ def train_direction(
     scoped = with_scopes(as_outcomes(predictions), TRAIN_TEST_SCOPES if score_history else {"test": None})
     reports = {
         "metrics": binary_metrics(scoped, by, bounded=True),
-        "predicted_classes": class_distribution(scoped, "predicted", by),
+        "predicted_classes": class_distribution(scoped, "predicted", by, classes=(0, 1)),
         "importances": feature_importances(models),
     }
     jobs = [partial(save_reports, output, reports)]
@@ -161,6 +169,47 @@ def compare_models(
     return load_table(spark, f"{output}/reports/metrics")
 
 
+def diagnose_models(
+    spark: SparkSession, dataset: str, output: str, scopes: Mapping[str, str] = DIAGNOSED_SCOPES
+) -> DataFrame:
+    """Fit the named ``LEARNERS`` per symbol, write all their diagnostic tables, and return a summary row for each.
+
+    A model's scope is ``test``, or ``full`` to judge it on its train rows too. Beside the tables of
+    ``write_diagnostics``, ``output/diagnostics`` gets the ranked coefficients and importances.
+    """
+    rows, keys, folder = load_splits(spark, dataset), list(PER_MODEL), f"{output}/diagnostics"
+    scored = {"test": IS_TEST, "full": "true"}
+    fits = (
+        partial(_fit_and_score, LEARNERS[name], rows, model_features(rows), f"{output}/{name}", scored[scope])
+        for name, scope in scopes.items()
+    )
+    fitted, predictions = (stack(*map(_named, tables, scopes)) for tables in zip(*run_together(spark, fits)))
+    outcomes, ranked = as_outcomes(predictions), feature_importances(fitted, PER_MODEL)
+    summary, ranked = run_together(
+        spark,
+        [partial(write_diagnostics, outcomes, output, bounded=True), partial(publish, ranked, f"{folder}/importances")],
+    )
+    details = [
+        confusion_counts(outcomes, PER_MODEL),
+        load_table(spark, f"{folder}/best_thresholds").select(*keys, "threshold", "f1"),
+        ranked.where("feature_rank = 1").select(*keys, "feature"),
+    ]
+    for table in details:
+        summary = summary.join(table, keys)
+    return summary.selectExpr(
+        *keys,
+        f"map_from_arrays({literal(list(scopes))}, {literal(list(scopes.values()))})[model] AS scope",
+        "row_count",
+        "true_positives + false_negatives AS up_rows",
+        *CELLS,
+        "roc_auc",
+        "pr_auc",
+        "threshold AS best_threshold",
+        "f1 AS best_f1",
+        "feature AS top_feature",
+    )
+
+
 def compare_feature_sets(
     dataset: DataFrame, feature_sets: Mapping[str, Sequence[str]], output: str, learner: Learner = Logistic()
 ) -> DataFrame:
@@ -213,16 +262,21 @@ def train_pooled_direction(
     learner: PooledLinear | PooledTrees = POOLED_LEARNERS["logistic_regression"],
     top: int = 20,
     test_share: float = TEST_SHARE,
+    features: Sequence[str] | None = None,
 ) -> DataFrame:
     """Fit one model for all symbols and return its predictions for the latest share of dates.
 
-    The ``top`` features are chosen, scaled and fitted on earlier dates only. Reports them with their coefficients
-    or importances, and the test metrics of every symbol. If the training dates lack a label there are no rows.
+    It uses the given ``features``, or else the ``top`` ones by correlation with the label. They are chosen, scaled
+    and fitted on earlier dates only. Reports them with their coefficients or importances, and the test metrics of
+    every symbol. If the training dates lack a label there are no rows.
     """
     rows = calendar_split(load_splits(spark, dataset).drop("split", *BENCHMARK_FEATURES), test_share)
     train, test = rows.where(IS_TRAIN), rows.where(IS_TEST)
-    ranking = top_correlated(train, top, feature_columns(rows), by=()).select("feature_rank", "feature").collect()
-    chosen = [feature for _, feature in sorted(ranking)]
+    if features is None:
+        ranking = top_correlated(train, top, feature_columns(rows), by=()).select("feature_rank", "feature").collect()
+        chosen = [feature for _, feature in sorted(ranking)]
+    else:
+        chosen = features if train.select("label").distinct().count() > 1 else []
     if not chosen:
         return call_direction(test.where("false").selectExpr(*BAR_KEY, "label", "0D AS probability"))
     model = learner.fit(train, chosen)

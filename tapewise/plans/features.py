@@ -122,14 +122,15 @@ def context_dataset(
 ) -> DataFrame:
     """Any feature set with the same day's outside series, peer returns and excess returns, split by time.
 
-    A series with no closes at all is skipped: its columns stay null and cost no rows.
+    A series or fund with no closes at all is skipped: the columns that need it stay null and cost no rows.
     """
     check_share(test_share)
     closes = filter_universe(closes, universe.context)
     series = context.context_returns(closes)
     rows = context.join_context(feature_set(bars, threshold), series, universe.context)
     rows = context.excess_returns(rows, universe, quotes=bars.transform(returns.pct_change()))
-    excused = context.excess_columns(universe)
+    (traded,) = filter_universe(bars, universe.funds).selectExpr("collect_set(symbol)").first()
+    excused = context.excess_columns(universe, absent=set(universe.funds) - set(traded))
     (present,) = closes.selectExpr("collect_set(symbol)").first()
     excused |= dict.fromkeys(context.context_columns(series, set(universe.context) - set(present)), "true")
     return chronological_split(drop_incomplete(rows, excused=excused), test_share)

@@ -113,17 +113,22 @@ _SERIES_KNOWN = " AND ".join(
     for symbol, x in _SERIES_NAMES.items()
 )
 
+_FUNDS_KNOWN = " AND ".join(
+    f"(symbol = '{fund}' OR {x}_return_1d IS NOT NULL OR '{fund}' NOT IN (SELECT symbol FROM excess))"
+    for fund, x in _FUND_NAMES.items()
+)
+
 CONTEXT_DATASET = f"""
-WITH outside AS (
+WITH excess AS (SELECT * EXCLUDE (daily_return) FROM ({indicators_sql.EXCESS_RETURNS})), outside AS (
   SELECT *, close_price / nullif(lag(close_price) OVER {W}, 0) - 1 AS return_1d,
          close_price / nullif(lag(close_price, 5) OVER {W}, 0) - 1 AS return_5d, close_price AS level
   FROM ({_CLOSES})
 ), basic AS (FROM ({basic_features("coalesce(next_return > 0, false)")}) WHERE COLUMNS(*) IS NOT NULL)
 SELECT *, {_SPLIT}
 FROM basic {_same_day("outside", _SERIES_NAMES, ("return_1d", "return_5d", "level"))}
-JOIN (SELECT * EXCLUDE (daily_return) FROM ({indicators_sql.EXCESS_RETURNS})) USING (symbol, trade_date)
+JOIN excess USING (symbol, trade_date)
 WHERE {_SERIES_KNOWN}
-  AND {" AND ".join(f"(symbol = '{fund}' OR {x}_return_1d IS NOT NULL)" for fund, x in _FUND_NAMES.items())}
+  AND {_FUNDS_KNOWN}
 """
 
 

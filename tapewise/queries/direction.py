@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewise.operators.splits import IS_TRAIN
+from tapewise.models.regression import regress
+from tapewise.operators.cleaning import drop_incomplete
+from tapewise.operators.returns import forward_return
+from tapewise.operators.splits import IS_TRAIN, chronological_split
 from tapewise.plans import direction, features
 from tapewise.queries import inputs
 from tapewise.session import work_folder
@@ -101,5 +104,18 @@ def pooled_technical_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_forest_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the latest fifth of dates from one forest on all symbols, so that new listings get them too."""
+    dataset, output = _basic(spark, data_dir), work_folder(spark, "pooled-forest")
     forest = direction.POOLED_LEARNERS["random_forest"]
-    return direction.train_pooled_direction(spark, _basic(spark, data_dir), work_folder(spark, "pooled-forest"), forest)
+    return direction.train_pooled_direction(spark, dataset, output, forest, features=features.BASIC_FEATURES)
+
+
+def trained_model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary of the curves, thresholds and importances written for every symbol's linear and three tree models."""
+    return direction.diagnose_models(spark, _basic(spark, data_dir), work_folder(spark, "model-diagnostics"))
+
+
+def return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's next-day return in percent, regressed on the basic features, with checks of the fit."""
+    rows = features.basic_table(inputs.bars(spark, data_dir))
+    complete = drop_incomplete(rows.transform(forward_return()), rows.columns)
+    return regress(chronological_split(complete), features.BASIC_FEATURES, "next_day_return_pct")

@@ -36,7 +36,7 @@ def binary_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each model calls a symbol down and up, which exposes a model that has collapsed to one answer."""
-    return class_distribution(inputs.scores(spark, data_dir), "predicted", PER_MODEL)
+    return class_distribution(inputs.scores(spark, data_dir), "predicted", PER_MODEL, classes=(0, 1))
 
 
 def binary_class_report(spark: SparkSession, data_dir: str) -> DataFrame:

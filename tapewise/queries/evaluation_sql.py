@@ -58,8 +58,11 @@ FROM ({_ranked("symbol, model")}) GROUP BY symbol, model
 """
 
 PREDICTED_CLASS_SHARES = f"""
-SELECT symbol, model, predicted, count(*) AS row_count, count(*) / any_value(calls) AS share
-FROM (SELECT *, count(*) OVER (PARTITION BY symbol, model) AS calls {USABLE_SCORES}) GROUP BY ALL
+SELECT symbol, model, predicted, count(*) FILTER (called = predicted) AS row_count,
+       avg((called = predicted)::INT) AS share
+FROM (SELECT symbol, model, predicted AS called, unnest([0, 1]) AS class {USABLE_SCORES})
+     AS calls(symbol, model, called, predicted)
+GROUP BY ALL
 """
 
 BINARY_CONFUSION = f"""

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.functions.labels import SENTIMENT_LABELS
+from tapewise.models.transformer import TransformerEncoder
 from tapewise.operators import embedding, news
 from tapewise.operators.returns import forward_return
 from tapewise.operators.splits import stratified_split
 from tapewise.plans.news import (
     article_order,
+    embed_news,
     fetch_ledger,
     labelled_articles,
     refresh_news,
@@ -16,7 +18,7 @@ from tapewise.plans.news import (
 )
 from tapewise.queries import inputs
 from tapewise.session import work_folder
-from tapewise.sources.logs import read_log
+from tapewise.sources.logs import log_path, read_log
 from tapewise.sources.news_feed import flatten_replies
 from tapewise.sources.tables import load_table, stage
 
@@ -51,6 +53,13 @@ def news_embedding_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*columns, *embedding.embedding_columns(table))
 
 
+def news_transformer_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article embedded by the transformer in the data folder: the mean state of up to 256 tokens."""
+    encoder = TransformerEncoder.from_table(read_log(spark, data_dir, "transformer_files"))
+    table = embed_news(spark, log_path(data_dir, "news_articles"), work_folder(spark, "transformer"), encoder)
+    return table.select("news_id", "symbol", "time_published", "token_count", *embedding.embedding_columns(table))
+
+
 def token_state_pooling(spark: SparkSession, data_dir: str) -> DataFrame:
     """One embedding per article from another encoder's padded token states."""
     pooled = embedding.mean_pool(read_log(spark, data_dir, "token_states"), TOKEN_STATE_SIZE)

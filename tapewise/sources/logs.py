@@ -20,6 +20,7 @@ SCHEMAS = {
     "news_articles": f"news_id BIGINT, {NEWS_FIELDS}, fetched_at TIMESTAMP_NTZ",
     "news_payloads": "fetch_id BIGINT, symbol STRING, fetched_at TIMESTAMP_NTZ, payload STRING",
     "encoder_vocab": "token STRING, weights ARRAY<FLOAT>",
+    "transformer_files": "file_name STRING, content BINARY",
     "token_states": "news_id BIGINT, hidden_states ARRAY<ARRAY<FLOAT>>, attention_mask ARRAY<INT>",
     "direction_scores": (
         "score_id BIGINT, symbol STRING, model STRING, trade_date DATE, "

@@ -1,19 +1,11 @@
-"""The transformer query. No pretrained weights exist offline, so it first makes a stand-in model for the library.
-
-The stand-in is one untrained self-attention layer over the vectors of encoder_vocab. It exercises the real
-tokenizer, padding, masking, ONNX Runtime and pooling code, but its embeddings are not those of a language model.
-"""
+"""A made-up ONNX model for the tests: one untrained self-attention layer, simple enough to recompute in NumPy."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
-from tapewise.models.transformer import MODEL_FILE, TOKENIZER_FILE, TransformerEncoder
-from tapewise.operators.embedding import embedding_columns
-from tapewise.plans.news import embed_news
-from tapewise.session import work_folder
+from tapewise.models.transformer import MODEL_FILE, TOKENIZER_FILE
 from tapewise.sources.folders import Folder
-from tapewise.sources.logs import log_path, read_log
 
 FLOAT, INT64 = 1, 7
 
@@ -23,7 +15,7 @@ def _varint(number: int) -> bytes:
 
 
 def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
-    """A protobuf message from (field number, value) pairs. The onnx package is not installed."""
+    """A protobuf message from (field number, value) pairs."""
     encoded = b""
     for number, value in fields:
         if isinstance(value, int):
@@ -84,13 +76,3 @@ def write_stand_in(spark: SparkSession, path: str, vocabulary: dict[str, list[fl
     folder = Folder(spark, path)
     folder.create(TOKENIZER_FILE, tokenizer.to_str().encode())
     folder.create(MODEL_FILE, attention_network(np.vstack([np.zeros_like(vectors[:1]), vectors])))
-
-
-def news_transformer_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every article embedded through the transformer path: 256 tokens, batches of 16, masked mean pooling."""
-    output = work_folder(spark, "transformer")
-    vocabulary = dict(sorted(read_log(spark, sf_dir, "encoder_vocab").select("token", "weights").collect()))
-    write_stand_in(spark, f"{output}/model", vocabulary)
-    encoder = TransformerEncoder.from_folder(spark, f"{output}/model")
-    table = embed_news(spark, log_path(sf_dir, "news_articles"), output, encoder)
-    return table.select("news_id", "symbol", "time_published", "token_count", *embedding_columns(table))

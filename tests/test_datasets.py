@@ -62,6 +62,12 @@ def test_an_absent_series_is_skipped_and_left_out_of_the_manifest(spark, bars, c
     assert rows_of(summary) == [(30, 24, 18)] * 2
 
 
+@pytest.mark.parametrize(("symbol", "unknown"), [("IDX", "abc_b_return_1d"), ("ABC.B", "rel_return_vs_idx_1d")])
+def test_an_absent_fund_costs_no_rows(bars, closes, symbol, unknown):
+    dataset = features.context_dataset(bars.where(bars.symbol == symbol), closes, UNIVERSE)
+    assert column(dataset, unknown) == [None] * 29
+
+
 def test_a_second_build_replaces_the_first(spark, bars, output):
     datasets.build_basic(bars, output)
     datasets.build_basic(bars.where("symbol = 'IDX'"), output, test_share=0.5)
@@ -135,3 +141,9 @@ def test_labels_are_coded_densely_and_rare_ones_dropped(spark):
     assert column(preparation.encode_labels(rows), "label_code", order="n") == [2, 0, 1, 2, 1]
     assert column(preparation.encode_labels(rows, order=["z", "b", "a"]), "label_code", order="n") == [0, None, 1, 0, 1]
     assert column(preparation.drop_rare_classes(rows), "label", order="n") == ["b", "a", "b", "a"]
+
+
+def test_a_class_that_is_never_called_gets_a_row_of_zeros(spark):
+    calls = frame(spark, [("AAA", 1), ("AAA", 1)], "symbol STRING, predicted INT")
+    shares = profiling.class_distribution(calls, "predicted", classes=(0, 1))
+    assert rows_of(shares) == [("AAA", 0, 0, 0), ("AAA", 1, 2, 1)]

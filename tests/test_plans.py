@@ -35,7 +35,9 @@ def test_basic_features_reduce_copies_before_their_one_shuffle_by_symbol(session
 
 
 def test_technical_features_cross_to_python_once_and_share_their_windows(session, odd_dir):
-    plan = plan_of(features.technical_dataset(inputs.bars(session, odd_dir)))
+    dataset = features.technical_dataset(inputs.bars(session, odd_dir))
+    plan = plan_of(dataset)
+    assert shuffle_keys(dataset).count("symbol") == 2 and plan.count("FileScan") == 2
     assert plan.count("FlatMapGroupsInArrow") == 1
     assert len(re.findall(r"\bWindow \[", plan)) == 4
     assert "EqualTo(symbol,BENCH)" in plan
@@ -63,7 +65,8 @@ def test_curves_never_shuffle_a_hot_group_to_one_task(session):
     model = "if(id < 3000, 'hot', string(id DIV 9)) AS model"
     scored = session.range(9000).selectExpr(model, "int(id & 1) AS actual", "sqrt(id) AS score")
     thresholds = threshold_table(scored, ["model"])
-    assert set(shuffle_keys(thresholds)) == {"model, score", "model, _range"}
+    assert set(shuffle_keys(thresholds)) == {"model, _range"}
+    assert "Range (" not in plan_of(thresholds), "the scores are counted again instead of read back"
     assert "_boundaries" not in plan_of(thresholds), "the boundaries are copied into every row"
 
 
