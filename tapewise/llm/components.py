@@ -1,5 +1,6 @@
 """Connected components by union-find, for graphs of any size and with stars of any degree."""
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -53,17 +54,20 @@ def _is_settled(links: DataFrame) -> bool:
     return degrees.where("outgoing > 0 AND total > 1").count() == 0
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, nodes: int) -> DataFrame:
     """Given links between ``id`` and ``root``, return the smallest reachable ``root`` of each id that is not one.
 
     A round brings each node's links to smaller nodes into one task, where union-find turns them into stars, and
     then points every link at its root's root. That does at least the work of a small-star and a large-star step
     (Kiveris et al., 2014), so even a chain takes only polylogarithmically many rounds. Nothing groups by root: the
     one join on it is of the kind that adaptive execution splits. Each round is written to the shared folder.
+
+    ``nodes`` is roughly how many there are. Tasks are sized by it, since fuller ones merge more in a round.
     """
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(nodes / CHUNK_LINKS))
     links = links.selectExpr("greatest(id, root) AS id", "least(id, root) AS root").mapInArrow(_merge_locally, LINKS)
     while True:
-        stars = stage(links.repartition("id").mapInArrow(_merge_locally, LINKS), "components")
+        stars = stage(links.repartition("id").coalesce(tasks).mapInArrow(_merge_locally, LINKS), "components")
         if _is_settled(stars):
             return stars
         onward = summarize(stars, ["id"], {"onward": "min(root)"}).withColumnRenamed("id", "root")

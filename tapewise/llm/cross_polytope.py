@@ -212,7 +212,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: CrossPolytope = Cros
     described = with_component(vectors.drop("digest"), cliques)
     found = stage(_verify(settings, seats.join(described.join(heads, "id"), "id"), dimension), "links")
 
-    roots = connected_components(found.drop("links").union(cliques).where("id != root"))
+    roots = connected_components(found.drop("links").union(cliques).where("id != root"), count)
     clique_sizes = summarize(described, ["component"], {"clique_size": "sum(copies)"})
     counted = join_group_values(with_component(vectors.select("id", "digest"), cliques), clique_sizes, ["component"])
     counted = counted.join(summarize(found, ["id"], {"links": "sum(links)"}), "id", "left")

@@ -219,17 +219,20 @@ def _may_link_further(settings: MinHash, crowd: DataFrame, blocks: Blocks) -> Da
 
 def _settle_crowds(settings: MinHash, members: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
     """Complete the components by the links that comparing crowded neighbourhoods in chunks has missed."""
-    total_bytes = sets.selectExpr("sum(octet_length(shingles))").first()[0]
-    if not total_bytes:
+    count, total_bytes = sets.selectExpr("count(1)", "sum(octet_length(shingles))").first()
+    if not count:
         return roots
     blocks = Blocks.for_size(sets.sparkSession, total_bytes)
     undecided = stage(_may_link_further(settings, with_component(sets, roots), blocks).distinct(), "undecided")
     if undecided.isEmpty():
         return roots
     seats = tiles(members.where(f"total_weight > {CHUNK_SHINGLES}").join(undecided, "id"), CHUNK_SHINGLES)
-    seated = seats.join(sets, "id").selectExpr(f"xxhash64({listed(TILE)}) AS tile", "id", "false AS save", "shingles")
-    links = stage(_verify(settings, seated).drop("shingles").distinct(), "late-links")
-    return connected_components(roots.union(links))
+    seated = seats.join(sets.join(undecided, "id"), "id").selectExpr(
+        f"xxhash64({listed(TILE)}) AS tile", "component AS id", "false AS save", "shingles"
+    )
+    merged = connected_components(stage(_verify(settings, seated).drop("shingles"), "late-links"), count)
+    moved = with_component(roots.selectExpr("id AS member", "root AS id"), merged)
+    return merged.union(moved.select("member", "component"))
 
 
 def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
@@ -253,7 +256,8 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
     members = stage(neighbourhoods(distinct_sets), "neighbourhoods")
 
     found = stage(_compare_chunks(settings, members, texts), "links")
-    roots = connected_components(found.select("id", "root").union(copies.select("id", "root")).where("id != root"))
+    links = found.select("id", "root").union(copies.select("id", "root")).where("id != root")
+    roots = connected_components(links, sketches.count())
     roots = _settle_crowds(settings, members, found.where("root IS NULL").drop("root"), roots)
     return with_component(sketches.select("id", "n_shingles"), roots).selectExpr(
         "id AS doc_id", "n_shingles", "component AS component_id", "id <=> component AS kept"

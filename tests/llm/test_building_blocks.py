@@ -62,7 +62,7 @@ LINKS = [*pairwise(CHAIN), *((5000, leaf) for leaf in range(1000, 1300)), (7000,
 def components_over_many_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return connected_components(frame(session, LINKS, "id long, root long").repartition(8)).collect()
+    return connected_components(frame(session, LINKS, "id long, root long").repartition(8), len(LINKS)).collect()
 
 
 @after(components_over_many_tasks)
