@@ -113,8 +113,11 @@ def simplifying_encoder(definition):
     return WordEncoder(definition, simplify=True)
 
 
+HARD_PARTS = [*"aAHIJTWsz,.'1 \n<éßσςıж\u0301\u0307\u0308\u030c\u0331", "<|endoftext|>"]
+
+
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"aAHIJTWsz,.'1 \n<éßσςıж\u0301\u0307\u0308\u030c\u0331", "<|endoftext|>"])).map("".join))
+@given(st.lists(st.sampled_from(HARD_PARTS)).map("".join))
 def test_plain_forms_give_the_same_ids(simplifying_encoder, text):
     texts = pa.array([text.encode()])
     assert np.array_equal(simplifying_encoder.encode(texts)[0], TextEncoder.encode(simplifying_encoder, texts)[0])
