@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +26,19 @@ FIELDS = (
 ChildSums = Callable[[Sequence[trees.Level], np.ndarray], np.ndarray]
 
 
-def _model_row(history: History, ensemble: trees.Trees, gains: np.ndarray, **fields: object) -> dict:
+def tree_fields(ensemble: trees.Trees) -> dict:
+    """Trees as the columns of a model row."""
     return {
-        **history.facts,
-        **fields,
-        "importances": gains / (gains.sum() or 1),
         "split_features": [feature for feature, _ in ensemble.levels],
         "split_values": [value for _, value in ensemble.levels],
         "leaves": ensemble.leaves,
     }
 
 
+def _model_row(history: History, ensemble: trees.Trees, gains: np.ndarray, **fields: object) -> dict:
+    return {**history.facts, **fields, "importances": gains / (gains.sum() or 1), **tree_fields(ensemble)}
+
+
 def _predict(model: pa.Table, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which rows are complete, and every row's probability and predicted class under one model row."""
     columns = as_columns(rows, model["features"][0].as_py())
@@ -51,8 +54,10 @@ def _predict(model: pa.Table, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, n
     return np.isfinite(columns).all(axis=0), chances.max(axis=0), classes[choice]
 
 
-def score_trees(models: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Bring each symbol's model and rows together in one task and score them there.
+def score_trees(
+    models: DataFrame, rows: DataFrame, features: Sequence[str], by: Sequence[str] = PER_SYMBOL
+) -> DataFrame:
+    """Bring each group's model and rows together in one task and score them there.
 
     ``probability`` is that of label 1 for a binary model, and that of the predicted class for a multiclass one.
     """
@@ -66,7 +71,7 @@ def score_trees(models: DataFrame, rows: DataFrame, features: Sequence[str]) ->
         scored = history.select(kept).append_column("probability", pa.array(probability, pa.float64()))
         return scored.append_column("prediction", pa.array(prediction, pa.int32())).filter(pa.array(complete, "bool"))
 
-    model_groups, row_groups = (spread_groups(side, PER_SYMBOL).groupBy("symbol") for side in (models, rows))
+    model_groups, row_groups = (spread_groups(side, by).groupBy(*by) for side in (models, rows))
     return model_groups.cogroup(row_groups).applyInArrow(score_symbol, schema)
 
 
@@ -94,7 +99,16 @@ def _grow_forest(history: History, count: int, depth: int, bins: int, seed: int)
     return _model_row(history, ensemble, gains, classes=[0, 1], log_odds=False, base=[0.0])
 
 
-def _boost_together(histories: Sequence[History], outputs: int, settings: "Boosting") -> Iterator[dict]:
+class BoostingRun(NamedTuple):
+    """Each history's classes, first margins and bin edges. A round's trees and gains are grown when asked for."""
+
+    classes: Sequence[np.ndarray]
+    bases: Sequence[np.ndarray]
+    edges: Sequence[np.ndarray]
+    rounds: Iterator[tuple[trees.Trees, np.ndarray]]
+
+
+def start_boosting(histories: Sequence[History], outputs: int, settings: "Boosting") -> BoostingRun:
     """Boost histories of one shape side by side. Each has its own trees and draws, so none affects another."""
     classes, codes, counts = zip(*(np.unique(h.labels, return_inverse=True, return_counts=True) for h in histories))
     bases = [np.log(n / n.sum()) if settings.multiclass else np.log(n[1:] / n[0]) for n in counts]
@@ -109,23 +123,31 @@ def _boost_together(histories: Sequence[History], outputs: int, settings: "Boost
     starts = trees.roots(outputs, sum(sizes)) + outputs * np.repeat(np.arange(len(histories)), sizes)
     sums_of = partial(trees.chosen_histograms, binned, bins=int(binned.max()) + 1)
 
-    def sums_below(levels: Sequence[trees.Level], wanted: np.ndarray) -> np.ndarray:
-        nonlocal nodes
-        parents, nodes = nodes, trees.descend(binned, every_row, nodes, levels[-1:])
-        return sums_of(parents, len(wanted) // 2, stats, wanted.take(nodes) & drawn)
-
     random = np.random.default_rng(settings.seed)
-    parts, gains = [], np.zeros((len(histories), outputs, len(binned)))
-    for _ in range(settings.iterations):
+
+    def next_round() -> tuple[trees.Trees, np.ndarray]:
+        nonlocal margins
         nodes, stats = starts, trees.residuals(margins, targets)
         drawn = trees.row_draws(hashes, trees.random_words(random, outputs), settings.row_share)
         features = trees.feature_draws(random, outputs, len(binned), settings.feature_share)
         allowed = np.tile(features, (len(histories), 1))
+
+        def sums_below(levels: Sequence[trees.Level], wanted: np.ndarray) -> np.ndarray:
+            nonlocal nodes
+            parents, nodes = nodes, trees.descend(binned, every_row, nodes, levels[-1:])
+            return sums_of(parents, len(wanted) // 2, stats, wanted.take(nodes) & drawn)
+
         grown, gain = settings.grow(sums_of(nodes, len(allowed), stats, drawn), sums_below, allowed)
         margins += grown.leaves.take(trees.descend(binned, every_row, nodes, grown.levels[-1:]))
-        gains += gain.reshape(gains.shape)
-        parts.append(grown)
+        return grown, gain.reshape(len(histories), outputs, len(binned))
 
+    return BoostingRun(classes, bases, edges, (next_round() for _ in range(settings.iterations)))
+
+
+def _boost_together(histories: Sequence[History], outputs: int, settings: "Boosting") -> Iterator[dict]:
+    classes, bases, edges, rounds = start_boosting(histories, outputs, settings)
+    parts, round_gains = zip(*rounds)
+    gains = sum(round_gains)
     for i, own_trees in enumerate(trees.join_trees(parts, len(histories))):
         ensemble = trees.with_values(own_trees, edges[i])
         yield _model_row(histories[i], ensemble, gains[i].sum(axis=0), classes=classes[i], log_odds=True, base=bases[i])
