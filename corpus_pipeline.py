@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read back as the next
 stage's ``docs``, so a lost executor never repeats more than its own tasks. All but the last return the columns that
-they were given. This module belongs to ``tapewise.llm``.
+they were given, whatever their names. Every stage reads texts of any length whole, and turns an empty table into an
+empty one. This module belongs to ``tapewise.llm``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +20,47 @@ from tapewise.sources.tables import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those to which no learned language is likelier than all others together."""
+    """Drop documents without a letter, and those to which no learned language is likelier than all others together.
+
+    Null and empty texts therefore go. A row with a null ``lang`` teaches nothing but is judged like any other, and
+    if no row has one, every text with a letter stays. Repeated rows share their verdict.
+    """
     docs = for_python_passes(docs)
     return fit_language_model(docs).keep_identified(docs, min_score=0.5)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates.
+
+    First means the smallest id. Null and blank texts and rows without an id resemble nothing and stay. Of rows that
+    repeat both an id and its text, one stays.
+    """
     return drop_near_duplicates(for_python_passes(docs), MinHash(shingle_words=5, threshold=0.8))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every run of 50 bytes that an earlier document holds."""
+    """Cut out every run of 50 bytes that an earlier document holds.
+
+    A document goes if the cut leaves it no word. Null and empty texts stay as they are. A null id counts as the
+    latest, and rows that share an id do not cut each other.
+    """
     return remove_repeats(docs, SuffixSort(window=50))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out or repeat them, under their own ids, until the sources have their target weights."""
+    """Leave documents out or repeat them, under their own ids, until the sources have their target weights.
+
+    The null source is a source like any other. Texts without a word are left out, equal rows are taken together, and
+    ties are broken by a hash, so reruns agree.
+    """
     return mix_documents(docs, TRAINING_MIX).select(*map(quoted, docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    Every row is packed, even with a null or repeated id. A null or empty text is the end id alone.
+    """
     return pack(stage(training_pieces(for_python_passes(docs)), "pieces", compression="zstd"), SEQUENCE_LENGTH)
 
 

@@ -24,6 +24,7 @@ from tapewise.session import run_together
 from tapewise.sources.tables import load_table, save_table, stage
 
 UNDETERMINED = "und"
+HAS_LETTER = r"text RLIKE '\\p{L}'"
 MAX_LANGUAGES = 256
 HASH_BITS = 18
 SHARD_EXAMPLES = 500
@@ -91,7 +92,13 @@ class LanguageModel:
     def keep_identified(
         self, docs: DataFrame, min_score: float = 0.5, wanted: Iterable[str] | None = None
     ) -> DataFrame:
-        """The unchanged rows that are in one of the ``wanted`` languages, by default any, with that probability."""
+        """The unchanged rows that are in one of the ``wanted`` languages, by default any, with that probability.
+
+        Texts that are null or have no letter always go. A model that has learned no language has no ground to
+        reject the others, so it keeps them unless certain languages are wanted.
+        """
+        if not self.languages and wanted is None:
+            return docs.where(HAS_LETTER)
         accepted = sorted(set(self.languages if wanted is None else wanted) - {UNDETERMINED})
         judged = docs.select(F.struct("*").alias("row"), self._prediction(docs.sparkSession).alias("guess"))
         is_wanted = F.col("guess.lang_pred").isin(accepted) & (F.col("guess.score") >= min_score)
@@ -169,7 +176,7 @@ def fit_language_model(
     model knows no language. More than ``MAX_LANGUAGES`` are an error.
     """
     spark = docs.sparkSession
-    labelled = docs.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
+    labelled = docs.where(f"lang IS NOT NULL AND {HAS_LETTER}")
     labelled = labelled.selectExpr("doc_id", "string(lang) AS lang", "binary(text) AS text")
     sizes = labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
     languages, state = tuple(sizes["lang"].to_pylist()), learner.new_state(2**HASH_BITS, len(sizes))

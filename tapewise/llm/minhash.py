@@ -265,6 +265,17 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
 
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns."""
-    dropped = near_duplicates(docs, settings).where("NOT kept").select("doc_id")
-    return docs.alias("docs").join(dropped.alias("dropped"), F.expr("docs.doc_id = dropped.doc_id"), "left_anti")
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns, whatever their names.
+
+    Of rows that repeat both an id and its text, one stays, the same in every run. Rows without an id all stay.
+    """
+    judged = near_duplicates(docs, settings).where("doc_id IS NOT NULL")
+    verdicts = summarize(judged, ["doc_id"], {"kept": "min(kept)", "copies": "count(1)"})
+    exceptions = stage(verdicts.where("NOT kept OR copies > 1").selectExpr("doc_id AS id", "kept"), "duplicates")
+    rows, same_id = docs.select("doc_id", F.struct("*").alias("row")), F.expr("bigint(doc_id) = id")
+    staying = rows.join(exceptions, same_id, "left_anti").select("row.*")
+    if (repeated := exceptions.where("kept")).isEmpty():
+        return staying
+    copies = rows.join(repeated, same_id, "left_semi").selectExpr("*", "sha2(binary(row.text), 256) AS digest")
+    singles = summarize(copies, ["doc_id", "digest"], {"row": "min_by(row, sha2(to_json(row), 256))"})
+    return staying.union(singles.select("row.*"))

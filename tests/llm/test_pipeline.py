@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_known_languages, run
 from tapewise.session import work_folder
 from tapewise.sources.tables import stage
 from tests.llm.corpus import after, documents, edited, prose, records
@@ -20,6 +20,7 @@ PLANTED = [
     (301, f"{prose(301, 99)} {PASSAGE}", "aa", "site1"),
     (400, prose(400, 5000), "aa", "site2"),
     (None, prose(401, 50), "aa", "site2"),
+    CLEAN[5],
 ]
 
 
@@ -44,6 +45,21 @@ def test_planted_cases_go_and_clean_documents_stay(outcome):
     assert cut == distinct | {301: distinct[301] | {"text": prose(301, 99) + " "}}
 
 
+@after(planted)
+def test_a_repeated_row_goes_with_the_near_duplicates(outcome):
+    assert [sum(row["doc_id"] == CLEAN[5][0] for row in rows) for rows in outcome[1][:4]] == [2, 2, 1, 1]
+
+
+def identify_without_labels(spark):
+    rows = [(doc_id, text, None, source) for doc_id, text, _, source in CLEAN[:3] + PLANTED[:3]]
+    return records(keep_known_languages(spark, documents(spark, rows), ""))
+
+
+@after(identify_without_labels)
+def test_a_corpus_without_language_labels_keeps_its_prose(outcome):
+    assert sorted(row["doc_id"] for row in outcome) == [1, 2, 3]
+
+
 @after(planted)
 def test_the_mix_repeats_documents_and_all_of_it_is_packed(outcome):
     types, (*_, cut, mixed, pieces) = outcome
