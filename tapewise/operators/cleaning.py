@@ -40,6 +40,13 @@ def null_non_finite(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return add_columns(df, {name: finite_or_null(quoted(name)) for name in columns})
 
 
+def is_complete(df: DataFrame) -> str:
+    """The condition that a row has no null or NaN, for marking the rows that ``drop_incomplete`` would keep."""
+    floating = _floating_columns(df)
+    values = (f"nanvl({quoted(name)}, NULL)" if name in floating else quoted(name) for name in df.columns)
+    return " AND ".join(f"{value} IS NOT NULL" for value in values)
+
+
 def drop_incomplete(
     df: DataFrame, columns: Sequence[str] | None = None, excused: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tapewise.functions.series import DAY_NUMBER, over_history
+from tapewise.functions.series import DAY_NUMBER, over_history, running_sum
 from tapewise.functions.sql import add_columns, listed, literal, summarize
 from tapewise.operators.ordering import with_position
 
@@ -27,10 +27,14 @@ def _train_size(rows: str, test_share: float) -> str:
     return f"floor({rows} * {literal(1 - check_share(test_share))})"
 
 
-def chronological_split(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
-    """Train on each symbol's earliest rows and test on its latest, so that no model sees its own future."""
-    train_size = _train_size(over_history("count(1)"), test_share)
-    return add_columns(rows, {"split": f"if({DAY_NUMBER} <= {train_size}, 'train', 'test')"})
+def chronological_split(rows: DataFrame, test_share: float = TEST_SHARE, among: str | None = None) -> DataFrame:
+    """Train on each symbol's earliest rows and test on its latest, so that no model sees its own future.
+
+    With the condition ``among``, only the rows that meet it are counted and split. The others stay, with a null split.
+    """
+    place, size = (running_sum(f"int({among})"), f"count_if({among})") if among else (DAY_NUMBER, "count(1)")
+    split = f"if({place} <= {_train_size(over_history(size), test_share)}, 'train', 'test')"
+    return add_columns(rows, {"split": f"if({among}, {split}, NULL)" if among else split})
 
 
 def calendar_split(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:

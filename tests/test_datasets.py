@@ -3,6 +3,8 @@
 import pytest
 
 from tapewise.operators import context, preparation, profiling
+from tapewise.operators.cleaning import drop_incomplete, is_complete
+from tapewise.operators.splits import chronological_split
 from tapewise.plans import datasets, features
 from tapewise.sources.tables import load_splits, load_table
 from tapewise.universe import Universe
@@ -127,6 +129,14 @@ def test_untrainable_groups_get_a_reason(labelled):
     assert statuses == ["ok", "one_class", "too_few_rows"]
 
 
+def test_incomplete_rows_can_stay_outside_the_split(spark):
+    values = [None, 1.0, float("nan"), 2.0, 3.0, None, 4.0]
+    rows = frame(spark, [("a", day(n), x) for n, x in enumerate(values)], "symbol STRING, trade_date DATE, x DOUBLE")
+    splits = column(chronological_split(rows, 0.5, among=is_complete(rows)), "split")
+    assert splits == [None, "train", None, "train", "test", None, "test"]
+    assert list(filter(None, splits)) == column(chronological_split(drop_incomplete(rows), 0.5), "split")
+
+
 def test_class_balance(labelled):
     assert rows_of(profiling.class_balance(labelled)) == [("a", 2, 3, 0.4), ("b", 2, 0, 1), ("c", 0, 1, 0)]
 

@@ -8,7 +8,7 @@ from tapewise.operators.cleaning import clean_bars, filter_universe
 from tapewise.operators.curves import threshold_table
 from tapewise.operators.profiling import histogram
 from tapewise.plans import features
-from tapewise.queries import evaluation, indicators, inputs, news
+from tapewise.queries import datasets, evaluation, indicators, inputs, news
 from tapewise.sources.logs import read_log
 from tests.helpers import day, plan_of
 
@@ -43,6 +43,13 @@ def test_technical_features_cross_to_python_once_and_share_their_windows(session
     assert "EqualTo(symbol,BENCH)" in plan
 
 
+def test_trainability_cleans_the_bars_once_and_lists_symbols_from_one_column(session, odd_dir):
+    verdicts = datasets.trainability_check(session, odd_dir)
+    assert shuffle_keys(verdicts) == ["symbol", "symbol", "symbol, trade_date"]
+    assert plan_of(verdicts).count("FileScan") == 2
+    assert "ReadSchema: struct<symbol:string>" in plan_of(verdicts)
+
+
 def test_context_joins_do_not_shuffle_the_bars_by_date(session, odd_dir):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = plan_of(features.context_dataset(inputs.bars(session, odd_dir), inputs.context_closes(session, odd_dir)))
