@@ -84,6 +84,24 @@ def test_later_bars_and_other_symbols_change_no_feature(spark):
     assert_same_table(among.drop("label").toArrow(), alone.drop("label").toArrow(), tolerance=0)
 
 
+def test_recurrences_hand_other_columns_back_unchanged(spark):
+    bars = bars_of(spark, [1, 2, 3]).union(bars_of(spark, [4], "ONE")).selectExpr(
+        "*",
+        "nullif(close_price, 2) AS `with.gaps`",
+        "if(close_price < 3, 'low', NULL) AS Note",
+        "bigint(close_price) + 9007199254740992 AS serial",
+        "if(close_price = 2, NULL, array(close_price, NULL)) AS pair",
+        "map('close', close_price) AS tags",
+        "timestamp(trade_date) AS seen_at",
+        "double('nan') AS undefined",
+    )
+    smoothed = smoothing.rsi(bars, rows=2)
+    assert smoothed.dtypes == [*bars.dtypes, ("rsi_2", "double")]
+    before, after = (rows.selectExpr("to_json(struct(*))") for rows in (bars, smoothed.drop("rsi_2")))
+    assert sorted(after.collect()) == sorted(before.collect())
+    assert smoothing.rsi(bars.where("close_price > 9")).collect() == []
+
+
 def test_formulas_may_share_a_column_but_not_disagree_on_it():
     assert len(together(indicators.trend_strength(), indicators.market_phase()).steps[0]) == 2
     with pytest.raises(ValueError, match="label differently"):
