@@ -13,6 +13,9 @@ TRADING_DAYS_PER_YEAR = 252
 # A next-day return above this is a clear rise and not noise.
 CLEAR_RISE = 0.002
 
+# Long moving averages are put together from sums of this many closes.
+BLOCK_ROWS = 25
+
 
 def pct_change(column: str = "close_price", periods: int = 1, name: str = "daily_return") -> Formula:
     """The relative change of a column over ``periods`` trading days."""
@@ -55,9 +58,22 @@ def momentum(windows: Sequence[int] = (5, 10)) -> Formula:
     return Formula({f"momentum_{n}": change("close_price", n) for n in windows})
 
 
+def _mean_of_blocks(rows: int) -> str:
+    rest = rows % BLOCK_ROWS
+    newest = [rolling("sum", "close_price", rest)] if rest else []
+    blocks = [previous("_block_sum", back) for back in range(rest, rows, BLOCK_ROWS)]
+    return f"({' + '.join(newest + blocks)}) / {rows}"
+
+
 def moving_averages(windows: Sequence[int] = (5, 10)) -> Formula:
-    """``ma_{n}``: the mean of ``n`` closes."""
-    return Formula({f"ma_{n}": rolling("avg", "close_price", n) for n in windows})
+    """``ma_{n}``: the mean of ``n`` closes.
+
+    Spark sums a frame anew for every row, so long means add up earlier blocks instead. Nothing is subtracted, and
+    one wild price costs no precision once it has left the window.
+    """
+    short = {f"ma_{n}": rolling("avg", "close_price", n) for n in windows if n < 2 * BLOCK_ROWS}
+    long = {f"ma_{n}": _mean_of_blocks(n) for n in windows if n >= 2 * BLOCK_ROWS}
+    return Formula({**short, "_block_sum": rolling("sum", "close_price", BLOCK_ROWS)}, long) if long else Formula(short)
 
 
 def ma_distance(windows: Sequence[int] = (20, 50, 200)) -> Formula:

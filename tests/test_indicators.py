@@ -28,6 +28,16 @@ def test_a_rolling_window_needs_all_its_values(spark):
     assert column(rows.selectExpr("*", f"{rolling('min', 'x', 2)} AS low"), "low") == [None, 1, None, None, 4, 5]
 
 
+def test_long_moving_averages_equal_plain_means_even_after_a_wild_price(spark):
+    closes, windows = [*random_walk(30), 1e15, *random_walk(260, seed=1)], (49, 50, 63, 200)
+    averaged = bars_of(spark, closes).transform(returns.moving_averages(windows)).orderBy("trade_date").collect()
+    for rows in windows:
+        means = [row[f"ma_{rows}"] for row in averaged]
+        assert means[: rows - 1] == [None] * (rows - 1)
+        expected = np.lib.stride_tricks.sliding_window_view(closes, rows).mean(axis=1)
+        np.testing.assert_allclose(means[rows - 1 :], expected, rtol=1e-13)
+
+
 def test_division_by_zero_gives_null(spark):
     bars = bars_of(spark, [0, 2], volumes=[0, 3])
     assert column(bars.transform(returns.pct_change()), "daily_return") == [None, None]
@@ -103,7 +113,8 @@ def test_recurrences_hand_other_columns_back_unchanged(spark):
 
 
 def test_formulas_may_share_a_column_but_not_disagree_on_it():
-    assert len(together(indicators.trend_strength(), indicators.market_phase()).steps[0]) == 2
+    steps = together(indicators.trend_strength(), indicators.market_phase()).steps
+    assert list(map(list, steps)) == [["_block_sum"], ["ma_50", "ma_200"], ["trend_strength", "market_phase"]]
     with pytest.raises(ValueError, match="label differently"):
         together(returns.direction_label(0.0), returns.direction_label(0.002))
 
