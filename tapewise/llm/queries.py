@@ -17,6 +17,7 @@ from tapewise.llm.outliers import apply_quality_rules
 from tapewise.llm.packing import pack
 from tapewise.llm.recompression import Recompression
 from tapewise.llm.repeats import find_repeats
+from tapewise.llm.sentence_pieces import SentencePieces
 from tapewise.llm.suffix_sort import SuffixSort
 from tapewise.llm.tokenizing import tokenize
 from tapewise.session import use_all_cores
@@ -24,6 +25,7 @@ from tapewise.sources.tables import stage
 
 TRAINING_MIX = Mix(repeating_weights((5, 2, 1)), budget_share=1.5, max_epochs=2)
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_ID = 2
 SEQUENCE_LENGTH = 4096
 
@@ -113,3 +115,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being of good quality, learned from the labelled ones."""
     return score_quality(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    model = SentencePieces(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+    return model.encode(_documents(spark, data_dir).select("doc_id", "text"), with_decoded=True).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(ids, ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
