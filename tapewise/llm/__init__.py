@@ -11,6 +11,9 @@
 ``mixing``              Blending sources to target weights
 ``packing``             Token sequences with little padding
 ``chat``, ``template``  Rendering conversations, with loss masks
+``sentence_pieces``     Encoding and decoding with a SentencePiece vocabulary
+``prefix_trie``         The openings that conversations share
+``hard_negatives``      Triples for contrastive training, from labelled embeddings
 ======================  ==============================================================================
 
 The other modules are their shared parts. A *word* is a maximal run of characters other than the space and the
