@@ -10,12 +10,11 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tapewise.functions.sql import add_columns, literal, quoted
+from tapewise.functions.sql import add_columns, literal, partition_by, quoted
 from tapewise.operators.cleaning import drop_incomplete, require_columns
 from tapewise.operators.profiling import PER_SYMBOL, rank_features
 from tapewise.session import task_count
@@ -55,13 +54,12 @@ def as_columns(table: pa.Table, names: Sequence[str]) -> np.ndarray:
     return np.array([table[name].to_numpy() for name in names], dtype=np.float64)
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.Table]:
-    """Cut batches that are sorted by group into one table per group."""
+def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut batches into one table per group, at the rows that are marked as ``_first``."""
     unfinished = []
-    for batch in batches:
+    for batch in filter(len, batches):
         rows = pa.Table.from_batches([*unfinished, batch])
-        changed = np.any([pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy() for name in by], axis=0)
-        starts = [0, *(np.flatnonzero(changed) + 1).tolist()]
+        starts = np.flatnonzero(rows["_first"]).tolist()
         yield from (rows[start:stop] for start, stop in pairwise(starts))
         unfinished = rows[starts[-1] :].to_batches()
     if unfinished:
@@ -102,11 +100,14 @@ def fit_groups(
     arrow_schema = to_arrow_schema(schema)
 
     def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        histories = (_history(group, by, features, min_classes) for group in _whole_groups(batches, by))
+        histories = (_history(group, by, features, min_classes) for group in _whole_groups(batches))
         for some in batched(filter(None, histories), HISTORIES_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(fit(some)), arrow_schema)
 
-    return spread_groups(rows, by).sortWithinPartitions(*by, "trade_date").mapInArrow(fit_partition, schema)
+    # The window tells the planner that groups must stay whole. Given only a repartition, it may drop that over a
+    # bucketed table and then also read the table without its buckets.
+    first = f"row_number() OVER ({partition_by(by)} ORDER BY trade_date) = 1 AS _first"
+    return spread_groups(rows, by).selectExpr("*", first).mapInArrow(fit_partition, schema)
 
 
 def call_direction(scored: DataFrame) -> DataFrame:

@@ -18,6 +18,11 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's absolute address with its file system."""
+        return self._fs.makeQualified(self._child("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the named entry in it, is there."""
         return self._fs.exists(self._child(name))
@@ -38,7 +43,8 @@ class Folder:
         """Write a new file, and fail if it is already there."""
         stream = self._fs.create(self._child(name), False)
         try:
-            stream.write(content)
+            for start in range(0, len(content), CHUNK_BYTES):
+                stream.write(content[start : start + CHUNK_BYTES])
         finally:
             stream.close()
 

@@ -3,13 +3,15 @@
 Spark's overwrite mode deletes the old files before it writes new ones. Here each write goes to a new numbered
 subfolder of plain Parquet, CSV or JSON (``v000001``, ``v000002``, ...), and counts once Spark has marked it with
 ``_SUCCESS``. Readers take the newest finished version. A job can therefore replace the table it is reading, and
-nothing is ever deleted; ``superseded_versions`` tells a retention job what can go.
+nothing is ever deleted; ``superseded_versions`` tells a retention job what can go. In place of Spark's dynamic
+overwrite, a version may hold only some partitions and leave the others where they are.
 """
 
 import json
 import logging
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,23 +19,28 @@ from pyspark.sql.types import StructType
 
 from tapewise.functions.sql import literal
 from tapewise.session import run_together, work_folder
+from tapewise.sources.buckets import Buckets
 from tapewise.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
 DESCRIPTION_FILE = "_table.json"
 SPLITS = ("train", "test")
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # CSV settings under which padded, quoted, multi-line, empty and null texts all come back unchanged.
 CSV_WRITING = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 CSV_READING = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0", "enforceSchema": False}
 
 
+def _plain_doubles(df: DataFrame) -> dict[str, bool]:
+    # Features rarely repeat a value. Letting Parquet find that out by building dictionaries triples the write time.
+    return {f"parquet.enable.dictionary#{name}": False for name, kind in df.dtypes if kind == "double"}
+
+
 def write_files(df: DataFrame, folder: str, format: str, partition_by: Sequence[str] = (), **settings: str) -> None:
     """Add files to a folder in the library's conventions for that format."""
-    # Features rarely repeat a value. Letting Parquet find that out by building dictionaries triples the write time.
-    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in df.dtypes if kind == "double"}
-    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, **(CSV_WRITING if format == "csv" else plain)}
+    options = {MARK_SUCCESS: True, **(CSV_WRITING if format == "csv" else _plain_doubles(df))}
     df.write.save(folder, format, "append", list(partition_by) or None, **options, **settings)
 
 
@@ -62,9 +69,29 @@ def _live_versions(table: Folder) -> Iterator[tuple[str, dict]]:
                 return
 
 
+def _newest(spark: SparkSession, path: str) -> tuple[str | None, dict]:
+    return next(_live_versions(Folder(spark, path)), (None, {}))
+
+
+def partition_column(spark: SparkSession, path: str) -> str | None:
+    """The column by which ``replace_partitions`` wrote the table, and None for any other table or for none."""
+    return _newest(spark, path)[1].get("column")
+
+
+def partition_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """For each partition that ``replace_partitions`` has written, the name of the version that holds it now."""
+    folder, description = _newest(spark, path)
+    if "column" not in description:
+        return {}
+    own = Folder(spark, folder).names(f"{description['column']}=*")
+    return description["earlier"] | {name.partition("=")[2]: folder.rpartition("/")[2] for name in own}
+
+
 def current_versions(spark: SparkSession, path: str) -> list[str]:
     """The folders that hold the table's rows now, newest first. Empty if no write has finished."""
-    return [folder for folder, _ in _live_versions(Folder(spark, path))]
+    table = Folder(spark, path)
+    holders = [f"{table.path}/{name}" for name in sorted(partition_versions(spark, path).values(), reverse=True)]
+    return list(dict.fromkeys([*(folder for folder, _ in _live_versions(table)), *holders]))
 
 
 def superseded_versions(spark: SparkSession, path: str) -> list[str]:
@@ -85,31 +112,78 @@ def next_version(spark: SparkSession, path: str) -> int:
     return max(version_numbers(Folder(spark, path)), default=0) + 1
 
 
+def _new_version(spark: SparkSession, path: str) -> Folder:
+    return Folder(spark, f"{path}/{version_name(next_version(spark, path))}")
+
+
+def _describe(version: Folder, df: DataFrame, format: str = "parquet", append: bool = False, **more: object) -> None:
+    description = {"format": format, "append": append, "schema": df.schema.jsonValue(), **more}
+    version.create(DESCRIPTION_FILE, json.dumps(description).encode())
+
+
 def save_table(
     df: DataFrame,
     path: str,
     format: str = "parquet",
     append: bool = False,
     partitions: Mapping[str, Sequence[str]] | None = None,
+    buckets: int | None = None,
 ) -> str:
     """Replace the table at ``path``, or add to it, in one step. Returns the folder of the new files.
 
-    ``partitions`` maps one column to the values that always get a subfolder, even without rows.
+    ``partitions`` maps one column to the values that always get a subfolder, even without rows. With ``buckets``,
+    daily rows are split by symbol into so many files, and whoever loads them needs no shuffle to work per symbol.
     """
     spark, partitions = df.sparkSession, partitions or {}
     if len(partitions) > 1 or (append and partitions):
         raise ValueError("A table takes one partition column, and none if it is appended to.")
-    version = Folder(spark, f"{path}/{version_name(next_version(spark, path))}")
-    description = {"format": format, "append": append, "schema": df.schema.jsonValue()}
-    version.create(DESCRIPTION_FILE, json.dumps(description).encode())
+    if buckets and (append or format != "parquet"):
+        raise ValueError("Only a Parquet table that is replaced as a whole can have buckets.")
+    version, layout = _new_version(spark, path), Buckets(buckets, list(partitions)) if buckets else None
+    # Spark writes buckets only into an empty folder, so they come first and the version is marked as finished here.
+    if layout:
+        layout.write(df, version, **{MARK_SUCCESS: False}, **_plain_doubles(df))
+    _describe(version, df, format, append, buckets=layout and asdict(layout))
     for column, values in partitions.items():
         for value in values:
             version.make(f"{column}={value}")
-    write_files(df, version.path, format, list(partitions))
+    if layout:
+        version.create("_SUCCESS")
+    else:
+        write_files(df, version.path, format, list(partitions))
     log.info("Wrote %s", version.path)
     return version.path
 
 
+def append_once(df: DataFrame, path: str, batch: int) -> None:
+    """Add a micro-batch's rows to a table, unless they were the last to be added before a stop."""
+    if _newest(df.sparkSession, path)[1].get("batch") != batch:
+        version = _new_version(df.sparkSession, path)
+        _describe(version, df, append=True, batch=batch)
+        write_files(df, version.path, "parquet")
+
+
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace in one step the partitions that ``df`` has rows for, or the whole table if it has no such partitions.
+
+    The values of ``column`` must be plain names that a path can hold unescaped.
+    """
+    spark = df.sparkSession
+    earlier = partition_versions(spark, path) if partition_column(spark, path) == column else {}
+    version = _new_version(spark, path)
+    _describe(version, df, column=column, earlier=earlier)
+    write_files(df, version.path, "parquet", [column])
+
+
+def load_partitions(spark: SparkSession, path: str, values: Iterable[str] | None = None) -> DataFrame:
+    """Read all or some partitions of a table of ``replace_partitions`` in one scan. No others are even listed."""
+    description, versions, path = _newest(spark, path)[1], partition_versions(spark, path), path.rstrip("/")
+    wanted = versions if values is None else versions.keys() & set(values)
+    folders = [f"{path}/{versions[value]}/{description['column']}={value}" for value in sorted(wanted)]
+    reader = spark.read.schema(StructType.fromJson(description["schema"]))
+    return reader.options(basePath=path, ignoreInvalidPartitionPaths=True).parquet(*folders)
+
+
 def load_table(
     spark: SparkSession, path: str, schema: StructType | str | None = None, format: str | None = None
 ) -> DataFrame:
@@ -121,13 +195,18 @@ def load_table(
     table = Folder(spark, path)
     versions = list(_live_versions(table))
     if versions:
+        folder, newest = versions[0]
+        if "column" in newest:
+            return load_partitions(spark, path)
+        if newest.get("buckets"):
+            schema = StructType.fromJson(newest["schema"])
+            return Buckets(**newest["buckets"]).read(spark, Folder(spark, folder), schema)
         fields = {}
         for _, description in versions:
             for field in StructType.fromJson(description["schema"]):
                 fields.setdefault(field.name, field)
-        format = versions[0][1]["format"]
         folders = [folder for folder, _ in versions]
-        return _read(spark, folders, format, StructType(list(fields.values())))
+        return _read(spark, folders, newest["format"], StructType(list(fields.values())))
     if not table.exists() or version_numbers(table):
         raise FileNotFoundError(f"There is no finished table at {path}.")
     format = format or next((name for name in ("csv", "json") if table.path.endswith(f".{name}")), "parquet")
@@ -157,15 +236,15 @@ def save_reports(output: str, reports: Mapping[str, DataFrame]) -> None:
     save_tables(f"{output}/reports", reports, "csv")
 
 
-def save_splits(dataset: DataFrame, path: str, format: str = "parquet") -> DataFrame:
+def save_splits(dataset: DataFrame, path: str, format: str = "parquet", buckets: int | None = None) -> DataFrame:
     """Replace a training table and return it as read back.
 
     The ``split=train`` and ``split=test`` subfolders are the train and test tables and together the full one, so
     each row is written once. Rows are sorted by symbol, which lets Parquet skip other symbols' pages without
-    a folder for each of a million symbols.
+    a folder for each of a million symbols. See ``save_table`` for ``buckets``.
     """
-    ordered = dataset.sortWithinPartitions("split", "symbol", "trade_date")
-    save_table(ordered, path, format, partitions={"split": SPLITS})
+    ordered = dataset if buckets else dataset.sortWithinPartitions("split", "symbol", "trade_date")
+    save_table(ordered, path, format, partitions={"split": SPLITS}, buckets=buckets)
     return load_table(dataset.sparkSession, path)
 
 

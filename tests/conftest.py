@@ -30,6 +30,14 @@ def spark():
     return session
 
 
+@pytest.fixture
+def session(spark):
+    """A session of its own, so that changed settings reach no other test."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))

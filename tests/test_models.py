@@ -177,8 +177,9 @@ def test_newton_converges_on_separable_rows_from_a_bad_start():
 
 
 def test_groups_are_put_together_across_arrow_batches():
-    batches = [pa.record_batch({"key": pa.array(list(keys), pa.string())}) for keys in ("", "aab", "bb", "", "c", "cd")]
-    assert ["".join(group["key"].to_pylist()) for group in _whole_groups(batches, ["key"])] == ["aa", "bbb", "cc", "d"]
+    schema, texts = pa.schema({"key": pa.string(), "_first": pa.bool_()}), ("", "AaB", "bb", "", "C", "cD")
+    batches = [pa.record_batch([list(keys), [key.isupper() for key in keys]], schema) for keys in texts]
+    assert ["".join(group["key"].to_pylist()) for group in _whole_groups(batches)] == ["Aa", "Bbb", "Cc", "D"]
 
 
 @pytest.mark.parametrize("learner", [PooledLinear(scale=False), PooledLinear(balanced=True)], ids=["raw", "balanced"])

@@ -2,8 +2,6 @@
 
 import re
 
-import pytest
-
 from tapewise.operators.cleaning import clean_bars, filter_universe
 from tapewise.operators.curves import threshold_table
 from tapewise.operators.profiling import histogram
@@ -13,14 +11,6 @@ from tapewise.sources.logs import read_log
 from tests.helpers import day, plan_of
 
 
-@pytest.fixture
-def session(spark):
-    """A session of its own, so that changed settings reach no other test."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    return session
-
-
 def shuffle_keys(df):
     return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(df))]
 
