@@ -12,6 +12,7 @@ from tapewise.functions.sql import add_columns, listed, literal, quoted, summari
 BAR_KEY = ("symbol", "trade_date")
 BAR_NUMBERS = ("open_price", "high_price", "low_price", "close_price", "volume")
 BAR_COLUMNS = (*BAR_KEY, *BAR_NUMBERS)
+TAPE_ORDER = ("loaded_at", "row_id")
 
 
 def require_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -76,10 +77,23 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], break_ti
     return winners.selectExpr(*(quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in df.columns))
 
 
-def _latest_valid(log: DataFrame, numbers: Sequence[str], order: str) -> DataFrame:
+def valid_bars(log: DataFrame, order: str = "row_id", numbers: Sequence[str] = BAR_NUMBERS) -> DataFrame:
+    """The rows of a load log that have a symbol, a date and finite numbers. Also works on a stream."""
     typed = coerce_types(require_columns(log, [*BAR_KEY, *numbers, order]), ["trade_date"], numbers)
-    valid = typed.where(f"symbol IS NOT NULL AND trade_date IS NOT NULL AND {all_finite(numbers)}")
-    return keep_last(valid, BAR_KEY, [order])
+    return typed.where(f"symbol IS NOT NULL AND trade_date IS NOT NULL AND {all_finite(numbers)}")
+
+
+def _latest_valid(log: DataFrame, numbers: Sequence[str], order: str) -> DataFrame:
+    return keep_last(valid_bars(log, order, numbers), BAR_KEY, [order])
+
+
+def quote_tape(log: DataFrame) -> DataFrame:
+    """Every valid delivery of a load log as a quote of its own, in ``TAPE_ORDER``. Rows that repeat an id count once.
+
+    This is what a live screen showed, corrections included. No calendar bounds a symbol's quotes.
+    """
+    quotes = require_columns(log, ["symbol", *TAPE_ORDER, "trade_date", *BAR_NUMBERS]).dropna()
+    return quotes.where(all_finite(BAR_NUMBERS)).distinct()
 
 
 def clean_bars(log: DataFrame, order: str = "row_id") -> DataFrame:

@@ -28,6 +28,10 @@ def _group_key(by: Sequence[str]) -> str:
     return f"struct({listed(by) or '0'})"
 
 
+def _range_count(df: DataFrame) -> int:
+    return min(RANGES_PER_TASK * task_count(df.sparkSession), MAX_RANGES)
+
+
 def _hot_groups(rows: DataFrame, by: Sequence[str], ranges: int) -> dict[int, int]:
     """The size, by hash, of each group that outgrows one of so many equal ranges. There are fewer than ``ranges``."""
     sizes = rows.selectExpr(f"xxhash64({_group_key(by)}) AS hash").rollup("hash").count()
@@ -100,7 +104,7 @@ def running_totals(
     ``df``. Cutting hot groups reads the rows three times, so in that case ``df`` is first written once. Set
     ``bounded`` to skip all this if no group can outgrow a task, for instance with one row per trading day.
     """
-    names, ranges = list(weights), min(RANGES_PER_TASK * task_count(df.sparkSession), MAX_RANGES)
+    names, ranges = list(weights), _range_count(df)
     weighted = add_columns(df, weights)
     hot = {} if bounded else _hot_groups(df if sized_by is None else sized_by, by, ranges)
     if not hot:
@@ -125,6 +129,33 @@ def with_position(df: DataFrame, by: Sequence[str], order: Sequence[str], bounde
     return totals.selectExpr(*map(quoted, df.columns), "_rows_through AS position", "_rows_total AS group_size")
 
 
+def fill_forward(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], column: str, bounded: bool = False
+) -> DataFrame:
+    """Replace each null in ``column`` by its group's last value before it, in ascending ``order``.
+
+    Hot groups are cut as in ``running_totals``. Each range is filled on its own, and what stays null at its start
+    takes the last value of the ranges before it.
+    """
+    value, ranges = quoted(column), _range_count(df)
+
+    def filled(partition: Sequence[str]) -> str:
+        window = f"{partition_by(partition)} ORDER BY {listed(order)} ROWS UNBOUNDED PRECEDING"
+        return f"last({value}) IGNORE NULLS OVER ({window})"
+
+    hot = {} if bounded else _hot_groups(df, by, ranges)
+    if not hot:
+        return add_columns(df, {column: filled(by)})
+    ranged = _with_range(stage(df, "filled-rows"), by, order, hot, ranges)
+    last = f"max_by({value}, struct({listed(order)})) FILTER (WHERE {value} IS NOT NULL)"
+    lasts = summarize(ranged.where("_cut"), [*by, "_range"], {"_last": last}).coalesce(1)
+    inherited = f"lag(_last) IGNORE NULLS OVER ({partition_by(by)} ORDER BY _range) AS _inherited"
+    carried = F.broadcast(lasts.selectExpr(f"{_group_key(by)} AS _group", "_range AS _group_range", inherited))
+    local = add_columns(ranged, {column: filled([*by, "_range"])})
+    joined = local.join(carried, F.expr(f"{_group_key(by)} = _group AND _range = _group_range"), "left")
+    return add_columns(joined, {column: f"coalesce({value}, _inherited)"}).selectExpr(*map(quoted, df.columns))
+
+
 def join_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach one row of per-group ``values`` to all rows of that group. Null keys match.
 
