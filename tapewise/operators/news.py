@@ -8,6 +8,7 @@ from tapewise.functions.labels import SENTIMENT_LABELS, label_column
 from tapewise.functions.numbers import is_finite
 from tapewise.functions.sql import add_columns, listed, literal, quoted, summarize
 from tapewise.functions.text import strip_whitespace
+from tapewise.operators.asof import asof_join
 from tapewise.operators.cleaning import BAR_KEY, keep_last, null_non_finite, require_columns
 from tapewise.operators.ordering import stack
 
@@ -22,6 +23,7 @@ ARTICLE_VALUES = (
 )
 NEWS_COLUMNS = (*ARTICLE_KEY, *ARTICLE_VALUES)
 FETCH_ORDER = ("fetch_id", "feed_position")
+MOVE = ("next_day_return_pct", "movement_label")
 
 # An article counts towards sentiment figures if it has a date, a label and a score.
 IS_RATED = f"time_published IS NOT NULL AND ticker_sentiment_label != '' AND {is_finite('ticker_sentiment_score')}"
@@ -65,14 +67,8 @@ def upsert_news(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     return merged.select(*ARTICLE_KEY, "newest.*", "origin", "fetched_copies")
 
 
-def upsert_totals(merged: DataFrame) -> DataFrame:
-    """One row for the result of ``upsert_news``: rows fetched, articles inserted and articles in all."""
-    totals = {
-        "fetched_rows": "coalesce(sum(fetched_copies), 0L)",
-        "inserted_rows": "count_if(origin = 'inserted')",
-        "total_rows": "count(1)",
-    }
-    return summarize(merged, [], totals)
+# Aggregates over the result of ``upsert_news``.
+UPSERT_COUNTS = {"fetched_rows": "coalesce(sum(fetched_copies), 0L)", "inserted_rows": "count_if(origin = 'inserted')"}
 
 
 def clean_labels(articles: DataFrame, column: str = "ticker_sentiment_label") -> DataFrame:
@@ -112,21 +108,54 @@ def mix_columns(classes: Sequence[str]) -> list[str]:
     return names if len(set(columns)) == len(columns) else [f"class_{number}" for number in range(len(names))]
 
 
-def daily_label_mix(articles: DataFrame, column: str = "label", classes: Sequence[str] = SENTIMENT_LABELS) -> DataFrame:
-    """Per symbol and day, the count of each class, their sum ``news_count`` and each class's share ``pct_*``."""
+def daily_label_mix(
+    articles: DataFrame, column: str = "label", classes: Sequence[str] = SENTIMENT_LABELS, per_day: Sequence[str] = ()
+) -> DataFrame:
+    """Per symbol and day, the count of each class, their sum ``news_count`` and each class's share ``pct_*``.
+
+    ``per_day`` names columns to keep, which have one value for all articles of a day.
+    """
     names = mix_columns(classes)
     known = articles.where(f"array_contains({literal(list(classes))}, {quoted(column)})")
     counts = {name: f"count_if({quoted(column)} = {literal(label)})" for name, label in zip(names, classes)}
-    days = summarize(known, ["symbol", "time_published"], counts | {"news_count": "count(1)"})
+    days = summarize(known, ["symbol", "time_published", *per_day], counts | {"news_count": "count(1)"})
     return add_columns(days, {f"pct_{name}": f"{quoted(name)} / news_count" for name in names})
 
 
 def align_news_to_prices(news_days: DataFrame, moves: DataFrame) -> DataFrame:
     """Pair daily news rows with the move that followed that day's bar. News on days without a bar is dropped."""
-    known = moves.where("movement_label IS NOT NULL").select(*BAR_KEY, "next_day_return_pct", "movement_label")
+    known = moves.where("movement_label IS NOT NULL").select(*BAR_KEY, *MOVE)
     return news_days.withColumnRenamed("time_published", "trade_date").join(known, list(BAR_KEY))
 
 
+def with_next_bar(news_days: DataFrame, moves: DataFrame) -> DataFrame:
+    """Give daily news rows the date and the move of their symbol's first bar on or after their day, however far."""
+    bars = moves.select(*BAR_KEY, *MOVE)
+    return asof_join(news_days, bars, "time_published", "trade_date", direction="forward", bounded=True)
+
+
+def mix_per_bar(placed: DataFrame, classes: Sequence[str] = SENTIMENT_LABELS) -> DataFrame:
+    """Add up the days of ``with_next_bar`` for each bar with a known move. ``carried_count`` came from earlier days."""
+    figures = {
+        "news_count": "sum(news_count)",
+        "carried_count": "sum(if(time_published < trade_date, news_count, 0))",
+        "first_news_date": "min(time_published)",
+        **{f"pct_{name}": f"sum({quoted(name)}) / sum(news_count)" for name in mix_columns(classes)},
+    }
+    bars = summarize(placed.where("movement_label IS NOT NULL"), [*BAR_KEY, *MOVE], figures)
+    return bars.select(*BAR_KEY, *figures, *MOVE)
+
+
+def article_placement(placed: DataFrame) -> DataFrame:
+    """Per symbol, the articles of ``with_next_bar`` that met a bar on their day, a later one, or none."""
+    kinds = {
+        "same_day_articles": "trade_date = time_published",
+        "carried_articles": "trade_date > time_published",
+        "unmatched_articles": "trade_date IS NULL",
+    }
+    return summarize(placed, ["symbol"], {name: f"sum(if({test}, news_count, 0))" for name, test in kinds.items()})
+
+
 def date_coverage(articles: DataFrame, moves: DataFrame, min_days: int = MIN_JOINED_DAYS) -> DataFrame:
     """Per symbol, its articles, news days, price days and days with both, and whether those are ``enough``."""
     sides = stack(

@@ -1,10 +1,10 @@
 """Jobs that keep the news table current, embed it and prepare it for classifiers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewise.functions.sql import summarize
+from tapewise.functions.sql import add_columns, literal, summarize
 from tapewise.operators import news
 from tapewise.operators.embedding import BATCH_SIZE, MAX_LENGTH, Encoder, embed_articles
 from tapewise.operators.news import ARTICLE_KEY
@@ -13,26 +13,47 @@ from tapewise.operators.preparation import balanced_weights, common_classes, lab
 from tapewise.operators.profiling import class_distribution, split_periods
 from tapewise.operators.splits import three_way_split
 from tapewise.session import task_count
+from tapewise.sources.months import MONTH, month_figures, months_in, replace_months, with_month
 from tapewise.sources.news_feed import flatten_replies
-from tapewise.sources.tables import load_table, publish, save_reports, stage, table_exists
+from tapewise.sources.tables import (
+    load_partitions,
+    load_table,
+    partition_column,
+    publish,
+    save_reports,
+    stage,
+    table_exists,
+)
 
 IS_SUBTRAIN = "split = 'subtrain'"
 
 
+def report_totals(output: str, observed: Mapping[str, int], months: DataFrame) -> None:
+    """Report the counts that a refresh observed while it wrote, and the ``total_rows`` of all ``months``."""
+    totals = {name: f"{count}L" for name, count in observed.items()} | {"total_rows": "nvl(sum(total_rows), 0L)"}
+    save_reports(output, {"news_totals": summarize(months, [], totals)})
+
+
 def refresh_news(replies: DataFrame, output: str, initial: DataFrame | None = None) -> DataFrame:
     """Merge raw replies into ``output/news`` and report the fetched, inserted and total rows.
 
-    If that table is absent it is created, from the article log ``initial`` if there is one.
+    The table has a partition per month of publication, and only the months with fetched rows are read and replaced. If
+    it is absent it is created, from the article log ``initial`` if there is one.
     """
     spark, table = replies.sparkSession, f"{output}/news"
-    fetched = flatten_replies(replies)
-    if table_exists(spark, table):
+    fetched, is_rewritten = flatten_replies(replies), "true"
+    if partition_column(spark, table) == MONTH:
+        fetched = stage(with_month(fetched), "fetched-news")
+        touched = months_in(fetched)
+        stored, is_rewritten = load_partitions(spark, table, touched), f"array_contains({literal(touched)}, {MONTH})"
+    elif table_exists(spark, table):
         stored = load_table(spark, table)
     else:
         stored = fetched.where("false") if initial is None else initial
-    merged = publish(news.upsert_news(stored, fetched), table)
-    save_reports(output, {"news_totals": news.upsert_totals(merged)})
-    return merged.drop("fetched_copies")
+    merged = with_month(news.upsert_news(stored, fetched))
+    observed = replace_months(merged, table, news.UPSERT_COUNTS, [*news.NEWS_COLUMNS, "origin", MONTH])
+    report_totals(output, observed, month_figures(spark, table, f"{output}/news_months", {"total_rows": "count(1)"}))
+    return add_columns(load_table(spark, table), {"origin": f"if({is_rewritten}, origin, 'stored')"}).drop(MONTH)
 
 
 def fetch_ledger(stored: DataFrame, replies: DataFrame) -> DataFrame:
