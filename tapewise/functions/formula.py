@@ -1,5 +1,7 @@
 """Derived columns that can be computed on their own or side by side."""
 
+import math
+import re
 from collections.abc import Mapping
 from itertools import chain, zip_longest
 
@@ -7,15 +9,22 @@ from pyspark.sql import DataFrame
 
 from tapewise.functions.sql import add_columns
 
+WINDOW = re.compile(r"\bOVER\b", re.IGNORECASE)
+
 
 class Formula:
     """Named expressions in steps, where a step may use the columns of earlier ones.
 
     Apply it with ``df.transform(formula)``. Columns whose names start with an underscore are dropped at the end.
+
+    A row's values depend on at most ``back`` earlier and ``ahead`` later rows, which lets a long series be computed in
+    pieces. A formula with a window that does not state them is taken to depend on the whole history.
     """
 
-    def __init__(self, *steps: Mapping[str, str]):
-        self.steps = steps
+    def __init__(self, *steps: Mapping[str, str], back: float | None = None, ahead: int = 0):
+        if back is None:
+            back = math.inf if any(WINDOW.search(text) for step in steps for text in step.values()) else 0
+        self.steps, self.back, self.ahead = steps, back, ahead
 
     def __call__(self, df: DataFrame) -> DataFrame:
         for step in self.steps:
@@ -24,7 +33,8 @@ class Formula:
 
     def then(self, *formulas: "Formula") -> "Formula":
         """This formula, followed by others that build on its columns."""
-        return Formula(*self.steps, *together(*formulas).steps)
+        after = together(*formulas)
+        return Formula(*self.steps, *after.steps, back=self.back + after.back, ahead=self.ahead + after.ahead)
 
 
 def together(*formulas: Formula) -> Formula:
@@ -40,4 +50,5 @@ def together(*formulas: Formula) -> Formula:
             if step.setdefault(name, text) != text:
                 raise ValueError(f"Two formulas define the column {name} differently.")
         steps.append(step)
-    return Formula(*steps)
+    back, ahead = max((each.back for each in formulas), default=0), max((each.ahead for each in formulas), default=0)
+    return Formula(*steps, back=back, ahead=ahead)

@@ -15,6 +15,7 @@ def stochastic(rows: int = 14, smooth: int = 3) -> Formula:
         {"_lowest": rolling("min", "low_price", rows), "_highest": rolling("max", "high_price", rows)},
         {"stoch_k": "try_divide(100 * (close_price - _lowest), _highest - _lowest)"},
         {"stoch_d": rolling("avg", "stoch_k", smooth)},
+        back=rows + smooth - 2,
     )
 
 
@@ -28,6 +29,7 @@ def bollinger(rows: int = 20, deviations: float = 2.0) -> Formula:
             "bb_width": "try_divide(bb_high - bb_low, close_price)",
             "bb_position": "try_divide(close_price - bb_low, bb_high - bb_low)",
         },
+        back=rows - 1,
     )
 
 
@@ -55,6 +57,7 @@ def money_flow_index(rows: int = 14) -> Formula:
             "_sold": rolling("sum", f"if(daily_return < 0, {traded}, 0D)", rows),
         },
         {"mfi": "100 * try_divide(_bought, _bought + _sold)"},
+        back=rows - 1,
     )
 
 
@@ -75,6 +78,7 @@ def gap_features() -> Formula:
     return Formula(
         {"gap": f"try_divide(open_price, {previous('close_price')}) - 1"},
         {"gap_direction": "int(signum(gap))"},
+        back=1,
     )
 
 

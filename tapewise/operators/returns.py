@@ -17,22 +17,26 @@ CLEAR_RISE = 0.002
 BLOCK_ROWS = 25
 
 
+def _reach(offsets: Sequence[int]) -> dict[str, int]:
+    return {"back": max([0, *offsets]), "ahead": -min([0, *offsets])}
+
+
 def pct_change(column: str = "close_price", periods: int = 1, name: str = "daily_return") -> Formula:
     """The relative change of a column over ``periods`` trading days."""
-    return Formula({name: change(quoted(column), periods)})
+    return Formula({name: change(quoted(column), periods)}, **_reach([periods]))
 
 
 def lags(
     column: str = "daily_return", offsets: Sequence[int] = (1, 2, 3, 5, 10), prefix: str = "lag_return"
 ) -> Formula:
     """``{prefix}_{k}``: the column's value ``k`` trading days earlier."""
-    return Formula({f"{prefix}_{k}": previous(quoted(column), k) for k in offsets})
+    return Formula({f"{prefix}_{k}": previous(quoted(column), k) for k in offsets}, **_reach(offsets))
 
 
 def direction_label(threshold: float = CLEAR_RISE, unknown: int | None = 0, name: str = "label") -> Formula:
     """1 if the next day's return exceeds ``threshold``, else 0. Without a next return the label is ``unknown``."""
     rises = f"int({next_change('close_price')} > {literal(float(threshold))})"
-    return Formula({name: f"coalesce({rises}, {literal(unknown)})"})
+    return Formula({name: f"coalesce({rises}, {literal(unknown)})"}, back=0, ahead=1)
 
 
 def forward_return() -> Formula:
@@ -40,22 +44,24 @@ def forward_return() -> Formula:
     return Formula(
         {"next_day_return_pct": f"{next_change('close_price')} * 100"},
         {"movement_label": movement_label("next_day_return_pct")},
+        back=0,
+        ahead=1,
     )
 
 
 def rolling_mean(column: str = "daily_return", rows: int = 5, name: str | None = None) -> Formula:
     """The mean of the last ``rows`` values."""
-    return Formula({name or f"rolling_mean_{rows}": rolling("avg", quoted(column), rows)})
+    return Formula({name or f"rolling_mean_{rows}": rolling("avg", quoted(column), rows)}, back=rows - 1)
 
 
 def rolling_std(column: str = "daily_return", rows: int = 5, name: str | None = None) -> Formula:
     """The sample deviation of the last ``rows`` values."""
-    return Formula({name or f"rolling_std_{rows}": rolling("stddev_samp", quoted(column), rows)})
+    return Formula({name or f"rolling_std_{rows}": rolling("stddev_samp", quoted(column), rows)}, back=rows - 1)
 
 
 def momentum(windows: Sequence[int] = (5, 10)) -> Formula:
     """``momentum_{n}``: the change of the close over ``n`` trading days."""
-    return Formula({f"momentum_{n}": change("close_price", n) for n in windows})
+    return Formula({f"momentum_{n}": change("close_price", n) for n in windows}, **_reach(windows))
 
 
 def _mean_of_blocks(rows: int) -> str:
@@ -73,7 +79,8 @@ def moving_averages(windows: Sequence[int] = (5, 10)) -> Formula:
     """
     short = {f"ma_{n}": rolling("avg", "close_price", n) for n in windows if n < 2 * BLOCK_ROWS}
     long = {f"ma_{n}": _mean_of_blocks(n) for n in windows if n >= 2 * BLOCK_ROWS}
-    return Formula({**short, "_block_sum": rolling("sum", "close_price", BLOCK_ROWS)}, long) if long else Formula(short)
+    steps = [{**short, "_block_sum": rolling("sum", "close_price", BLOCK_ROWS)}, long] if long else [short]
+    return Formula(*steps, back=max(windows, default=1) - 1)
 
 
 def ma_distance(windows: Sequence[int] = (20, 50, 200)) -> Formula:
@@ -85,9 +92,11 @@ def ma_distance(windows: Sequence[int] = (20, 50, 200)) -> Formula:
 def annualized_volatility(windows: Sequence[int] = (10, 30, 60), periods: int = TRADING_DAYS_PER_YEAR) -> Formula:
     """``volatility_{n}``: the sample deviation of ``n`` values of ``daily_return``, scaled to a year."""
     year = literal(math.sqrt(periods))
-    return Formula({f"volatility_{n}": f"{rolling('stddev_samp', 'daily_return', n)} * {year}" for n in windows})
+    scaled = {f"volatility_{n}": f"{rolling('stddev_samp', 'daily_return', n)} * {year}" for n in windows}
+    return Formula(scaled, back=max(windows, default=1) - 1)
 
 
 def volume_features(rows: int = 5) -> Formula:
     """The day's ``volume_change`` and the mean volume ``volume_ma_{rows}``."""
-    return Formula({"volume_change": change("volume"), f"volume_ma_{rows}": rolling("avg", "volume", rows)})
+    columns = {"volume_change": change("volume"), f"volume_ma_{rows}": rolling("avg", "volume", rows)}
+    return Formula(columns, back=max(rows - 1, 1))

@@ -4,15 +4,17 @@ Two names differ between sets. ``lag_return_1`` is the day's own return in the b
 in the technical set, and only the technical ``volatility_10`` is annualised.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from tapewise.functions.formula import Formula, together
+from tapewise.functions.numbers import all_finite
 from tapewise.functions.sql import literal
 from tapewise.operators import context, indicators, returns
-from tapewise.operators.cleaning import BAR_COLUMNS, drop_incomplete, filter_universe, require_columns
-from tapewise.operators.smoothing import smoothed_indicators
+from tapewise.operators.cleaning import BAR_COLUMNS, BAR_NUMBERS, drop_incomplete, filter_universe, require_columns
+from tapewise.operators.long_series import BLOCK_ROWS, LongSeries
+from tapewise.operators.smoothing import USUAL_RECURRENCES, smoothed_indicators
 from tapewise.operators.splits import TEST_SHARE, check_share, chronological_split
 from tapewise.universe import DEFAULT_UNIVERSE, Universe
 
@@ -85,6 +87,18 @@ def technical_table(bars: DataFrame, threshold: float = 0.0) -> DataFrame:
     return smoothed.transform(windowed).select(*LABELLED_BAR, *TECHNICAL_FEATURES)
 
 
+def intraday_table(quotes: DataFrame, order: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Smoothed and rolling indicators for series of any length and frequency, in the order of the given columns.
+
+    Periods count rows, and ``daily_return`` is the return of one row. Rows without finite numbers are dropped.
+    """
+    from_returns = together(returns.rolling_mean(), returns.rolling_std(), indicators.money_flow_index())
+    from_prices = together(returns.momentum(), returns.ma_distance(), indicators.stochastic(), indicators.bollinger())
+    windowed = together(returns.pct_change().then(from_returns), from_prices, returns.volume_features())
+    series = LongSeries.of(quotes.where(all_finite(BAR_NUMBERS)), order, block_rows)
+    return series.with_recurrences(*USUAL_RECURRENCES).with_windows(windowed).rows
+
+
 def technical_dataset(
     bars: DataFrame, universe: Universe = DEFAULT_UNIVERSE, threshold: float = 0.0, test_share: float = TEST_SHARE
 ) -> DataFrame:
