@@ -1,20 +1,25 @@
 """Landed CSV price files, one per symbol, named ``{symbol}_historical.csv``.
 
 Every file has its own header: one line of names in any order, or three lines of which the first begins with
-``Price``. Spark's CSV reader takes one layout per scan, so files are read as text, with the columns ``file_name``
-and ``csv_text``, and split by native expressions. A file is one symbol's daily history and so fits in a row.
+``Price``. Spark's CSV reader takes one layout per scan, so files are read as text and split by native expressions.
+
+``load_price_files`` scans a folder line by line, so that many tasks share a large file, and joins each file's header
+back to its lines. Archives, audits and streams take whole files as rows of ``file_name`` and ``csv_text``.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.functions.numbers import parse_decimal
-from tapewise.functions.sql import add_columns, literal, summarize
+from tapewise.functions.sql import add_columns, listed, literal, summarize
 from tapewise.functions.text import parse_day
-from tapewise.operators.cleaning import BAR_COLUMNS, keep_last, require_columns
+from tapewise.operators.cleaning import BAR_COLUMNS, BAR_NUMBERS, keep_last, require_columns
+from tapewise.operators.ordering import join_group_values, stack
 from tapewise.session import use_all_cores
 from tapewise.sources.folders import Folder
+from tapewise.sources.tables import stage
 
 FILE_SUFFIX = "_historical.csv"
 
@@ -31,7 +36,20 @@ THREE_LINE_MARK = "Price"
 CLOSE_STAND_IN = "Adj Close"
 
 # The scan reports names in URL encoding, where a plus sign stands for itself.
-_AS_FILES = ("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value AS csv_text")
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+_AS_FILES = (_FILE_NAME, "value AS csv_text")
+
+_HAS_SYMBOL = f"endswith(file_name, '{FILE_SUFFIX}') AND length(file_name) > {len(FILE_SUFFIX)}"
+_SYMBOL = f"left(file_name, length(file_name) - {len(FILE_SUFFIX)})"
+_PLACES = tuple(f"{column}_at" for column in HEADINGS.values())
+_VERDICT = ("file_name", "status", "missing_columns")
+
+
+class PriceFiles(NamedTuple):
+    """The valid ``bars`` of some files, and why the ``rejected`` ones give none."""
+
+    bars: DataFrame
+    rejected: DataFrame
 
 
 def file_name_of(symbol: str) -> str:
@@ -46,26 +64,37 @@ def read_price_files(
 
     With ``symbols`` only their files are opened, and an absent one is an error unless ``skip_missing`` is set.
     """
-    folder = Folder(spark, source)
-    if not folder.exists():
-        raise FileNotFoundError(f"The price folder {source} does not exist.")
-    wanted = None if symbols is None else sorted({file_name_of(symbol) for symbol in symbols})
-    if folder.path.endswith(".parquet"):
-        files = require_columns(spark.read.parquet(folder.path), ["file_name", "csv_text"])
-        if wanted is not None:
+    if _is_archive(source):
+        files = require_columns(spark.read.parquet(*_paths(spark, source)), ["file_name", "csv_text"])
+        if symbols is not None:
+            wanted = list(map(file_name_of, symbols))
             files = files.where(files["file_name"].isin(wanted))
             found = [row.file_name for row in files.select("file_name").distinct().collect()]
             _check_found(source, wanted, found, skip_missing)
         return use_all_cores(files)
-    paths = [folder.path]
-    if wanted is not None:
-        found = [name for name in wanted if folder.exists(name)]
-        _check_found(source, wanted, found, skip_missing)
-        paths = [f"{folder.path}/{name}" for name in found]
+    paths = _paths(spark, source, symbols, skip_missing)
     texts = spark.read.text(paths, wholetext=True, pathGlobFilter=f"*{FILE_SUFFIX}")
     return texts.selectExpr(*_AS_FILES).unionByName(empty_price_files(spark, paths))
 
 
+def _is_archive(source: str) -> bool:
+    return str(source).rstrip("/").endswith(".parquet")
+
+
+def _paths(
+    spark: SparkSession, source: str, symbols: Sequence[str] | None = None, skip_missing: bool = False
+) -> list[str]:
+    folder = Folder(spark, source)
+    if not folder.exists():
+        raise FileNotFoundError(f"The price folder {source} does not exist.")
+    if symbols is None:
+        return [folder.path]
+    wanted = sorted(set(map(file_name_of, symbols)))
+    found = [name for name in wanted if folder.exists(name)]
+    _check_found(source, wanted, found, skip_missing)
+    return [f"{folder.path}/{name}" for name in found]
+
+
 def _check_found(source: str, wanted: Sequence[str], found: Sequence[str], skip_missing: bool) -> None:
     absent = sorted(set(wanted) - set(found))
     if absent and not skip_missing:
@@ -97,13 +126,20 @@ def watched_folder(files: DataFrame) -> str | None:
     return files.schema["file_name"].metadata.get("folder")
 
 
+def _without_marks(text: str) -> str:
+    return rf"replace(replace({text}, '\uFEFF'), '\r')"
+
+
 def _with_header(files: DataFrame) -> DataFrame:
-    """Price files with their non-blank ``lines``, their ``layout``, their ``status`` and each column's position."""
-    named = files.where(f"endswith(file_name, '{FILE_SUFFIX}') AND length(file_name) > {len(FILE_SUFFIX)}")
-    text = r"replace(replace(csv_text, '\uFEFF'), '\r')"
+    """Whole price files with their non-blank ``lines`` and all that ``_describe`` adds."""
+    lines = rf"filter(split({_without_marks('csv_text')}, '\n'), x -> trim(x) != '')"
     # A one-element explode makes the optimizer split each file once instead of again in every filter above it.
-    lines = named.selectExpr("file_name", rf"explode(array(filter(split({text}, '\n'), x -> trim(x) != ''))) AS lines")
-    headed = lines.selectExpr("*", "explode(array(transform(split(get(lines, 0), ','), x -> trim(x)))) AS header")
+    return _describe(files.where(_HAS_SYMBOL).selectExpr("file_name", f"explode(array({lines})) AS lines"))
+
+
+def _describe(files: DataFrame) -> DataFrame:
+    """From the first of its ``lines``, a file's ``layout``, its ``status`` and each column's position."""
+    headed = files.selectExpr("*", "explode(array(transform(split(get(lines, 0), ','), x -> trim(x)))) AS header")
 
     def place(heading: str) -> str:
         return f"int(nullif(array_position(header, {literal(heading)}), 0) - 1)"
@@ -125,8 +161,10 @@ def _with_header(files: DataFrame) -> DataFrame:
 def _data_lines(headed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The typed lines of accepted files, marked ``valid`` or not. Other files keep one row without a line number."""
     body = "CASE WHEN status = 'ok' THEN slice(lines, if(layout = 'three_line', 4, 2), size(lines)) END"
-    places = [f"{column}_at" for column in HEADINGS.values()]
-    lines = headed.selectExpr(*keep, *places, f"posexplode_outer({body}) AS (line_number, line)")
+    return _typed(headed.selectExpr(*keep, *_PLACES, f"posexplode_outer({body}) AS (line_number, line)"), keep)
+
+
+def _typed(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     cells = lines.selectExpr("*", "split(line, ',') AS cells").selectExpr(
         *keep, "line_number", *(f"trim(get(cells, {column}_at)) AS {column}" for column in HEADINGS.values())
     )
@@ -142,13 +180,12 @@ def parse_price_files(files: DataFrame) -> DataFrame:
     """One bar per file and date, from the last valid line for that date, with the ``file_name`` it came from."""
     valid = _data_lines(_with_header(files), ["file_name"]).where("valid").drop("valid")
     bars = keep_last(valid, ["file_name", "trade_date"], ["line_number"])
-    symbol = f"left(file_name, length(file_name) - {len(FILE_SUFFIX)})"
-    return add_columns(bars, {"symbol": symbol}).select(*BAR_COLUMNS, "file_name")
+    return add_columns(bars, {"symbol": _SYMBOL}).select(*BAR_COLUMNS, "file_name")
 
 
 def file_verdicts(files: DataFrame) -> DataFrame:
     """Each price file's ``status``, which is ``ok``, ``empty`` or ``missing_columns``, and the columns it lacks."""
-    return _with_header(files).select("file_name", "status", "missing_columns")
+    return _with_header(files).select(*_VERDICT)
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
@@ -173,10 +210,46 @@ def audit_price_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _scan_lines(spark: SparkSession, paths: list[str]) -> PriceFiles:
+    """One pass finds the first three lines of every file, and a second parses all lines by them."""
+    scan = spark.read.text(paths, lineSep="\n", pathGlobFilter=f"?*{FILE_SUFFIX}")
+    lines = scan.selectExpr(
+        "_metadata.file_path",
+        _FILE_NAME,
+        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS place) AS line_number",
+        f"{_without_marks('value')} AS line",
+    )
+    rank = "row_number() OVER (PARTITION BY file_path ORDER BY trim(line) = '', line_number) AS rank"
+    opening = "filter(array_sort(collect_list(struct(rank, line))).line, x -> trim(x) != '')"
+    openings = summarize(lines.selectExpr("*", rank).where("rank <= 3"), ["file_path", "file_name"], {"lines": opening})
+    files = stage(_describe(openings), "price-headers")
+
+    # Line numbers depend on how a scan was split, so the two passes cannot compare them. Header lines are instead
+    # cancelled by their count: they come first, and thus decide a date only if no other line has it.
+    accepted, keep = files.where("status = 'ok'"), ["file_name", "copies"]
+    body = join_group_values(lines.drop("file_name"), accepted.drop("lines"), ["file_path"])
+    headers = accepted.where("layout = 'three_line'").selectExpr("file_name", *_PLACES, "explode(lines) AS line")
+    valid = _typed(stack(body.selectExpr("*", "1 AS copies"), headers.selectExpr("*", "-1 AS copies")), keep)
+    last = {"last": f"max_by(struct({listed(BAR_NUMBERS)}), line_number)", "copies": "sum(copies)"}
+    bars = summarize(valid.where("valid"), ["file_name", "trade_date"], last).where("copies > 0")
+    rejected = stack(files.where("status != 'ok'").select(*_VERDICT), rejected_files(empty_price_files(spark, paths)))
+    return PriceFiles(bars.selectExpr(f"{_SYMBOL} AS symbol", "trade_date", "last.*"), rejected)
+
+
+def load_price_files(
+    spark: SparkSession, source: str, symbols: Sequence[str] | None = None, skip_missing: bool = False
+) -> PriceFiles:
+    """One bar per file and date, from its last valid line. The arguments are those of ``read_price_files``."""
+    if not _is_archive(source):
+        return _scan_lines(spark, _paths(spark, source, symbols, skip_missing))
+    files = read_price_files(spark, source, symbols, skip_missing)
+    return PriceFiles(parse_price_files(files).drop("file_name"), rejected_files(files))
+
+
 def read_bars(
     spark: SparkSession, source: str, symbols: Sequence[str] | None = None, skip_missing: bool = False
 ) -> DataFrame:
     """The valid bars of a landing folder. Requested symbols keep their spelling, caret included."""
-    bars = parse_price_files(read_price_files(spark, source, symbols, skip_missing)).drop("file_name")
+    bars = load_price_files(spark, source, symbols, skip_missing).bars
     spelling = {symbol.replace("^", ""): symbol for symbol in symbols or () if "^" in symbol}
     return bars.replace(spelling, subset="symbol") if spelling else bars

@@ -5,9 +5,9 @@ import datetime
 import pytest
 
 from tapewise.plans.bars import ingest_price_files, refresh_bars, slice_universe
-from tapewise.sources.price_files import audit_price_files, read_bars, read_price_files
+from tapewise.sources.price_files import audit_price_files, parse_price_files, read_bars, read_price_files
 from tapewise.sources.tables import load_table
-from tests.helpers import bars_of, day, rows_of
+from tests.helpers import bars_of, column, day, rows_of
 
 FLAT = "Date,Open,High,Low,Close,Volume\n"
 SECOND = datetime.date(2024, 1, 2)
@@ -88,3 +88,24 @@ def test_a_slice_reports_symbols_without_data(spark, output):
     kept = slice_universe(log, output, ["AAA", "GONE"], day(1), day(3))
     assert [(row.day_number, row.days_left) for row in kept.collect()] == [(1, 1), (2, 0)]
     assert rows_of(load_table(spark, f"{output}/reports/symbols_without_data")) == [("GONE",)]
+
+
+def test_a_large_file_is_read_by_several_tasks_and_gives_the_same_bars(session, tmp_path):
+    def lines(count):
+        return "".join(f"{day(n % 700)},{n},2,3,{'oops' if n % 11 == 0 else 4},5\r\n" for n in range(count))
+
+    three_line = "Price,Open,High,Low,Close,Volume\n"
+    lost, repeated = "2020-01-01,1,2,3,4,5\n", "2020-01-02,1,2,3,4,5\n"
+    files = {
+        "LARGE": "\ufeff" + FLAT + lines(2500),
+        "LATE HEADER": " \n" * 6000 + three_line + "Ticker\nDate\n" + lines(900),
+        "SHORT HEADER": three_line + lost + repeated + lines(500) + repeated,
+        **FILES,
+    }
+    source = land(tmp_path / "landed", files)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    assert session.read.text(f"{source}/LARGE_historical.csv", lineSep="\n").rdd.getNumPartitions() > 5
+    bars = read_bars(session, source)
+    assert rows_of(bars) == rows_of(parse_price_files(read_price_files(session, source)).drop("file_name"))
+    # The last line for the second day, number 2101, is one of the broken ones.
+    assert column(bars.where("symbol = 'LARGE'"), "open_price")[:3] == [2100, 1401, 2102]
