@@ -2,7 +2,6 @@
 
 import datetime
 from abc import abstractmethod
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -14,16 +13,16 @@ from tapewise.functions.series import HISTORY, running_sum
 from tapewise.functions.sql import add_columns, literal, summarize
 from tapewise.models.logistic import Logistic
 from tapewise.operators import indicators
-from tapewise.operators.cleaning import BAR_COLUMNS, BAR_KEY, clean_bars, filter_universe
-from tapewise.operators.ordering import number_days, stack
+from tapewise.operators.cleaning import BAR_COLUMNS, BAR_KEY, clean_bars
+from tapewise.operators.ordering import number_days
 from tapewise.operators.returns import pct_change
 from tapewise.operators.smoothing import WARM_FROM_ROW, smoothed_indicators
 from tapewise.plans.features import BASIC_FEATURES, BASIC_LOOKBACK, basic_features
 from tapewise.session import run_together, use_all_cores
 from tapewise.sources.price_files import empty_price_files, file_verdicts, parse_price_files, watched_folder
 from tapewise.sources.tables import load_table
-from tapewise.streaming.bucketed_table import BUCKETS, BucketedTable
-from tapewise.streaming.job import StreamJob
+from tapewise.streaming.bucketed_table import BUCKETS, BY_MONTH_AND_SYMBOL, BucketedTable
+from tapewise.streaming.job import StreamJob, cached
 from tapewise.streaming.keyed_table import KeyedTable
 
 BOARD_COLUMNS = (*BAR_KEY, "bar_count", "close_price", "rsi_14", "macd", "macd_signal", "adx", "atr", "obv", "vpt")
@@ -63,8 +62,7 @@ class _BarStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, buckets: int):
         super().__init__(spark, output)
-        # With the date first in the key, files are sorted by date and reading recent days skips the rest.
-        self.bars = BucketedTable(spark, f"{output}/bars", ["trade_date", "symbol"], ["row_id"], buckets)
+        self.bars = BucketedTable(spark, f"{output}/bars", BAR_KEY, ["row_id"], buckets, sort_by=BY_MONTH_AND_SYMBOL)
 
     def table_at(self, name: str, keys: Sequence[str]) -> BucketedTable:
         """Another table of this job."""
@@ -78,25 +76,11 @@ class _BarStream(StreamJob):
         arrived = self.bars.merge(clean_bars(batch)).select(*BAR_KEY)
         self.restate(arrived, arrived.selectExpr(f"collect_set({self.bars.bucket})").first()[0])
 
-    def _stored_since(self, starts: dict[int, datetime.date]) -> DataFrame:
-        """Scan each bucket from its start. Buckets that look back about as far share a scan, which bounds the plan."""
-        latest, alike = max(starts.values(), default=None), defaultdict(list)
-        for bucket, start in starts.items():
-            alike[((latest - start).days // 32).bit_length()].append(bucket)
-        scans = [filter_universe(self.bars.versions(own), start=min(map(starts.get, own))) for own in alike.values()]
-        return stack(*scans) if scans else self.bars.versions([])
-
     @contextmanager
     def bars_from(self, needs: DataFrame) -> Iterator[DataFrame]:
         """Each symbol's bars from its ``_from`` date on, or all where that is null, with its columns of ``needs``."""
-        needs = add_columns(needs, {"_from": f"coalesce(_from, {literal(datetime.date.min)})"}).persist()
-        try:
-            by_bucket = needs.selectExpr(f"{self.bars.bucket} AS bucket", "_from")
-            stored = self._stored_since(dict(summarize(by_bucket, ["bucket"], {"start": "min(_from)"}).collect()))
-            needed = stored.join(needs.select("symbol", "_from"), "symbol").where("trade_date >= _from")
-            yield self.bars.resolve(needed).select(*BAR_COLUMNS).join(needs.drop("_from"), "symbol")
-        finally:
-            needs.unpersist()
+        with cached(add_columns(needs, {"_from": f"coalesce(_from, {literal(datetime.date.min)})"})) as needs:
+            yield self.bars.read_from(needs).select(*BAR_COLUMNS).join(needs.drop("_from"), "symbol")
 
 
 def _first_dates(arrived: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapewise.functions.sql import add_columns, no_rows
-from tapewise.operators.cleaning import keep_last
+from tapewise.functions.sql import add_columns, no_rows, summarize
+from tapewise.operators.cleaning import filter_universe, keep_last
+from tapewise.operators.ordering import stack
 from tapewise.sources.folders import Folder
 from tapewise.sources.tables import next_version, version_name, version_numbers, write_files
 from tapewise.streaming.keyed_table import COMPACT_AFTER
@@ -17,14 +19,20 @@ BUCKETS = 16
 MANIFEST_FILE = "_buckets.json"
 COMMIT_FILE = "_COMMITTED"
 
+# A file order for daily rows in which Parquet can skip both old dates and other symbols.
+BY_MONTH_AND_SYMBOL = ("trunc(trade_date, 'month')", "symbol", "trade_date")
+
+# Up to this many symbols are named in a scan's filter.
+MAX_NAMED_SYMBOLS = 200
+
 
 @dataclass(frozen=True)
 class BucketedTable:
     """Like ``KeyedTable``, but every version has a subfolder for each hash bucket of ``symbol`` that it changes.
 
     A version's manifest lists the versions that make up every bucket, and counts once it is marked as committed.
-    A bucket is compacted on its own after ``compact_after`` appends. One task writes each bucket, so choose enough
-    ``buckets`` to keep them under a few gigabytes. Their number cannot change later.
+    A bucket is compacted on its own after ``compact_after`` appends, and a large one is written by several tasks. The
+    number of ``buckets`` cannot change later. Files are sorted by the expressions in ``sort_by``, or else by the keys.
     """
 
     spark: SparkSession
@@ -33,6 +41,7 @@ class BucketedTable:
     order: Sequence[str] = ("_revision",)
     buckets: int = BUCKETS
     compact_after: int = COMPACT_AFTER
+    sort_by: Sequence[str] = ()
 
     @property
     def bucket(self) -> str:
@@ -53,8 +62,9 @@ class BucketedTable:
         """Write a version. Returns its folder and how many parts each bucket that it touched has now."""
         parts, name = self._manifest()["parts"], version_name(next_version(self.spark, self.path))
         version = Folder(self.spark, f"{self.path}/{name}")
-        placed = add_columns(rows, {"bucket": self.bucket}).repartitionById(self.buckets, "bucket")
-        write_files(placed.sortWithinPartitions("bucket", *self.keys), version.path, "parquet", ["bucket"])
+        placed = add_columns(rows, {"bucket": self.bucket}).hint("rebalance", "bucket")
+        ordered = placed.sortWithinPartitions("bucket", *map(F.expr, self.sort_by or self.keys))
+        write_files(ordered, version.path, "parquet", ["bucket"])
         touched = [int(folder.removeprefix("bucket=")) for folder in version.names("bucket=*")]
         for bucket in touched:
             parts[bucket] = [name] if replace else [*parts[bucket], name]
@@ -92,6 +102,27 @@ class BucketedTable:
         """The current rows. ``narrow`` filters on key columns before versions are resolved, to spare the shuffle."""
         return self.resolve(narrow(self.versions()) if narrow else self.versions())
 
+    def read_from(self, needs: DataFrame) -> DataFrame:
+        """The current daily rows of each ``symbol`` of ``needs``, from its ``_from`` date on.
+
+        Symbols that look back about as far share a scan of their buckets, and a few are named in its filter. One old
+        correction among the new bars of all symbols therefore reads the past of no other symbol.
+        """
+        latest = needs.selectExpr("max(_from)").scalar()
+        depths = needs.withColumn("depth", F.floor(F.log2(F.datediff(latest, "_from") / 32 + 1)))
+        extent = {"start": "min(_from)", "buckets": f"collect_set({self.bucket})", "symbols": "count(1)"}
+        extents = summarize(depths, ["depth"], extent).collect()
+        few = depths.where(F.col("depth").isin([row.depth for row in extents if row.symbols <= MAX_NAMED_SYMBOLS]))
+        names = dict(summarize(few, ["depth"], {"names": "collect_list(symbol)"}).collect())
+        scans = [filter_universe(self.versions(row.buckets), names.get(row.depth), row.start) for row in extents]
+        stored = stack(*scans) if scans else self.versions([])
+        needed = stored.join(needs.select("symbol", "_from"), "symbol").where("trade_date >= _from")
+        return self.resolve(needed.drop("_from"))
+
+    def exists(self) -> bool:
+        """Whether a merge has finished."""
+        return self._manifest()["schema"] is not None
+
     def read_or_empty(self, schema: str, buckets: Iterable[int]) -> DataFrame:
         """The current rows of these buckets, or none with the given columns before the first merge."""
-        return self.resolve(self.versions(buckets)) if self._manifest()["schema"] else no_rows(self.spark, schema)
+        return self.resolve(self.versions(buckets)) if self.exists() else no_rows(self.spark, schema)

@@ -1,6 +1,8 @@
 """Starting, resuming and backfilling a streaming job."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +16,23 @@ from tapewise.streaming.keyed_table import KeyedTable
 REPLAY_BATCHES = 3
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch reads several times, and let them go afterwards. Lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class StreamJob(ABC):
     """A stream that merges each micro-batch into ``table``. It keeps its checkpoint in ``output`` and resumes there."""
 
     table: KeyedTable | BucketedTable
+    output_mode = "update"
+
+    # The number of the batch that is being applied. It is the same when Spark repeats a batch after a stop.
+    batch_id = 0
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output
@@ -30,6 +45,10 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame) -> None:
         """Bring the tables up to date with one batch. Applying a batch twice must equal applying it once."""
 
+    def _apply_numbered(self, batch: DataFrame, batch_id: int) -> None:
+        self.batch_id = batch_id
+        self.apply(batch)
+
     def read(self) -> DataFrame:
         """The job's result as of the last finished batch."""
         return self.table.read()
@@ -37,7 +56,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process new input every ``interval``, such as ``"1 minute"``. Without one, stop when none is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(lambda batch, _: self.apply(batch))
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_numbered)
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

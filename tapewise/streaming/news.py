@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewise.functions.sql import literal, summarize
+from tapewise.functions.sql import summarize
 from tapewise.models.pooled_linear import LinearModel
 from tapewise.operators.cleaning import keep_last
 from tapewise.operators.embedding import Encoder, embed_articles
 from tapewise.operators.news import ARTICLE_KEY, DAILY_SENTIMENT, FETCH_ORDER, NEWS_COLUMNS, latest_articles
-from tapewise.operators.ordering import join_group_values
+from tapewise.operators.ordering import stack
 from tapewise.session import use_all_cores
+from tapewise.sources.months import MONTH, months_in, replace_months, with_month
 from tapewise.sources.news_feed import flatten_replies
-from tapewise.streaming.job import StreamJob
+from tapewise.sources.tables import load_partitions, load_table, partition_column, table_exists
+from tapewise.streaming.job import StreamJob, cached
 from tapewise.streaming.keyed_table import KeyedTable
 
 SYMBOL_DAY = ("symbol", "time_published")
@@ -34,25 +36,30 @@ class DailySentimentStream(StreamJob):
     """Keeps each symbol's mean sentiment per day in ``output/daily_sentiment``.
 
     A rescored article must take back its earlier score, which a streaming aggregate cannot do. The newest score
-    of every article is therefore saved, and only the days that a batch touches are averaged again.
+    of every article is therefore saved. Both tables have a partition per month, and a batch reads and replaces only
+    the months that it has articles for.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.scores = KeyedTable(spark, f"{output}/article_scores", ["time_published", "symbol", "title"], ["news_id"])
-        self.table = KeyedTable(spark, f"{output}/daily_sentiment", SYMBOL_DAY)
+        self.scores, self.days = f"{output}/article_scores", f"{output}/daily_sentiment"
+        if table_exists(spark, self.scores) and partition_column(spark, self.scores) != MONTH:
+            raise ValueError(f"{self.scores} is not split by month. Backfill this stream into a new folder.")
 
     def apply(self, batch: DataFrame) -> None:
         dated = batch.where("time_published IS NOT NULL")
         ratings = dated.select(*ARTICLE_KEY, "news_id", "ticker_sentiment_score", "ticker_sentiment_label")
-        arrived = self.scores.merge(latest_articles(ratings))
-        first, last = map(literal, arrived.selectExpr("min(time_published)", "max(time_published)").first())
+        with cached(with_month(ratings)) as arrived:
+            touched = months_in(arrived)
+            known = table_exists(self.spark, self.scores)
+            versions = stack(arrived, load_partitions(self.spark, self.scores, touched)) if known else arrived
+            replace_months(latest_articles(versions), self.scores)
+        # Days without a usable article are saved too, or a month that has lost its last one would not be replaced.
+        scores = load_partitions(self.spark, self.scores, touched)
+        replace_months(summarize(scores, [*SYMBOL_DAY, MONTH], DAILY_SENTIMENT), self.days)
 
-        def touched(scores: DataFrame) -> DataFrame:
-            nearby = scores.where(f"time_published >= {first} AND time_published <= {last}")
-            return join_group_values(nearby, arrived.select(*SYMBOL_DAY).distinct(), SYMBOL_DAY, "left_semi")
-
-        self.table.merge(summarize(self.scores.read(touched), SYMBOL_DAY, DAILY_SENTIMENT), present="news_count > 0")
+    def read(self) -> DataFrame:
+        return load_table(self.spark, self.days).where("news_count > 0").drop(MONTH)
 
 
 class SentimentScoringStream(StreamJob):

@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the arrival order and wherever they are stopped."""
 
 import json
+import re
 
 import numpy as np
 import pytest
@@ -11,14 +12,15 @@ from tapewise.operators.ordering import number_days
 from tapewise.plans.features import BASIC_FEATURES, basic_dataset, basic_features, technical_table
 from tapewise.session import shared_folder
 from tapewise.sources.folders import Folder
-from tapewise.sources.logs import SCHEMAS, stream_log
+from tapewise.sources.logs import SCHEMAS
 from tapewise.sources.price_files import stream_price_folder
 from tapewise.sources.tables import publish
 from tapewise.streaming.bars import FeatureStream, IndicatorBoard, PriceFileStream, SignalStream
 from tapewise.streaming.bucketed_table import BucketedTable
 from tapewise.streaming.monitor import STATE_PARTITIONS, ModelMonitor
 from tapewise.streaming.news import DailySentimentStream, NewsStream
-from tests.helpers import assert_same_table, day, frame, random_walk, rows_of
+from tests.helpers import assert_same_table, day, files_scanned, frame, plan_of, random_walk, rows_of
+from tests.landing import Landing
 
 CLOSES = random_walk(60)
 
@@ -58,32 +60,6 @@ def add_erratic_symbols(batches):
 add_erratic_symbols(BAR_BATCHES)
 
 
-class Landing:
-    """A folder that a job watches. Every delivery starts the job anew from its checkpoint."""
-
-    def __init__(self, spark, tmp_path, table):
-        self.spark, self.table, self.folder = spark, table, str(tmp_path / "landing")
-
-    def deliver(self, job, rows):
-        frame(self.spark, rows, SCHEMAS[self.table]).coalesce(1).write.mode("append").parquet(self.folder)
-        return self.resume(job)
-
-    def resume(self, job):
-        return job.catch_up(stream_log(self.spark, self.folder, self.table))
-
-    def deliver_and_crash(self, job, rows):
-        """Stop after the batch's tables are written but before Spark records it, so that it runs twice."""
-
-        def apply_then_stop(batch, apply=job.apply):
-            apply(batch)
-            raise InterruptedError("simulated stop")
-
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
-            patch.setattr(job, "apply", apply_then_stop)
-            self.deliver(job, rows)
-        return self.resume(job)
-
-
 @pytest.fixture(scope="module")
 def final_bars(spark):
     return clean_bars(frame(spark, sum(BAR_BATCHES, []), SCHEMAS["daily_bars"]))
@@ -137,6 +113,24 @@ def test_a_small_batch_reads_one_bucket_and_writes_few_rows(spark, output, monke
     assert spark.read.parquet(f"{job.table.path}/v000002").count() == rows_written
 
 
+def test_one_old_correction_among_all_new_bars_reads_the_past_of_one_symbol(session, output, monkeypatch):
+    job, symbols, reads = IndicatorBoard(session, output), [f"S{number}" for number in range(250)], []
+    job.apply(frame(session, [bar(symbol, n) for symbol in symbols for n in range(40)], SCHEMAS["daily_bars"]))
+
+    def note_plan(table, needs, read_from=BucketedTable.read_from):
+        reads.append(read_from(table, needs))
+        return reads[-1]
+
+    monkeypatch.setattr(BucketedTable, "read_from", note_plan)
+    arrivals = [*(bar(symbol, 40) for symbol in symbols), bar("S7", 3, 90.0, 999)]
+    job.apply(frame(session, arrivals, SCHEMAS["daily_bars"]))
+    scans = re.findall(r"FileScan.*\((\d+) paths\)\[[^\]]*/bars/v\d+/bucket.*PushedFilters: (.*)", plan_of(reads[0]))
+    by_folders = {int(folders): pushed for folders, pushed in scans}
+    assert by_folders.keys() == {2, 2 * job.bars.buckets}
+    assert "EqualTo(symbol,S7)" in by_folders[2]
+    assert f"GreaterThanOrEqual(trade_date,{day(39)})" in by_folders[2 * job.bars.buckets]
+
+
 def test_only_a_busy_bucket_is_compacted(spark, output):
     table = BucketedTable(spark, output, ["symbol"], buckets=4, compact_after=2)
     table.merge(frame(spark, [(f"S{number}", 0) for number in range(20)], "symbol STRING, value INT"))
@@ -187,6 +181,11 @@ def test_a_rescored_article_replaces_or_removes_its_contribution(spark, tmp_path
     days = landing.deliver_and_crash(job, [article(5, "", 0, 1.0), article(1, "b", 0, -1.0), article(6, "c", 1, None)])
     assert rows_of(days) == [("AAA", day(0), 2, 0.75)]
 
+    landing.deliver(job, [article(7, "d", 40, 0.5), article(8, "e", 70, 0.5)])
+    opened = files_scanned(spark, lambda: job.apply(frame(spark, [article(9, "d", 40, None)], SCHEMAS[landing.table])))
+    assert {path.split("/")[-2] for path in opened if output in path} == {"month=2024-02"}
+    assert rows_of(job.read()) == [("AAA", day(0), 2, 0.75), ("AAA", day(70), 1, 0.5)]
+
 
 def test_the_monitor_counts_late_rows_once_across_a_stop(spark, tmp_path, output):
     def call(number, actual):
