@@ -9,6 +9,7 @@ from tapewise.functions.sql import literal
 SENTIMENT_LABELS = ("Bearish", "Somewhat-Bearish", "Neutral", "Somewhat-Bullish", "Bullish")
 MOVEMENT_LABELS = ("Bearish", "Somewhat-Bearish", "Neutral", "Somewhat_Bullish", "Bullish")
 ALL_LABELS = ("Bearish", "Somewhat-Bearish", "Neutral", "Somewhat-Bullish", "Somewhat_Bullish", "Bullish")
+SIGNAL_LEVELS = ("Sell", "Underperform", "Hold", "Buy", "Strong Buy")
 DIRECTION_LABELS = ("Down", "Up")
 
 # Next-day moves, in percent, at which a day stops being neutral and becomes fully bearish or bullish.

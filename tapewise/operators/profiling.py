@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from tapewise.functions.numbers import CONSTANT_DEVIATION, is_finite
+from tapewise.functions.series import over_history, rolling
 from tapewise.functions.sql import add_columns, literal, partition_by, quoted, summarize
 from tapewise.operators.cleaning import feature_columns
 from tapewise.operators.ordering import join_group_values
@@ -81,6 +82,16 @@ def split_periods(
     return summarize(rows, [*by, "split"], {**figures, **(extra or {})})
 
 
+def label_drift(dataset: DataFrame, rows: int = 60) -> DataFrame:
+    """Each row's share of up labels over its last ``rows``, and its ``drift`` from the symbol's training share."""
+    shares = {
+        "recent_up_share": rolling("avg", "label", rows),
+        "train_up_share": over_history("avg(if(split = 'train', label, NULL))"),
+    }
+    labels = add_columns(dataset.select("symbol", "trade_date", "split", "label"), shares)
+    return add_columns(labels, {"drift": "recent_up_share - train_up_share"})
+
+
 def split_timeline(dataset: DataFrame) -> DataFrame:
     """Each symbol's train and test period with its share of up labels, and ``split_date``, its last train date."""
     periods = split_periods(dataset, PER_SYMBOL, extra={"up_share": "avg(label)"})

@@ -1,11 +1,12 @@
-"""Assigning rows to train, validation and test sets. Each operator adds a ``split`` column."""
+"""Assigning rows to train, validation and test sets. Each operator adds a ``split`` or a ``fold`` column."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tapewise.functions.series import DAY_NUMBER, over_history, running_sum
-from tapewise.functions.sql import add_columns, listed, literal, summarize
+from tapewise.functions.sql import add_columns, listed, literal, quoted, summarize
 from tapewise.operators.ordering import with_position
 
 TEST_SHARE = 0.2
@@ -47,6 +48,21 @@ def calendar_split(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFrame
     return add_columns(rows, {"split": f"if(trade_date < {literal(first_test_day)}, 'train', 'test')"})
 
 
+def calendar(rows: DataFrame, date_column: str = "trade_date") -> list[datetime.date]:
+    """The distinct dates of a table in ascending order: a few hundred a year, however many rows there are."""
+    return rows.selectExpr(f"sort_array(collect_set({quoted(date_column)}))").first()[0]
+
+
+def calendar_folds(rows: DataFrame, folds: int, date_column: str = "trade_date") -> DataFrame:
+    """The dated rows with a ``fold`` from 0. Folds follow each other in time and share the distinct dates evenly."""
+    if folds < 2:
+        raise ValueError(f"Chaining forward takes at least two folds, not {folds}.")
+    days, date = calendar(rows, date_column), quoted(date_column)
+    last_days = {folds * number // len(days): day for number, day in enumerate(days)}
+    cases = " ".join(f"WHEN {date} <= {literal(day)} THEN {fold}" for fold, day in last_days.items())
+    return add_columns(rows.where(f"{date} IS NOT NULL"), {"fold": f"CASE {cases} END" if days else "0"})
+
+
 def three_way_split(
     rows: DataFrame,
     order: Sequence[str],

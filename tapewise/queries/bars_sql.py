@@ -9,6 +9,11 @@ WHERE trade_date IS NOT NULL AND isfinite(open_price) AND isfinite(high_price) A
 QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY row_id DESC) = 1
 """
 
+QUOTE_TAPE = f"""
+SELECT DISTINCT symbol, loaded_at, row_id, trade_date, {PRICES} FROM daily_bars
+WHERE trade_date IS NOT NULL AND list_bool_and([coalesce(isfinite(x), false) FOR x IN [{PRICES}]])
+"""
+
 
 def decimal(text: str) -> str:
     """A finite decimal number, else null."""

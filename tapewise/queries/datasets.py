@@ -6,11 +6,12 @@ from tapewise.operators import preparation, profiling
 from tapewise.operators.cleaning import BAR_KEY
 from tapewise.operators.splits import IS_TRAIN
 from tapewise.plans import datasets, features
+from tapewise.plans.audit import audit_lookahead
 from tapewise.plans.features import BASIC_FEATURES
 from tapewise.queries import inputs
 from tapewise.session import work_folder
 from tapewise.sources.logs import read_log
-from tapewise.sources.tables import save_splits
+from tapewise.sources.tables import load_splits, save_splits
 
 
 def basic_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +78,14 @@ def top_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly every two basic features move together in each symbol's training rows."""
     return profiling.correlation_matrix(inputs.basic_rows(spark, data_dir).where(IS_TRAIN), BASIC_FEATURES)
+
+
+def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each symbol's recent share of up days strays from that of its training rows, read from buckets."""
+    return profiling.label_drift(load_splits(spark, inputs.bucketed_basic(spark, data_dir)))
+
+
+def lookahead_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of three training tables change when they are built from only what was known on a past date."""
+    bar_log, close_log = read_log(spark, data_dir, "daily_bars"), read_log(spark, data_dir, "context_closes")
+    return audit_lookahead(bar_log, close_log, work_folder(spark, "audit"))

@@ -213,3 +213,40 @@ SELECT symbol, a.feature AS feature_a, b.feature AS feature_b, count(*) AS row_c
        CASE WHEN least(stddev_pop(a.x), stddev_pop(b.x)) >= 1e-12 THEN corr(a.x, b.x) END AS correlation
 FROM cells a JOIN cells b USING (symbol, trade_date) WHERE a.feature < b.feature GROUP BY ALL HAVING count(*) >= 2
 """
+
+LABEL_DRIFT = f"""
+SELECT symbol, trade_date, split, label, {rolling("avg", "label", 60)} AS recent_up_share,
+       avg(label) FILTER (split = 'train') OVER (PARTITION BY symbol) AS train_up_share,
+       recent_up_share - train_up_share AS drift
+FROM ({BASIC_DATASET})
+"""
+
+
+def _changes_since_cutoff(name: str, dataset: str) -> str:
+    """Counts from comparing a dataset with the same statement over ``known_bars`` and ``known_closes``."""
+    numbers = "[UNPACK(COLUMNS(* EXCLUDE (symbol, trade_date, label, split))::DOUBLE)]"
+    full, known = (
+        f"(SELECT symbol, trade_date, label, {numbers} AS cells FROM ({table}) WHERE trade_date <= (FROM cutoff))"
+        for table in (dataset, dataset.replace("daily_bars", "known_bars").replace("context_closes", "known_closes"))
+    )
+    differs = "(x[1] IS NULL) <> (x[2] IS NULL) OR abs(x[1] - x[2]) > 1e-6 * greatest(1, abs(x[1]))"
+    return f"""
+SELECT '{name}' AS dataset, symbol, (FROM cutoff) AS cutoff_date, count(f.label + k.label) AS shared_rows,
+       count(*) - count(k.label) AS full_only_rows, count(*) - count(f.label) AS known_only_rows,
+       count(f.label + k.label) FILTER (list_bool_or([{differs} FOR x IN list_zip(f.cells, k.cells)]))
+         AS changed_feature_rows,
+       count(*) FILTER (f.label <> k.label) AS changed_label_rows
+FROM {full} f FULL JOIN {known} k USING (symbol, trade_date) GROUP BY symbol
+"""
+
+
+CHANGES_SINCE_CUTOFF = f"""
+WITH cutoff AS (
+  FROM (SELECT DISTINCT trade_date FROM ({CLEAN_BARS}))
+  QUALIFY row_number() OVER (ORDER BY trade_date) = 4 * count(*) OVER () // 5
+), known_bars AS (FROM daily_bars WHERE trade_date <= (FROM cutoff) AND loaded_at::DATE <= (FROM cutoff)),
+known_closes AS (FROM context_closes WHERE trade_date <= (FROM cutoff))
+{_changes_since_cutoff("basic", BASIC_DATASET)}
+UNION ALL {_changes_since_cutoff("technical", TECHNICAL_DATASET)}
+UNION ALL {_changes_since_cutoff("enhanced", ENHANCED_DATASET)}
+"""

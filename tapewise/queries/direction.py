@@ -6,7 +6,7 @@ from tapewise.models.regression import regress
 from tapewise.operators.cleaning import drop_incomplete
 from tapewise.operators.returns import forward_return
 from tapewise.operators.splits import IS_TRAIN, chronological_split
-from tapewise.plans import direction, features
+from tapewise.plans import direction, features, signals
 from tapewise.queries import inputs
 from tapewise.session import work_folder
 from tapewise.sources.logs import log_path
@@ -79,6 +79,12 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return direction.compare_models(spark, _basic(spark, data_dir), work_folder(spark, "comparison")).drop("train_rows")
 
 
+def bucketed_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``model_comparison`` on a table that is saved split by symbol, so that none of the four fits shuffles it."""
+    dataset = inputs.bucketed_basic(spark, data_dir)
+    return direction.compare_models(spark, dataset, work_folder(spark, "comparison")).drop("train_rows")
+
+
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether more inputs help: each symbol's logistic model on the day's return, the basic and the enhanced set."""
     dataset = load_splits(spark, _enhanced(spark, data_dir))
@@ -119,3 +125,14 @@ def return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = features.basic_table(inputs.bars(spark, data_dir))
     complete = drop_incomplete(rows.transform(forward_return()), rows.columns)
     return regress(chronological_split(complete), features.BASIC_FEATURES, "next_day_return_pct")
+
+
+def five_level_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A level from Sell to Strong Buy for the latest fifth of dates, from one softmax on all earlier ones."""
+    return signals.train_five_level_signal(inputs.bars(spark, data_dir), work_folder(spark, "five-levels"))
+
+
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, the value of following each symbol's held-out logistic calls and that of holding it."""
+    calls = _train(spark, _basic(spark, data_dir), "logistic_regression")
+    return signals.backtest_predictions(calls, inputs.bars(spark, data_dir), work_folder(spark, "backtest"))

@@ -1,17 +1,23 @@
-"""Returns, labels and technical indicators, each with one row per clean bar."""
+"""Returns, labels and technical indicators, each with one row per clean bar or per quote of the load log."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.functions.formula import Formula, together
 from tapewise.operators import context, indicators, returns, smoothing
-from tapewise.operators.cleaning import BAR_KEY, BAR_NUMBERS
+from tapewise.operators.cleaning import BAR_KEY, BAR_NUMBERS, TAPE_ORDER, quote_tape
+from tapewise.operators.long_series import LongSeries
 from tapewise.queries import inputs
+from tapewise.sources.logs import read_log
 
 
 def _derive(spark: SparkSession, data_dir: str, *formulas: Formula) -> DataFrame:
     return inputs.bars(spark, data_dir).transform(together(*formulas)).drop(*BAR_NUMBERS)
 
 
+def _tape(spark: SparkSession, data_dir: str) -> LongSeries:
+    return LongSeries.of(quote_tape(read_log(spark, data_dir, "daily_bars")).drop("trade_date"), TAPE_ORDER)
+
+
 def returns_and_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily return, and those of 1, 2, 3, 5 and 10 trading days before."""
     return _derive(spark, data_dir, returns.pct_change().then(returns.lags()))
@@ -97,3 +103,20 @@ def cumulative_volume_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def money_flow_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of 14 days' traded value that changed hands on rising days."""
     return _derive(spark, data_dir, returns.pct_change().then(indicators.money_flow_index())).drop("daily_return")
+
+
+def tape_smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RSI, MACD, ADX and ATR over every quote in order of delivery, with a busy symbol spread over many tasks."""
+    return _tape(spark, data_dir).with_recurrences(*smoothing.USUAL_RECURRENCES).rows.drop(*BAR_NUMBERS)
+
+
+def tape_rolling_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Averages, range position, bands and money flow over every quote in order of delivery, spread likewise."""
+    formula = together(
+        returns.ma_distance((20, 200)),
+        indicators.stochastic(),
+        indicators.bollinger(),
+        returns.pct_change().then(indicators.money_flow_index()),
+    )
+    shown = ("ma_20", "ma_200", "ma_ratio_20", "ma_ratio_200", "stoch_k", "stoch_d", "bb_high", "bb_low", "mfi")
+    return _tape(spark, data_dir).with_windows(formula).rows.select("symbol", *TAPE_ORDER, *shown)

@@ -1,6 +1,6 @@
 """The indicator queries in DuckDB's SQL. Recurrences are folds over each row's history."""
 
-from tapewise.queries.bars_sql import CLEAN_BARS
+from tapewise.queries.bars_sql import CLEAN_BARS, QUOTE_TAPE
 
 W = "(PARTITION BY symbol ORDER BY trade_date)"
 
@@ -172,3 +172,30 @@ FROM (SELECT *, {rolling("sum", "if(daily_return > 0, flow, 0)", 14)} AS inflow,
              {rolling("sum", "if(daily_return < 0, flow, 0)", 14)} AS outflow
       FROM (SELECT *, volume * (high_price + low_price + close_price) / 3 AS flow FROM ({SERIES})))
 """
+
+_QUOTES_AS_DAYS = f"""
+SELECT * REPLACE (row_number() OVER (PARTITION BY symbol ORDER BY loaded_at, row_id) AS trade_date) FROM ({QUOTE_TAPE})
+"""
+
+
+def _over_quotes(columns: str, *tables: str) -> str:
+    """Columns of the statements above, with each symbol's quotes in place of its days."""
+    joins = (f"JOIN ({table.replace(CLEAN_BARS, _QUOTES_AS_DAYS)}) USING (symbol, trade_date)" for table in tables)
+    return f"SELECT symbol, loaded_at, row_id, {columns} FROM ({_QUOTES_AS_DAYS}) {' '.join(joins)}"
+
+
+SMOOTHED_QUOTE_INDICATORS = _over_quotes(
+    "rsi_14, macd, macd_signal, macd_diff, adx, adx_pos, adx_neg, true_range, atr, atr_pct",
+    RELATIVE_STRENGTH_INDEX,
+    CONVERGENCE_DIVERGENCE,
+    DIRECTIONAL_INDEX,
+    AVERAGE_TRUE_RANGE,
+)
+
+ROLLING_QUOTE_INDICATORS = _over_quotes(
+    "ma_20, ma_200, ma_ratio_20, ma_ratio_200, stoch_k, stoch_d, bb_high, bb_low, mfi",
+    MOVING_AVERAGE_DISTANCE,
+    STOCHASTIC_OSCILLATOR,
+    BOLLINGER_BANDS,
+    MONEY_FLOW_INDEX,
+)

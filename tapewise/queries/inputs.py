@@ -8,9 +8,9 @@ from tapewise.operators.embedding import VocabularyEncoder
 from tapewise.operators.news import latest_articles
 from tapewise.plans.features import basic_dataset
 from tapewise.plans.news import embed_news
-from tapewise.session import work_folder
+from tapewise.session import task_count, work_folder
 from tapewise.sources.logs import log_path, read_log
-from tapewise.sources.tables import save_splits
+from tapewise.sources.tables import load_table, save_splits, save_table
 
 
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,14 @@ def saved(dataset: DataFrame) -> str:
     return path
 
 
+def bucketed_basic(spark: SparkSession, data_dir: str) -> str:
+    """Save the clean bars split by symbol, build the basic table from them without a shuffle, and return its path."""
+    output, buckets = work_folder(spark, "bucketed"), task_count(spark)
+    save_table(bars(spark, data_dir), f"{output}/bars", buckets=buckets)
+    save_splits(basic_dataset(load_table(spark, f"{output}/bars")), f"{output}/dataset", buckets=buckets)
+    return f"{output}/dataset"
+
+
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rows of the deployed models' prediction log."""
     return usable_predictions(read_log(spark, data_dir, "direction_scores"))

@@ -1,12 +1,17 @@
 """Collecting, embedding, splitting and summarising news."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.functions.labels import SENTIMENT_LABELS
 from tapewise.models.transformer import TransformerEncoder
 from tapewise.operators import embedding, news
+from tapewise.operators.asof import asof_join
+from tapewise.operators.cleaning import keep_last, quote_tape
 from tapewise.operators.returns import forward_return
 from tapewise.operators.splits import stratified_split
+from tapewise.plans.embedded_news import EmbeddedNews
 from tapewise.plans.news import (
     article_order,
     embed_news,
@@ -16,6 +21,7 @@ from tapewise.plans.news import (
     split_news,
     with_class_weights,
 )
+from tapewise.plans.news_signals import align_news_to_next_bar
 from tapewise.queries import inputs
 from tapewise.session import work_folder
 from tapewise.sources.logs import log_path, read_log
@@ -23,6 +29,7 @@ from tapewise.sources.news_feed import flatten_replies
 from tapewise.sources.tables import load_table, stage
 
 TOKEN_STATE_SIZE = 8
+QUOTE_LIFETIME = datetime.timedelta(days=7)
 
 
 def _label_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +48,13 @@ def news_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_news(replies, work_folder(spark, "news"), initial=stored)
 
 
+def news_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, what merging the raw replies does to the saved articles and their embeddings."""
+    table = EmbeddedNews(spark, work_folder(spark, "embedded-news"), inputs.encoder(spark, data_dir))
+    table.start_from(read_log(spark, data_dir, "news_articles"))
+    return table.refresh(read_log(spark, data_dir, "news_payloads"))
+
+
 def news_fetch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each fetch brought, how much of it was new, and the table's size afterwards."""
     return fetch_ledger(read_log(spark, data_dir, "news_articles"), read_log(spark, data_dir, "news_payloads"))
@@ -99,6 +113,21 @@ def news_price_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.align_news_to_prices(shares, inputs.bars(spark, data_dir).transform(forward_return()))
 
 
+def news_next_bar_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of all news since a symbol's previous bar, weekends included, beside the move that followed."""
+    articles, bars = inputs.articles(spark, data_dir), inputs.bars(spark, data_dir)
+    return align_news_to_next_bar(articles, bars, work_folder(spark, "next-bar"))
+
+
+def article_last_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetched article with the close that had last been delivered for its symbol, if within the past week."""
+    tape = quote_tape(read_log(spark, data_dir, "daily_bars"))
+    deliveries = keep_last(tape, ["symbol", "loaded_at"], ["trade_date", "row_id"])
+    quotes = deliveries.select("symbol", "loaded_at", "trade_date", "close_price")
+    articles = read_log(spark, data_dir, "news_articles").select("news_id", "symbol", "fetched_at")
+    return asof_join(articles, stage(quotes, "quotes"), "fetched_at", "loaded_at", tolerance=QUOTE_LIFETIME)
+
+
 def news_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each symbol has enough days with both labelled news and a price move to train on."""
     articles = labelled_articles(_label_table(spark, data_dir))

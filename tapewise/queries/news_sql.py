@@ -1,6 +1,6 @@
 """The news queries in DuckDB's SQL."""
 
-from tapewise.queries.bars_sql import decimal
+from tapewise.queries.bars_sql import QUOTE_TAPE, decimal
 from tapewise.queries.indicators_sql import DIRECTION_LABELS
 
 _MIX = {
@@ -150,6 +150,46 @@ FROM ({DAILY_LABEL_MIX}) m JOIN ({DIRECTION_LABELS}) d ON m.symbol = d.symbol AN
 WHERE movement_label IS NOT NULL
 """
 
+NEWS_PER_NEXT_BAR = f"""
+WITH articles AS (FROM ({_TRIMMED}) WHERE label IN {tuple(_MIX.values())}), bars AS ({DIRECTION_LABELS}), placed AS (
+  SELECT a.*, trade_date, next_day_return_pct, movement_label
+  FROM articles a JOIN bars b ON a.symbol = b.symbol AND trade_date >= time_published
+  QUALIFY trade_date = min(trade_date) OVER (PARTITION BY news_id)
+)
+SELECT symbol, trade_date, count(*) AS news_count, count(*) FILTER (time_published < trade_date) AS carried_count,
+       min(time_published) AS first_news_date,
+       {", ".join(f"avg((label = '{x}')::INT) AS pct_{name}" for name, x in _MIX.items())},
+       next_day_return_pct, movement_label
+FROM placed WHERE movement_label IS NOT NULL GROUP BY ALL
+"""
+
+LAST_QUOTE_PER_ARTICLE = f"""
+SELECT news_id, a.symbol, fetched_at, loaded_at, trade_date, close_price
+FROM news_articles a LEFT JOIN ({QUOTE_TAPE}) q
+  ON a.symbol = q.symbol AND loaded_at BETWEEN fetched_at - INTERVAL 7 DAY AND fetched_at
+QUALIFY row_number() OVER (PARTITION BY news_id ORDER BY loaded_at DESC, trade_date DESC, row_id DESC) = 1
+"""
+
+_MONTH = "coalesce(strftime(time_published, '%Y-%m'), 'undated') AS month"
+
+REFRESHED_MONTHS = f"""
+WITH merged AS MATERIALIZED (SELECT row_number() OVER () AS news_id, * FROM ({MERGED_NEWS})),
+a AS (FROM ({ARTICLES}) JOIN (SELECT news_id, combined_text FROM ({ARTICLE_EMBEDDINGS})) USING (news_id)), f AS (
+  SELECT {_MONTH}, merged.*, combined_text, sqrt({" + ".join(f"text_emb_{axis} ** 2" for axis in range(16))}) AS norm
+  FROM merged JOIN (SELECT * EXCLUDE (symbol, time_published)
+                    FROM ({ARTICLE_EMBEDDINGS.replace(ARTICLES, "FROM merged")})) USING (news_id)
+), after AS (
+  SELECT month, count(*) FILTER (origin = 'inserted') AS inserted_rows,
+         count(*) FILTER (origin = 'updated') AS updated_rows,
+         count(*) FILTER (f.combined_text IS DISTINCT FROM a.combined_text) AS encoded_rows, count(*) AS total_rows,
+         avg(f.ticker_sentiment_score) AS avg_ticker_sentiment_score, avg(norm) AS avg_embedding_norm
+  FROM f LEFT JOIN a ON {_SAME_ARTICLE} GROUP BY month
+)
+SELECT month, coalesce(kept, 0) AS stored_rows, coalesce(brought, 0) AS fetched_rows, after.* EXCLUDE (month)
+FROM after LEFT JOIN (SELECT {_MONTH}, count(*) AS kept FROM a GROUP BY 1) USING (month)
+LEFT JOIN (SELECT {_MONTH}, count(*) AS brought FROM ({FLAT_FEED}) GROUP BY 1) USING (month)
+"""
+
 DATE_COVERAGE = f"""
 SELECT symbol, count(news_id) AS news_rows, count(DISTINCT time_published) AS news_dates,
        count(DISTINCT trade_date) FILTER (label_up IS NOT NULL) AS price_dates,

@@ -9,7 +9,9 @@ from tapewise.plans.sentiment import fit_sentiment_logistic, split_embeddings
 from tapewise.queries import inputs
 from tapewise.session import work_folder
 from tapewise.sources.tables import save_table
+from tapewise.streaming.alerts import RegimeAlertStream
 from tapewise.streaming.bars import FeatureStream, IndicatorBoard, PriceFileStream, SignalStream
+from tapewise.streaming.day_close import DayCloseStream
 from tapewise.streaming.job import replay_log
 from tapewise.streaming.monitor import ModelMonitor
 from tapewise.streaming.news import DailySentimentStream, NewsStream, SentimentScoringStream
@@ -65,3 +67,15 @@ def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model's weekly confusion counts after the whole prediction log has arrived."""
     job = ModelMonitor(spark, work_folder(spark, "monitor"))
     return job.catch_up(replay_log(spark, data_dir, "direction_scores"))
+
+
+def stream_news_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's news figures as they were published three days after their day, and the rows that came later."""
+    job = DayCloseStream(spark, work_folder(spark, "day-close"))
+    return job.catch_up(replay_log(spark, data_dir, "news_articles"))
+
+
+def stream_regime_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All changes of regime and phase, and all silences of over a week, after all bars and corrections have arrived."""
+    job = RegimeAlertStream(spark, work_folder(spark, "alerts"))
+    return job.catch_up(replay_log(spark, data_dir, "daily_bars"))

@@ -4,7 +4,7 @@ from tapewise.queries import indicators_sql
 from tapewise.queries.bars_sql import PRICES
 from tapewise.queries.datasets_sql import basic_features
 from tapewise.queries.evaluation_sql import USABLE_SCORES
-from tapewise.queries.news_sql import RATED_ARTICLES
+from tapewise.queries.news_sql import DAILY_LABEL_MIX, RATED_ARTICLES
 
 LIVE_FEATURES = f"""
 SELECT * EXCLUDE ({PRICES}) FROM ({basic_features("next_return > 0.002")}) WHERE COLUMNS(* EXCLUDE (label)) IS NOT NULL
@@ -34,3 +34,29 @@ SELECT model, date_trunc('week', trade_date)::DATE AS week_start,
        avg((actual = predicted)::INT) AS accuracy, avg(predicted) AS predicted_positive_rate
 {USABLE_SCORES} GROUP BY ALL
 """
+
+_LABEL_COUNTS = ("bearish", "somewhat_bearish", "neutral", "somewhat_bullish", "bullish", "news_count")
+
+CLOSED_NEWS_DAYS = f"""
+WITH on_time AS (FROM news_articles WHERE fetched_at::DATE - time_published <= 3), closed AS (
+  SELECT symbol, time_published, count(*) FILTER (fetched_at::DATE - time_published > 3) AS late_rows
+  FROM news_articles WHERE (SELECT max(fetched_at)::DATE FROM news_articles) - time_published > 3 GROUP BY ALL
+)
+SELECT symbol, time_published, {", ".join(f"coalesce(mix.{name}, 0) AS {name}" for name in _LABEL_COUNTS)},
+       avg_ticker_sentiment_score, late_rows
+FROM closed LEFT JOIN ({DAILY_LABEL_MIX.replace("news_articles", "on_time")}) mix USING (symbol, time_published)
+LEFT JOIN ({SYMBOL_DAILY_SENTIMENT.replace("news_articles", "on_time")}) USING (symbol, time_published)
+"""
+
+REGIME_ALERTS = f"""
+WITH series AS ({indicators_sql.SERIES})
+SELECT symbol, trade_date, 'vol_regime' AS alert, lag(vol_regime) OVER {indicators_sql.W} AS old_value,
+       vol_regime AS new_value
+FROM ({indicators_sql.VOLATILITY_REGIMES}) WHERE vol_regime IS NOT NULL QUALIFY old_value <> new_value
+UNION ALL
+SELECT symbol, trade_date, 'market_phase', lag(market_phase) OVER {indicators_sql.W} AS old_value, market_phase
+FROM ({indicators_sql.MARKET_PHASES}) QUALIFY old_value <> market_phase AND row_number() OVER {indicators_sql.W} > 200
+UNION ALL
+SELECT symbol, trade_date, 'silent', NULL, NULL FROM series
+QUALIFY coalesce(lead(trade_date) OVER {indicators_sql.W}, max(trade_date) OVER ()) - trade_date > 7
+"""

@@ -42,6 +42,8 @@ PAIRS = [
     (indicators.bollinger_bands, indicators_sql.BOLLINGER_BANDS),
     (indicators.cumulative_volume_trends, indicators_sql.VOLUME_TRENDS),
     (indicators.money_flow_index, indicators_sql.MONEY_FLOW_INDEX),
+    (indicators.tape_smoothed_indicators, indicators_sql.SMOOTHED_QUOTE_INDICATORS),
+    (indicators.tape_rolling_indicators, indicators_sql.ROLLING_QUOTE_INDICATORS),
     (datasets.basic_dataset_build, datasets_sql.BASIC_DATASET),
     (datasets.technical_dataset_build, datasets_sql.TECHNICAL_DATASET),
     (datasets.enhanced_dataset_build, datasets_sql.ENHANCED_DATASET),
@@ -54,6 +56,8 @@ PAIRS = [
     (datasets.return_histogram, datasets_sql.RETURN_HISTOGRAM),
     (datasets.top_correlated_features, datasets_sql.TOP_CORRELATED_FEATURES),
     (datasets.feature_correlation_matrix, datasets_sql.FEATURE_CORRELATIONS),
+    (datasets.label_drift, datasets_sql.LABEL_DRIFT),
+    (datasets.lookahead_audit, datasets_sql.CHANGES_SINCE_CUTOFF),
     (direction.majority_baseline, direction_sql.MAJORITY_BASELINE_METRICS),
     (evaluation.binary_metrics, evaluation_sql.BINARY_METRICS),
     (evaluation.binary_confusion, evaluation_sql.BINARY_CONFUSION),
@@ -85,12 +89,17 @@ PAIRS = [
     (news.daily_label_mix, news_sql.DAILY_LABEL_MIX),
     (news.news_price_alignment, news_sql.NEWS_PRICE_ALIGNMENT),
     (news.news_date_coverage, news_sql.DATE_COVERAGE),
+    (news.news_incremental_refresh, news_sql.REFRESHED_MONTHS),
+    (news.news_next_bar_alignment, news_sql.NEWS_PER_NEXT_BAR),
+    (news.article_last_quote, news_sql.LAST_QUOTE_PER_ARTICLE),
     (streams.stream_price_files, bars_sql.LANDED_BARS_BY_FILE),
     (streams.stream_basic_features, streams_sql.LIVE_FEATURES),
     (streams.stream_latest_indicators, streams_sql.INDICATOR_BOARD),
     (streams.stream_news_upsert, news_sql.NEWEST_FETCHED),
     (streams.stream_daily_sentiment, streams_sql.SYMBOL_DAILY_SENTIMENT),
     (streams.stream_model_monitor, streams_sql.WEEKLY_CONFUSION),
+    (streams.stream_news_day_close, streams_sql.CLOSED_NEWS_DAYS),
+    (streams.stream_regime_alerts, streams_sql.REGIME_ALERTS),
 ]
 
 
