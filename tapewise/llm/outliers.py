@@ -6,6 +6,9 @@ the standard that it is measured by. Documents far from that core by Mahalanobis
 
 Many starts are tried on a sample of each group. Concentration steps then refine the best one on all documents. A
 step is a Spark aggregation of moments by narrow bands of distance, so no task sees a group's rows together.
+
+A few documents say little about their group, so its estimate is blended with its language's, and that with the
+corpus's, by a weight that grows smoothly with their number.
 """
 
 import math
@@ -22,21 +25,19 @@ from tapewise.llm.sampling import bounded_sample
 from tapewise.operators.ordering import join_group_values
 from tapewise.sources.tables import stage
 
-# Each statistic, transformed to be roughly normal in prose, and the least spread that it is assumed to have. Without
-# that floor one stray symbol would be infinitely far from a group that has none.
+# Each statistic, transformed to be roughly normal in prose, and the variance that the chance in its counts gives it.
 STATISTICS = {
-    "length": ("ln(n_words)", 0.5),
-    "word_length": ("ln(word_chars / n_words)", 0.05),
-    "line_length": ("ln(n_words / (n_line_breaks + 1))", 0.75),
-    "symbols": ("sqrt(n_symbols / word_chars)", 0.025),
-    "punctuation": ("sqrt(n_punctuation / word_chars)", 0.025),
-    "upper_case": ("sqrt(n_upper / word_chars)", 0.04),
-    "digits": ("sqrt(n_digits / word_chars)", 0.06),
-    "duplicate_lines": ("sqrt(n_dup_lines / (n_line_breaks + 1))", 0.12),
-    "repetition": ("sqrt(n_repeat_words / n_words)", 0.12),
+    "length": ("ln(n_words)", "1 / n_words"),
+    "word_length": ("ln(word_chars / n_words)", "1 / word_chars"),
+    "line_length": ("ln(n_words / (n_line_breaks + 1))", "1 / (n_line_breaks + 1)"),
+    "symbols": ("sqrt(n_symbols / word_chars)", "1 / (4 * word_chars)"),
+    "punctuation": ("sqrt(n_punctuation / word_chars)", "1 / (4 * word_chars)"),
+    "upper_case": ("sqrt(n_upper / word_chars)", "1 / (4 * word_chars)"),
+    "digits": ("sqrt(n_digits / word_chars)", "1 / (4 * word_chars)"),
+    "duplicate_lines": ("sqrt(n_dup_lines / (n_line_breaks + 1))", "1 / (4 * (n_line_breaks + 1))"),
+    "repetition": ("sqrt(n_repeat_words / n_words)", "1 / (4 * n_words)"),
 }
 DIMENSION = len(STATISTICS)
-FLOOR = np.diag([spread**2 for _, spread in STATISTICS.values()])
 TRIANGLE = np.tril_indices(DIMENSION)
 
 PROFILE = "peers string, centre array<double>, whitening array<double>, log_det double, moving boolean"
@@ -65,26 +66,40 @@ class QualityRules:
     """A text fails the base rules with under ``min_words`` words, or with over ``max_repeat_percent`` of them repeated.
 
     Otherwise it is rejected if a normal vector would lie as far from its peers with a chance under ``rarity``.
-    ``support`` is the share of the peers that forms the core. Peers are the documents of the same language and
-    source; with fewer than ``min_peers`` of those, the language's; and failing that, all. ``starts`` candidate cores
-    are tried on ``start_rows`` documents of each group before at most ``max_steps`` steps on all of them.
+    Peers are the documents of the same language and source, and ``support`` is the share of them that forms the core.
+    With ``trusted_peers`` of them their own estimate weighs as much as the wider one. ``starts`` candidate cores are
+    tried on ``start_rows`` documents of each group before the steps on all of them.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     rarity: float = 1e-6
     support: float = 2 / 3
-    min_peers: int = 100
+    trusted_peers: float = 30
     starts: int = 30
     start_rows: int = 1500
-    max_steps: int = 20
 
     def __post_init__(self):
-        if not (0.5 <= self.support <= 1 and 0 < self.rarity < 1 and self.min_words >= 1 and self.min_peers >= 2):
-            raise ValueError("Support lies from 0.5 to 1 and rarity between 0 and 1. Texts need words and peers.")
+        if not (0.5 <= self.support <= 1 and 0 < self.rarity < 1 and self.min_words >= 1):
+            raise ValueError("Support lies from 0.5 to 1 and rarity between 0 and 1, and texts need words.")
+
 
+def variance_floor(vectors: DataFrame) -> np.ndarray:
+    """The diagonal matrix that is added to every covariance, measured on all ``vectors`` and their counts.
 
-def tightest_core(points: np.ndarray, size: int, starts: int) -> tuple[np.ndarray, np.ndarray]:
+    A core can have no spread at all: when it consists of copies, or in a statistic that is zero in most texts. One
+    stray digit would then be infinitely far away. The floor is the noise of a typical text's counts, and as far as a
+    statistic is zero, what puts a typical other value two deviations out.
+    """
+    typical = "nvl(exp(avg(ln({}))), 0)".format
+    floors = (
+        f"{typical(noise)} + nvl(avg(int({name} = 0)), 1) * {typical(f'{name} * {name} / 4')}"
+        for name, (_, noise) in STATISTICS.items()
+    )
+    return np.diag(vectors.selectExpr(*floors).first())
+
+
+def tightest_core(points: np.ndarray, floor: np.ndarray, size: int, starts: int) -> tuple[np.ndarray, np.ndarray]:
     """Mean and covariance of the ``size`` points with the smallest determinant that FAST-MCD finds."""
     random = np.random.default_rng(0)
 
@@ -93,29 +108,36 @@ def tightest_core(points: np.ndarray, size: int, starts: int) -> tuple[np.ndarra
         return centre, (rows - centre).T @ (rows - centre) / len(rows)
 
     def log_det(core: tuple[np.ndarray, np.ndarray]) -> float:
-        return np.linalg.slogdet(core[1] + FLOOR)[1]
+        return np.linalg.slogdet(core[1] + floor)[1]
 
     def concentrate(core: tuple[np.ndarray, np.ndarray], steps: int) -> tuple[np.ndarray, np.ndarray]:
         for _ in range(steps):
             deviations = points - core[0]
-            distances = (deviations @ np.linalg.inv(core[1] + FLOOR) * deviations).sum(axis=1)
+            distances = (deviations @ np.linalg.inv(core[1] + floor) * deviations).sum(axis=1)
             previous, core = core, moments(points[np.sort(np.argpartition(distances, size - 1)[:size])])
             if np.array_equal(previous[0], core[0]):
                 break
         return core
 
     seeds = [moments(points[random.integers(len(points), size=DIMENSION + 1)]) for _ in range(starts)]
-    promising = sorted((concentrate(seed, 2) for seed in [(np.median(points, axis=0), FLOOR), *seeds]), key=log_det)
+    promising = sorted((concentrate(seed, 2) for seed in [(np.median(points, axis=0), floor), *seeds]), key=log_det)
     return min((concentrate(core, 100) for core in promising[:3]), key=log_det)
 
 
 def _profile(rows: pa.Table, centre: np.ndarray, covariance: np.ndarray, previous: float = math.inf) -> pa.Table:
-    root = np.linalg.cholesky(covariance + FLOOR)
+    root = np.linalg.cholesky(covariance)
     log_det = 2 * np.log(root.diagonal()).sum()
     values = [rows["peers"][0].as_py(), centre, np.linalg.inv(root)[TRIANGLE], log_det, previous - log_det > TOLERANCE]
     return pa.table([[value] for value in values], ["peers", "centre", "whitening", "log_det", "moving"])
 
 
+def covariance_of(whitening: list[float]) -> np.ndarray:
+    """The covariance behind a profile."""
+    inverse_root = np.zeros((DIMENSION, DIMENSION))
+    inverse_root[TRIANGLE] = whitening
+    return np.linalg.inv(inverse_root.T @ inverse_root)
+
+
 def _with_distance(vectors: DataFrame, profiles: DataFrame) -> DataFrame:
     """Join each vector with its peers' profile and add its ``squared_distance``."""
     terms = [[] for _ in STATISTICS]
@@ -125,7 +147,7 @@ def _with_distance(vectors: DataFrame, profiles: DataFrame) -> DataFrame:
     return join_group_values(vectors, profiles, ["peers"]).selectExpr("*", f"{squared} AS squared_distance")
 
 
-def _refit(measured: DataFrame, share: float, widen: float = 1.0) -> DataFrame:
+def _refit(measured: DataFrame, floor: np.ndarray, share: float, widen: float = 1.0) -> DataFrame:
     """The profile of the nearest ``share`` of each group. The band on the border counts in proportion."""
     names = list(STATISTICS)
     products = [*names, *(f"{names[row]} * {names[column]}" for row, column in zip(*TRIANGLE))]
@@ -141,33 +163,48 @@ def _refit(measured: DataFrame, share: float, widen: float = 1.0) -> DataFrame:
         means = weights @ np.stack(bands["sums"].to_numpy()) / wanted
         centre, second = means[:DIMENSION], np.zeros((DIMENSION, DIMENSION))
         second[TRIANGLE] = second.T[TRIANGLE] = means[DIMENSION:]
-        return _profile(bands, centre, widen * (second - np.outer(centre, centre)), bands["log_det"][0].as_py())
+        return _profile(bands, centre, widen * (second - np.outer(centre, centre)) + floor, bands["log_det"][0].as_py())
 
     return moments.groupBy("peers").applyInArrow(fit, PROFILE)
 
 
-def robust_profiles(vectors: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def robust_profiles(vectors: DataFrame, floor: np.ndarray, rules: QualityRules = QualityRules()) -> DataFrame:
     """The reweighted minimum-covariance-determinant estimate for each value of ``peers``.
 
     ``vectors`` has a ``doc_id`` and the columns of ``STATISTICS``. A profile holds the ``centre`` and, as
-    ``whitening``, the lower triangle of the inverse Cholesky factor of the covariance.
+    ``whitening``, the lower triangle of the inverse Cholesky factor of the covariance with its ``floor``. Steps go on
+    until no determinant falls, which must happen because the floor bounds them from below.
     """
 
     def start(sample: pa.Table) -> pa.Table:
         points = np.column_stack(sample.sort_by("draw").select(list(STATISTICS)).columns)
-        return _profile(sample, *tightest_core(points, math.ceil(rules.support * len(points)), rules.starts))
+        centre, covariance = tightest_core(points, floor, math.ceil(rules.support * len(points)), rules.starts)
+        return _profile(sample, centre, covariance + floor)
 
     sample = bounded_sample(vectors, ["peers"], f"doc_id, {', '.join(STATISTICS)}", rules.start_rows)
     starts = sample.select("peers", "draw", *STATISTICS).groupBy("peers").applyInArrow(start, PROFILE)
     profiles = stage(starts, "profiles")
-    for _ in range(rules.max_steps):
-        moved = _refit(_with_distance(vectors, profiles.where("moving")), rules.support)
+    while profiles.where("moving").count():
+        moved = _refit(_with_distance(vectors, profiles.where("moving")), floor, rules.support)
         profiles = stage(moved.union(profiles.where("NOT moving")), "profiles")
-        if not profiles.where("moving").count():
-            break
     reach = consistency_factor(rules.support) * chi_square_quantile(0.975, DIMENSION)
     plausible = _with_distance(vectors, profiles).where(f"squared_distance <= {literal(reach)}")
-    return stage(_refit(plausible, 1.0, consistency_factor(0.975)).drop("moving"), "profiles")
+    return stage(_refit(plausible, floor, 1.0, consistency_factor(0.975)).drop("moving"), "profiles")
+
+
+def _blended(circles: DataFrame, rules: QualityRules) -> DataFrame:
+    """One profile per ``own`` group, from the profiles and sizes of its circles in order of ``level``, widest first."""
+
+    def blend(levels: pa.Table) -> pa.Table:
+        widest, *narrower = levels.sort_by("level").to_pylist()
+        centre, covariance = np.array(widest["centre"]), covariance_of(widest["whitening"])
+        for level in narrower:
+            weight = level["size"] ** 2 / (level["size"] ** 2 + rules.trusted_peers**2)
+            centre += weight * (level["centre"] - centre)
+            covariance += weight * (covariance_of(level["whitening"]) - covariance)
+        return _profile(pa.table({"peers": levels["own"]}), centre, covariance)
+
+    return circles.groupBy("own").applyInArrow(blend, PROFILE)
 
 
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -179,7 +216,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     Null and empty texts have no words and fail the base rules. Such failures are never kept, have no distance and
     shape no profile. A null language or source is a value like any other, and repeated rows count as often as they
-    occur. In a corpus too small for any profile only the base rules apply. An empty table gives an empty one.
+    occur. Rows that tie at the border of a core share its last places equally. An empty table gives an empty one.
     """
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     counted = docs.select("doc_id", "lang", "source", text_counts()).selectExpr("*", f"{failed} AS base_failed")
@@ -188,22 +225,17 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     vectors = counted.where("NOT base_failed").selectExpr("*", *transformed)
 
     own, language = (f"to_json(struct({by}), map('ignoreNullFields', 'false'))" for by in ("lang, source", "lang"))
-    groups = summarize(vectors, ["lang", "source"], {"own_size": "count(1)"})
-    groups = join_group_values(groups, summarize(groups, ["lang"], {"language_size": "sum(own_size)"}), ["lang"])
-    groups = join_group_values(groups, vectors.selectExpr("count(1) AS corpus_size"), [])
-    judge = f"""CASE WHEN own_size >= {rules.min_peers} THEN {own} WHEN language_size >= {rules.min_peers}
-        THEN {language} WHEN corpus_size >= {rules.min_peers} THEN '{{}}' END"""
-    groups = stage(groups.selectExpr("lang", "source", f"{judge} AS peers"), "peer-groups")
-    # A wider profile is fitted only if some group falls back on it, and then on every document within it.
-    circles = groups.selectExpr("lang", "source", f"explode(array({own}, {language}, '{{}}')) AS peers")
-    members = join_group_values(vectors, circles.join(groups.select("peers"), "peers", "left_semi"), ["lang", "source"])
-    profiles = robust_profiles(stage(members.select("peers", "doc_id", *STATISTICS), "statistic-vectors"), rules)
-
-    placed = join_group_values(vectors, groups, ["lang", "source"])
+    in_circles = f"posexplode(array('{{}}', {language}, {own})) AS (level, peers)"
+    members = stage(vectors.selectExpr("doc_id", *STATISTICS, in_circles).drop("level"), "statistic-vectors")
+    estimates = robust_profiles(members, variance_floor(vectors), rules)
+    sized = estimates.join(summarize(members, ["peers"], {"size": "count(1)"}), "peers")
+    circles = vectors.select("lang", "source").distinct().selectExpr(f"{own} AS own", in_circles)
+    profiles = stage(_blended(join_group_values(circles, sized, ["peers"]), rules), "profiles")
+
     limit = literal(chi_square_quantile(1 - rules.rarity, DIMENSION))
     shown = ["doc_id", *COUNTS, "base_failed"]
-    judged = _with_distance(placed, profiles).selectExpr(
+    judged = _with_distance(vectors.selectExpr("*", f"{own} AS peers"), profiles).selectExpr(
         *shown, "peers", "sqrt(squared_distance) AS distance", f"squared_distance <= {limit} AS kept"
     )
-    unjudged = counted if profiles.isEmpty() else counted.where("base_failed")
-    return judged.unionByName(unjudged.selectExpr(*shown, "NOT base_failed AS kept"), allowMissingColumns=True)
+    failures = counted.where("base_failed").selectExpr(*shown, "false AS kept")
+    return judged.unionByName(failures, allowMissingColumns=True)

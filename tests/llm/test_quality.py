@@ -1,15 +1,26 @@
 """Quality rules against plain counting and an exhaustive search, and the classifier by held-out accuracy."""
 
+import math
 import re
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tapewise.llm import queries
 from tapewise.llm.cotraining import CoTraining, score_quality
-from tapewise.llm.outliers import FLOOR, STATISTICS, QualityRules, apply_quality_rules, robust_profiles, tightest_core
+from tapewise.llm.outliers import (
+    STATISTICS,
+    QualityRules,
+    apply_quality_rules,
+    chi_square_quantile,
+    consistency_factor,
+    covariance_of,
+    robust_profiles,
+    tightest_core,
+)
 from tests.helpers import frame
 from tests.llm.corpus import (
     after,
@@ -24,6 +35,7 @@ from tests.llm.corpus import (
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 LABELS = "doc_id long, quality int"
+FLOOR = np.diag(np.linspace(0.001, 0.5, len(STATISTICS)))
 
 
 def spoiled(seed, words=80):
@@ -70,17 +82,71 @@ def test_counts_of_odd_texts(outcome):
 def test_documents_are_judged_by_their_own_peers(outcome):
     rows = {row["doc_id"]: row for row in outcome if not row["base_failed"]}
     assert {key for key, row in rows.items() if not row["kept"]} - set(range(len(ODD))) == {*range(300, 340), 600, 900}
-    assert [rows[key]["peers"] for key in (100, 700, 8)] == ['{"lang":"aa","source":"web"}', '{"lang":"bb"}', "{}"]
+    assert [rows[key]["peers"] for key in (100, 700, 8)] == [
+        '{"lang":"aa","source":"web"}', '{"lang":"bb","source":"site7"}', '{"lang":null,"source":null}',
+    ]
+
+
+def plain_distances(rows):
+    """Each row's squared distance, with all rows of a group in one array."""
+    words, chars, lines = rows.n_words, rows.word_chars, rows.n_line_breaks + 1
+    counts = rows[["n_symbols", "n_punctuation", "n_upper", "n_digits", "n_dup_lines", "n_repeat_words"]].to_numpy()
+    wholes = np.column_stack([chars, chars, chars, chars, lines, words])
+    points = np.column_stack([np.log([words, chars / words, words / lines]).T, np.sqrt(counts / wholes)])
+    noise = np.exp(-np.log(np.column_stack([words, chars, lines, 4 * wholes])).mean(axis=0))
+    typical = np.exp(np.ma.log(points**2).mean(axis=0)).filled(0)
+    floor = np.diag(noise + (points == 0).mean(axis=0) * typical / 4)
+
+    def squared(members, centre, covariance):
+        return ((members - centre) @ np.linalg.inv(covariance + floor) * (members - centre)).sum(axis=1)
+
+    def estimate(members):
+        core = tightest_core(members, floor, math.ceil(2 * len(members) / 3), 30)
+        kept = members[squared(members, *core) <= consistency_factor(2 / 3) * chi_square_quantile(0.975, 9)]
+        return np.vstack([kept.mean(axis=0), consistency_factor(0.975) * np.cov(kept.T, bias=True)])
+
+    distances = np.zeros(len(rows))
+    for (lang, _), own in rows.groupby(["lang", "source"]).indices.items():
+        profile = estimate(points)
+        for members in (points[rows.lang == lang], points[own]):
+            profile += (estimate(members) - profile) / (1 + (30 / len(members)) ** 2)
+        distances[own] = squared(points[own], profile[0], profile[1:])
+    return distances
+
+
+@after(judged)
+def test_distances_and_verdicts_equal_a_plain_computation(outcome):
+    groups = {key: {"lang": str(lang), "source": str(source)} for key, _, lang, source in ROWS}
+    rows = pd.DataFrame(row | groups[row["doc_id"]] for row in outcome if not row["base_failed"])
+    expected = plain_distances(rows)
+    np.testing.assert_allclose(rows.distance, np.sqrt(expected), rtol=0.01)
+    assert rows.kept.tolist() == (expected <= chi_square_quantile(1 - 1e-6, 9)).tolist()
+
+
+def rejected_among(size, outliers):
+    rows = [(seed, spoiled(seed) if seed < outliers else prose(seed, 60 + seed)) for seed in range(size)]
+    return lambda spark: {row.doc_id for row in apply_quality_rules(documents(spark, rows)).collect() if not row.kept}
+
 
+@after(lambda spark: [rejected_among(size, 10)(spark) for size in (99, 100)])
+def test_one_more_document_changes_no_verdict(outcome):
+    assert outcome == [set(range(10))] * 2
 
-def judged_without_peers(spark):
-    return [apply_quality_rules(documents(spark, rows)).collect() for rows in ([], [(1, spoiled(1)), (2, "")])]
 
+@after(rejected_among(7, 2))
+def test_a_handful_of_documents_is_judged_too(outcome):
+    assert outcome == {0, 1}
 
-@after(judged_without_peers)
-def test_tiny_and_empty_tables_get_only_the_base_rules(outcome):
-    assert outcome[0] == []
-    assert sorted((row.doc_id, row.kept, row.distance) for row in outcome[1]) == [(1, True, None), (2, False, None)]
+
+def judged_copies(spark):
+    tables = [], [*[(1, spoiled(1))] * 10, (2, "")]
+    return [apply_quality_rules(documents(spark, rows)).collect() for rows in tables]
+
+
+@after(judged_copies)
+def test_no_rows_and_copies_that_all_tie_at_the_border_of_the_core(outcome):
+    verdicts = sorted((row.doc_id, row.kept, row.distance) for row in outcome[1])
+    assert outcome[0] == [] and verdicts == [*[(1, True, pytest.approx(0, abs=1e-9))] * 10, (2, False, None)]
 
 
 def test_the_core_has_the_smallest_determinant_of_all_subsets():
@@ -88,7 +154,7 @@ def test_the_core_has_the_smallest_determinant_of_all_subsets():
     points[:4] += 5 * FLOOR.diagonal() ** 0.5
     subsets = [points[list(rows)] for rows in combinations(range(14), 10)]
     best = min(subsets, key=lambda rows: np.linalg.det(np.cov(rows.T, bias=True) + FLOOR))
-    np.testing.assert_allclose(tightest_core(points, 10, 30)[0], best.mean(axis=0))
+    np.testing.assert_allclose(tightest_core(points, FLOOR, 10, 30)[0], best.mean(axis=0))
 
 
 def profile_of_a_spoiled_normal_group(spark):
@@ -96,15 +162,13 @@ def profile_of_a_spoiled_normal_group(spark):
     points[:1600] += 12
     schema = ", ".join(["peers string", "doc_id long", *(f"{name} double" for name in STATISTICS)])
     vectors = frame(spark, [("all", number, *point) for number, point in enumerate(points.tolist())], schema)
-    return robust_profiles(vectors, QualityRules(start_rows=60)).first()
+    return robust_profiles(vectors, FLOOR, QualityRules(start_rows=60)).first()
 
 
 @after(profile_of_a_spoiled_normal_group)
 def test_steps_on_all_rows_refine_a_small_start(outcome):
-    whitening = np.zeros(FLOOR.shape)
-    whitening[np.tril_indices(len(FLOOR))] = outcome.whitening
     np.testing.assert_allclose(outcome.centre, 0, atol=0.15)
-    np.testing.assert_allclose(np.linalg.inv(whitening.T @ whitening) - FLOOR, 9 * np.eye(len(FLOOR)), atol=0.8)
+    np.testing.assert_allclose(covariance_of(outcome.whitening) - FLOOR, 9 * np.eye(len(FLOOR)), atol=0.8)
 
 
 @after(lambda spark: records(queries.quality_outliers(spark, sample_folder())))
@@ -131,6 +195,13 @@ def test_held_out_accuracy_of_the_classifier(outcome):
     assert np.mean([kept[label["doc_id"]] for label in held_out if not label["quality"]]) < 0.2
 
 
+@after(lambda spark: records(queries.quality_scores(spark, sample_folder())))
+def test_the_query_scores_every_document_in_line_with_its_labels(outcome):
+    kept = {row["doc_id"]: row["kept"] for row in outcome}
+    assert sorted(row["doc_id"] for row in outcome) == sorted(row["doc_id"] for row in sample_rows("documents"))
+    assert np.mean([kept[label["doc_id"]] == label["quality"] for label in sample_rows("labels")]) > 0.95
+
+
 def scored_with_and_without_rounds(spark):
     """Only the source tells what the unlabelled words are worth, and only those words what the last two rows are."""
     vocabularies = {(0, 0): "bad junk", (1, 0): "top text", (0, 1): "ill spam", (1, 1): "apt gold"}
