@@ -4,6 +4,9 @@ A hash rotates a vector pseudo-randomly, by three rounds of sign flips and fast
 signed axis nearest to it. A table's bucket joins several such hashes, more of them for more vectors, and a vector
 also probes the buckets that it missed most narrowly. Vectors that share a bucket are compared in double precision.
 
+Embeddings often share a direction, which would put most of them into the same few buckets. Whether to subtract their
+mean first, and how many hashes and tables to use, is therefore decided by collisions measured on a sample.
+
 Links are counted and never listed. Equal vectors are hashed once. In a crowded neighbourhood, vectors within half
 the threshold's angle of one centre form a *clique*: the triangle inequality links them all without a comparison.
 """
@@ -11,18 +14,20 @@ the threshold's angle of one centre form a *clique*: the triangle inequality lin
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, count, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tapewise.functions.sql import literal, summarize
-from tapewise.llm.arrays import owners_of, pair_hashes, ranges, scramble
+from tapewise.functions.sql import literal, no_rows, summarize
+from tapewise.llm.arrays import pair_hashes, scramble
 from tapewise.llm.components import LINKS, connected_components, union_find, with_component
 from tapewise.llm.neighbourhoods import TILE, neighbourhoods, overlaps, tiles
-from tapewise.operators.ordering import join_group_values
+from tapewise.llm.sampling import bounded_sample
+from tapewise.operators.ordering import join_group_values, stack
 from tapewise.session import task_count
 from tapewise.sources.tables import stage
 
@@ -31,13 +36,24 @@ ROTATION_ROUNDS = 3
 # Hadamard rotations of fewer dimensions are far from random, so shorter vectors are padded with zeros.
 MIN_DIMENSION = 32
 
-# A table has at least this many buckets per vector, which keeps chance meetings rare at any size.
-BUCKETS_PER_VECTOR = 32
+# The most hashes that a table joins, and how many groups of the sample have their recall estimated apart.
+MAX_HASHES = 16
+STRATA = 4
 
-# Simulated pairs at the threshold from which the number of tables is derived, and values hashed at a time.
+# Bounds on the simulated pairs at the threshold, on the values of those or of a sample, and on values hashed at a time.
 TRIAL_PAIRS = 4096
+SAMPLE_VALUES = 2**21
 SLICE_VALUES = 2**16
 
+HASHED = "id long, buckets array<long>"
+
+
+class Hashing(NamedTuple):
+    """What to subtract from unit vectors, and the random ``signs`` by table, hash, round and padded dimension."""
+
+    centre: np.ndarray
+    signs: np.ndarray
+
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The unnormalised Walsh-Hadamard transform of each column, whose length must be a power of two."""
@@ -79,8 +95,9 @@ class CrossPolytope:
     """Vectors are linked from a cosine of ``threshold`` up.
 
     Each visits ``probes`` buckets per table. There are enough tables that a pair right at the threshold is
-    overlooked with a chance of about ``miss_rate``, and a closer one far more rarely. ``chunk_vectors`` is how many
-    vectors a task compares at once, and does not change the result.
+    overlooked with a chance of about ``miss_rate``, and a closer one far more rarely. Tables are planned on at most
+    ``sample_vectors`` vectors of each padded length, and hold all. ``chunk_vectors`` is how many vectors a task
+    compares at once, and does not change the result.
     """
 
     threshold: float = 0.95
@@ -88,49 +105,93 @@ class CrossPolytope:
     miss_rate: float = 1e-4
     chunk_vectors: int = 512
     seed: int = 0
+    sample_vectors: int = 1024
 
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.miss_rate < 1 and self.probes >= 1):
             raise ValueError("The threshold and the miss rate lie between 0 and 1, and there is at least one probe.")
 
-    def rotations(self, vectors: int, dimension: int) -> np.ndarray:
-        """Random signs by table, hash, round and padded dimension, for an index of so many vectors."""
-        random = np.random.default_rng(self.seed)
-        padded = max(1 << (dimension - 1).bit_length(), MIN_DIMENSION)
-        shape = (math.ceil(math.log(BUCKETS_PER_VECTOR * max(vectors, 1), 2 * padded)), ROTATION_ROUNDS, padded)
-        first, aside = random.standard_normal((2, padded, TRIAL_PAIRS), np.float32)
-        first /= np.linalg.norm(first, axis=0)
+    def _tables(self, first: np.ndarray, second: np.ndarray, signs: np.ndarray) -> int:
+        """How many tables like this one these pairs of columns need. Those near the centre are the hardest to find."""
+        ours, theirs = table_buckets(first, signs, self.probes), table_buckets(second, signs, self.probes)
+        meets = (ours[:, None] == theirs).any(axis=(0, 1))[np.argsort(np.linalg.norm(first, axis=0))]
+        misses = np.array([1 - (part.sum() + 1) / (len(part) + 2) for part in np.array_split(meets, STRATA)])
+        return next(tables for tables in count(1) if (misses**tables).mean() <= self.miss_rate)
+
+    def _chance_meetings(self, columns: np.ndarray, unlinked: np.ndarray, signs: np.ndarray) -> np.ndarray:
+        """The share of all pairs that are ``unlinked`` and yet agree in one given hash, in two, and so on."""
+        agreements = np.zeros(unlinked.shape, np.uint8)
+        for (names,) in (table_buckets(columns, flips[None], 1) for flips in signs):
+            agreements += names[:, None] == names
+        shares = np.bincount(agreements[unlinked], minlength=len(signs) + 1) / unlinked.size
+        agreed, drawn = np.ogrid[: len(signs) + 1, : len(signs)]
+        return shares @ np.cumprod((agreed - drawn) / (len(signs) - drawn), axis=1)
+
+    def plan(self, sample: np.ndarray, vectors: int) -> Hashing:
+        """The cheapest tables that keep the miss rate, for so many vectors like the padded rows of ``sample``."""
+        random, units = np.random.default_rng(self.seed), _unit_columns(sample)
+        first = units[:, np.arange(np.clip(SAMPLE_VALUES // len(units), STRATA, TRIAL_PAIRS)) % len(sample)]
+        aside = random.standard_normal(first.shape, np.float32)
         aside -= first * (first * aside).sum(axis=0)
         second = self.threshold * first + math.sqrt(1 - self.threshold**2) * aside / np.linalg.norm(aside, axis=0)
-        signs = random.choice(np.float32([-1, 1]), shape)
-        ours, theirs = table_buckets(first, signs, self.probes), table_buckets(second, signs, self.probes)
-        meetings = (ours[:, None] == theirs).any(axis=(0, 1)).sum()
-        tables = math.ceil(math.log(self.miss_rate) / math.log1p(-(meetings + 1) / (TRIAL_PAIRS + 2)))
-        return random.choice(np.float32([-1, 1]), (tables, *shape))
+        signs, options = random.choice(np.float32([-1, 1]), (MAX_HASHES, ROTATION_ROUNDS, len(units))), []
+        for centre in (0 * units[:, :1], units.mean(axis=1, keepdims=True)):
+            chances, least = self._chance_meetings(units - centre, units.T @ units < self.threshold, signs), math.inf
+            for hashes, chance in enumerate(chances, start=1):
+                tables = self._tables(first - centre, second - centre, signs[:hashes])
+                if (cost := _cost(tables, tables * self.probes**2 * vectors * chance)) >= least:
+                    break
+                options.append((least := cost, centre, (tables, hashes, *signs.shape[1:])))
+        _, centre, shape = min(options, key=itemgetter(0))
+        return Hashing(centre, random.choice(np.float32([-1, 1]), shape))
+
+
+def _cost(tables: int, meetings: float) -> float:
+    """Roughly what a vector costs, in tables. Each chance meeting sends a copy, and those who met meet each other."""
+    return tables + 2 * meetings + meetings**2 / 4
+
+
+def _unit_columns(rows: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray((rows / np.linalg.norm(rows, axis=1, keepdims=True)).T, np.float32)
 
 
 def _padded(vectors: pa.Array, dimension: int) -> np.ndarray:
+    return _as_rows(vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy(), dimension)
+
+
+def _as_rows(values: np.ndarray, lengths: np.ndarray, dimension: int) -> np.ndarray:
     """Vectors as the rows of a matrix, each scaled by a power of two so that no product overflows or vanishes."""
-    lengths, matrix = vectors.value_lengths().to_numpy(), np.zeros((len(vectors), dimension))
-    matrix[owners_of(lengths), ranges(0, lengths)] = vectors.flatten().to_numpy()
+    matrix = np.zeros((len(lengths), dimension))
+    matrix[np.arange(dimension) < lengths[:, None]] = values
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _hash(settings: CrossPolytope, vectors: DataFrame, rotations: np.ndarray) -> DataFrame:
+def _hash(settings: CrossPolytope, vectors: DataFrame, hashing: Hashing) -> DataFrame:
     """Each ``id`` with its ``buckets``. Vectors of different lengths share none."""
-    dimension = rotations.shape[-1]
-    rows = max(SLICE_VALUES // dimension, 64)
+    (centre, rotations), dimension = hashing, len(hashing.centre)
+    rows = max(SLICE_VALUES // dimension, min(SAMPLE_VALUES // dimension, 64), 1)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows)):
-            columns = np.ascontiguousarray(_padded(part["vector"], dimension).T, np.float32)
+            columns = _unit_columns(_padded(part["vector"], dimension)) - centre
             lengths = part["vector"].value_lengths().to_numpy()
             tables = [table_buckets(columns, signs, settings.probes) for signs in rotations]
             buckets = np.vstack([pair_hashes(table, scramble(lengths, number)) for number, table in enumerate(tables)])
             lists = pa.ListArray.from_arrays(np.arange(len(part) + 1) * len(buckets), buckets.T.ravel().view(np.int64))
             yield pa.record_batch({"id": part["id"], "buckets": lists})
 
-    return vectors.select("id", "vector").mapInArrow(run, "id long, buckets array<long>")
+    return vectors.select("id", "vector").mapInArrow(run, HASHED)
+
+
+def candidate_neighbourhoods(vectors: DataFrame, settings: CrossPolytope) -> DataFrame:
+    """The ``neighbourhoods`` of distinct vectors. Each padded length, a power of two, has tables of its own."""
+    length = f"greatest(shiftleft(1L, length(bin(size(vector) - 1))), {MIN_DIMENSION})"
+    sized, parts = vectors.selectExpr("id", "vector", f"{length} AS padded"), [no_rows(vectors.sparkSession, HASHED)]
+    for padded, total in sized.groupBy("padded").count().where("count > 1").collect():
+        own, bound = sized.where(f"padded = {padded}"), min(settings.sample_vectors, SAMPLE_VALUES // padded + 1)
+        sample = bounded_sample(own, ["padded"], "id", bound).toArrow().sort_by("draw")["vector"].combine_chunks()
+        parts.append(_hash(settings, own, settings.plan(_padded(sample, padded), total)))
+    return neighbourhoods(stage(stack(*parts), "buckets").selectExpr("*", "1 AS weight"))
 
 
 def _cliques(settings: CrossPolytope, members: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -152,23 +213,24 @@ def _cliques(settings: CrossPolytope, members: DataFrame, vectors: DataFrame) ->
     return summarize(close, ["id"], {"root": "min(head)"})
 
 
-def _verify(settings: CrossPolytope, seated: DataFrame, dimension: int) -> DataFrame:
+def _verify(settings: CrossPolytope, seated: DataFrame) -> DataFrame:
     """For each tile and linked member: its ``root`` there, and how many ``links`` were not seen in another tile."""
     schema = pa.schema({"id": pa.int64(), "root": pa.int64(), "links": pa.int64()})
 
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             numbers = (batch[name].to_numpy().tolist() for name in (*TILE, "id", "chunk", "component", "copies"))
-            heads = batch["heads"].to_numpy(zero_copy_only=False)
-            yield from zip(*numbers, heads, _padded(batch["vector"], dimension))
+            yield from zip(*numbers, *(batch[name].to_numpy(zero_copy_only=False) for name in ("heads", "vector")))
 
     def findings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for (head, first_chunk, second_chunk), tile in groupby(members(batches), itemgetter(0, 1, 2)):
             *numbers, heads, vectors = zip(*tile)
-            (ids, chunks, cliques, copies), matrix = np.array(numbers[len(TILE) :]), np.array(vectors)
+            (ids, chunks, cliques, copies), lengths = np.array(numbers[len(TILE) :]), np.array(list(map(len, vectors)))
+            matrix = _as_rows(np.concatenate(vectors), lengths, lengths.max())
             products = matrix @ matrix.T
             norms = np.sqrt(products.diagonal())
             linked = (products / (norms[:, None] * norms) >= settings.threshold) & (cliques[:, None] != cliques)
+            linked &= lengths[:, None] == lengths
             if first_chunk != second_chunk:
                 linked &= chunks[:, None] != chunks
             if linked.any():
@@ -202,17 +264,15 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: CrossPolytope = Cros
     rows = stage(summarize(rows, ["id"], {"vector": "max(vector)", "digest": digest}), "embeddings")
     equal = {"id": "min(id)", "copies": "count(1)", "digest": "min(digest)"}
     vectors = stage(summarize(rows.where("vector IS NOT NULL"), ["vector"], equal), "distinct-vectors")
-    count, dimension = vectors.selectExpr("count(1)", "coalesce(max(size(vector)), 1)").first()
 
-    hashed = stage(_hash(settings, vectors, settings.rotations(count, dimension)), "buckets")
-    members = stage(neighbourhoods(hashed.selectExpr("*", "1 AS weight")), "neighbourhoods")
+    members = stage(candidate_neighbourhoods(vectors, settings), "neighbourhoods")
     cliques = stage(_cliques(settings, members, vectors), "cliques")
     heads = summarize(members, ["id"], {"heads": "collect_list(head)"})
     seats = tiles(with_component(members, cliques), settings.chunk_vectors)
     described = with_component(vectors.drop("digest"), cliques)
-    found = stage(_verify(settings, seats.join(described.join(heads, "id"), "id"), dimension), "links")
+    found = stage(_verify(settings, seats.join(described.join(heads, "id"), "id")), "links")
 
-    roots = connected_components(found.drop("links").union(cliques).where("id != root"), count)
+    roots = connected_components(found.drop("links").union(cliques).where("id != root"), vectors.count())
     clique_sizes = summarize(described, ["component"], {"clique_size": "sum(copies)"})
     counted = join_group_values(with_component(vectors.select("id", "digest"), cliques), clique_sizes, ["component"])
     counted = counted.join(summarize(found, ["id"], {"links": "sum(links)"}), "id", "left")
