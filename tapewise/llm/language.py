@@ -5,31 +5,40 @@ follow-the-regularised-leader side by side, and their states are averaged after
 kept back to fit a temperature, so that scores can be read as probabilities. Scoring is one pass without a shuffle.
 """
 
+import logging
 import unicodedata
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewise.functions.sql import literal, quoted, summarize
-from tapewise.llm.arrays import offsets_of, owners_of
+from tapewise.llm.arrays import from_blobs, offsets_of, owners_of, to_blobs
 from tapewise.llm.linear import Ftrl, SparseRows, fit_temperature, softmax
 from tapewise.llm.sampling import bounded_sample
 from tapewise.llm.texts import sliced_udf, slices
 from tapewise.session import run_together
 from tapewise.sources.tables import load_table, save_table, stage
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 HAS_LETTER = r"text RLIKE '\\p{L}'"
-MAX_LANGUAGES = 256
 HASH_BITS = 18
-SHARD_EXAMPLES = 500
 SLICE_BYTES = 2**17
 
+# Every shard reports on all languages, so with a bound on the shards their reports grow only linearly with those.
+SHARD_EXAMPLES = 500
+MAX_SHARDS = 16
+
+# Changes travel packed, in rows of about this many values.
+PACKED_VALUES = 2**16
+
 # An odd multiplier near 2^32 divided by the golden ratio.
 MULTIPLIER = 0x9E3779B1
 
@@ -57,9 +66,18 @@ def ngram_counts(texts: pa.Array, longest: int) -> tuple[SparseRows, np.ndarray]
     return SparseRows.count(owners_of(lengths), features, len(texts), HASH_BITS), has_letter
 
 
+def _slots(idf: np.ndarray) -> np.ndarray:
+    """Number from 1 the n-grams that training has seen. All others share 0."""
+    return (np.cumsum(idf > 0) * (idf > 0)).astype(np.uint32)
+
+
+def _tf_idf(counts: SparseRows, idf: np.ndarray, slots: np.ndarray) -> SparseRows:
+    return replace(counts.normalized(idf), features=slots[counts.features])
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has one row per hashed n-gram and one column per language, and is mostly zero."""
+    """``weights`` has one column per language, and after a row of zeros one for each n-gram with a positive ``idf``."""
 
     languages: tuple[str, ...]
     longest_ngram: int
@@ -68,14 +86,14 @@ class LanguageModel:
     temperature: float
 
     def _prediction(self, spark: SparkSession) -> Column:
-        shared = spark.sparkContext.broadcast((self.idf, self.weights))
+        shared = spark.sparkContext.broadcast((self.idf, _slots(self.idf), self.weights))
         names, longest, temperature = np.array(self.languages, object), self.longest_ngram, self.temperature
 
         def predict(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             if not len(names):
                 return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-            (idf, weights), (counts, has_letter) = shared.value, ngram_counts(texts, longest)
-            chances = softmax(counts.normalized(idf).dot(weights) / temperature)
+            (idf, slots, weights), (counts, has_letter) = shared.value, ngram_counts(texts, longest)
+            chances = softmax(_tf_idf(counts, idf, slots).dot(weights) / temperature)
             return np.where(has_letter, names[chances.argmax(axis=1)], UNDETERMINED), chances.max(axis=1) * has_letter
 
         return sliced_udf(predict, "lang_pred string, score double", SLICE_BYTES)(F.expr("binary(text)"))
@@ -107,7 +125,7 @@ class LanguageModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the model as a table with one row per n-gram that training has seen."""
         seen = np.union1d(np.flatnonzero(self.idf), [0])
-        weights = pa.array(self.weights[seen].tolist(), pa.list_(pa.float32()))
+        weights = pa.array(self.weights[_slots(self.idf)[seen]].tolist(), pa.list_(pa.float32()))
         rows = spark.createDataFrame(pa.table({"feature": seen, "idf": self.idf[seen], "weights": weights}))
         settings = [
             f"cast({literal(self.languages)} AS array<string>) AS languages",
@@ -120,8 +138,10 @@ class LanguageModel:
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
         table = load_table(spark, path)
         settings, rows = table.first(), table.select("feature", "idf", "weights").toArrow()
-        idf, weights = np.zeros(2**HASH_BITS, np.float32), np.zeros((2**HASH_BITS, len(settings.languages)), np.float32)
-        idf[rows["feature"]], weights[rows["feature"]] = rows["idf"], rows["weights"].to_pylist()
+        idf = np.zeros(2**HASH_BITS, np.float32)
+        idf[rows["feature"]] = rows["idf"]
+        weights = np.zeros((np.count_nonzero(idf) + 1, len(settings.languages)), np.float32)
+        weights[_slots(idf)[rows["feature"]]] = rows["weights"].to_pylist()
         return cls(tuple(settings.languages), settings.longest_ngram, idf, weights, settings.temperature)
 
 
@@ -141,25 +161,33 @@ def _inverse_frequencies(labelled: DataFrame, documents: int, longest: int) -> n
     return idf
 
 
-def _train_epoch(examples: DataFrame, shards: int, learner: Ftrl, state: np.ndarray, epoch: int) -> np.ndarray:
-    """Let every shard learn from ``state`` on, and return the mean of where they end."""
-    shared = examples.sparkSession.sparkContext.broadcast(state)
+def shard_changes(examples: DataFrame, shards: int, learner: Ftrl, state: Broadcast, epoch: int) -> DataFrame:
+    """Let every shard learn from ``state`` on. Each row packs one shard's ``changes`` to a ``part`` of its values."""
 
     def learn(shard: pa.Table) -> pa.Table:
-        shard, learned = shard.sort_by("lot"), shared.value.copy()
-        rows = SparseRows.from_arrow(shard["features"], shard["values"])
-        learner.learn(learned, rows, shard["label"].to_numpy(), range(len(shard)))
-        cells = np.flatnonzero(learned != shared.value)
-        return pa.table({"cell": cells, "change": learned.ravel()[cells] - shared.value.ravel()[cells]})
+        learned, rows = state.value.copy(), SparseRows.from_arrow(shard["features"], shard["values"])
+        learner.learn(learned, rows, shard["label"].to_numpy(), np.argsort(shard["lot"]))
+        learned -= state.value
+        parts = to_blobs(learned.ravel(), np.append(np.arange(0, learned.size, PACKED_VALUES), learned.size))
+        return pa.table({"part": np.arange(len(parts)), "changes": parts})
 
     lots = examples.selectExpr("*", f"xxhash64({epoch}, label, draw) AS lot")
     dealt = lots.selectExpr("*", f"int(pmod(lot, {shards})) AS shard").repartitionById(shards, "shard")
-    changes = dealt.groupBy("shard").applyInArrow(learn, "cell long, change float")
-    mean = summarize(changes, ["cell"], {"change": f"float(sum(change) / {shards})"}).toArrow()
+    return dealt.groupBy("shard").applyInArrow(learn, "part long, changes binary")
+
+
+def _train_epoch(examples: DataFrame, shards: int, learner: Ftrl, state: np.ndarray, epoch: int) -> np.ndarray:
+    """The mean of the states at which the shards end."""
+
+    def average(part: pa.Table) -> pa.Table:
+        mean = from_blobs(part["changes"], np.float32)[0].reshape(len(part), -1).mean(axis=0, dtype=np.float64)
+        return pa.table({"part": part["part"][:1], "changes": [mean.astype(np.float32).tobytes()]})
+
+    shared = examples.sparkSession.sparkContext.broadcast(state)
+    changes = shard_changes(examples, shards, learner, shared, epoch)
+    mean = changes.groupBy("part").applyInArrow(average, changes.schema).toArrow().sort_by("part")
     shared.destroy()
-    averaged = state.copy()
-    averaged.ravel()[mean["cell"].to_numpy()] += mean["change"].to_numpy()
-    return averaged
+    return state + from_blobs(mean["changes"], np.float32)[0].reshape(state.shape) if len(mean) else state
 
 
 def fit_language_model(
@@ -168,26 +196,33 @@ def fit_language_model(
     longest_ngram: int = 3,
     epochs: int = 3,
     learner: Ftrl = Ftrl(),
+    max_languages: int = 256,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``, on at most ``examples_per_language`` whole documents of each language.
 
     They are chosen by a hash of ``doc_id`` and text, so reruns agree. Rows without a language or a letter teach
     nothing, repeated rows count as often as they occur, and other columns are ignored. Without any usable row the
-    model knows no language. More than ``MAX_LANGUAGES`` are an error.
+    model knows no language.
+
+    ``max_languages`` bounds the size of the model. If ``lang`` has more values, as a dirty column may, the commonest
+    are learned, on a tie the first by name, and a warning is logged. Rows with the others teach nothing.
     """
     spark = docs.sparkSession
     labelled = docs.where(f"lang IS NOT NULL AND {HAS_LETTER}")
     labelled = labelled.selectExpr("doc_id", "string(lang) AS lang", "binary(text) AS text")
-    sizes = labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
-    languages, state = tuple(sizes["lang"].to_pylist()), learner.new_state(2**HASH_BITS, len(sizes))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values.")
+    found = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages + 1).toArrow()
+    sizes = found[:max_languages].sort_by("lang")
+    languages = tuple(sizes["lang"].to_pylist())
+    if len(found) > max_languages:
+        log.warning("The lang column has more than %d values. Only the commonest are learned.", max_languages)
+        labelled = labelled.where(F.col("lang").isin(*languages))
     if not languages:
-        return LanguageModel((), longest_ngram, np.zeros(2**HASH_BITS, np.float32), learner.weights(state), 1.0)
+        return LanguageModel((), longest_ngram, np.zeros(2**HASH_BITS, np.float32), np.zeros((1, 0), np.float32), 1.0)
 
     known_sizes = F.broadcast(spark.createDataFrame(sizes))
     sample = bounded_sample(labelled, ["lang"], "doc_id, text", examples_per_language, known_sizes)
-    shards = max(int(sizes["count"].to_numpy().clip(max=examples_per_language).sum()) // SHARD_EXAMPLES, 1)
+    drawn = sizes["count"].to_numpy().clip(max=examples_per_language).sum()
+    shards = int(np.clip(drawn // SHARD_EXAMPLES, 1, MAX_SHARDS))
     sample = sample.selectExpr(f"array_position({literal(languages)}, lang) - 1 AS label", "draw", "text")
     idf, sample = run_together(
         spark,
@@ -196,8 +231,10 @@ def fit_language_model(
             lambda: stage(sample.repartitionById(shards, "draw"), "language-sample"),
         ],
     )
+    state, slots = learner.new_state(np.count_nonzero(idf) + 1, len(languages)), _slots(idf)
     vectorize = sliced_udf(
-        lambda texts: ngram_counts(texts, longest_ngram)[0].normalized(idf).to_arrow(), "features binary, values binary"
+        lambda texts: _tf_idf(ngram_counts(texts, longest_ngram)[0], idf, slots).to_arrow(),
+        "features binary, values binary",
     )
     examples = stage(sample.select("label", "draw", F.inline(F.array(vectorize("text")))), "language-examples")
     for epoch in range(epochs):

@@ -2,13 +2,15 @@
 
 import math
 import zlib
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tapewise.llm import queries
-from tapewise.llm.language import LanguageModel, fit_language_model, ngram_counts
+from tapewise.llm.language import HASH_BITS, MULTIPLIER, LanguageModel, fit_language_model, ngram_counts
 from tapewise.llm.linear import Ftrl, SparseRows, fit_platt, fit_temperature, softmax
 from tapewise.session import work_folder
 from tests.llm.corpus import SYLLABLES, after, documents, prose, records, sample_folder, sample_rows
@@ -40,6 +42,49 @@ def test_unseen_and_odd_texts(outcome):
     assert all(row["score"] == 0 if row["lang"] == "und" else 0.5 < row["score"] <= 1 for row in rows)
 
 
+def plain_ngrams(text):
+    """How often a text holds each hashed n-gram of up to three characters, counted one by one."""
+    codes, counts = [ord(x.lower()) if x.isalpha() else 0 for x in f"  {text}    "], Counter()
+    for start in range(len(codes) - 2):
+        state = 1
+        for code in codes[start : start + 3]:
+            state = (state ^ state >> 15 ^ code << 8) * MULTIPLIER % 2**32
+            counts[state >> 32 - HASH_BITS] += 1
+    return counts
+
+
+@after(identified)
+def test_frequencies_and_scores_equal_a_plain_computation(outcome):
+    model, taught = outcome[0], [text for _, text, lang in TRAINING if lang in SYLLABLES]
+    holders = Counter(feature for text in taught for feature in plain_ngrams(text))
+    idf = {feature: 1 + math.log((1 + len(taught)) / (1 + holders[feature])) for feature in sorted(holders)}
+    assert {feature: model.idf[feature] for feature in np.flatnonzero(model.idf)} == pytest.approx(idf)
+    for row in (row for row in outcome[1] if row["lang"] != "und"):
+        counts = plain_ngrams(row["text"])
+        vector = np.array([(1 + math.log(counts[key])) * value if key in counts else 0 for key, value in idf.items()])
+        chances = softmax(vector / np.linalg.norm(vector) @ model.weights[1:] / model.temperature)
+        assert row["lang_pred"] == model.languages[chances.argmax()]
+        assert row["score"] == pytest.approx(chances.max(), rel=1e-4)
+
+
+@after(identified)
+def test_a_tie_goes_to_the_first_language(outcome, spark):
+    row = replace(outcome[0], weights=0 * outcome[0].weights).identify(documents(spark, [(1, "ung")])).first()
+    assert (row.lang_pred, row.score) == ("aa", pytest.approx(1 / 3))
+
+
+def identified_among_stray_labels(spark):
+    strays = [(seed, prose(seed, 30), f"typo{seed}") for seed in range(200, 600)]
+    model = fit_language_model(documents(spark, TRAINING + strays))
+    return model.languages, records(model.identify(documents(spark, UNSEEN)))
+
+
+@after(identified_among_stray_labels)
+def test_hundreds_of_stray_labels_leave_the_common_languages_standing(outcome):
+    assert outcome[0] == ("aa", "bb", "cc", *(f"typo{seed}" for seed in range(200, 453)))
+    assert all(row["lang_pred"] == row["lang"] for row in outcome[1])
+
+
 @after(identified)
 def test_a_saved_model_predicts_the_same(outcome):
     assert outcome[1] == outcome[2]
