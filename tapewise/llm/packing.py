@@ -5,19 +5,23 @@ subset-sum search picks the remaining lengths that fill a sequence best, and tha
 lengths last. Spark then numbers the pieces of each length and looks up where each number belongs.
 """
 
+import math
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.functions.sql import listed, summarize
+from tapewise.functions.sql import add_columns, listed, summarize
 from tapewise.operators.ordering import with_position
 
 ID_BYTES = 4
 SLOTS = ("slot_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
+# Steps of this share of a circle visit all its parts evenly from the start.
+GOLDEN_SHARE = (3 - math.sqrt(5)) / 2
+
 
 def fullest_subset(stock: Mapping[int, int], room: int) -> Counter[int]:
     """How many pieces of each length in ``stock`` come closest to ``room`` without exceeding it.
@@ -46,18 +50,21 @@ def fullest_subset(stock: Mapping[int, int], room: int) -> Counter[int]:
     return chosen
 
 
-def slack_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter[int], int]]:
+def slack_patterns(
+    histogram: Mapping[int, int], capacity: int, limits: Mapping[int, int] | None = None
+) -> Iterator[tuple[Counter[int], int]]:
     """Patterns of lengths, and how many sequences follow each, that together use every piece exactly once.
 
     Each starts from the longest remaining piece and prefers long companions, which saves short pieces for the gaps
-    that only they can close.
+    that only they can close. ``limits`` says how many pieces of each length a pattern may hold at most.
     """
     stock = {length: histogram[length] for length in sorted(histogram, reverse=True) if histogram[length]}
     while stock:
         longest = next(iter(stock))
-        stock[longest] -= 1
-        pattern = Counter({longest: 1}) + fullest_subset(stock, capacity - longest)
-        stock[longest] += 1
+        usable = {length: min(count, limits[length]) for length, count in stock.items()} if limits else stock
+        usable[longest] -= 1
+        pattern = Counter({longest: 1}) + fullest_subset(usable, capacity - longest)
+        usable[longest] += 1
         sequences = min(stock[length] // count for length, count in pattern.items())
         for length, count in pattern.items():
             stock[length] -= count * sequences
@@ -66,10 +73,19 @@ def slack_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[tupl
         yield pattern, sequences
 
 
-def _slots(histogram: Mapping[int, int], capacity: int) -> pa.Table:
+def golden_stride(count: int) -> int:
+    """A step that visits each of ``count`` places on a circle once, with every run of steps spread around it."""
+    return next(step for step in range(max(round(GOLDEN_SHARE * count), 1), 0, -1) if math.gcd(step, count) == 1)
+
+
+def _stepped(index: str, stride: str | int, count: str | int) -> str:
+    return f"bigint(cast({index} AS decimal(19)) * cast({stride} AS decimal(18)) % {count})"
+
+
+def _slots(patterns: Iterable[tuple[Counter[int], int]]) -> pa.Table:
     """For each pattern and length: the ranks of the pieces that it takes, and where the first of them goes."""
     slots, used, first_sequence = [], Counter(), 0
-    for pattern, sequences in slack_patterns(histogram, capacity):
+    for pattern, sequences in patterns:
         offset = 0
         for length, count in pattern.items():
             slots.append((length, used[length], used[length] + count * sequences, count, first_sequence, offset))
@@ -79,27 +95,40 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> pa.Table:
     return pa.table({name: pa.array([slot[at] for slot in slots], pa.int64()) for at, name in enumerate(SLOTS)})
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, scatter: bool = False) -> DataFrame:
     """Give every piece a ``sequence_id``, dense from 0, and its ``offset`` there, without gaps.
 
     ``pieces`` has a ``doc_id``, a ``start`` and a ``length`` from 1 to ``capacity``, as ``tokenize`` makes them.
     Any other length is an error. They are read several times, so they should be a written table. All columns are
     kept, apart from those with the two new names. Repeated rows and null ids get places of their own, ties in
     length are broken by id and start, and an empty table gives an empty one.
+
+    With ``scatter`` the sequences are ready to train on in order of their ids. Any run of them holds all lengths and
+    all ranges of documents in proportion, and two pieces that are neighbours by length, id and start, as the two epochs
+    of a document are, never share a sequence.
     """
     checked = F.expr(f"if(length BETWEEN 1 AND {capacity}, length, NULL)")
     histogram = dict(pieces.groupBy(checked).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length from 1 to {capacity}.")
+    # Scattered neighbours lie one stride apart, so a sequence may take no more than that of their length.
+    strides = {length: golden_stride(count) for length, count in histogram.items() if scatter}
+    spark, patterns = pieces.sparkSession, list(slack_patterns(histogram, capacity, strides))
     # Each pattern all but uses up one length, so the number of slots depends on the capacity and not on the corpus.
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(histogram, capacity)))
+    slots = F.broadcast(spark.createDataFrame(_slots(patterns)))
     others = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     keyed = pieces.selectExpr("length", "doc_id", "start", f"struct({listed(others)}) AS piece")
     ranked = with_position(keyed, ["length"], ["doc_id", "start"])
+    sequence = "first_sequence + (position - 1 - first_rank) div per_sequence"
+    if strides:
+        steps = F.broadcast(spark.createDataFrame(pa.table({"length": [*strides], "stride": [*strides.values()]})))
+        position = f"{_stepped('position - 1', 'stride', 'group_size')} + 1"
+        ranked, total = add_columns(ranked.join(steps, "length"), {"position": position}), sum(n for _, n in patterns)
+        sequence = _stepped(sequence, golden_stride(total), total)
     placed = ranked.join(slots, F.expr("length = slot_length AND position > first_rank AND position <= end_rank"))
     return placed.selectExpr(
         "piece.*",
-        "first_sequence + (position - 1 - first_rank) div per_sequence AS sequence_id",
+        f"{sequence} AS sequence_id",
         "first_offset + (position - 1 - first_rank) % per_sequence * length AS offset",
     )
 

@@ -328,14 +328,15 @@ def find_repeats(
     return cut.select("others.*", *findings.names)
 
 
-def remove_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
+def remove_repeats(docs: DataFrame, matcher: Matcher, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with the spans of ``find_repeats`` cut out of ``text``, in whole characters.
 
     A document goes if the cut leaves it no word. Untouched ones stay exactly as they are, null and empty texts
     too. All columns are kept, whatever their names, and ``n_chars`` is brought up to date if there is one.
     """
     others = [name for name in docs.columns if name.lower() != "text"]
-    found = find_repeats(docs.selectExpr("doc_id", "text", f"struct({listed(others)}) AS row"), matcher, True)
+    wrapped = docs.selectExpr("doc_id", "text", f"struct({listed(others)}) AS row")
+    found = find_repeats(wrapped, matcher, whole_characters=True, block_bytes=block_bytes)
     columns = {name: f"row.{quoted(name)}" if name in others else "string(kept_bytes)" for name in docs.columns}
     if "n_chars" in columns:
         length = f"cast(length(string(kept_bytes)) AS {dict(docs.dtypes)['n_chars']})"

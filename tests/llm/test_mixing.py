@@ -51,6 +51,28 @@ def test_sources_come_near_their_capped_targets(outcome):
     assert_fair(outcome, [row[:2] for row in ROWS])
 
 
+def planned_with_lots(spark):
+    docs, lot = documents(spark, ROWS[:3000]), queries.TRAINING_MIX.lot
+    lots = docs.selectExpr("doc_id", f"{lot} AS own", f"array(xxhash64(0, {lot}), xxhash64(1, {lot})) AS places")
+    return records(plan_mix(docs, queries.TRAINING_MIX).join(lots, "doc_id"))
+
+
+@after(planned_with_lots)
+def test_positions_equal_those_of_serving_the_queues_one_by_one(outcome):
+    served, queue = Counter(), []
+    for epoch in range(2):
+        for row in sorted(outcome, key=lambda row: row["places"][epoch]):
+            if served[row["source"]] < row["target"]:
+                served[row["source"]] += row["size"]
+                queue.append((served[row["source"]] / row["target"], row["own"], row["doc_id"], row["size"]))
+    positions, spent, budget = {row["doc_id"]: [] for row in outcome}, 0, 1.5 * sum(row["size"] for row in outcome)
+    for _, _, doc_id, size in sorted(queue):
+        if spent + size / 2 <= budget:
+            positions[doc_id].append(spent)
+        spent += size
+    assert {row["doc_id"]: row["positions"] for row in outcome} == positions
+
+
 @after(lambda spark: records(queries.source_mix(spark, sample_folder())))
 def test_query_on_the_sample_corpus(outcome):
     assert_fair(outcome, [(row["doc_id"], row["text"]) for row in sample_rows("documents")])
