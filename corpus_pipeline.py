@@ -23,7 +23,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents without a letter, and those to which no learned language is likelier than all others together.
 
     Null and empty texts therefore go. A row with a null ``lang`` teaches nothing but is judged like any other, and
-    if no row has one, every text with a letter stays. Repeated rows share their verdict.
+    if no row has one, every text with a letter stays. Of hundreds of different values only the commonest are learned.
+    Repeated rows share their verdict.
     """
     docs = for_python_passes(docs)
     return fit_language_model(docs).keep_identified(docs, min_score=0.5)
@@ -59,9 +60,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence.
 
-    Every row is packed, even with a null or repeated id. A null or empty text is the end id alone.
+    Sequences are scattered, so that training on them in order of their ids sees the sources in their mixed proportions
+    from the start, and no document beside its own repeat. Every row is packed, even with a null or repeated id. A null
+    or empty text is the end id alone.
     """
-    return pack(stage(training_pieces(for_python_passes(docs)), "pieces", compression="zstd"), SEQUENCE_LENGTH)
+    pieces = stage(training_pieces(for_python_passes(docs)), "pieces", compression="zstd")
+    return pack(pieces, SEQUENCE_LENGTH, scatter=True)
 
 
 STAGES = [
