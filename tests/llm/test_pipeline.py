@@ -2,7 +2,10 @@
 
 from collections import Counter
 
-from corpus_pipeline import STAGES, keep_known_languages, run
+import pandas as pd
+import pytest
+
+from corpus_pipeline import STAGES, keep_known_languages, mix_sources, pack_sequences, run
 from tapewise.session import work_folder
 from tapewise.sources.tables import stage
 from tests.llm.corpus import after, documents, edited, prose, records
@@ -18,7 +21,7 @@ PLANTED = [
     (201, edited(CLEAN[1][1], 0, 1), "bb", None),
     (300, f"{prose(300, 99)}\t{PASSAGE}", None, None),
     (301, f"{prose(301, 99)} {PASSAGE}", "aa", "site1"),
-    (400, prose(400, 5000), "aa", "site2"),
+    (400, prose(400, 60_000), "aa", "site2"),
     (None, prose(401, 50), "aa", "site2"),
     CLEAN[5],
 ]
@@ -68,6 +71,25 @@ def test_the_mix_repeats_documents_and_all_of_it_is_packed(outcome):
     assert_packed(pieces, [(row["doc_id"], row["text"]) for row in mixed], 4096)
 
 
+def mixed_and_packed(spark):
+    """Sources that differ in their ids and in their lengths, so that any order by those would part them."""
+    rows = [(n, "word " * (50 + n // 2000 * 300 + n % 97), "aa", f"site{n // 2000}") for n in range(6000)]
+    mixed = stage(mix_sources(spark, documents(spark, rows), ""), "mixed")
+    return pd.DataFrame(records(pack_sequences(spark, mixed, "").drop("ids")))
+
+
+@after(mixed_and_packed)
+def test_the_first_tenth_of_the_sequences_has_the_proportions_of_the_mix(outcome):
+    early = outcome[outcome.sequence_id < outcome.sequence_id.max() / 10]
+    first, whole = (rows.groupby(rows.doc_id // 2000).length.sum() / rows.length.sum() for rows in (early, outcome))
+    assert first.tolist() == pytest.approx(whole.tolist(), abs=0.03)
+
+
+@after(mixed_and_packed)
+def test_no_document_shares_a_sequence_with_its_repeat(outcome):
+    assert outcome.duplicated("doc_id").sum() > 1000 and not outcome.duplicated(["doc_id", "sequence_id"]).any()
+
+
 def run_on_no_documents(spark):
     folder = work_folder(spark, "corpus")
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
