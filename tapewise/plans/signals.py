@@ -17,7 +17,7 @@ from tapewise.sources.tables import publish, save_reports, stage
 
 log = logging.getLogger(__name__)
 
-SIGNAL_LINEAR = PooledLinear(balanced=True, max_iterations=3000)
+SIGNAL_LINEAR = PooledLinear(balanced=True, max_iterations=3000, decorrelate=True)
 
 
 def train_five_level_signal(
