@@ -160,8 +160,9 @@ def score_quality(
     are ignored, and null metadata is a value like any other.
 
     A null or blank text scores 0 and is not kept. Labels that are null, contradict each other or match no document
-    are ignored, and repeated ones count once. Rows without an id are scored but teach nothing. Without any label
-    every text scores one half. An empty table gives an empty one.
+    are ignored, and repeated ones count once. Rows that share an id are all scored, but teach as one example.
+    Rows without an id are scored but teach nothing. Without any label every text scores one half. An empty table
+    gives an empty one.
     """
     views = stage(_views(docs, settings.metadata), "views")
     marks = labels.where(f"int({quoted(label)}) IN (0, 1)").selectExpr("doc_id", f"int({quoted(label)}) AS mark")
