@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -74,6 +74,21 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan if scan.isStreaming or scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def in_own_session(rows: DataFrame, settings: Mapping[str, object] | None = None) -> DataFrame:
+    """The same rows or stream in a new session with the same settings and these, so that no other query is affected."""
+    source = rows.sparkSession
+    session, view = source.newSession(), f"tapewise_{uuid.uuid4().hex}"
+    inherited = session.conf.getAll
+    for name, value in {**source.conf.getAll, **(settings or {})}.items():
+        if inherited.get(name) != value and session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{source.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        source.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once and return their results in order. The first failure is raised."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

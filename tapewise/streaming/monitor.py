@@ -1,12 +1,11 @@
 """Watching deployed models through their prediction log."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewise.functions.sql import add_columns
 from tapewise.operators.binary import CELLS, confusion_counts, usable_predictions, with_rates
+from tapewise.session import in_own_session
 from tapewise.streaming.job import StreamJob
 from tapewise.streaming.keyed_table import KeyedTable
 
@@ -32,16 +31,7 @@ class ModelMonitor(StreamJob):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start with ``STATE_PARTITIONS``, in a copy of the session so that no other query is affected."""
-        source = stream.sparkSession
-        session, view = source.newSession(), f"monitored_{uuid.uuid4().hex}"
-        for name, value in {**source.conf.getAll, "spark.sql.shuffle.partitions": STATE_PARTITIONS}.items():
-            if session.conf.isModifiable(name):
-                session.conf.set(name, value)
-        stream.createGlobalTempView(view)
-        try:
-            return super().start(session.table(f"{source.conf.get('spark.sql.globalTempDatabase')}.{view}"), interval)
-        finally:
-            source.catalog.dropGlobalTempView(view)
+        return super().start(in_own_session(stream, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}), interval)
 
     def apply(self, batch: DataFrame) -> None:
         self.table.merge(with_rates(batch).select(*MODEL_WEEK, *CELLS, "accuracy", "predicted_positive_rate"))
