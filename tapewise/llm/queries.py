@@ -15,7 +15,7 @@ from tapewise.llm.minhash import MinHash, near_duplicates
 from tapewise.llm.mixing import Mix, plan_mix, repeating_weights
 from tapewise.llm.outliers import apply_quality_rules
 from tapewise.llm.packing import pack
-from tapewise.llm.recompression import Recompression
+from tapewise.llm.recompression import recompress
 from tapewise.llm.repeats import find_repeats
 from tapewise.llm.sentence_pieces import SentencePieces
 from tapewise.llm.suffix_sort import SuffixSort
@@ -83,7 +83,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 20 words that occur earlier, as a digest of its words."""
-    found = find_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), Recompression(20))
+    rounds = recompress(_documents(spark, data_dir), window=20)
+    found = find_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), rounds)
     words = r"trim(regexp_replace(nvl(string(kept_bytes), ''), '\\s{2,}|[\\t-\\r]', ' '))"
     return found.selectExpr("doc_id", "n_tokens AS n_words", "n_removed", f"sha2({words}, 256) AS kept_sha256")
 

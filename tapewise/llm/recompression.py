@@ -1,23 +1,31 @@
 """Repeated runs of words, found by recompression (Jeż, "Recompression: a simple and powerful technique", 2016).
 
 Each round replaces every run of one symbol by a new symbol, splits the alphabet into left and right symbols, and
-replaces every left-right pair too. Names and sides are hashes of the content, so all tasks agree on them without a
-shuffled dictionary. What lies outside a window can change only its outermost symbols in each step, and therefore
-equal windows have the same *interior* symbols at every level.
-
-A window's anchor is the widest symbol that three interior neighbours form. Spark counts these high-level symbols over
-the corpus. Shared ones reveal where a repeat can be, and naming pairs of words without hashes verifies it. See
-``repeats`` for the job, its results and its handling of odd rows.
+replaces every left-right pair too. What lies outside a window can change only its outermost symbols in each step,
+and therefore equal windows have the same *interior* symbols at every level.
+
+1. ``recompress`` runs the rounds over the corpus, one Spark job each. A job counts all neighbouring symbols, and
+   its totals decide which pairs the round names. Names are hashes of a symbol's parts, so all tasks agree on them
+   without a shuffled dictionary, and a level is rebuilt from the text instead of being stored.
+2. A window's anchor is the widest symbol that three interior neighbours form. Spark counts these high-level symbols
+   over the corpus, and shared ones reveal where a repeat can be.
+3. The windows that meet there are verified by their symbols. Those that a window sheds from level to level spell it
+   out, and they are compared by numbers that cannot collide.
+
+See ``repeats`` for the job behind the last two steps, its results and its handling of odd rows.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from tapewise.llm.arrays import dense_names, first_equal, pair_hashes, pair_names, run_heads, scramble, slide
-from tapewise.llm.texts import Words
+from tapewise.functions.sql import summarize
+from tapewise.llm.arrays import dense_names, first_equal, pair_hashes, pair_names, ranges, run_heads, scramble, slide
+from tapewise.llm.texts import Words, slices
 
 # An anchor joins this many neighbouring symbols, which is enough words that it seldom recurs by chance.
 ANCHOR_SYMBOLS = 3
@@ -26,14 +34,26 @@ ANCHOR_SYMBOLS = 3
 WIDTH_SHIFT = 52
 INDEX_BITS = 20
 
+# Each round hashes the symbols into classes and splits those, which bounds its counts whatever the alphabet.
+CLASS_BITS = 7
+CLASSES = 2**CLASS_BITS
+
+# Whether each class holds left symbols.
+Split = tuple[bool, ...]
+HALVES: Split = tuple(number >= CLASSES // 2 for number in range(CLASSES))
+
+
+def _classes(scrambled: np.ndarray) -> np.ndarray:
+    return (scrambled >> (64 - CLASS_BITS)).view(np.int64)
+
 
 @dataclass
 class Level:
     """A text after some rounds, and the interiors of its windows.
 
-    Symbol ``i`` stands for the words from ``edges[i]`` to the next edge. The window that starts at word
-    ``windows[j]`` has the interior symbols from ``low[j]`` up to, but without, ``high[j]``. Windows with too few
-    for an anchor are left out.
+    Symbol ``i`` stands for the words from ``edges[i]`` to the next edge. Window ``windows[j]`` has the interior
+    symbols from ``low[j]`` up to, but without, ``high[j]``, and is left out once it has fewer than ``fewest``.
+    ``numbers``, if given, are names that hold within this text only, but are equal only for equal symbols.
     """
 
     names: np.ndarray
@@ -41,53 +61,105 @@ class Level:
     windows: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    fewest: int
+    numbers: np.ndarray | None
+
+    @classmethod
+    def of_spans(
+        cls, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, fewest: int, numbers: np.ndarray | None = None
+    ) -> "Level":
+        return cls(hashes, np.arange(len(hashes) + 1), np.arange(len(starts)), starts, ends, fewest, numbers)
 
     @classmethod
     def of_words(cls, hashes: np.ndarray, window: int) -> "Level":
         starts = np.arange(len(hashes) - window + 1)
-        return cls(hashes, np.arange(len(hashes) + 1), starts, starts, starts + window)
+        return cls.of_spans(hashes, starts, starts + window, ANCHOR_SYMBOLS)
+
+    def _renumber(self, firsts: np.ndarray, by_length: bool) -> np.ndarray:
+        """New symbols get unused numbers, by their first part and either their length or their second part."""
+        numbers, lengths = self.numbers[firsts], np.diff(firsts, append=len(self.numbers))
+        new = np.flatnonzero(lengths > 1)
+        seconds = lengths[new] if by_length else self.numbers[firsts[new] + 1]
+        numbers[new] = numbers.max(initial=0) + 1 + pair_names(numbers[new], seconds)
+        return numbers
 
-    def _next(self, names: np.ndarray, firsts: np.ndarray, low: np.ndarray, high: np.ndarray) -> "Level":
-        alive = np.flatnonzero(high - low >= ANCHOR_SYMBOLS)
-        return Level(names, np.append(self.edges[firsts], self.edges[-1]), self.windows[alive], low[alive], high[alive])
+    def _next(self, names: np.ndarray, firsts: np.ndarray, low: np.ndarray, high: np.ndarray, of_runs: bool) -> "Level":
+        alive, edges = np.flatnonzero(high - low >= self.fewest), np.append(self.edges[firsts], self.edges[-1])
+        numbers = None if self.numbers is None else self._renumber(firsts, by_length=of_runs)
+        return Level(names, edges, self.windows[alive], low[alive], high[alive], self.fewest, numbers)
 
     def compress_runs(self) -> "Level":
         """Name each run by its symbol and length. A window's first and last run may reach beyond it."""
-        heads = run_heads(self.names)
+        heads = run_heads(self.names if self.numbers is None else self.numbers)
         firsts, parents = np.flatnonzero(heads), np.cumsum(heads) - 1
         names = pair_hashes(self.names[firsts], np.diff(firsts, append=len(heads)).view(np.uint64))
-        return self._next(names, firsts, parents[self.low] + 1, parents[self.high - 1])
+        return self._next(names, firsts, parents[self.low] + 1, parents[self.high - 1], of_runs=True)
 
-    def compress_pairs(self, seed: int) -> "Level":
+    def compress_pairs(self, seed: int, split: Split = HALVES) -> "Level":
         """Name each left-right pair. A window's first right symbol and last left one may pair up beyond it."""
         names = scramble(self.names, seed)
-        is_left = names >= 2**63
+        is_left = np.array(split)[_classes(names)]
         pairs = np.flatnonzero(is_left[:-1] & ~is_left[1:])
         names[pairs] = pair_hashes(names[pairs], names[pairs + 1])
         heads = np.ones(len(names) + 1, bool)
         heads[pairs + 1] = False
         firsts, parents = np.flatnonzero(heads[:-1]), np.cumsum(heads) - 1
         low, high = self.low + ~is_left[self.low], self.high - is_left[self.high - 1]
-        return self._next(names[firsts], firsts, parents[low], parents[high])
+        return self._next(names[firsts], firsts, parents[low], parents[high], of_runs=False)
+
+    def count_neighbours(self, seed: int) -> np.ndarray:
+        """How often each class precedes each class within the interiors, as a flattened matrix."""
+        classes, firsts = _classes(scramble(self.names, seed)), ranges(self.low, self.high - self.low - 1)
+        return np.bincount(classes[firsts] << CLASS_BITS | classes[firsts + 1], minlength=CLASSES**2)
+
+    def outer_symbols(self) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of each interior's first and last symbol, which are all that ``compress_pairs`` can shed."""
+        return self.numbers[self.low], self.numbers[self.high - 1]
+
+    def outer_runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Symbol and length of each interior's first and last run, which are what ``compress_runs`` sheds."""
+        heads = run_heads(self.numbers)
+        bounds, parents = np.append(np.flatnonzero(heads), len(heads)), np.cumsum(heads) - 1
+        first_length = np.minimum(bounds[parents[self.low] + 1], self.high) - self.low
+        last_length = self.high - np.maximum(bounds[parents[self.high - 1]], self.low)
+        first, last = self.outer_symbols()
+        return first << 32 | first_length, last << 32 | last_length
 
 
 @dataclass(frozen=True)
 class Recompression:
-    """A matcher for ``find_repeats``: windows of words, whatever white space lies between them."""
+    """A matcher for ``find_repeats``: windows of words, whatever white space lies between them.
+
+    ``splits`` holds the rounds that ``recompress`` has run over a corpus. Windows that outlast them go on with the
+    classes cut in halves. Any splits find the same repeats.
+    """
 
     window: int = 20
     within_document: bool = True
+    splits: tuple[Split, ...] = ()
 
     def split(self, texts: pa.ChunkedArray) -> Words:
         return Words(texts)
 
+    def _pair_up(self, level: Level, number: int) -> Level:
+        return level.compress_pairs(number, self.splits[number] if number < len(self.splits) else HALVES)
+
+    def count_neighbours(self, texts: pa.Array) -> np.ndarray:
+        """The neighbours that the next round can pair up. Only a text's interior counts, which no other text sways."""
+        words = Words(texts)
+        long = np.flatnonzero(np.diff(words.bounds) >= self.window)
+        level = Level.of_spans(words.hashes(), words.bounds[long], words.bounds[long + 1], fewest=2)
+        for number in range(len(self.splits)):
+            level = self._pair_up(level.compress_runs(), number)
+        return level.compress_runs().count_neighbours(len(self.splits))
+
     def anchors(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # A window that has no interior after one round, such as a single run, is its own anchor.
         candidates = slide(hashes, self.window, pair_hashes)
         best = np.arange(len(candidates), dtype=np.uint64)
         level = Level.of_words(hashes, self.window)
-        for seed in count():
-            level = level.compress_runs().compress_pairs(seed)
+        for number in count():
+            level = self._pair_up(level.compress_runs(), number)
             if not len(level.windows):
                 break
             names = slide(level.names, ANCHOR_SYMBOLS, pair_hashes)
@@ -101,5 +173,68 @@ class Recompression:
         places = (best & (2**INDEX_BITS - 1)).view(np.int64)
         return candidates[places], places
 
+    def _shed_symbols(self, tokens: Words, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Step by step, the windows that still have an interior, and what lies at one end of it."""
+        level = Level.of_spans(tokens.hashes(), starts, starts + self.window, 1, dense_names(tokens.to_arrow()))
+        for number in count():
+            yield from ((level.windows, runs) for runs in level.outer_runs())
+            level = level.compress_runs()
+            if not len(level.windows):
+                return
+            yield from ((level.windows, symbols) for symbols in level.outer_symbols())
+            level = self._pair_up(level, number)
+
     def earliest_equal(self, tokens: Words, starts: np.ndarray) -> np.ndarray:
-        return first_equal(slide(dense_names(tokens.to_arrow()), self.window, pair_names)[starts])
+        # All windows begin in one group, and leave it on shedding another symbol than its earliest member.
+        earliest, shed = np.zeros((2, len(starts)), np.int64)
+        for windows, symbols in self._shed_symbols(tokens, starts):
+            shed[windows] = symbols
+            leaving = windows[symbols != shed[earliest[windows]]]
+            earliest[leaving] = leaving[first_equal(earliest[leaving] << 32 | dense_names(shed[leaving]))]
+        return earliest
+
+
+def choose_split(neighbours: np.ndarray) -> np.ndarray:
+    """The left classes, such that at least a quarter of the ``neighbours`` of different classes are left-right pairs.
+
+    Each class, the commonest first, goes opposite most of its placed neighbours. That parts half of all neighbours,
+    and the better of the two directions has half of those.
+    """
+    either_way = neighbours + neighbours.T
+    sides = np.zeros(len(neighbours), np.int64)
+    for number in np.argsort(-either_way.sum(axis=1), kind="stable"):
+        sides[number] = -1 if either_way[number] @ sides > 0 else 1
+    return max(sides > 0, sides < 0, key=lambda is_left: is_left @ neighbours @ ~is_left)
+
+
+def corpus_neighbours(docs: DataFrame, matcher: Recompression) -> np.ndarray:
+    """How often each class precedes each class in all texts, after the rounds that ``matcher`` holds."""
+
+    def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CLASSES**2, np.int64)
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                counts += matcher.count_neighbours(batch["text"][rows])
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "pairs": counts[counts > 0]})
+
+    partial_counts = docs.selectExpr("binary(text) AS text").mapInArrow(count_partition, "cell long, pairs long")
+    totals = summarize(partial_counts, ["cell"], {"pairs": "sum(pairs)"}).toArrow()
+    neighbours = np.zeros(CLASSES**2, np.int64)
+    neighbours[totals["cell"].to_numpy()] = totals["pairs"].to_numpy()
+    return neighbours.reshape(CLASSES, CLASSES)
+
+
+def recompress(docs: DataFrame, window: int = 20, within_document: bool = True) -> Recompression:
+    """Run rounds over every whole ``text`` until the average window has no pair left, and return them as a matcher.
+
+    Each round is one Spark job, and sends the application one count per pair of classes. The outcome does not depend
+    on the order or partitioning of the rows. Null texts and those shorter than a window take no part, repeated rows
+    count each time, and other columns are ignored. A table without any window gets no round.
+    """
+    matcher, interior = Recompression(window, within_document), float(window)
+    # Naming runs costs a window its two outer symbols, and naming pairs one more on average.
+    while interior - 2 >= 2 and (neighbours := corpus_neighbours(docs, matcher)).any():
+        is_left = choose_split(neighbours)
+        matcher = replace(matcher, splits=(*matcher.splits, tuple(is_left.tolist())))
+        interior = (interior - 3) * (1 - is_left @ neighbours @ ~is_left / neighbours.sum())
+    return matcher
