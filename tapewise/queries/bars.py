@@ -9,7 +9,7 @@ from tapewise.plans.bars import ingest_price_files, refresh_bars, slice_universe
 from tapewise.queries import inputs
 from tapewise.session import work_folder
 from tapewise.sources.logs import log_path, read_log
-from tapewise.sources.price_files import audit_price_files, read_price_files
+from tapewise.sources.price_files import audit_landing
 from tapewise.universe import DEFAULT_UNIVERSE
 
 
@@ -20,7 +20,7 @@ def price_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each landed file loads or not, and what became of its lines."""
-    return audit_price_files(read_price_files(spark, log_path(data_dir, "price_files")))
+    return audit_landing(spark, log_path(data_dir, "price_files"))
 
 
 def bars_clean(spark: SparkSession, data_dir: str) -> DataFrame:

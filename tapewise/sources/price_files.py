@@ -3,8 +3,8 @@
 Every file has its own header: one line of names in any order, or three lines of which the first begins with
 ``Price``. Spark's CSV reader takes one layout per scan, so files are read as text and split by native expressions.
 
-``load_price_files`` scans a folder line by line, so that many tasks share a large file, and joins each file's header
-back to its lines. Archives, audits and streams take whole files as rows of ``file_name`` and ``csv_text``.
+Loads, audits and streams scan a folder line by line, so that many tasks share a large file, and join each file's header
+back to its lines. An archive holds whole files as rows of ``file_name`` and ``csv_text``.
 """
 
 from collections.abc import Sequence
@@ -38,11 +38,20 @@ CLOSE_STAND_IN = "Adj Close"
 # The scan reports names in URL encoding, where a plus sign stands for itself.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 _AS_FILES = (_FILE_NAME, "value AS csv_text")
+_AS_LINES = ("_metadata.file_path", _FILE_NAME, "_metadata.file_block_start AS block", "value AS line")
+_BY_LINE = {"lineSep": "\n", "pathGlobFilter": f"?*{FILE_SUFFIX}"}
 
 _HAS_SYMBOL = f"endswith(file_name, '{FILE_SUFFIX}') AND length(file_name) > {len(FILE_SUFFIX)}"
 _SYMBOL = f"left(file_name, length(file_name) - {len(FILE_SUFFIX)})"
 _PLACES = tuple(f"{column}_at" for column in HEADINGS.values())
 _VERDICT = ("file_name", "status", "missing_columns")
+_AUDITED = ("file_name", "status", "layout", "missing_columns")
+_LINE_FATES = (
+    "data_lines",
+    "data_lines - valid_lines AS invalid_lines",
+    "valid_lines - kept_lines AS superseded_lines",
+    "kept_lines",
+)
 
 
 class PriceFiles(NamedTuple):
@@ -115,10 +124,9 @@ def empty_price_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def stream_price_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Watch a landing folder, with one row for each price file that arrives and is not empty."""
+    """Watch a landing folder, with one row per line. A batch holds whole files, ready for ``PriceLines``."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    files = reader.text(folder, wholetext=True, pathGlobFilter=f"*{FILE_SUFFIX}").selectExpr(*_AS_FILES)
-    return files.withMetadata("file_name", {"folder": folder})
+    return reader.text(folder, **_BY_LINE).selectExpr(*_AS_LINES).withMetadata("file_name", {"folder": folder})
 
 
 def watched_folder(files: DataFrame) -> str | None:
@@ -195,45 +203,78 @@ def rejected_files(files: DataFrame) -> DataFrame:
 
 def audit_price_files(files: DataFrame) -> DataFrame:
     """For every file, whether it loads and how many of its lines are invalid, superseded or kept."""
-    verdict = ["file_name", "status", "layout", "missing_columns"]
     counts = {
         "data_lines": "count(line_number)",
         "valid_lines": "count_if(valid)",
         "kept_lines": "count(DISTINCT if(valid, trade_date, NULL))",
     }
-    return summarize(_data_lines(_with_header(files), verdict), verdict, counts).selectExpr(
-        *verdict,
-        "data_lines",
-        "data_lines - valid_lines AS invalid_lines",
-        "valid_lines - kept_lines AS superseded_lines",
-        "kept_lines",
-    )
+    return summarize(_data_lines(_with_header(files), _AUDITED), _AUDITED, counts).selectExpr(*_AUDITED, *_LINE_FATES)
 
 
-def _scan_lines(spark: SparkSession, paths: list[str]) -> PriceFiles:
-    """One pass finds the first three lines of every file, and a second parses all lines by them."""
-    scan = spark.read.text(paths, lineSep="\n", pathGlobFilter=f"?*{FILE_SUFFIX}")
-    lines = scan.selectExpr(
-        "_metadata.file_path",
-        _FILE_NAME,
-        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS place) AS line_number",
-        f"{_without_marks('value')} AS line",
-    )
-    rank = "row_number() OVER (PARTITION BY file_path ORDER BY trim(line) = '', line_number) AS rank"
-    opening = "filter(array_sort(collect_list(struct(rank, line))).line, x -> trim(x) != '')"
-    openings = summarize(lines.selectExpr("*", rank).where("rank <= 3"), ["file_path", "file_name"], {"lines": opening})
-    files = stage(_describe(openings), "price-headers")
-
-    # Line numbers depend on how a scan was split, so the two passes cannot compare them. Header lines are instead
-    # cancelled by their count: they come first, and thus decide a date only if no other line has it.
-    accepted, keep = files.where("status = 'ok'"), ["file_name", "copies"]
-    body = join_group_values(lines.drop("file_name"), accepted.drop("lines"), ["file_path"])
-    headers = accepted.where("layout = 'three_line'").selectExpr("file_name", *_PLACES, "explode(lines) AS line")
-    valid = _typed(stack(body.selectExpr("*", "1 AS copies"), headers.selectExpr("*", "-1 AS copies")), keep)
-    last = {"last": f"max_by(struct({listed(BAR_NUMBERS)}), line_number)", "copies": "sum(copies)"}
-    bars = summarize(valid.where("valid"), ["file_name", "trade_date"], last).where("copies > 0")
-    rejected = stack(files.where("status != 'ok'").select(*_VERDICT), rejected_files(empty_price_files(spark, paths)))
-    return PriceFiles(bars.selectExpr(f"{_SYMBOL} AS symbol", "trade_date", "last.*"), rejected)
+class PriceLines:
+    """Price files as the rows of a line-wise scan, which is read twice and whose files may be of any size.
+
+    The first pass finds and saves the first three lines of every file, and the second parses all lines by them.
+    A file of zero bytes has no line and is unknown here; see ``empty_price_files``.
+    """
+
+    def __init__(self, scan: DataFrame):
+        self._lines = scan.selectExpr(
+            "file_path",
+            "file_name",
+            "struct(block, monotonically_increasing_id() AS place) AS line_number",
+            f"{_without_marks('line')} AS line",
+        )
+        rank = "row_number() OVER (PARTITION BY file_path ORDER BY trim(line) = '', line_number) AS rank"
+        opening = {"lines": "filter(array_sort(collect_list(struct(rank, line))).line, x -> trim(x) != '')"}
+        openings = summarize(self._lines.selectExpr("*", rank).where("rank <= 3"), ["file_path", "file_name"], opening)
+        self._files = stage(_describe(openings), "price-headers")
+
+    def _data_lines(self) -> DataFrame:
+        """The typed lines of accepted files with 1 as their ``copies``, and each header line once more with -1.
+
+        Line numbers depend on how a scan was split, so the two passes cannot compare them. Header lines are instead
+        cancelled by their count: they come first, and thus decide a date only if no other line has it.
+        """
+        accepted, filled = self._files.where("status = 'ok'"), self._lines.where("trim(line) != ''")
+        body = join_group_values(filled.drop("file_name"), accepted.drop("lines"), ["file_path"])
+        header = "explode(slice(lines, 1, if(layout = 'three_line', 3, 1))) AS line"
+        headers = accepted.selectExpr("file_name", *_PLACES, header, "-1 AS copies")
+        return _typed(stack(body.selectExpr("*", "1 AS copies"), headers), ["file_name", "copies"])
+
+    def bars(self) -> DataFrame:
+        """What ``parse_price_files`` gives for the whole files."""
+        last = {"last": f"max_by(struct({listed(BAR_NUMBERS)}), line_number)", "copies": "sum(copies)"}
+        bars = summarize(self._data_lines().where("valid"), ["file_name", "trade_date"], last).where("copies > 0")
+        return bars.selectExpr(f"{_SYMBOL} AS symbol", "trade_date", "last.*", "file_name")
+
+    def verdicts(self) -> DataFrame:
+        """What ``file_verdicts`` gives for the whole files."""
+        return self._files.select(*_VERDICT)
+
+    def audit(self) -> DataFrame:
+        """What ``audit_price_files`` gives for the whole files."""
+        dated = self._data_lines().selectExpr("file_name", "if(valid, trade_date, NULL) AS day", "copies")
+        days = summarize(dated, ["file_name", "day"], {"copies": "sum(copies)"})
+        counts = {
+            "data_lines": "sum(copies)",
+            "valid_lines": "sum(if(day IS NULL, 0, copies))",
+            "kept_lines": "count_if(day IS NOT NULL AND copies > 0)",
+        }
+        counted = self._files.join(summarize(days, ["file_name"], counts), "file_name", "left")
+        return counted.fillna(0, list(counts)).selectExpr(*_AUDITED, *_LINE_FATES)
+
+
+def _scan_lines(spark: SparkSession, paths: list[str]) -> PriceLines:
+    return PriceLines(spark.read.text(paths, **_BY_LINE).selectExpr(*_AS_LINES))
+
+
+def audit_landing(spark: SparkSession, source: str) -> DataFrame:
+    """The audit of every price file in a landing folder or a ``.parquet`` archive."""
+    if _is_archive(source):
+        return audit_price_files(read_price_files(spark, source))
+    paths = _paths(spark, source)
+    return stack(_scan_lines(spark, paths).audit(), audit_price_files(empty_price_files(spark, paths)))
 
 
 def load_price_files(
@@ -241,7 +282,10 @@ def load_price_files(
 ) -> PriceFiles:
     """One bar per file and date, from its last valid line. The arguments are those of ``read_price_files``."""
     if not _is_archive(source):
-        return _scan_lines(spark, _paths(spark, source, symbols, skip_missing))
+        paths = _paths(spark, source, symbols, skip_missing)
+        lines = _scan_lines(spark, paths)
+        verdicts = stack(lines.verdicts(), file_verdicts(empty_price_files(spark, paths)))
+        return PriceFiles(lines.bars().drop("file_name"), verdicts.where("status != 'ok'"))
     files = read_price_files(spark, source, symbols, skip_missing)
     return PriceFiles(parse_price_files(files).drop("file_name"), rejected_files(files))
 

@@ -19,7 +19,7 @@ from tapewise.operators.returns import pct_change
 from tapewise.operators.smoothing import WARM_FROM_ROW, smoothed_indicators
 from tapewise.plans.features import BASIC_FEATURES, BASIC_LOOKBACK, basic_features
 from tapewise.session import run_together, use_all_cores
-from tapewise.sources.price_files import empty_price_files, file_verdicts, parse_price_files, watched_folder
+from tapewise.sources.price_files import PriceLines, empty_price_files, file_verdicts, parse_price_files, watched_folder
 from tapewise.sources.tables import load_table
 from tapewise.streaming.bucketed_table import BUCKETS, BY_MONTH_AND_SYMBOL, BucketedTable
 from tapewise.streaming.job import StreamJob, cached
@@ -45,11 +45,12 @@ class PriceFileStream(StreamJob):
         return stream
 
     def apply(self, batch: DataFrame) -> None:
-        bars, verdicts = parse_price_files(use_all_cores(batch)), file_verdicts(batch)
         if self.landing:
-            reported = self.rejected.read_or_empty("file_name STRING")
+            lines, reported = PriceLines(batch), self.rejected.read_or_empty("file_name STRING")
             empty = empty_price_files(self.spark, [self.landing]).join(reported, "file_name", "left_anti")
-            verdicts = verdicts.unionByName(file_verdicts(empty))
+            bars, verdicts = lines.bars(), lines.verdicts().unionByName(file_verdicts(empty))
+        else:
+            bars, verdicts = parse_price_files(use_all_cores(batch)), file_verdicts(batch)
         merges = [lambda: self.table.merge(bars), lambda: self.rejected.merge(verdicts, present="status != 'ok'")]
         run_together(self.spark, merges)
 

@@ -1,12 +1,22 @@
 """Landed price files, read from a real folder."""
 
 import datetime
+from pathlib import Path
 
 import pytest
 
-from tapewise.plans.bars import ingest_price_files, refresh_bars, slice_universe
-from tapewise.sources.price_files import audit_price_files, parse_price_files, read_bars, read_price_files
+from tapewise.plans.bars import ingest_price_files, load_bars, merge_bars, refresh_bars, slice_universe
+from tapewise.sources.price_files import (
+    audit_landing,
+    audit_price_files,
+    parse_price_files,
+    read_bars,
+    read_price_files,
+    rejected_files,
+    stream_price_folder,
+)
 from tapewise.sources.tables import load_table
+from tapewise.streaming.bars import PriceFileStream
 from tests.helpers import bars_of, column, day, rows_of
 
 FLAT = "Date,Open,High,Low,Close,Volume\n"
@@ -83,6 +93,33 @@ def test_merging_the_same_files_again_changes_no_bar(spark, tmp_path, output):
     assert [row[:-1] for row in second] == [row[:-1] for row in first]
 
 
+def test_a_merge_opens_only_the_landed_months_and_replaces_only_the_changed_ones(spark, tmp_path, output):
+    stored = bars_of(spark, range(100))
+    refresh_bars(spark, land(tmp_path / "none", {"AAA": FLAT}), output, initial=stored)
+    known, restated, new = f"{day(3)},3,3.5,2.5,3,100\n", f"{day(40)},1,2,3,4,5\n", f"{day(160)},1,2,3,4,5\n"
+    source = land(tmp_path / "landed", {"AAA": FLAT + known + restated + new, "BBB": FLAT + restated})
+    (untouched,) = Path(output).glob("bars/*/month=2024-03/*.parquet")
+    content = untouched.read_bytes()
+    untouched.write_bytes(bytes(len(content)))
+    merged = refresh_bars(spark, source, output)
+    untouched.write_bytes(content)
+    assert {path.name for path in Path(output).glob("bars/v000002/month=*")} == {"month=2024-02", "month=2024-06"}
+    rows = rows_of(merged)
+    assert rows == rows_of(merge_bars(stored, read_bars(spark, source)))
+    assert {row[-1] for row in rows} == {"stored", "unchanged", "updated", "inserted"}
+
+    assert refresh_bars(spark, source, output).count() == 102
+    assert not list(Path(output).glob("bars/v000003/month=*"))
+
+
+def test_an_ingested_table_is_split_into_months_by_its_first_merge(spark, landed, tmp_path, output):
+    ingested = ingest_price_files(spark, landed, output)
+    merged = refresh_bars(spark, land(tmp_path / "later", {"THREE": f"{FLAT}{day(40)},1,2,3,4,5"}), output)
+    assert rows_of(merged.groupBy("origin").count()) == [("inserted", 1), ("stored", 3)]
+    assert rows_of(load_table(spark, f"{output}/bars").groupBy("month").count()) == [("2024-01", 3), ("2024-02", 1)]
+    assert load_bars(spark, f"{output}/bars").dtypes == ingested.dtypes
+
+
 def test_a_slice_reports_symbols_without_data(spark, output):
     log = bars_of(spark, range(5)).selectExpr("*", "1L AS row_id")
     kept = slice_universe(log, output, ["AAA", "GONE"], day(1), day(3))
@@ -90,7 +127,10 @@ def test_a_slice_reports_symbols_without_data(spark, output):
     assert rows_of(load_table(spark, f"{output}/reports/symbols_without_data")) == [("GONE",)]
 
 
-def test_a_large_file_is_read_by_several_tasks_and_gives_the_same_bars(session, tmp_path):
+@pytest.fixture
+def source(session, tmp_path):
+    """A folder with files that ``session`` splits among several tasks."""
+
     def lines(count):
         return "".join(f"{day(n % 700)},{n},2,3,{'oops' if n % 11 == 0 else 4},5\r\n" for n in range(count))
 
@@ -100,12 +140,28 @@ def test_a_large_file_is_read_by_several_tasks_and_gives_the_same_bars(session,
         "LARGE": "\ufeff" + FLAT + lines(2500),
         "LATE HEADER": " \n" * 6000 + three_line + "Ticker\nDate\n" + lines(900),
         "SHORT HEADER": three_line + lost + repeated + lines(500) + repeated,
+        "CUT HEADER": three_line + lost,
         **FILES,
     }
-    source = land(tmp_path / "landed", files)
     session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    return land(tmp_path / "landed", files)
+
+
+def test_a_large_file_is_read_by_several_tasks_and_gives_the_same_bars(session, source):
     assert session.read.text(f"{source}/LARGE_historical.csv", lineSep="\n").rdd.getNumPartitions() > 5
     bars = read_bars(session, source)
     assert rows_of(bars) == rows_of(parse_price_files(read_price_files(session, source)).drop("file_name"))
     # The last line for the second day, number 2101, is one of the broken ones.
     assert column(bars.where("symbol = 'LARGE'"), "open_price")[:3] == [2100, 1401, 2102]
+
+
+def test_split_files_give_the_audit_of_whole_ones(session, source):
+    split, whole = audit_landing(session, source), audit_price_files(read_price_files(session, source))
+    assert split.dtypes == whole.dtypes and rows_of(split) == rows_of(whole)
+
+
+def test_a_stream_of_split_files_gives_the_bars_and_verdicts_of_whole_ones(session, source, output):
+    job, whole = PriceFileStream(session, output), read_price_files(session, source)
+    job.catch_up(stream_price_folder(session, source, files_per_batch=8))
+    assert rows_of(job.table.read()) == rows_of(parse_price_files(whole))
+    assert rows_of(job.rejected.read()) == rows_of(rejected_files(whole))
