@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tapewise.llm import queries
+from tapewise.llm import language, queries
 from tapewise.llm.language import HASH_BITS, MULTIPLIER, LanguageModel, fit_language_model, ngram_counts
 from tapewise.llm.linear import Ftrl, SparseRows, fit_platt, fit_temperature, softmax
 from tapewise.session import work_folder
@@ -121,6 +121,22 @@ def test_held_out_accuracy_on_the_sample_corpus(outcome):
     assert accuracy > 0.98 and np.mean([row["score"] for row in held_out]) == pytest.approx(accuracy, abs=0.03)
 
 
+def test_the_training_shuffle_grows_in_proportion_to_the_languages(spark, monkeypatch):
+    learner, shuffled, shard_changes = Ftrl(), [], language.shard_changes
+
+    def measured(examples, shards, rule, state, epoch):
+        changes = shard_changes(examples, shards, rule, state, epoch)
+        if rule is learner:
+            shuffled.append(changes.selectExpr("sum(octet_length(changes))").first()[0])
+        return changes
+
+    monkeypatch.setattr(language, "shard_changes", measured)
+    for languages in (4, 64):
+        columns = ("id AS doc_id", "concat('ka', char(97 + id % 23)) AS text", f"string(id % {languages}) AS lang")
+        fit_language_model(spark.range(2000 * languages).selectExpr(*columns), epochs=1, learner=learner)
+    assert shuffled[1] <= 64 / 4 * shuffled[0]
+
+
 def test_ngrams_do_not_depend_on_neighbouring_texts():
     alone, among = ngram_counts(pa.array([b"Abab"]), 3)[0], ngram_counts(pa.array([b"\xff", b"aBAB", b"x"]), 3)[0]
     cells = slice(*among.offsets[1:3])
