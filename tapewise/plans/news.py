@@ -1,6 +1,7 @@
 """Jobs that keep the news table current, embed it and prepare it for classifiers."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from tapewise.operators.ordering import join_group_values, running_totals, stack
 from tapewise.operators.preparation import balanced_weights, common_classes, label_codes
 from tapewise.operators.profiling import class_distribution, split_periods
 from tapewise.operators.splits import three_way_split
-from tapewise.session import task_count
+from tapewise.session import run_together, task_count
 from tapewise.sources.months import MONTH, month_figures, months_in, replace_months, with_month
 from tapewise.sources.news_feed import flatten_replies
 from tapewise.sources.tables import (
@@ -52,8 +53,13 @@ def refresh_news(replies: DataFrame, output: str, initial: DataFrame | None = No
         stored = fetched.where("false") if initial is None else initial
     merged = with_month(news.upsert_news(stored, fetched))
     observed = replace_months(merged, table, news.UPSERT_COUNTS, [*news.NEWS_COLUMNS, "origin", MONTH])
-    report_totals(output, observed, month_figures(spark, table, f"{output}/news_months", {"total_rows": "count(1)"}))
-    return add_columns(load_table(spark, table), {"origin": f"if({is_rewritten}, origin, 'stored')"}).drop(MONTH)
+
+    def report() -> None:
+        sizes = month_figures(spark, table, f"{output}/news_months", {"total_rows": "count(1)"})
+        report_totals(output, observed, sizes)
+
+    saved, _ = run_together(spark, [partial(load_table, spark, table), report])
+    return add_columns(saved, {"origin": f"if({is_rewritten}, origin, 'stored')"}).drop(MONTH)
 
 
 def fetch_ledger(stored: DataFrame, replies: DataFrame) -> DataFrame:
