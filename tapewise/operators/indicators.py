@@ -8,6 +8,10 @@ from tapewise.functions.series import previous, rolling, running_sum
 from tapewise.functions.sql import literal, quoted
 from tapewise.operators.returns import moving_averages
 
+# What one bar adds to the on-balance volume and to the volume-price trend.
+SIGNED_VOLUME = f"if(close_price < {previous('close_price')}, -volume, volume)"
+WEIGHTED_RETURN = "volume * daily_return"
+
 
 def stochastic(rows: int = 14, smooth: int = 3) -> Formula:
     """``stoch_k``, the close's place in its recent range in percent, and its short mean ``stoch_d``."""
@@ -33,19 +37,23 @@ def bollinger(rows: int = 20, deviations: float = 2.0) -> Formula:
     )
 
 
-def on_balance_volume(rows: int = 5) -> Formula:
-    """``obv``, the running volume with falling days counted negatively, its mean and their ratio."""
+def balance_ratio(rows: int = 5) -> Formula:
+    """The mean of the column ``obv``, and ``obv_ratio``, its ratio to that mean."""
     return Formula(
-        {"_signed": f"if(close_price < {previous('close_price')}, -volume, volume)"},
-        {"obv": running_sum("_signed")},
         {f"obv_ma_{rows}": rolling("avg", "obv", rows)},
         {"obv_ratio": f"try_divide(obv, obv_ma_{rows})"},
+        back=rows - 1,
     )
 
 
+def on_balance_volume(rows: int = 5) -> Formula:
+    """``obv``, the running volume with falling days counted negatively, its mean and their ratio."""
+    return Formula({"_signed": SIGNED_VOLUME}, {"obv": running_sum("_signed")}).then(balance_ratio(rows))
+
+
 def volume_price_trend() -> Formula:
     """``vpt``, the running sum of volume times ``daily_return``. It is null only where that return is."""
-    return Formula({"vpt": f"CASE WHEN daily_return IS NOT NULL THEN {running_sum('volume * daily_return')} END"})
+    return Formula({"vpt": f"CASE WHEN daily_return IS NOT NULL THEN {running_sum(WEIGHTED_RETURN)} END"})
 
 
 def money_flow_index(rows: int = 14) -> Formula:

@@ -38,6 +38,15 @@ def chronological_split(rows: DataFrame, test_share: float = TEST_SHARE, among:
     return add_columns(rows, {"split": f"if({among}, {split}, NULL)" if among else split})
 
 
+def ordered_split(rows: DataFrame, order: Sequence[str], test_share: float = TEST_SHARE) -> DataFrame:
+    """``chronological_split`` for series of any length, in the order of any columns.
+
+    A long series is ranked in several tasks. That reads the rows more than once, so they should be a written table.
+    """
+    split = f"if(position <= {_train_size('group_size', test_share)}, 'train', 'test')"
+    return add_columns(with_position(rows, ["symbol"], order), {"split": split}).drop("position", "group_size")
+
+
 def calendar_split(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
     """Cut all symbols at one date, holding out the latest share of distinct dates.
 

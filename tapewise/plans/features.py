@@ -4,17 +4,15 @@ Two names differ between sets. ``lag_return_1`` is the day's own return in the b
 in the technical set, and only the technical ``volatility_10`` is annualised.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from tapewise.functions.formula import Formula, together
-from tapewise.functions.numbers import all_finite
 from tapewise.functions.sql import literal
 from tapewise.operators import context, indicators, returns
-from tapewise.operators.cleaning import BAR_COLUMNS, BAR_NUMBERS, drop_incomplete, filter_universe, require_columns
-from tapewise.operators.long_series import BLOCK_ROWS, LongSeries
-from tapewise.operators.smoothing import USUAL_RECURRENCES, smoothed_indicators
+from tapewise.operators.cleaning import BAR_COLUMNS, drop_incomplete, filter_universe, require_columns
+from tapewise.operators.smoothing import smoothed_indicators
 from tapewise.operators.splits import TEST_SHARE, check_share, chronological_split
 from tapewise.universe import DEFAULT_UNIVERSE, Universe
 
@@ -40,8 +38,8 @@ BENCHMARK_FEATURES = ("relative_strength", "relative_volume")
 BASIC_LOOKBACK = 10
 
 
-def basic_features(bars: DataFrame, threshold: float = returns.CLEAR_RISE, unknown: int | None = 0) -> DataFrame:
-    """Every bar with its return, its next-day label and the ten basic features, which are null during warm-up."""
+def basic_formula(threshold: float = returns.CLEAR_RISE, unknown: int | None = 0) -> Formula:
+    """The return, the label and the ten basic features."""
     from_returns = returns.pct_change().then(
         Formula({"lag_return_1": "daily_return"}),
         returns.rolling_mean(),
@@ -49,7 +47,12 @@ def basic_features(bars: DataFrame, threshold: float = returns.CLEAR_RISE, unkno
         returns.rolling_std(rows=10, name="volatility_10"),
     )
     from_bars = together(returns.momentum(), returns.moving_averages(), returns.volume_features())
-    return bars.transform(together(from_returns, from_bars, returns.direction_label(threshold, unknown)))
+    return together(from_returns, from_bars, returns.direction_label(threshold, unknown))
+
+
+def basic_features(bars: DataFrame, threshold: float = returns.CLEAR_RISE, unknown: int | None = 0) -> DataFrame:
+    """Every bar with its return, its next-day label and the ten basic features, which are null during warm-up."""
+    return bars.transform(basic_formula(threshold, unknown))
 
 
 def basic_table(bars: DataFrame, threshold: float = returns.CLEAR_RISE) -> DataFrame:
@@ -62,15 +65,14 @@ def basic_dataset(bars: DataFrame, threshold: float = returns.CLEAR_RISE, test_s
     return chronological_split(drop_incomplete(basic_table(bars, threshold)), test_share)
 
 
-def technical_table(bars: DataFrame, threshold: float = 0.0) -> DataFrame:
-    """Every bar with its return, its next-day label and all technical indicators and regimes."""
+def rolling_technical_formula(threshold: float = 0.0, periods: int = returns.TRADING_DAYS_PER_YEAR) -> Formula:
+    """The return, the label and the technical features that need only nearby bars. A year has ``periods`` bars."""
     from_returns = returns.pct_change().then(
         returns.lags(),
-        returns.annualized_volatility().then(indicators.volatility_regime()),
-        indicators.volume_price_trend(),
+        returns.annualized_volatility(periods=periods).then(indicators.volatility_regime()),
         indicators.money_flow_index(),
     )
-    windowed = together(
+    return together(
         from_returns,
         returns.direction_label(threshold),
         returns.ma_distance(),
@@ -78,25 +80,18 @@ def technical_table(bars: DataFrame, threshold: float = 0.0) -> DataFrame:
         indicators.market_phase(),
         indicators.bollinger(),
         indicators.stochastic(),
-        indicators.on_balance_volume(),
         indicators.gap_features(),
         indicators.candle_features(),
         indicators.day_position(),
     )
-    smoothed = smoothed_indicators(require_columns(bars, BAR_COLUMNS))
-    return smoothed.transform(windowed).select(*LABELLED_BAR, *TECHNICAL_FEATURES)
 
 
-def intraday_table(quotes: DataFrame, order: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Smoothed and rolling indicators for series of any length and frequency, in the order of the given columns.
-
-    Periods count rows, and ``daily_return`` is the return of one row. Rows without finite numbers are dropped.
-    """
-    from_returns = together(returns.rolling_mean(), returns.rolling_std(), indicators.money_flow_index())
-    from_prices = together(returns.momentum(), returns.ma_distance(), indicators.stochastic(), indicators.bollinger())
-    windowed = together(returns.pct_change().then(from_returns), from_prices, returns.volume_features())
-    series = LongSeries.of(quotes.where(all_finite(BAR_NUMBERS)), order, block_rows)
-    return series.with_recurrences(*USUAL_RECURRENCES).with_windows(windowed).rows
+def technical_table(bars: DataFrame, threshold: float = 0.0) -> DataFrame:
+    """Every bar with its return, its next-day label and all technical indicators and regimes."""
+    price_trend = returns.pct_change().then(indicators.volume_price_trend())
+    windowed = together(rolling_technical_formula(threshold), price_trend, indicators.on_balance_volume())
+    smoothed = smoothed_indicators(require_columns(bars, BAR_COLUMNS))
+    return smoothed.transform(windowed).select(*LABELLED_BAR, *TECHNICAL_FEATURES)
 
 
 def technical_dataset(

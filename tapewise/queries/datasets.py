@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.operators import preparation, profiling
-from tapewise.operators.cleaning import BAR_KEY
+from tapewise.operators.cleaning import BAR_KEY, TAPE_ORDER
 from tapewise.operators.splits import IS_TRAIN
-from tapewise.plans import datasets, features
+from tapewise.plans import datasets, features, intraday
 from tapewise.plans.audit import audit_lookahead
 from tapewise.plans.features import BASIC_FEATURES
 from tapewise.queries import inputs
@@ -89,3 +89,15 @@ def lookahead_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of three training tables change when they are built from only what was known on a past date."""
     bar_log, close_log = read_log(spark, data_dir, "daily_bars"), read_log(spark, data_dir, "context_closes")
     return audit_lookahead(bar_log, close_log, work_folder(spark, "audit"))
+
+
+def tape_basic_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved basic table over every quote in order of delivery, with a busy symbol spread over many tasks."""
+    rows = intraday.basic_rows(inputs.quotes(spark, data_dir), TAPE_ORDER)
+    return intraday.save_dataset(rows, TAPE_ORDER, work_folder(spark, "tape-basic"))
+
+
+def tape_technical_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved technical table over every quote, each compared with the benchmark's last one until its delivery."""
+    rows = intraday.technical_rows(inputs.quotes(spark, data_dir), TAPE_ORDER)
+    return intraday.save_dataset(rows, TAPE_ORDER, work_folder(spark, "tape-technical"))

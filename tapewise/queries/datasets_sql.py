@@ -3,7 +3,7 @@
 from tapewise.plans.features import BASIC_FEATURES, TECHNICAL_FEATURES
 from tapewise.queries import indicators_sql
 from tapewise.queries.bars_sql import CLEAN_BARS, PRICES
-from tapewise.queries.indicators_sql import SERIES, W, deviation, rolling
+from tapewise.queries.indicators_sql import QUOTES_AS_DAYS, SERIES, W, deviation, rolling
 
 BASIC_COLUMNS = ", ".join(BASIC_FEATURES)
 _SERIES_NAMES = {"^FEAR": "fear", "BONDS": "bonds", "METAL": "metal"}
@@ -89,6 +89,26 @@ SELECT *, {_SPLIT} FROM (FROM joined WHERE COLUMNS(* EXCLUDE (relative_strength,
 WHERE symbol = 'BENCH' OR relative_strength + relative_volume IS NOT NULL
 """
 
+_LAST_QUOTE_RATIOS = f"""
+WITH quotes AS ({QUOTES_AS_DAYS}), benchmark AS (
+  FROM quotes WHERE symbol = 'BENCH' QUALIFY row_number() OVER (PARTITION BY loaded_at ORDER BY row_id DESC) = 1
+)
+SELECT s.symbol, s.trade_date, s.close_price / nullif(b.close_price, 0) AS relative_strength,
+       s.volume / nullif(b.volume, 0) AS relative_volume
+FROM quotes s ASOF JOIN benchmark b ON s.loaded_at >= b.loaded_at WHERE s.symbol <> 'BENCH'
+"""
+
+
+def _over_quotes(dataset: str) -> str:
+    """A training table with each symbol's quotes in place of its days."""
+    rows = dataset.replace(indicators_sql.BENCHMARK_RATIOS, _LAST_QUOTE_RATIOS).replace(CLEAN_BARS, QUOTES_AS_DAYS)
+    keys = f"SELECT symbol, loaded_at, row_id, trade_date FROM ({QUOTES_AS_DAYS})"
+    return f"SELECT * EXCLUDE (trade_date) FROM ({keys}) JOIN ({rows}) USING (symbol, trade_date)"
+
+
+BASIC_QUOTE_DATASET = _over_quotes(BASIC_DATASET)
+TECHNICAL_QUOTE_DATASET = _over_quotes(TECHNICAL_DATASET)
+
 ENHANCED_DATASET = f"""
 WITH basic AS (
   SELECT * EXCLUDE (split), lag(trade_date) OVER {W} AS day_before, daily_return AS return FROM ({BASIC_DATASET})

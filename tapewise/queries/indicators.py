@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.functions.formula import Formula, together
 from tapewise.operators import context, indicators, returns, smoothing
-from tapewise.operators.cleaning import BAR_KEY, BAR_NUMBERS, TAPE_ORDER, quote_tape
+from tapewise.operators.cleaning import BAR_KEY, BAR_NUMBERS, TAPE_ORDER
 from tapewise.operators.long_series import LongSeries
+from tapewise.plans.intraday import with_volume_trends
 from tapewise.queries import inputs
-from tapewise.sources.logs import read_log
 
 
 def _derive(spark: SparkSession, data_dir: str, *formulas: Formula) -> DataFrame:
@@ -15,7 +15,7 @@ def _derive(spark: SparkSession, data_dir: str, *formulas: Formula) -> DataFrame
 
 
 def _tape(spark: SparkSession, data_dir: str) -> LongSeries:
-    return LongSeries.of(quote_tape(read_log(spark, data_dir, "daily_bars")).drop("trade_date"), TAPE_ORDER)
+    return LongSeries.of(inputs.quotes(spark, data_dir), TAPE_ORDER)
 
 
 def returns_and_lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +110,12 @@ def tape_smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tape(spark, data_dir).with_recurrences(*smoothing.USUAL_RECURRENCES).rows.drop(*BAR_NUMBERS)
 
 
+def tape_volume_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-balance volume and the volume-price trend over every quote in order of delivery, spread likewise."""
+    trends = with_volume_trends(_tape(spark, data_dir)).with_windows(indicators.balance_ratio())
+    return trends.rows.select("symbol", *TAPE_ORDER, "obv", "obv_ma_5", "obv_ratio", "vpt")
+
+
 def tape_rolling_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Averages, range position, bands and money flow over every quote in order of delivery, spread likewise."""
     formula = together(

@@ -173,15 +173,15 @@ FROM (SELECT *, {rolling("sum", "if(daily_return > 0, flow, 0)", 14)} AS inflow,
       FROM (SELECT *, volume * (high_price + low_price + close_price) / 3 AS flow FROM ({SERIES})))
 """
 
-_QUOTES_AS_DAYS = f"""
+QUOTES_AS_DAYS = f"""
 SELECT * REPLACE (row_number() OVER (PARTITION BY symbol ORDER BY loaded_at, row_id) AS trade_date) FROM ({QUOTE_TAPE})
 """
 
 
 def _over_quotes(columns: str, *tables: str) -> str:
     """Columns of the statements above, with each symbol's quotes in place of its days."""
-    joins = (f"JOIN ({table.replace(CLEAN_BARS, _QUOTES_AS_DAYS)}) USING (symbol, trade_date)" for table in tables)
-    return f"SELECT symbol, loaded_at, row_id, {columns} FROM ({_QUOTES_AS_DAYS}) {' '.join(joins)}"
+    joins = (f"JOIN ({table.replace(CLEAN_BARS, QUOTES_AS_DAYS)}) USING (symbol, trade_date)" for table in tables)
+    return f"SELECT symbol, loaded_at, row_id, {columns} FROM ({QUOTES_AS_DAYS}) {' '.join(joins)}"
 
 
 SMOOTHED_QUOTE_INDICATORS = _over_quotes(
@@ -199,3 +199,5 @@ ROLLING_QUOTE_INDICATORS = _over_quotes(
     BOLLINGER_BANDS,
     MONEY_FLOW_INDEX,
 )
+
+QUOTE_VOLUME_TRENDS = _over_quotes("obv, obv_ma_5, obv_ratio, vpt", VOLUME_TRENDS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.operators.binary import usable_predictions
-from tapewise.operators.cleaning import clean_bars, clean_closes
+from tapewise.operators.cleaning import clean_bars, clean_closes, quote_tape
 from tapewise.operators.embedding import VocabularyEncoder
 from tapewise.operators.news import latest_articles
 from tapewise.plans.features import basic_dataset
@@ -18,6 +18,11 @@ def bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(read_log(spark, data_dir, "daily_bars")).drop("row_id")
 
 
+def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid delivery of a bar as a quote of its own."""
+    return quote_tape(read_log(spark, data_dir, "daily_bars")).drop("trade_date")
+
+
 def context_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One valid close per outside series and day."""
     return clean_closes(read_log(spark, data_dir, "context_closes"))

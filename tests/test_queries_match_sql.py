@@ -44,6 +44,9 @@ PAIRS = [
     (indicators.money_flow_index, indicators_sql.MONEY_FLOW_INDEX),
     (indicators.tape_smoothed_indicators, indicators_sql.SMOOTHED_QUOTE_INDICATORS),
     (indicators.tape_rolling_indicators, indicators_sql.ROLLING_QUOTE_INDICATORS),
+    (indicators.tape_volume_trends, indicators_sql.QUOTE_VOLUME_TRENDS),
+    (datasets.tape_basic_dataset, datasets_sql.BASIC_QUOTE_DATASET),
+    (datasets.tape_technical_dataset, datasets_sql.TECHNICAL_QUOTE_DATASET),
     (datasets.basic_dataset_build, datasets_sql.BASIC_DATASET),
     (datasets.technical_dataset_build, datasets_sql.TECHNICAL_DATASET),
     (datasets.enhanced_dataset_build, datasets_sql.ENHANCED_DATASET),
