@@ -27,38 +27,60 @@ GROUP_POINTS = 512
 
 NO_ID = np.iinfo(np.int64).max
 
+PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 class Shortlists:
-    """For each query, the ``keep`` best candidates so far whose scores lie from its ``low`` to its ``high``.
+    """For each window of each query, the ``keep`` best candidates so far that score from its ``low`` to its ``high``.
 
-    Higher scores come first, then smaller ids. Unfilled places hold the low score, so the last place is always the bar
-    that a candidate has to pass.
+    The two ends have a row per query and a column per window, and the lists follow each other in that order. Higher
+    scores come first, then smaller ids. Unfilled places hold the low score, so the last place is always the bar that a
+    candidate has to pass.
     """
 
     def __init__(self, low: np.ndarray, high: np.ndarray, keep: int):
+        self.lists = np.arange(low.size).reshape(len(low), -1)
+        low, high = np.where(low > high, NO_ID, low).ravel(), np.where(low > high, -NO_ID, high).ravel()
         self.high, self.scores = high, np.repeat(low[:, None], keep, axis=1)
         self.ids, self.filled = np.full(self.scores.shape, NO_ID), np.zeros(self.scores.shape, bool)
 
+    def _admit(self, lists: np.ndarray, lower: np.ndarray, upper: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        bar, bar_id = self.scores[lists, -1], self.ids[lists, -1]
+        return (lower <= self.high[lists]) & (upper >= bar) & ((upper > bar) | (ids <= bar_id))
+
     def may_improve(self, queries: np.ndarray, lower: np.ndarray, upper: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """For each query and column, whether a score within the bounds, under such an id, could enter."""
-        bar, bar_id = self.scores[queries, -1:], self.ids[queries, -1:]
-        return (lower <= self.high[queries, None]) & (upper >= bar) & ((upper > bar) | (ids <= bar_id))
+        """For each query and column, whether a score within the bounds, under such an id, could enter any window."""
+        return self._admit(self.lists[queries].T[:, :, None], lower, upper, ids).any(axis=0)
+
+    def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray, counts: PairTest) -> None:
+        """Take in a row of scores per query and a column per id, where ``counts(rows, columns)`` holds.
 
-    def add(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        """Offer one candidate for each entry of ``queries``."""
-        touched, keep = np.unique(queries), self.ids.shape[1]
+        Only the few scores from a query's lowest bar to its highest end are held against each of its windows.
+        """
+        lists = self.lists[queries]
+        least = self.scores[lists, -1].min(axis=1, keepdims=True).astype(scores.dtype)
+        most = self.high[lists].max(axis=1, keepdims=True).astype(scores.dtype)
+        rows, columns = np.divmod(np.flatnonzero((scores >= least) & (scores <= most)), len(ids))
+        counted = counts(rows, columns)
+        rows, columns = rows[counted], columns[counted]
+        lists, scores, ids = lists[rows], scores[rows, columns].astype(np.int64), ids[columns]
+        entrants, windows = np.nonzero(self._admit(lists, scores[:, None], scores[:, None], ids[:, None]))
+        if len(entrants):
+            self._add(lists[entrants, windows], scores[entrants], ids[entrants])
+
+    def _add(self, lists: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        touched, keep = np.unique(lists), self.ids.shape[1]
         tables, offers = (self.scores, self.ids, self.filled), (scores, ids, np.ones(len(ids), bool))
         scores, ids, filled = (np.append(table[touched], offer) for table, offer in zip(tables, offers))
-        queries = np.append(touched.repeat(keep), queries)
-        order = np.lexsort((~filled, ids, -scores, queries))
-        best = order[np.searchsorted(queries[order], touched)[:, None] + np.arange(keep)]
+        lists = np.append(touched.repeat(keep), lists)
+        order = np.lexsort((~filled, ids, -scores, lists))
+        best = order[np.searchsorted(lists[order], touched)[:, None] + np.arange(keep)]
         self.scores[touched], self.ids[touched], self.filled[touched] = scores[best], ids[best], filled[best]
 
 
-def exact_products(left: np.ndarray, right: np.ndarray, largest: float) -> np.ndarray:
-    """All inner products of two sets of integer rows. Doubles hold them exactly if the ``largest`` is small enough."""
-    kind = np.float64 if largest < 2**52 else np.int64
-    return (left.astype(kind) @ right.astype(kind).T).astype(np.int64, copy=False)
+def exact_type(largest: float) -> type:
+    """The fastest type that holds all partial sums of integer rows whose norms multiply to ``largest`` at most."""
+    return np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64
 
 
 def _net(sphere: np.ndarray, nearness: np.ndarray, least_cosine: float) -> np.ndarray:
@@ -117,27 +139,29 @@ class CoverTree:
         queries: np.ndarray,
         asking: np.ndarray,
         best: Shortlists,
-        allowed: Callable[[np.ndarray, np.ndarray], np.ndarray],
+        allowed: PairTest,
     ) -> int:
         """Offer ``best`` all points that could enter for the ``asking`` queries, and return how many scores that took.
 
         ``allowed(queries, points)`` says which pairs of such indexes count. The queries descend together, so that a
-        node costs one matrix product. The node with the most room above some query's bar comes first, and it takes
-        along only the queries whose windows its bounds still meet.
+        node costs one matrix product, which serves all their windows. The node with the most room above some window's
+        bar comes first, and it takes along only the queries with a window that its bounds still meet.
         """
         points, ids = points[self.order], ids[self.order]
         norms = [np.sqrt(np.square(rows, dtype=np.float64).sum(axis=1)) for rows in (points, queries)]
         reach = norms[1][:, None] * max(norms[0].max(), 1)
+        points, queries = (rows.astype(exact_type(reach.max())) for rows in (points, queries))
         edges = np.column_stack([self.starts, self.starts + self.sizes]).ravel()
         least_ids, agenda, scored = np.minimum.reduceat(np.append(ids, NO_ID), edges)[::2], [], 0
 
         def score(active: np.ndarray, places: np.ndarray, offered: int) -> np.ndarray:
             nonlocal scored
-            scores = exact_products(queries[active], points[places], reach.max())
-            rows, columns = np.nonzero(best.may_improve(active, scores, scores, ids[places]))
-            counts = allowed(active[rows], self.order[places[columns]]) & (places[columns] != offered)
-            if counts.any():
-                best.add(active[rows[counts]], scores[rows, columns][counts], ids[places[columns[counts]]])
+
+            def counts(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+                return allowed(active[rows], self.order[places[columns]]) & (places[columns] != offered)
+
+            scores = queries[active] @ points[places].T
+            best.offer(active, scores, ids[places], counts)
             scored += scores.size
             return scores
 
@@ -148,11 +172,12 @@ class CoverTree:
             lower = np.ceil(reach[active] * (np.cos(np.minimum(angles + caps, np.pi)) - ANGLE_MARGIN**2))
             upper = np.floor(reach[active] * (np.cos(np.maximum(angles - caps, 0)) + ANGLE_MARGIN**2))
             is_open = best.may_improve(active, lower, upper, least_ids[nodes])
+            lists = best.lists[active].T[:, :, None]
+            room = (np.minimum(upper, best.high[lists]) - best.scores[lists, -1]).max(axis=0)
             for column in np.flatnonzero(is_open.any(axis=0)):
                 rows = is_open[:, column]
-                room = np.minimum(upper[rows, column], best.high[active[rows]]) - best.scores[active[rows], -1]
                 bounds = lower[rows, column, None], upper[rows, column, None]
-                heappush(agenda, (-room.max(), nodes[column], active[rows], bounds))
+                heappush(agenda, (-room[rows, column].max(), nodes[column], active[rows], bounds))
 
         schedule(asking, np.zeros(1, np.int64), offered=-1)
         while agenda:

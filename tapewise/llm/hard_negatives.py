@@ -3,7 +3,8 @@
 Vectors are scaled to integers, so scores do not depend on the order of summation. Spark numbers the rows label by label
 and cuts them into blocks of equal size, however large a label is. Each block becomes a cover tree, stored as one row.
 A *tile* brings a *grove* of a few trees together with a bounded block of queries, and returns only its best few for
-each. Positives are sought in just the trees that hold the anchor's label. Nothing is broadcast or collected.
+each. Positives are sought in just the trees that hold the anchor's label. For its negatives an anchor travels and is
+scored once, with the windows of all its positives. Nothing is broadcast or collected.
 """
 
 from collections.abc import Iterator
@@ -49,7 +50,7 @@ class Mining:
     scale: float = 256.0
     tree_rows: int = 2048
     tile_trees: int = 8
-    tile_anchors: int = 512
+    tile_anchors: int = 2048
 
     def __post_init__(self):
         counts = (self.positives, self.negatives, self.tree_rows, self.tile_trees, self.tile_anchors)
@@ -57,12 +58,12 @@ class Mining:
             raise ValueError("Counts and the scale must be positive, and the window cannot end before it starts.")
 
 
-def _fitting(rows: int, vectors_each: int = 1) -> str:
-    return f"greatest(least({rows}, {BLOCK_VALUES // vectors_each} div greatest(dimension, 1)), 1)"
+def _fitting(rows: int) -> str:
+    return f"greatest(least({rows}, {BLOCK_VALUES} div greatest(dimension, 1)), 1)"
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), rows["dimension"][0].as_py())
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), len(lists[0]))
 
 
 def _numbered(embeddings: DataFrame, is_anchor: str, settings: Mining) -> DataFrame:
@@ -79,14 +80,14 @@ def _numbered(embeddings: DataFrame, is_anchor: str, settings: Mining) -> DataFr
         *unique.columns,
         "rows_through AS position",
         f"(rows_through - 1) div {_fitting(settings.tree_rows)} AS tree",
-        f"(anchors_through - 1) div {_fitting(settings.tile_anchors, settings.positives)} AS block",
+        f"(anchors_through - 1) div {_fitting(settings.tile_anchors)} AS block",
     )
 
 
 def _grow(rows: pa.Table) -> pa.Table:
     """One block of rows as a tree, with its points in the narrowest integers that hold them."""
     rows = rows.sort_by("position")
-    points = _matrix(rows)
+    points = _matrix(rows["vector"])
     narrow = points.astype(np.min_scalar_type(-1 - np.abs(points).max(initial=0)))
     tree = {name: [values] for name, values in CoverTree.build(points).to_columns().items()}
     stored = {"ids": [rows["id"].to_numpy()], "width": np.int32([narrow.itemsize]), "points": [narrow.tobytes()]}
@@ -104,17 +105,17 @@ def _unpack(trees: pa.Table) -> Iterator[tuple[CoverTree, np.ndarray, np.ndarray
 
 
 def _best_in_windows(trees: DataFrame, queries: DataFrame, settings: Mining, keep: int, same_label: bool) -> DataFrame:
-    """For each query, the first ``keep`` rows from ``first_tree`` to ``last_tree`` that score from ``low`` to ``high``.
+    """For each window of each query, the first ``keep`` rows from ``first_tree`` to ``last_tree`` that score in it.
 
-    A query is named by its anchor's ``id`` and a ``slot``. Its label fills the positions from ``own_first`` to
-    ``own_last``. Returns those two names with ``found``, ``score`` and ``rank``.
+    A query has its anchor's ``id`` and the ends of its windows in ``lows`` and ``highs``, equally many for all. Its
+    label fills the positions from ``own_first`` to ``own_last``. Returns ``id``, the window's ``slot`` from 1,
+    ``found``, ``score`` and ``rank``.
     """
 
     def search(asked: pa.Table, grove: pa.Table) -> pa.Table:
-        anchors, slots, low, high, own_first, own_last = (
-            asked[name].to_numpy() for name in ("id", "slot", "low", "high", "own_first", "own_last")
-        )
-        best, vectors = Shortlists(low, high, keep), _matrix(asked)
+        anchors, own_first, own_last = (asked[name].to_numpy() for name in ("id", "own_first", "own_last"))
+        vectors, lows, highs = (_matrix(asked[name]) for name in ("vector", "lows", "highs"))
+        best = Shortlists(lows, highs, keep)
         for tree, points, ids, first in _unpack(grove.sort_by("tree")):
 
             def allowed(query: np.ndarray, point: np.ndarray) -> np.ndarray:
@@ -124,9 +125,9 @@ def _best_in_windows(trees: DataFrame, queries: DataFrame, settings: Mining, kee
             has_own = (own_first < first + len(ids)) & (own_last >= first)
             has_other = (own_first > first) | (own_last < first + len(ids) - 1)
             tree.search(points, ids, vectors, np.flatnonzero(has_own if same_label else has_other), best, allowed)
-        query = np.nonzero(best.filled)[0]
+        query, window = np.divmod(np.nonzero(best.filled)[0], lows.shape[1])
         found = {"found": best.ids[best.filled], "score": best.scores[best.filled]}
-        return pa.table({"id": anchors[query], "slot": slots[query], **found})
+        return pa.table({"id": anchors[query], "slot": window.astype(np.int32) + 1, **found})
 
     per_tile, tasks = settings.tile_trees, task_count(trees.sparkSession)
     sent = queries.selectExpr("*", f"explode(sequence(first_tree div {per_tile}, last_tree div {per_tile})) AS grove")
@@ -138,6 +139,20 @@ def _best_in_windows(trees: DataFrame, queries: DataFrame, settings: Mining, kee
     return found.selectExpr("*", rank).where(f"rank <= {keep}")
 
 
+def _windows(positives: DataFrame, settings: Mining) -> DataFrame:
+    """Each anchor's ``lows`` and ``highs`` by slot. A slot without a positive has an empty window."""
+
+    def edges(rounding: str, percent: int, absent: int) -> str:
+        exact = f"nvl({rounding}(cast(scores[slot] AS decimal(19)) * {percent} * 0.01BD), {absent})"
+        edge = f"bigint(least(greatest({exact}, {-SCORE_LIMIT}), {SCORE_LIMIT}))"
+        return f"transform(sequence(1, {settings.positives}), slot -> {edge})"
+
+    scores = summarize(positives, ["id"], {"scores": "map_from_entries(collect_list(struct(slot, positive_score)))"})
+    lows, highs = edges("ceil", settings.min_percent, absent=1), edges("floor", settings.max_percent, absent=0)
+    windows = scores.selectExpr("id", f"{lows} AS lows", f"{highs} AS highs")
+    return windows.where("array_contains(zip_with(lows, highs, (low, high) -> low <= high), true)")
+
+
 def mine_hard_negatives(embeddings: DataFrame, is_anchor: str = "true", settings: Mining = Mining()) -> DataFrame:
     """Training triples from rows with an integer ``vec_id``, an ``embedding`` and a ``label`` of any sortable type.
 
@@ -158,20 +173,14 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: str = "true", settings
     span, by_label = {"own_first": "min(position)", "own_last": "max(position)", **TREE_SPAN}, ["dimension", "label"]
     anchors = join_group_values(rows.where("asks"), summarize(rows, by_label, span), by_label)
     anchors = stage(anchors.select("id", "dimension", "block", "vector", *span), "anchors")
-    unbounded = anchors.selectExpr("*", "0 AS slot", f"{-SCORE_LIMIT} AS low", f"{SCORE_LIMIT} AS high")
+    unbounded = anchors.selectExpr("*", f"array({-SCORE_LIMIT}) AS lows", f"array({SCORE_LIMIT}) AS highs")
     positives = _best_in_windows(trees, unbounded, settings, settings.positives, same_label=True)
     positives = positives.selectExpr("id", "rank AS slot", "found AS positive_id", "score AS positive_score")
     positives = stage(positives, "positives")
 
-    def edge(rounding: str, percent: int) -> str:
-        exact = f"{rounding}(cast(positive_score AS decimal(19)) * {percent} * 0.01BD)"
-        return f"bigint(least(greatest({exact}, {-SCORE_LIMIT}), {SCORE_LIMIT}))"
-
     everywhere = summarize(trees, ["dimension"], TREE_SPAN)
-    windows = join_group_values(anchors.drop(*TREE_SPAN).join(positives, "id"), everywhere, ["dimension"]).selectExpr(
-        "*", f"{edge('ceil', settings.min_percent)} AS low", f"{edge('floor', settings.max_percent)} AS high"
-    )
-    windows = stage(windows.where("low <= high"), "windows")
+    windows = anchors.drop(*TREE_SPAN).join(_windows(positives, settings), "id")
+    windows = stage(join_group_values(windows, everywhere, ["dimension"]), "windows")
     negatives = _best_in_windows(trees, windows, settings, settings.negatives, same_label=False)
     return negatives.join(positives, ["id", "slot"]).selectExpr(
         "id AS anchor_id", "positive_id", "rank", "found AS negative_id", "positive_score", "score AS negative_score"

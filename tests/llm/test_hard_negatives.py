@@ -77,6 +77,20 @@ def test_the_descent_skips_most_of_a_clustered_block():
     assert scored < scores.size / 4
 
 
+@pytest.mark.parametrize("scale", [3, 2**8, 2**10, 2**20, 2**29])
+def test_the_windows_of_a_query_share_its_scores_and_stay_exact(scale):
+    points, ids = np.floor(scale * clustered(600, spread=1)).astype(np.int64), np.arange(600)
+    scores = points[:20] @ points.T
+    ranked = np.sort(scores, axis=1)
+    low, high = ranked[:, [590, 400, 100, 300, 500]], ranked[:, [599, 595, 100, 302, 10]]
+    best = Shortlists(low, high, 5)
+    scored = CoverTree.build(points).search(points, ids, points[:20], ids[:20], best, lambda query, _: query >= 0)
+    for row, least, most, found, filled in zip(scores.repeat(5, axis=0), low.flat, high.flat, best.ids, best.filled):
+        inside = sorted((-score, vec_id) for score, vec_id in zip(row, ids) if least <= score <= most)
+        assert found[filled].tolist() == [vec_id for _, vec_id in inside[:5]]
+    assert scored < 1.2 * scores.size
+
+
 def skewed_rows():
     """A third of the rows are copies of one vector, and one label holds half of them all."""
     vectors, random = clustered(900, spread=0.3), np.random.default_rng(1)
