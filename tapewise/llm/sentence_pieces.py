@@ -2,16 +2,19 @@
 
 A text starts as single characters. An *agenda* holds every adjacent pair of symbols that spells a piece, ordered by
 that piece's score. The best pair is merged, the two pairs that this creates join the agenda, and so on until it is
-empty.
+empty. A *user-defined* piece is taken whole before that and merges with nothing. An *unused* one may be a step towards
+a longer piece, but falls apart again if it is left over.
 
 No merge can join two characters that stand side by side in no piece. Cutting texts at such places gives short
 *segments* that repeat a lot, so a worker runs the agenda once per distinct segment. In every Arrow batch, all that the
 agenda has produced is compared with the ``sentencepiece`` library before it is used. Nothing is shuffled.
 """
 
+import re
 from array import array
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from heapq import heapify, heappop, heappush
+from io import BytesIO
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +32,14 @@ SPACE_MARK = "▁"
 # Appended to a serialised model, this clears its character map, its dummy prefix and its trimming of spaces.
 NO_NORMALIZATION = bytes.fromhex("1a06 1200 1800 2000")
 
+# In a serialised model: the field of the pieces, the field of a piece's kind, and two of those kinds.
+PIECES_FIELD, KIND_FIELD = 1, 3
+USER_DEFINED, UNUSED = 4, 5
+
+# The wire types of Protocol Buffers: an integer, a value that follows its length, and the sizes of the others.
+VARINT, DELIMITED = 0, 2
+FIXED_BYTES = {1: 8, 5: 4}
+
 SLICE_BYTES = 2**21
 
 # A worker forgets its segments once they take about this much memory. An entry costs its content and some overhead.
@@ -62,6 +73,24 @@ def merge_pairs(text: str, costs: Mapping[str, float]) -> list[str]:
     return symbols
 
 
+def _varint(stream: BytesIO) -> int:
+    (byte,) = stream.read(1)
+    return byte if byte < 0x80 else byte & 0x7F | _varint(stream) << 7
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    stream = BytesIO(message)
+    while stream.tell() < len(message):
+        field, wire = divmod(_varint(stream), 8)
+        number = _varint(stream) if wire in (VARINT, DELIMITED) else FIXED_BYTES[wire]
+        yield field, number if wire == VARINT else stream.read(number)
+
+
+def _piece_kinds(model: bytes) -> list[int | None]:
+    """Each piece's kind, where the model states one. The library has no call that tells user-defined pieces."""
+    return [dict(_fields(piece)).get(KIND_FIELD) for field, piece in _fields(model) if field == PIECES_FIELD]
+
+
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
     return data[:-1].astype(np.uint16) << 8 | data[1:]
 
@@ -75,25 +104,46 @@ class PieceCoder:
         self.library = SentencePieceProcessor(model_proto=model)
         self.segment_library = SentencePieceProcessor(model_proto=model + NO_NORMALIZATION)
         self.ids, self.costs, self.byte_ids, self.unknown = {}, {}, {}, self.library.unk_id()
-        for number in range(self.library.get_piece_size()):
+        special = {USER_DEFINED: set(), UNUSED: set()}
+        for number, kind in enumerate(_piece_kinds(model)):
             piece = self.library.id_to_piece(number).replace(SPACE_MARK, " ")
+            if kind in special:
+                special[kind].add(piece)
             if self.library.is_byte(number):
                 self.byte_ids[int(piece.strip("<>"), 16)] = number
             elif not (self.library.is_control(number) or self.library.is_unknown(number)):
                 self.ids[piece], self.costs[piece] = number, -self.library.get_score(number)
+        longest_first = "|".join(map(re.escape, sorted(special[USER_DEFINED], key=len, reverse=True)))
+        self.user_defined, self.unused = re.compile(f"({longest_first})") if longest_first else None, special[UNUSED]
         # The bytes that continue a character are never cut off from it.
         self.separable = np.arange(2**16) & 0xC0 != 0x80
         data, edges = from_blobs(pa.array(list(self.ids)))
         self.separable[np.delete(_byte_pairs(data), edges[1:-1] - 1)] = False
         self.known, self.known_bytes, self.memory_bytes = {}, 0, memory_bytes
 
+    def _usable_parts(self, symbol: str) -> list[str]:
+        """The symbol, or what an unused one was merged from: the two that are left when that merge is barred."""
+        if symbol not in self.unused or len(symbol) == 1:
+            return [symbol]
+        spans = {symbol[start:end] for end in range(len(symbol) + 1) for start in range(end)} - {symbol}
+        halves = merge_pairs(symbol, {span: self.costs[span] for span in spans if span in self.costs})
+        return [part for half in halves for part in self._usable_parts(half)]
+
+    def _symbols(self, segment: str) -> list[str]:
+        symbols = []
+        for number, part in enumerate(self.user_defined.split(segment) if self.user_defined else [segment]):
+            symbols += [part] if number % 2 else merge_pairs(part, self.costs)
+        return [part for symbol in symbols for part in self._usable_parts(symbol)] if self.unused else symbols
+
     def _segment_ids(self, segment: str) -> list[int]:
         ids = []
-        for symbol in merge_pairs(segment, self.costs):
-            if (number := self.ids.get(symbol)) is not None:
+        for symbol in self._symbols(segment):
+            if (number := self.ids.get(symbol)) is not None and symbol not in self.unused:
                 ids.append(number)
-            else:
-                ids += [self.byte_ids[byte] for byte in symbol.encode()] if self.byte_ids else [self.unknown]
+            elif self.byte_ids:
+                ids += [self.byte_ids[byte] for byte in symbol.encode()]
+            elif ids[-1:] != [self.unknown]:
+                ids.append(self.unknown)
         return ids
 
     def checked_ids(self, segments: list[str]) -> list[list[int]]:
@@ -103,7 +153,7 @@ class PieceCoder:
             if ours != theirs:
                 raise ValueError(
                     f"Merging {segment[:80]!r} by score disagrees with sentencepiece. "
-                    "The model must be of the merge type, without user-defined or unused pieces."
+                    "The model must be of the merge type."
                 )
         return found
 

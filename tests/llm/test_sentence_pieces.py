@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tapewise.llm import queries
-from tapewise.llm.sentence_pieces import PieceCoder, SentencePieces, merge_pairs
+from tapewise.llm.sentence_pieces import UNUSED, USER_DEFINED, PieceCoder, SentencePieces, merge_pairs
 from tests.helpers import frame, plan_of
 from tests.llm.corpus import after, documents, prose, records, sample_folder, sample_rows
 
@@ -38,13 +38,14 @@ ODD_TEXTS = [
 UNIGRAM, MERGES = b"\x12\x02\x18\x01", b"\x12\x02\x18\x02"
 
 
-def tiny_model(scores):
-    """A serialised merge-type model without byte pieces. Its vocabulary is made up for the test."""
+def piece(text, score, kind):
+    """One serialised piece. Appended to a model, it gets the next id."""
+    body = b"\x0a%c%b\x15%b\x18%c" % (len(text.encode()), text.encode(), struct.pack("<f", score), kind)
+    return b"\x0a%c%b" % (len(body), body)
 
-    def piece(text, score, kind):
-        body = b"\x0a%c%b\x15%b\x18%c" % (len(text.encode()), text.encode(), struct.pack("<f", score), kind)
-        return b"\x0a%c%b" % (len(body), body)
 
+def tiny_model(scores):
+    """A serialised merge-type model without byte pieces. Its vocabulary is made up for the test."""
     return b"".join([piece("<unk>", 0, 2), *(piece(text, score, 1) for text, score in scores.items()), MERGES])
 
 
@@ -81,6 +82,32 @@ def test_without_byte_pieces_a_run_of_unknown_characters_is_one_id():
     assert ids == SentencePieceProcessor(model_proto=model).encode(texts)
 
 
+@settings(max_examples=500, deadline=None)
+@given(
+    st.dictionaries(
+        st.text("ab▁", min_size=1, max_size=4),
+        st.tuples(st.integers(-3, 0), st.sampled_from([1, 1, UNUSED, UNUSED, USER_DEFINED])),
+        min_size=6,
+        max_size=40,
+    ),
+    st.lists(st.text("aabb é", min_size=8, max_size=60), min_size=1, max_size=8),
+)
+def test_any_vocabulary_with_user_defined_and_unused_pieces(vocabulary, texts):
+    model = tiny_model({"c": -9}) + b"".join(piece(text, *entry) for text, entry in vocabulary.items())
+    ids = PieceCoder(model).encode(pa.array(texts)).to_pylist()
+    assert ids == SentencePieceProcessor(model_proto=model).encode(texts)
+
+
+def test_turn_markers_added_to_a_real_vocabulary_stay_whole(spark, tmp_path):
+    # Made up for the test: the markers and the chat turn.
+    markers, text = ["<turn>", "<turn>user", "</turn>", "(.*)"], "<turn>user hello</turn><turn>model(.*) there</tur"
+    model_file = tmp_path / "chat.model"
+    model_file.write_bytes(Path(MODEL_FILE).read_bytes() + b"".join(piece(x, 0, USER_DEFINED) for x in markers))
+    ids = SentencePieces(spark, model_file).encode(frame(spark, [(text,)], "text string")).first().ids
+    assert ids == SentencePieceProcessor(model_file=str(model_file)).encode(text)
+    assert [number for number in ids if number >= 32000] == [32001, 32002, 32000, 32003]
+
+
 def test_a_disagreement_with_the_library_stops_the_batch():
     coder = PieceCoder(Path(MODEL_FILE).read_bytes())
     del coder.costs[" the"]
