@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from tapewise.functions.series import DAY_NUMBER, over_history, running_sum
 from tapewise.functions.sql import add_columns, listed, literal, quoted, summarize
-from tapewise.operators.ordering import with_position
+from tapewise.operators.ordering import join_group_values, running_totals, with_position
+from tapewise.sources.tables import stage
 
 TEST_SHARE = 0.2
 VALIDATION_SHARE = 0.2
@@ -57,6 +58,22 @@ def calendar_split(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFrame
     return add_columns(rows, {"split": f"if(trade_date < {literal(first_test_day)}, 'train', 'test')"})
 
 
+def purged_time_split(rows: DataFrame, order: Sequence[str], test_share: float = TEST_SHARE) -> DataFrame:
+    """Cut all symbols at one value of the first ``order`` column, the latest that holds out the share of all rows.
+
+    Unlike in ``calendar_split`` there may be any number of distinct times. A label looks one row ahead, so each
+    symbol's last row before the cut is ``purged`` instead of ``train``. The rows should be a written table.
+    """
+    time, place = quoted(order[0]), f"struct({listed(order)})"
+    counts = stage(summarize(rows, order[:1], {"_rows": "count(1)"}), "rows-by-time")
+    totals = running_totals(counts, [], order[:1], {"_rows": "_rows"})
+    held_out = totals.where(f"_rows_through > {_train_size('_rows_total', test_share)}")
+    with_cut = join_group_values(rows, stage(summarize(held_out, [], {"_cut": f"min({time})"}), "cut"), [])
+    lasts = summarize(with_cut.where(f"{time} < _cut"), ["symbol"], {"_last": f"max({place})"})
+    split = f"CASE WHEN {time} >= _cut THEN 'test' WHEN {place} = _last THEN 'purged' ELSE 'train' END"
+    return add_columns(join_group_values(with_cut, lasts, ["symbol"], "left"), {"split": split}).drop("_cut", "_last")
+
+
 def calendar(rows: DataFrame, date_column: str = "trade_date") -> list[datetime.date]:
     """The distinct dates of a table in ascending order: a few hundred a year, however many rows there are."""
     return rows.selectExpr(f"sort_array(collect_set({quoted(date_column)}))").first()[0]

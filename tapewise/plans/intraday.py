@@ -1,4 +1,4 @@
-"""Indicators and training tables for series that no calendar bounds, such as minute bars or a tape of quotes.
+"""Indicators, training tables and a model for series that no calendar bounds, such as minute bars or quotes.
 
 The formulas are those of the daily feature sets, but no step puts a whole symbol into one task. Rows follow each other
 in the ``order`` of the given columns, which must tell a symbol's rows apart. Periods count rows, ``daily_return`` is
@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame
 from tapewise.functions.formula import Formula, together
 from tapewise.functions.numbers import all_finite
 from tapewise.functions.sql import add_columns, literal, quoted, summarize
+from tapewise.models.per_symbol import call_direction
+from tapewise.models.pooled_linear import PooledLinear
 from tapewise.operators import indicators, returns
 from tapewise.operators.asof import asof_join
+from tapewise.operators.binary import binary_metrics
 from tapewise.operators.cleaning import BAR_NUMBERS, drop_incomplete, keep_last, require_columns
 from tapewise.operators.long_series import BLOCK_ROWS, LongSeries
 from tapewise.operators.ordering import stack
 from tapewise.operators.smoothing import USUAL_RECURRENCES
-from tapewise.operators.splits import TEST_SHARE, check_share, ordered_split
+from tapewise.operators.splits import IS_TEST, IS_TRAIN, TEST_SHARE, check_share, ordered_split, purged_time_split
+from tapewise.plans.direction import as_outcomes
 from tapewise.plans.features import BASIC_FEATURES, TECHNICAL_FEATURES, basic_formula, rolling_technical_formula
-from tapewise.sources.tables import SPLITS, load_table, save_reports, save_table, stage
+from tapewise.sources.tables import SPLITS, load_table, publish, save_reports, save_table, stage
 from tapewise.universe import DEFAULT_UNIVERSE
 
 BENCHMARK_RATIOS = {
@@ -98,13 +102,43 @@ def technical_rows(
     return drop_incomplete(rows, excused=dict.fromkeys(BENCHMARK_RATIOS, f"symbol = {literal(benchmark)}"))
 
 
+def _split_periods(rows: DataFrame, time_column: str, by: Sequence[str]) -> DataFrame:
+    time = quoted(time_column)
+    figures = {"row_count": "count(1)", "start": f"min({time})", "end": f"max({time})", "up_share": "avg(label)"}
+    return summarize(rows, [*by, "split"], figures)
+
+
 def save_dataset(rows: DataFrame, order: Sequence[str], output: str, test_share: float = TEST_SHARE) -> DataFrame:
     """Split feature rows by time, save them as ``output/dataset``, and report each part's size, period and labels."""
     check_share(test_share)
-    path, time = f"{output}/dataset", quoted(order[0])
-    split = ordered_split(stage(rows, "feature-rows"), order, test_share)
+    path, split = f"{output}/dataset", ordered_split(stage(rows, "feature-rows"), order, test_share)
     save_table(split.sortWithinPartitions("split", "symbol", *map(quoted, order)), path, partitions={"split": SPLITS})
     dataset = load_table(rows.sparkSession, path)
-    figures = {"row_count": "count(1)", "start": f"min({time})", "end": f"max({time})", "up_share": "avg(label)"}
-    save_reports(output, {"splits": summarize(dataset, ["symbol", "split"], figures)})
+    save_reports(output, {"splits": _split_periods(dataset, order[0], ["symbol"])})
     return dataset
+
+
+def train_next_move(
+    rows: DataFrame,
+    order: Sequence[str],
+    output: str,
+    features: Sequence[str] | None = None,
+    test_share: float = TEST_SHARE,
+) -> DataFrame:
+    """Fit one logistic model of the next row's direction for all symbols, and predict the rows after a common cut.
+
+    A series without a bound fits into no task, so the fit is MLlib's and the ROC areas are summed in ranges. ``rows``
+    should be a written table, and ``features`` are by default all its derived columns. Saves ``model`` and
+    ``predictions``, and reports the parts of ``purged_time_split`` and each symbol's test metrics.
+    """
+    keys, spark = ["symbol", *order, "label"], rows.sparkSession
+    others = (*keys, *BAR_NUMBERS, *BENCHMARK_RATIOS, "daily_return", "split")
+    features = features or [name for name in rows.columns if name not in others]
+    split = stage(purged_time_split(require_columns(rows, [*keys, *features]), order, test_share), "split-rows")
+    model = PooledLinear(binary=True, decorrelate=True).fit(split.where(IS_TRAIN), features)
+    model.save(spark, f"{output}/model")
+    scored = model.positive_probability(split.where(IS_TEST))
+    predictions = publish(call_direction(scored.select(*map(quoted, keys), "probability")), f"{output}/predictions")
+    metrics = binary_metrics(as_outcomes(predictions), by=["symbol"])
+    save_reports(output, {"periods": _split_periods(split, order[0], []), "metrics": metrics})
+    return predictions

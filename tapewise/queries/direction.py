@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.models.regression import regress
-from tapewise.operators.cleaning import drop_incomplete
+from tapewise.operators.cleaning import TAPE_ORDER, drop_incomplete
 from tapewise.operators.returns import forward_return
 from tapewise.operators.splits import IS_TRAIN, chronological_split
 from tapewise.plans import direction, features, signals
+from tapewise.plans.intraday import basic_rows, train_next_move
 from tapewise.queries import inputs
 from tapewise.session import work_folder
 from tapewise.sources.logs import log_path
-from tapewise.sources.tables import load_splits
+from tapewise.sources.tables import load_splits, stage
 
 
 def _basic(spark: SparkSession, data_dir: str) -> str:
@@ -136,3 +137,9 @@ def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, the value of following each symbol's held-out logistic calls and that of holding it."""
     calls = _train(spark, _basic(spark, data_dir), "logistic_regression")
     return signals.backtest_predictions(calls, inputs.bars(spark, data_dir), work_folder(spark, "backtest"))
+
+
+def tape_pooled_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that the next quote clearly rises, for the latest fifth of all quotes, from one model of the rest."""
+    rows = stage(basic_rows(inputs.quotes(spark, data_dir), TAPE_ORDER), "quote-features")
+    return train_next_move(rows, TAPE_ORDER, work_folder(spark, "tape-direction"))

@@ -1,4 +1,4 @@
-"""Training tables that are built in blocks equal the daily ones, and look at no later benchmark quote."""
+"""Training tables that are built in blocks equal the daily ones, and nothing later reaches a feature or a fit."""
 
 import datetime
 
@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from tapewise.operators.ordering import stack
-from tapewise.operators.splits import chronological_split, ordered_split
+from tapewise.operators.splits import chronological_split, ordered_split, purged_time_split
 from tapewise.plans import features, intraday
-from tapewise.sources.tables import load_splits, load_table
-from tests.helpers import assert_same_table, bars_of, frame, plan_of, random_walk, rows_of
+from tapewise.sources.tables import load_splits, load_table, stage
+from tests.helpers import assert_same_table, bars_of, fitted_chances, frame, plan_of, random_walk, rows_of, to_pandas
 
 BY_DATE = ["trade_date"]
 QUOTES = "symbol string, `quoted.at` timestamp_ntz, sequence int, close_price double, volume double"
@@ -63,6 +63,27 @@ def test_each_quote_meets_the_last_benchmark_quote_until_its_time(spark):
     assert "_range" in plan_of(met) and "NestedLoop" not in plan_of(met)
 
 
+def test_all_symbols_are_cut_at_one_time_and_lose_their_last_row_before_it(spark):
+    times = np.random.default_rng(1).integers(2000, size=3000)
+    rows = [("ABB"[n % 3], second(time), n, 1.0, 1.0) for n, time in enumerate(times)]
+    rows += [("EARLY", second(0), 0, 1.0, 1.0), ("LATE", second(1999), 0, 1.0, 1.0)]
+    cut = sorted(row[1] for row in rows)[int(len(rows) * 0.8)]
+    lasts = {row[0]: row for row in sorted(rows) if row[1] < cut}
+    expected = ((*row, "test" if row[1] >= cut else "purged" if row == lasts[row[0]] else "train") for row in rows)
+    split = purged_time_split(frame(spark, rows, QUOTES), ["quoted.at", "sequence"])
+    assert rows_of(split) == sorted(expected, key=repr)
+
+
+def test_the_model_is_the_optimum_of_the_rows_whose_labels_precede_the_cut(spark, bars, output):
+    rows = stage(intraday.basic_rows(bars, BY_DATE), "rows")
+    predictions = to_pandas(intraday.train_next_move(rows, BY_DATE, output), "symbol", "trade_date")
+    table, cut = to_pandas(rows, "symbol", "trade_date"), predictions.trade_date.min()
+    train, test = table[table.trade_date < cut].groupby("symbol").head(-1), table[table.trade_date >= cut]
+    chances = fitted_chances(train, test, list(features.BASIC_FEATURES), train.label)
+    np.testing.assert_allclose(predictions.probability, chances[:, 0], atol=1e-6)
+    assert rows_of(load_table(spark, f"{output}/reports/metrics").select("symbol")) == [("BENCH",), ("LONG",)]
+
+
 def test_no_valid_quotes_give_an_empty_table(bars, output):
     broken = bars.withColumn("volume", bars.volume * float("nan"))
     assert intraday.save_dataset(intraday.technical_rows(broken, BY_DATE), BY_DATE, output).count() == 0
