@@ -2,11 +2,14 @@
 
 A feature that uses only the past is the same in both builds. What may differ is a symbol's last label, which needs the
 next bar, and whatever late or corrected bars have restated since.
+
+The bars of both builds are saved in the same buckets of symbols. A task builds both versions of its symbols and
+compares them at once, so the wide tables are neither written nor shuffled.
 """
 
 import datetime
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,7 +21,7 @@ from tapewise.operators.ordering import stack
 from tapewise.operators.splits import IS_TEST, IS_TRAIN, TEST_SHARE, calendar
 from tapewise.plans import features
 from tapewise.session import run_together
-from tapewise.sources.tables import publish, save_table, stage
+from tapewise.sources.tables import publish, save_table, stage, stage_by_symbol
 from tapewise.universe import DEFAULT_UNIVERSE, Universe
 
 # Builds a split training table from clean bars and the clean closes of outside series.
@@ -33,12 +36,15 @@ COUNTS = {
 }
 SUMMARY_FIELDS = f"dataset STRING, symbol STRING, cutoff_date DATE, {', '.join(f'{name} BIGINT' for name in COUNTS)}"
 
+# Lets a join by symbol and date take tables that are split by symbol alone as they are.
+JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def standard_builders(universe: Universe = DEFAULT_UNIVERSE) -> dict[str, Builder]:
     """The basic, technical and enhanced feature sets."""
 
     def enhanced(bars: DataFrame, closes: DataFrame) -> DataFrame:
-        return features.enhanced_dataset(stage(features.basic_dataset(bars), "basic"), closes, universe)
+        return features.enhanced_dataset(features.basic_dataset(bars), closes, universe)
 
     return {
         "basic": lambda bars, _: features.basic_dataset(bars),
@@ -57,10 +63,13 @@ def check_split_order(dataset: DataFrame, name: str) -> None:
         raise LookAhead(f"{mixed.symbol} trains until {mixed.last_train} in {name}, but tests from {mixed.first_test}.")
 
 
-def compare_builds(full: DataFrame, known: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+def compare_builds(
+    full: DataFrame, known: DataFrame, tolerance: float = 1e-6, keep: Sequence[str] = ()
+) -> DataFrame:
     """For each symbol and date, the ``side`` that has it, and if ``both`` do, the numeric ``changed_columns``.
 
-    The tolerance is relative to the full value, or absolute below 1. Two nulls are equal.
+    The tolerance is relative to the full value, or absolute below 1. Two nulls are equal. A column named in ``keep``
+    comes along from both builds, as ``full_{name}`` and ``known_{name}``.
     """
     names = feature_columns(full, exclude=())
 
@@ -69,13 +78,14 @@ def compare_builds(full: DataFrame, known: DataFrame, tolerance: float = 1e-6) -
         is_close = f"abs({ours} - {theirs}) <= {literal(tolerance)} * greatest(abs({ours}), 1)"
         return f"if({ours} <=> {theirs} OR {is_close}, NULL, {literal(name)})"
 
-    numbers = f"struct({listed(names)})"
-    both = full.selectExpr(*BAR_KEY, f"{numbers} AS _full").join(
-        known.selectExpr(*BAR_KEY, f"{numbers} AS _known"), list(BAR_KEY), "full"
-    )
+    def packed(build: DataFrame, side: str) -> DataFrame:
+        kept = (f"{quoted(name)} AS {quoted(f'{side}_{name}')}" for name in keep)
+        return build.selectExpr(*BAR_KEY, f"struct({listed(names)}) AS _{side}", *kept)
+
+    both = packed(full, "full").join(packed(known, "known"), list(BAR_KEY), "full")
     side = "CASE WHEN _known IS NULL THEN 'full' WHEN _full IS NULL THEN 'known' ELSE 'both' END"
     changed = f"if(side = 'both', array_compact(array({', '.join(map(if_changed, names))})), array())"
-    return both.selectExpr(*BAR_KEY, f"{side} AS side", f"{changed} AS changed_columns")
+    return both.selectExpr("*", f"{side} AS side", f"{changed} AS changed_columns").drop("_full", "_known")
 
 
 def audit_lookahead(
@@ -92,25 +102,23 @@ def audit_lookahead(
     if any table trains on a date after one that it tests.
     """
     spark, builders = bar_log.sparkSession, builders or standard_builders()
-    bars = stage(clean_bars(bar_log).drop("row_id"), "all-bars")
+    bars = stage_by_symbol(clean_bars(bar_log).drop("row_id"), "all-bars")
     if cutoff is None:
         days = calendar(bars)
         cutoff = max(days[: math.floor(len(days) * (1 - TEST_SHARE))], default=None)
     if cutoff is None:
         return no_rows(spark, SUMMARY_FIELDS)
     dated, loaded = f"trade_date <= {literal(cutoff)}", f"date(loaded_at) <= {literal(cutoff)}"
-    known_bars = stage(clean_bars(bar_log.where(f"{dated} AND {loaded}")).drop("row_id"), "known-bars")
+    known_bars = stage_by_symbol(clean_bars(bar_log.where(f"{dated} AND {loaded}")).drop("row_id"), "known-bars")
     inputs = [(bars, clean_closes(close_log)), (known_bars, clean_closes(close_log.where(dated)))]
 
-    def built(name: str, *tables: DataFrame) -> DataFrame:
-        dataset = stage(builders[name](*tables), "audited")
-        check_split_order(dataset, name)
-        return dataset.where(dated)
-
     def compared(name: str) -> DataFrame:
-        full, known = run_together(spark, [partial(built, name, *tables) for tables in inputs])
+        full, known = run_together(spark, [partial(builders[name], *tables) for tables in inputs])
+        saved = stage(compare_builds(full, known, keep=["split"]), "compared", settings=JOIN_IN_PLACE)
+        for side in ("full", "known"):
+            check_split_order(saved.withColumnRenamed(f"{side}_split", "split"), name)
         origin = {"dataset": literal(name), "cutoff_date": literal(cutoff)}
-        return stage(add_columns(compare_builds(full, known), origin), "compared")
+        return add_columns(saved.where(dated).drop("full_split", "known_split"), origin)
 
     rows = stack(*run_together(spark, [partial(compared, name) for name in builders]))
     counts = summarize(rows, ["dataset", "symbol", "cutoff_date"], COUNTS)

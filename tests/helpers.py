@@ -107,6 +107,20 @@ def files_scanned(spark, action):
     return files
 
 
+def plans_written(spark, action):
+    """Run ``action`` and return the columns and the physical plan of every table that it saved without buckets."""
+    written, save = [], type(spark.range(0).write).save
+
+    def noting(writer, *arguments, **options):
+        written.append((writer._df.columns, plan_of(writer._df)))
+        return save(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.range(0).write), "save", noting)
+        action()
+    return written
+
+
 def optimum(features, codes, weights=None, classes=1):
     """The regularised logistic or softmax optimum by accelerated gradient descent, as (coefficients, intercepts)."""
     design = np.column_stack([features, np.ones(len(features))])

@@ -15,7 +15,18 @@ from tapewise.plans.news_signals import label_news_forward, train_leak_free_news
 from tapewise.queries import indicators_sql, news_sql, sentiment
 from tapewise.sources.logs import SCHEMAS
 from tapewise.sources.tables import load_table, save_table
-from tests.helpers import bars_of, column, day, fitted_chances, frame, random_walk, rows_of, run_sql, to_pandas
+from tests.helpers import (
+    bars_of,
+    column,
+    day,
+    fitted_chances,
+    frame,
+    plans_written,
+    random_walk,
+    rows_of,
+    run_sql,
+    to_pandas,
+)
 
 EMBEDDED = "news_id BIGINT, symbol STRING, time_published DATE, ticker_sentiment_label STRING, text_emb_0 DOUBLE"
 
@@ -106,6 +117,21 @@ def test_the_audit_names_a_feature_that_peeks(spark, output):
     assert audit.audit_lookahead(load_log(spark, 1), closes, output).count() == 0
 
 
+def test_the_audit_neither_writes_nor_shuffles_the_tables_that_it_compares(spark, output):
+    closes, builders = frame(spark, [], SCHEMAS["context_closes"]), audit.standard_builders()
+    builders = {name: builders[name] for name in ("basic", "technical")}
+    written = plans_written(spark, lambda: audit.audit_lookahead(load_log(spark, 50), closes, output, None, builders))
+    assert not any("daily_return" in columns for columns, _ in written)
+    comparisons = [plan for columns, plan in written if "full_split" in columns]
+    assert len(comparisons) == 2 and not any("hashpartitioning(symbol" in plan for plan in comparisons)
+
+
+def test_the_audit_checks_the_split_of_rows_after_the_cutoff(spark, output):
+    builders = {"late": lambda bars, _: add_columns(bars, {"split": "if(volume = 45, 'test', 'train')"})}
+    with pytest.raises(LookAhead, match="in late"):
+        audit.audit_lookahead(load_log(spark, 50), frame(spark, [], SCHEMAS["context_closes"]), output, None, builders)
+
+
 def test_a_split_that_is_not_by_time_is_caught(spark):
     with pytest.raises(LookAhead, match="AAA trains until 2024-01-03 in shuffled"):
         shuffled = add_columns(bars_of(spark, [1, 2, 3]), {"split": "if(close_price = 2, 'test', 'train')"})

@@ -27,8 +27,8 @@ def test_basic_features_reduce_copies_before_their_one_shuffle_by_symbol(session
 def test_technical_features_cross_to_python_once_and_share_their_windows(session, odd_dir):
     dataset = features.technical_dataset(inputs.bars(session, odd_dir))
     plan = plan_of(dataset)
-    assert shuffle_keys(dataset).count("symbol") == 2 and plan.count("FileScan") == 2
-    assert plan.count("FlatMapGroupsInArrow") == 1
+    assert shuffle_keys(dataset).count("symbol") == 1 and plan.count("FileScan") == 2
+    assert plan.count("ArrowAggregatePython") == 1
     assert len(re.findall(r"\bWindow \[", plan)) == 4
     assert "EqualTo(symbol,BENCH)" in plan
 
