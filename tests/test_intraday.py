@@ -9,7 +9,17 @@ from tapewise.operators.ordering import stack
 from tapewise.operators.splits import chronological_split, ordered_split, purged_time_split
 from tapewise.plans import features, intraday
 from tapewise.sources.tables import load_splits, load_table, stage
-from tests.helpers import assert_same_table, bars_of, fitted_chances, frame, plan_of, random_walk, rows_of, to_pandas
+from tests.helpers import (
+    assert_same_table,
+    bars_of,
+    fitted_chances,
+    frame,
+    plan_of,
+    plans_written,
+    random_walk,
+    rows_of,
+    to_pandas,
+)
 
 BY_DATE = ["trade_date"]
 QUOTES = "symbol string, `quoted.at` timestamp_ntz, sequence int, close_price double, volume double"
@@ -42,6 +52,15 @@ def test_the_technical_table_in_blocks_equals_the_daily_one(bars, output):
     assert len(saved) == 2 * (1400 - 199) + 2
 
 
+def test_indicators_are_written_once_by_the_job_that_computes_them(spark, bars, output):
+    def build():
+        intraday.save_dataset(intraday.technical_rows(bars, BY_DATE, block_rows=500), BY_DATE, output)
+
+    (plan,) = (plan for columns, plan in plans_written(spark, build) if {"rsi_14", "ma_200", "obv"} & set(columns))
+    after, _, before = plan.partition("FlatMapCoGroupsInArrow")
+    assert "Exchange" not in after and "Window" in before
+
+
 def test_a_long_series_is_split_in_ranges(bars):
     split = ordered_split(bars, BY_DATE)
     assert_same_table(split.toArrow(), chronological_split(bars).toArrow())
