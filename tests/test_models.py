@@ -17,6 +17,7 @@ from tapewise.models.per_symbol import _whole_groups, feature_importances
 from tapewise.models.pooled_boosting import BoostedModel, PooledBoosting, best_iteration
 from tapewise.models.pooled_linear import LinearModel, NotTrainable, PooledLinear
 from tapewise.models.pooled_trees import PooledTrees
+from tapewise.models.trees import best_splits
 from tests.helpers import chances, day, fitted_chances, pairwise_auc, rows_of, to_pandas
 
 FEATURES = ["a", "b", "noise"]
@@ -252,3 +253,25 @@ def test_pooled_boosting_keeps_the_round_that_the_stopping_rule_names(spark, spl
     reordered = to_spark(spark, split_rows[:700][::-1]).repartition(5)
     again = replace(learner, first_rounds=2).fit(reordered, FEATURES, ["trade_date"])
     assert again.validation_losses == pytest.approx(losses, rel=1e-12)
+
+
+def test_pooled_boosting_takes_one_job_per_level_for_all_classes_and_stops_growing(spark, split_rows):
+    settings = Boosting(iterations=1000, depth=2, learning_rate=0.9, row_share=0.9, multiclass=True)
+    learner, rows, context = PooledBoosting(settings, patience=5), to_spark(spark, split_rows), spark.sparkContext
+    whole = learner.fit(rows, FEATURES, ["trade_date"])
+    context.setLocalProperty("spark.jobGroup.id", "spread-boosting")
+    try:
+        spread = replace(learner, rows_per_task=200, first_rounds=1).fit(rows, FEATURES, ["trade_date"])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert spread.validation_losses == pytest.approx(whole.validation_losses, rel=1e-12)
+    assert rows_of(spread.classify(rows)) == rows_of(whole.classify(rows))
+    passes = 2 * len(spread.validation_losses) + 1
+    assert passes <= len(context.statusTracker().getJobIdsForGroup("spread-boosting")) <= passes + 50
+
+
+def test_of_equal_splits_the_middle_of_the_widest_gap_can_be_asked_for():
+    sums = np.zeros((1, 2, 8), complex)
+    sums[0, 0, [3, 4]] = sums[0, 1, [1, 6]] = [-1 + 1j, 1 + 1j]
+    first, widest = (best_splits(sums, 1e-12, 1, widest=widest) for widest in (False, True))
+    assert [(*splits.slot, *splits.cut) for splits in (first, widest)] == [(0, 3), (1, 3)]
