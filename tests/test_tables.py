@@ -4,6 +4,7 @@ import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tapewise.plans.history import append_runs
@@ -98,3 +99,10 @@ def test_work_folders_lie_in_the_shared_folder(spark):
     assert Path(work_folder(spark, "x")).is_relative_to(shared_folder(spark))
     assert work_folder(spark, "x") != work_folder(spark, "x")
     assert spark.conf.get("spark.checkpoint.dir", shared_folder(spark)).rstrip("/") == shared_folder(spark)
+
+
+def test_a_column_that_repeats_for_every_symbol_takes_little_room(spark, output):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("string(id DIV 5000) AS symbol", "sin(id % 5000) AS market_return")
+    (file,) = Path(tables.save_table(rows, output)).glob("*.parquet")
+    column = pq.read_metadata(file).row_group(0).column(1)
+    assert column.total_compressed_size < column.total_uncompressed_size / 3
