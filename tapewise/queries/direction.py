@@ -11,7 +11,7 @@ from tapewise.plans.intraday import basic_rows, train_next_move
 from tapewise.queries import inputs
 from tapewise.session import work_folder
 from tapewise.sources.logs import log_path
-from tapewise.sources.tables import load_splits, stage
+from tapewise.sources.tables import load_splits, save_splits, stage
 
 
 def _basic(spark: SparkSession, data_dir: str) -> str:
@@ -111,7 +111,9 @@ def pooled_technical_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_forest_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the latest fifth of dates from one forest on all symbols, so that new listings get them too."""
-    dataset, output = _basic(spark, data_dir), work_folder(spark, "pooled-forest")
+    dataset, output = work_folder(spark, "dataset"), work_folder(spark, "pooled-forest")
+    # MLlib draws rows by their place in the files. Buckets would change those draws and spare this fit no shuffle.
+    save_splits(features.basic_dataset(inputs.bars(spark, data_dir)), dataset)
     forest = direction.POOLED_LEARNERS["random_forest"]
     return direction.train_pooled_direction(spark, dataset, output, forest, features=features.BASIC_FEATURES)
 

@@ -7,7 +7,7 @@ import pytest
 from tapewise.models.logistic import Logistic
 from tapewise.operators.profiling import label_drift
 from tapewise.plans.direction import baseline_metrics
-from tapewise.plans.features import BASIC_FEATURES, basic_dataset
+from tapewise.plans.features import BASIC_FEATURES, basic_dataset, enhanced_dataset
 from tapewise.queries import direction, inputs
 from tapewise.sources.tables import load_splits, load_table, save_splits, save_table
 from tests.helpers import assert_same_table, bars_of, plan_of, rows_of
@@ -55,3 +55,11 @@ def test_a_failed_write_leaves_the_earlier_buckets(spark, output):
 @pytest.mark.runs(query=direction.bucketed_model_comparison, on="odd_dir")
 def test_models_come_out_the_same_from_buckets(result, spark, odd_dir):
     assert_same_table(result, direction.model_comparison(spark, odd_dir).toArrow())
+
+
+def test_a_saved_training_table_is_extended_and_fitted_where_it_lies(session, odd_dir):
+    basic = load_splits(session, inputs.saved(inputs.basic_rows(session, odd_dir)))
+    enhanced = enhanced_dataset(basic, inputs.context_closes(session, odd_dir))
+    assert "Exchange" not in plan_of(enhanced).partition("FileScan")[0]
+    train = load_splits(session, inputs.saved(enhanced), "train")
+    assert "Exchange" not in plan_of(Logistic().fit(train, BASIC_FEATURES))
