@@ -20,7 +20,7 @@ from tapewise.operators.cleaning import BAR_KEY, clean_bars, clean_closes, featu
 from tapewise.operators.ordering import stack
 from tapewise.operators.splits import IS_TEST, IS_TRAIN, TEST_SHARE, calendar
 from tapewise.plans import features
-from tapewise.session import run_together
+from tapewise.session import JOIN_IN_PLACE, run_together
 from tapewise.sources.tables import publish, save_table, stage, stage_by_symbol
 from tapewise.universe import DEFAULT_UNIVERSE, Universe
 
@@ -36,9 +36,6 @@ COUNTS = {
 }
 SUMMARY_FIELDS = f"dataset STRING, symbol STRING, cutoff_date DATE, {', '.join(f'{name} BIGINT' for name in COUNTS)}"
 
-# Lets a join by symbol and date take tables that are split by symbol alone as they are.
-JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
-
 
 def standard_builders(universe: Universe = DEFAULT_UNIVERSE) -> dict[str, Builder]:
     """The basic, technical and enhanced feature sets."""

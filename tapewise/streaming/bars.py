@@ -18,7 +18,7 @@ from tapewise.operators.ordering import number_days
 from tapewise.operators.returns import pct_change
 from tapewise.operators.smoothing import WARM_FROM_ROW, smoothed_indicators
 from tapewise.plans.features import BASIC_FEATURES, BASIC_LOOKBACK, basic_features
-from tapewise.session import run_together, use_all_cores
+from tapewise.session import JOIN_IN_PLACE, in_own_session, run_together, use_all_cores
 from tapewise.sources.price_files import PriceLines, empty_price_files, file_verdicts, parse_price_files, watched_folder
 from tapewise.sources.tables import load_table
 from tapewise.streaming.bucketed_table import BUCKETS, BY_MONTH_AND_SYMBOL, BucketedTable
@@ -115,7 +115,8 @@ class _BasicFeatureStream(_BarStream):
     def _restate_around(self, arrived: DataFrame, bars: DataFrame) -> None:
         # A bar changes the label of the row before it and the features of the rows that look back on it.
         nearby = f"{HISTORY} ROWS BETWEEN {BASIC_LOOKBACK} PRECEDING AND 1 FOLLOWING"
-        flagged = bars.join(arrived.selectExpr("*", "true AS _arrived"), list(BAR_KEY), "left")
+        flags = arrived.repartition("symbol").selectExpr("*", "true AS _arrived")
+        flagged = in_own_session(bars.join(flags, list(BAR_KEY), "left"), JOIN_IN_PLACE)
         marked = add_columns(flagged, {"_affected": f"max(_arrived) OVER ({nearby})"})
         rows = basic_features(marked, unknown=None).where("_affected")
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tapewise.functions.sql import add_columns, no_rows, summarize
 from tapewise.operators.cleaning import filter_universe, keep_last
-from tapewise.operators.ordering import stack
+from tapewise.operators.ordering import broadcast_if_few, stack
 from tapewise.sources.folders import Folder
 from tapewise.sources.tables import next_version, version_name, version_numbers, write_files
 from tapewise.streaming.keyed_table import COMPACT_AFTER
@@ -105,8 +105,9 @@ class BucketedTable:
     def read_from(self, needs: DataFrame) -> DataFrame:
         """The current daily rows of each ``symbol`` of ``needs``, from its ``_from`` date on.
 
-        Symbols that look back about as far share a scan of their buckets, and a few are named in its filter. One old
-        correction among the new bars of all symbols therefore reads the past of no other symbol.
+        A few symbols that look back about as far share a scan of their buckets, and are named in its filter. One old
+        correction among the new bars of all symbols therefore reads the past of no other symbol. All that are too many
+        to name share a single scan. The needed rows are shuffled once, by symbol.
         """
         latest = needs.selectExpr("max(_from)").scalar()
         depths = needs.withColumn("depth", F.floor(F.log2(F.datediff(latest, "_from") / 32 + 1)))
@@ -114,10 +115,15 @@ class BucketedTable:
         extents = summarize(depths, ["depth"], extent).collect()
         few = depths.where(F.col("depth").isin([row.depth for row in extents if row.symbols <= MAX_NAMED_SYMBOLS]))
         names = dict(summarize(few, ["depth"], {"names": "collect_list(symbol)"}).collect())
-        scans = [filter_universe(self.versions(row.buckets), names.get(row.depth), row.start) for row in extents]
+        named, others = ([row for row in extents if (row.depth in names) == is_named] for is_named in (True, False))
+        scans = [filter_universe(self.versions(row.buckets), names[row.depth], row.start) for row in named]
+        if others:
+            buckets = sorted({bucket for row in others for bucket in row.buckets})
+            scans.append(filter_universe(self.versions(buckets), None, min(row.start for row in others)))
         stored = stack(*scans) if scans else self.versions([])
-        needed = stored.join(needs.select("symbol", "_from"), "symbol").where("trade_date >= _from")
-        return self.resolve(needed.drop("_from"))
+        starts = broadcast_if_few(needs.select("symbol", "_from"), sum(row.symbols for row in extents))
+        needed = stored.join(starts, "symbol").where("trade_date >= _from")
+        return self.resolve(needed.drop("_from").repartition("symbol"))
 
     def exists(self) -> bool:
         """Whether a merge has finished."""

@@ -131,6 +131,16 @@ def test_one_old_correction_among_all_new_bars_reads_the_past_of_one_symbol(sess
     assert f"GreaterThanOrEqual(trade_date,{day(39)})" in by_folders[2 * job.bars.buckets]
 
 
+def test_many_symbols_at_several_depths_share_one_scan_and_one_shuffle(session, output):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table, days = BucketedTable(session, output, ["symbol", "trade_date"], buckets=2), [day(0), day(900), day(1000)]
+    table.merge(frame(session, [(f"S{n}", at) for n in range(630) for at in days], "symbol STRING, trade_date DATE"))
+    needs = [(f"S{n}", days[n % 3]) for n in range(630)]
+    rows = table.read_from(frame(session, needs, "symbol STRING, _from DATE"))
+    assert (plan_of(rows).count("FileScan"), plan_of(rows).count("Exchange hashpartitioning")) == (1, 1)
+    assert set(rows_of(rows)) == {(symbol, at) for symbol, start in needs for at in days if at >= start}
+
+
 def test_only_a_busy_bucket_is_compacted(spark, output):
     table = BucketedTable(spark, output, ["symbol"], buckets=4, compact_after=2)
     table.merge(frame(spark, [(f"S{number}", 0) for number in range(20)], "symbol STRING, value INT"))
