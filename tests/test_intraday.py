@@ -61,6 +61,13 @@ def test_indicators_are_written_once_by_the_job_that_computes_them(spark, bars,
     assert "Exchange" not in after and "Window" in before
 
 
+def test_the_cuts_of_the_basic_table_are_found_from_closes_and_volumes_alone(spark, bars, output):
+    rows = intraday.basic_rows(bars, BY_DATE)
+    written = plans_written(spark, lambda: intraday.save_dataset(rows, BY_DATE, output))
+    (of_keys,) = (plan for columns, plan in written if columns == ["symbol", *BY_DATE])
+    assert "open_price" not in of_keys and sum("ma_10" in columns for columns, _ in written) == 1
+
+
 def test_a_long_series_is_split_in_ranges(bars):
     split = ordered_split(bars, BY_DATE)
     assert_same_table(split.toArrow(), chronological_split(bars).toArrow())
