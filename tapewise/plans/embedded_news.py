@@ -21,7 +21,7 @@ from tapewise.operators.embedding import (
     embedding_columns,
 )
 from tapewise.operators.news import ARTICLE_KEY, NEWS_COLUMNS
-from tapewise.operators.ordering import join_group_values, stack
+from tapewise.operators.ordering import join_group_values, sift, stack
 from tapewise.plans.news import report_totals
 from tapewise.session import task_count
 from tapewise.sources.months import MONTH, month_figures, months_in, replace_months, with_month
@@ -83,9 +83,11 @@ class EmbeddedNews:
         vector = embedding_columns(stored)
         if len(vector) != self.encoder.dimension:
             raise ValueError(f"{self.path} has {len(vector)} dimensions, but the encoder {self.encoder.dimension}.")
-        changes = stage(self._changes(stored, fetched), "changed-news")
+        candidates, untouched = sift(stored, fetched.select(*ARTICLE_KEY))
+        changes = stage(self._changes(candidates, fetched), "changed-news")
         rows = stack(
-            join_group_values(stored, changes.select(*ARTICLE_KEY), ARTICLE_KEY, "left_anti"),
+            untouched,
+            join_group_values(candidates, changes.select(*ARTICLE_KEY), ARTICLE_KEY, "left_anti"),
             changes.where("NOT encoded"),
             self._embed(changes.where("encoded").drop("token_count", *vector)),
         )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tapewise.operators import ordering, splits
-from tests.helpers import bars_of, column, day, frame, rows_of, to_pandas
+from tests.helpers import bars_of, column, day, frame, plan_of, rows_of, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +84,13 @@ def test_every_fold_trains_on_all_that_precedes_its_test_block(spark):
     folds = to_pandas(splits.walk_forward_folds(bars_of(spark, range(7)), blocks=3), "fold", "trade_date")
     parts = folds.groupby(["fold", "split"]).close_price.agg(list).to_dict()
     assert parts == {(1, "train"): [0, 1, 2], (1, "test"): [3, 4], (2, "train"): [0, 1, 2, 3, 4], (2, "test"): [5, 6]}
+
+
+@pytest.mark.parametrize("words, most_passed", [(ordering.MAX_BROADCAST_GROUPS, 510), (2, 5000)])
+def test_sifting_loses_no_match_and_shuffles_no_row(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_GROUPS", words)
+    rows = spark.range(5000).selectExpr("id", "nullif(id, 0) AS number", "if(id % 4 = 0, NULL, 'x') AS name")
+    passed, others = ordering.sift(rows, rows.where("id % 10 = 0").drop("id"))
+    assert "hashpartitioning" not in plan_of(passed) + plan_of(others)
+    assert set(column(passed, "id", "id")) >= set(range(0, 5000, 10)) and passed.count() <= most_passed
+    assert rows_of(passed.union(others)) == rows_of(rows)
