@@ -100,6 +100,12 @@ def test_all_symbols_are_cut_at_one_time_and_lose_their_last_row_before_it(spark
     assert rows_of(split) == sorted(expected, key=repr)
 
 
+def test_purging_leaves_the_rows_where_they_are(session):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = stage(bars_of(session, random_walk(50)), "rows")
+    assert "Exchange hashpartitioning" not in plan_of(purged_time_split(rows, BY_DATE))
+
+
 def test_the_model_is_the_optimum_of_the_rows_whose_labels_precede_the_cut(spark, bars, output):
     rows = stage(intraday.basic_rows(bars, BY_DATE), "rows")
     predictions = to_pandas(intraday.train_next_move(rows, BY_DATE, output), "symbol", "trade_date")
