@@ -6,6 +6,7 @@ import pytest
 
 from tapewise.models.logistic import Logistic
 from tapewise.operators.profiling import label_drift
+from tapewise.operators.splits import walk_forward_folds
 from tapewise.plans.direction import baseline_metrics
 from tapewise.plans.features import BASIC_FEATURES, basic_dataset, enhanced_dataset
 from tapewise.queries import direction, inputs
@@ -63,3 +64,8 @@ def test_a_saved_training_table_is_extended_and_fitted_where_it_lies(session, od
     assert "Exchange" not in plan_of(enhanced).partition("FileScan")[0]
     train = load_splits(session, inputs.saved(enhanced), "train")
     assert "Exchange" not in plan_of(Logistic().fit(train, BASIC_FEATURES))
+
+
+def test_the_copies_of_rows_in_several_folds_are_not_shuffled(session, dataset):
+    folds = walk_forward_folds(load_splits(session, dataset).drop("split"))
+    assert "Exchange" not in plan_of(Logistic().fit(folds, BASIC_FEATURES, ["symbol", "fold"]))
