@@ -105,7 +105,7 @@ def walk_forward_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_technical_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the latest fifth of dates from one logistic model on all symbols' technical features."""
-    dataset = inputs.saved(features.technical_dataset(inputs.bars(spark, data_dir)))
+    dataset = inputs.saved(features.technical_dataset(inputs.bars_by_symbol(spark, data_dir)))
     return direction.train_pooled_direction(spark, dataset, work_folder(spark, "pooled"))
 
 

@@ -8,8 +8,9 @@ from tapewise.models.logistic import Logistic
 from tapewise.operators.profiling import label_drift
 from tapewise.operators.splits import walk_forward_folds
 from tapewise.plans.direction import baseline_metrics
-from tapewise.plans.features import BASIC_FEATURES, basic_dataset, enhanced_dataset
+from tapewise.plans.features import BASIC_FEATURES, basic_dataset, enhanced_dataset, technical_dataset
 from tapewise.queries import direction, inputs
+from tapewise.session import task_count
 from tapewise.sources.tables import load_splits, load_table, save_splits, save_table
 from tests.helpers import assert_same_table, bars_of, plan_of, rows_of
 
@@ -69,3 +70,9 @@ def test_a_saved_training_table_is_extended_and_fitted_where_it_lies(session, od
 def test_the_copies_of_rows_in_several_folds_are_not_shuffled(session, dataset):
     folds = walk_forward_folds(load_splits(session, dataset).drop("split"))
     assert "Exchange" not in plan_of(Logistic().fit(folds, BASIC_FEATURES, ["symbol", "fold"]))
+
+
+def test_technical_rows_are_built_in_the_partitions_of_their_buckets(session, odd_dir):
+    session.conf.set("spark.sql.shuffle.partitions", task_count(session) + 1)
+    rows = technical_dataset(inputs.bars_by_symbol(session, odd_dir)).repartition(task_count(session), "symbol")
+    assert "Exchange" not in plan_of(rows).partition("ArrowAggregatePython")[0]
