@@ -21,7 +21,7 @@ from tapewise.operators.ordering import stack
 from tapewise.operators.splits import IS_TEST, IS_TRAIN, TEST_SHARE, calendar
 from tapewise.plans import features
 from tapewise.session import JOIN_IN_PLACE, run_together
-from tapewise.sources.tables import publish, save_table, stage, stage_by_symbol
+from tapewise.sources.tables import COMPRESSION, publish, save_table, stage, stage_by_symbol
 from tapewise.universe import DEFAULT_UNIVERSE, Universe
 
 # Builds a split training table from clean bars and the clean closes of outside series.
@@ -111,7 +111,7 @@ def audit_lookahead(
 
     def compared(name: str) -> DataFrame:
         full, known = run_together(spark, [partial(builders[name], *tables) for tables in inputs])
-        saved = stage(compare_builds(full, known, keep=["split"]), "compared", settings=JOIN_IN_PLACE)
+        saved = stage(compare_builds(full, known, keep=["split"]), "compared", COMPRESSION, settings=JOIN_IN_PLACE)
         for side in ("full", "known"):
             check_split_order(saved.withColumnRenamed(f"{side}_split", "split"), name)
         origin = {"dataset": literal(name), "cutoff_date": literal(cutoff)}
