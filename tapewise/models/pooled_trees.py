@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from tapewise.functions.numbers import all_finite
 from tapewise.functions.sql import quoted
 from tapewise.models.ensembles import Boosting, Forest
+from tapewise.models.pooled_forest import forest_probability, grow_forest
+from tapewise.models.trees import Trees
 from tapewise.operators.cleaning import require_columns
 from tapewise.session import shared_folder
 
@@ -32,10 +34,14 @@ def mllib_classifier(settings: Forest | Boosting) -> RandomForestClassifier | GB
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted MLlib model with the names of its inputs. Save it with ``fitted.save``."""
+    """A fitted MLlib model with the names of its inputs. Save it with ``fitted.save``.
+
+    A large forest also has its trees as the arrays of ``ensemble``, which score a whole batch of rows at once.
+    """
 
     features: list[str]
     fitted: PipelineModel
+    ensemble: Trees | None = None
 
     @property
     def importances(self) -> list[float]:
@@ -44,19 +50,32 @@ class TreeModel:
 
     def positive_probability(self, rows: DataFrame) -> DataFrame:
         """The complete rows with the ``probability`` of label 1."""
-        scored = self.fitted.transform(rows.where(all_finite(self.features)))
+        complete = rows.where(all_finite(self.features))
+        if self.ensemble is not None:
+            return complete.withColumn("probability", forest_probability(self.ensemble, self.features))
+        scored = self.fitted.transform(complete)
         return scored.select(*map(quoted, rows.columns), vector_to_array("probability")[1].alias("probability"))
 
 
 @dataclass(frozen=True)
 class PooledTrees:
-    """Grows a binary ``Forest`` or ``Boosting`` across the cluster, so the rows need not fit in any task."""
+    """Grows a binary ``Forest`` or ``Boosting`` across the cluster, so the rows need not fit in any task.
+
+    MLlib stores a forest's draws, four bytes for each row and tree. Beyond ``max_stored_draws`` of them the forest is
+    grown by ``grow_forest``, on all rows and with the same settings. Its draws differ as those of another seed would.
+    """
 
     settings: Forest | Boosting
+    max_stored_draws: int = 2**26
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> TreeModel:
         """Fit on the complete rows of ``train``. Long fits checkpoint to the shared folder."""
         shared_folder(train.sparkSession)
         train = require_columns(train, ["label", *features]).where(f"label IS NOT NULL AND {all_finite(features)}")
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        if isinstance(self.settings, Forest) and self.settings.depth > 0 and self.settings.trees > 1:
+            rows, is_binary = train.selectExpr("count(1)", "every(label IN (0, 1))").first()
+            if is_binary and rows * self.settings.trees > self.max_stored_draws:
+                forest, ensemble = grow_forest(train, features, self.settings, rows)
+                return TreeModel(list(features), PipelineModel([assembler, forest]), ensemble)
         return TreeModel(list(features), Pipeline(stages=[assembler, mllib_classifier(self.settings)]).fit(train))
