@@ -103,6 +103,10 @@ class _BasicFeatureStream(_BarStream):
     def merge_features(self, rows: DataFrame) -> None:
         """Update ``table`` from every bar whose features or label may have changed, complete or not."""
 
+    def relevant(self, bars: DataFrame) -> DataFrame:
+        """The bars that the rows of ``table`` depend on. Only the earliest ones of a symbol may be left out."""
+        return bars
+
     def restate(self, arrived: DataFrame, buckets: Sequence[int]) -> None:
         known = self.extents.read_or_empty("symbol STRING, first_date DATE, last_date DATE, reach_days INT", buckets)
         start = "date_sub(least(_first, last_date), coalesce(reach_days, 0))"
@@ -116,7 +120,7 @@ class _BasicFeatureStream(_BarStream):
         # A bar changes the label of the row before it and the features of the rows that look back on it.
         nearby = f"{HISTORY} ROWS BETWEEN {BASIC_LOOKBACK} PRECEDING AND 1 FOLLOWING"
         flags = arrived.repartition("symbol").selectExpr("*", "true AS _arrived")
-        flagged = in_own_session(bars.join(flags, list(BAR_KEY), "left"), JOIN_IN_PLACE)
+        flagged = in_own_session(self.relevant(bars).join(flags, list(BAR_KEY), "left"), JOIN_IN_PLACE)
         marked = add_columns(flagged, {"_affected": f"max(_arrived) OVER ({nearby})"})
         rows = basic_features(marked, unknown=None).where("_affected")
 
@@ -152,6 +156,11 @@ class SignalStream(_BasicFeatureStream):
         self.table = self.table_at("signals", BAR_KEY)
         self.models = load_table(spark, models)
 
+    def relevant(self, bars: DataFrame) -> DataFrame:
+        last_reader = f"lead(trade_date, {BASIC_LOOKBACK}, {literal(datetime.date.max)}) OVER ({HISTORY})"
+        dated = bars.join(self.models.select("symbol", "last_train_date"), "symbol")
+        return add_columns(dated, {"_read_until": last_reader}).where("_read_until > last_train_date")[bars.columns]
+
     def merge_features(self, rows: DataFrame) -> None:
         scored = Logistic.chances(self.models, rows, BASIC_FEATURES, carry=["last_train_date"])
         signals = scored.where("trade_date > last_train_date").select(*BAR_KEY, "probability", "prediction")

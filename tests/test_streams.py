@@ -209,3 +209,19 @@ def test_the_monitor_counts_late_rows_once_across_a_stop(spark, tmp_path, output
     assert spark.conf.get("spark.sql.shuffle.partitions") == "11"
     assert len(list(tmp_path.glob("output/checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
     assert rows_of(weeks) == [("m", day(0), 1, 1, 0, 0, 0.5, 1), ("m", day(700), 1, 0, 0, 0, 1, 1)]
+
+
+def test_signals_take_features_of_only_the_bars_that_later_days_look_back_on(spark, output, final_bars, monkeypatch):
+    dataset, featured = basic_dataset(final_bars.where("symbol = 'LATE'")), []
+    models = publish(Logistic().fit(dataset.where("split = 'train'"), BASIC_FEATURES), f"{output}/models")
+
+    def note_rows(bars, **options):
+        featured.append(bars.count())
+        return basic_features(bars, **options)
+
+    monkeypatch.setattr("tapewise.streaming.bars.basic_features", note_rows)
+    job = SignalStream(spark, output, f"{output}/models")
+    job.apply(frame(spark, sum(BAR_BATCHES, []), SCHEMAS["daily_bars"]))
+    expected = Logistic().score(models, dataset.where("split = 'test'"), BASIC_FEATURES)
+    assert_same_table(job.read().toArrow(), expected.select(*job.read().columns).toArrow())
+    assert featured == [expected.count() + 10]
