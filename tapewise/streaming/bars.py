@@ -16,9 +16,9 @@ from tapewise.operators import indicators
 from tapewise.operators.cleaning import BAR_COLUMNS, BAR_KEY, clean_bars
 from tapewise.operators.ordering import number_days
 from tapewise.operators.returns import pct_change
-from tapewise.operators.smoothing import WARM_FROM_ROW, smoothed_indicators
+from tapewise.operators.smoothing import HIGH_LOW_CLOSE, WARM_FROM_ROW, smoothed_indicators
 from tapewise.plans.features import BASIC_FEATURES, BASIC_LOOKBACK, basic_features
-from tapewise.session import JOIN_IN_PLACE, in_own_session, run_together, use_all_cores
+from tapewise.session import JOIN_IN_PLACE, in_own_session, run_together, use_all_cores, widen_shuffles
 from tapewise.sources.price_files import PriceLines, empty_price_files, file_verdicts, parse_price_files, watched_folder
 from tapewise.sources.tables import load_table
 from tapewise.streaming.bucketed_table import BUCKETS, BY_MONTH_AND_SYMBOL, BucketedTable
@@ -74,6 +74,7 @@ class _BarStream(StreamJob):
         """Update the tables, given the keys of the bars just merged and the buckets that they lie in."""
 
     def apply(self, batch: DataFrame) -> None:
+        batch = widen_shuffles(batch, batch.rdd.getNumPartitions())
         arrived = self.bars.merge(clean_bars(batch)).select(*BAR_KEY)
         self.restate(arrived, arrived.selectExpr(f"collect_set({self.bars.bucket})").first()[0])
 
@@ -81,7 +82,9 @@ class _BarStream(StreamJob):
     def bars_from(self, needs: DataFrame) -> Iterator[DataFrame]:
         """Each symbol's bars from its ``_from`` date on, or all where that is null, with its columns of ``needs``."""
         with cached(add_columns(needs, {"_from": f"coalesce(_from, {literal(datetime.date.min)})"})) as needs:
-            yield self.bars.read_from(needs).select(*BAR_COLUMNS).join(needs.drop("_from"), "symbol")
+            # A hash join keeps the bars in order, so they are not sorted again with these columns on every row.
+            per_symbol = needs.drop("_from").hint("shuffle_hash")
+            yield self.bars.read_from(needs).select(*BAR_COLUMNS).join(per_symbol, "symbol")
 
 
 def _first_dates(arrived: DataFrame) -> DataFrame:
@@ -195,15 +198,17 @@ class IndicatorBoard(_BarStream):
         is_carried = "trade_date = _carried.trade_date"
         rows = (
             add_columns(bars, {"volume": f"if({is_carried}, _carried.obv, volume)"})
-            .transform(smoothed_indicators, state="_smoothed")
             .transform(together(pct_change(), indicators.on_balance_volume()))
             .transform(number_days)
         )
         totals = {
             "bar_count": "day_number + coalesce(_carried.bar_count - 1, 0L)",
             "_vpt_sum": running_sum(f"if({is_carried}, _carried._vpt_sum, volume * daily_return)"),
+            "_smoothed": "if(day_number = 1, _smoothed, NULL)",
         }
-        latest = add_columns(rows, totals).where("days_left = 0")
+        rows = add_columns(rows, totals).select(*BAR_KEY, *HIGH_LOW_CLOSE, "daily_return", "obv", "days_left", *totals)
+        # The recurrences come last, because a window after them would have to sort all their rows again.
+        latest = smoothed_indicators(rows, state="_smoothed").where("days_left = 0")
         latest = add_columns(latest, {"vpt": "if(daily_return IS NULL, NULL, _vpt_sum)"})
         self.table.merge(latest.select(*BOARD_COLUMNS, "_smoothed", "_vpt_sum"))
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapewise.functions.sql import add_columns, no_rows, summarize
+from tapewise.functions.sql import add_columns, listed, no_rows, summarize
 from tapewise.operators.cleaning import filter_universe, keep_last
 from tapewise.operators.ordering import broadcast_if_few, stack
+from tapewise.session import TASK_ROWS, widen_shuffles
 from tapewise.sources.folders import Folder
 from tapewise.sources.tables import next_version, version_name, version_numbers, write_files
 from tapewise.streaming.keyed_table import COMPACT_AFTER
@@ -98,6 +99,15 @@ class BucketedTable:
         """The current rows among some ``versions``."""
         return keep_last(versions, self.keys, self.order).where("_present").drop("_revision", "_present")
 
+    def _resolve_in_order(self, versions: DataFrame) -> DataFrame:
+        """``resolve`` by one sort that later windows reuse. Compaction leaves a key too few versions to pre-reduce."""
+        within = [name for name in self.keys if name != "symbol"]
+        key, window = f"struct({listed(within)})", f"PARTITION BY symbol ORDER BY {listed([*within, *self.order])}"
+        # As in ``keep_last``, a row cannot win if its only order column is null.
+        ranked = versions.dropna(subset=list(self.order)) if len(self.order) == 1 else versions
+        marked = add_columns(ranked, {"_outdated": f"lead({key}) OVER ({window}) <=> {key}"})
+        return marked.where("_present AND NOT _outdated").drop("_revision", "_present", "_outdated")
+
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` filters on key columns before versions are resolved, to spare the shuffle."""
         return self.resolve(narrow(self.versions()) if narrow else self.versions())
@@ -107,7 +117,7 @@ class BucketedTable:
 
         A few symbols that look back about as far share a scan of their buckets, and are named in its filter. One old
         correction among the new bars of all symbols therefore reads the past of no other symbol. All that are too many
-        to name share a single scan. The needed rows are shuffled once, by symbol.
+        to name share a single scan. The needed rows are shuffled once, by symbol, and come sorted by their keys.
         """
         latest = needs.selectExpr("max(_from)").scalar()
         depths = needs.withColumn("depth", F.floor(F.log2(F.datediff(latest, "_from") / 32 + 1)))
@@ -121,9 +131,10 @@ class BucketedTable:
             buckets = sorted({bucket for row in others for bucket in row.buckets})
             scans.append(filter_universe(self.versions(buckets), None, min(row.start for row in others)))
         stored = stack(*scans) if scans else self.versions([])
+        stored = widen_shuffles(stored, -(-stored.count() // TASK_ROWS))
         starts = broadcast_if_few(needs.select("symbol", "_from"), sum(row.symbols for row in extents))
         needed = stored.join(starts, "symbol").where("trade_date >= _from")
-        return self.resolve(needed.drop("_from").repartition("symbol"))
+        return self._resolve_in_order(needed.drop("_from"))
 
     def exists(self) -> bool:
         """Whether a merge has finished."""

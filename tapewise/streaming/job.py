@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewise.session import work_folder
+from tapewise.session import TASK_BYTES, work_folder
 from tapewise.sources.folders import Folder
 from tapewise.sources.logs import read_log, stream_log
 from tapewise.streaming.bucketed_table import BucketedTable
@@ -77,7 +77,9 @@ def replay_log(spark: SparkSession, data_dir: str, name: str, batches: int = REP
     folder = work_folder(spark, f"replay-{name}")
     # The place in the file parts rows that arrived together, however many they are.
     placed = stored.selectExpr("*", "_metadata.row_index AS _place")
-    placed.repartitionByRange(batches * files_per_batch, *arrival, "_place").drop("_place").write.parquet(folder)
+    spans = placed.repartitionByRange(batches * files_per_batch, *arrival, "_place").drop("_place")
+    # Tasks can share a file only by whole row groups.
+    spans.write.option("parquet.block.size", TASK_BYTES).parquet(folder)
     files = Folder(spark, folder)
     for number, file_name in enumerate(sorted(files.names("part-*")), start=1):
         files.set_modified(file_name, number)
